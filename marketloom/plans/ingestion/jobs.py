@@ -1,0 +1,128 @@
+"""The batch loads: each feed on its own, or all of them from a landing folder."""
+
+import logging
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketloom.operators.merge import union_all
+from marketloom.plans.ingestion.feeds import FEEDS_BY_NAME, INCOME, INDICATORS, OVERVIEW, PRICES, Feed
+from marketloom.plans.ingestion.loader import LoadReport, raw_table, stage_load
+from marketloom.plans.ingestion.validation import read_responses
+from marketloom.session import run_together
+from marketloom.sources.inputs import read_input
+from marketloom.sources.landing import land_responses, read_landed
+from marketloom.sources.schemas import API_RESPONSES
+from marketloom.sources.scratch import cached, new_folder
+from marketloom.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+def ingest_feed(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    output_dir: str | None = None,
+    entities: Sequence[str] | None = None,
+) -> DataFrame:
+    """Merge a feed's landed responses into its raw table and return the table.
+
+    ``entities`` restricts the load to the responses requested for those names. The newest fetch of a key
+    replaces its stored row whole, nulls included; rejected responses and rows are quarantined.
+    """
+    responses = read_responses(spark, data_dir)
+    if entities is not None:
+        responses = responses.where(F.col("entity").isin(list(entities)))
+    warehouse = Warehouse(spark, output_dir)
+    stage_load(feed, responses, warehouse, read_input(spark, data_dir, feed.table)).publish()
+    return raw_table(warehouse, feed).read().select(*feed.table.columns)
+
+
+def ingest_daily_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Load daily price responses into the table of one bar per requested ticker and trading day."""
+    return ingest_feed(spark, data_dir, PRICES, output_dir, tickers)
+
+
+def ingest_company_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Load company overviews into the table of one snapshot per symbol, overwriting earlier snapshots."""
+    return ingest_feed(spark, data_dir, OVERVIEW, output_dir, tickers)
+
+
+def ingest_income_statements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Load annual and quarterly income statements into one table, letting restated reports overwrite."""
+    return ingest_feed(spark, data_dir, INCOME, output_dir, tickers)
+
+
+def ingest_economic_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, indicators: Sequence[str] | None = None
+) -> DataFrame:
+    """Load economic series into the table of one value per series and date, letting revisions overwrite."""
+    return ingest_feed(spark, data_dir, INDICATORS, output_dir, indicators)
+
+
+def load_landed_feeds(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    feeds: Sequence[str] = tuple(FEEDS_BY_NAME),
+    stored_dir: str | None = None,
+) -> DataFrame:
+    """Load feeds side by side from a landing folder, and return one row for each that describes its table.
+
+    New tables start from the stored ones in ``stored_dir``, if given. When a feed fails the others still
+    publish, and the failures are raised together afterwards.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    failures = []
+
+    def load(feed: Feed) -> DataFrame | None:
+        try:
+            stored = read_input(spark, stored_dir, feed.table) if stored_dir else None
+            return _describe_table(warehouse, feed, _load_landed(feed, landing_dir, warehouse, stored))
+        except Exception as error:
+            logger.exception("Feed %s failed", feed.name)
+            error.add_note(f"Raised while loading feed {feed.name}")
+            failures.append(error)
+            return None
+
+    summaries = run_together(spark, *[partial(load, FEEDS_BY_NAME[name]) for name in feeds])
+    if failures:
+        raise ExceptionGroup(f"{len(failures)} of {len(feeds)} feeds failed; the others are loaded", failures)
+    return union_all(summaries)
+
+
+def _load_landed(feed: Feed, landing_dir: str, warehouse: Warehouse, stored: DataFrame | None) -> LoadReport:
+    with cached(read_landed(warehouse.spark, landing_dir, feed.name)) as lines:
+        unreadable = lines.select("source_file", "unreadable_line").dropna().distinct()
+        warehouse.table(f"quarantine/{feed.name}_lines").append_missing(unreadable, unreadable.columns)
+        responses = lines.where(F.isnull("unreadable_line")).select(*API_RESPONSES.columns)
+        return stage_load(feed, responses, warehouse, stored).publish()
+
+
+def _describe_table(warehouse: Warehouse, feed: Feed, report: LoadReport) -> DataFrame:
+    return raw_table(warehouse, feed).read().select(
+        F.lit(feed.name).alias("feed"),
+        F.lit(feed.table.name).alias("target_table"),
+        F.lit(report.success_count).cast("bigint").alias("success_count"),
+        F.lit(report.fail_count).cast("bigint").alias("fail_count"),
+        F.count("*").alias("table_rows"),
+        F.count_if(F.col("ingestion_id") == report.run.ingestion_id).alias("loaded_rows"),
+        F.count_distinct(feed.table.entity).alias("entity_count"),
+        F.max(feed.table.date_column).alias("last_date"),
+    )
+
+
+def ingest_all_feeds_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land all responses as JSON files, load the four feeds from them, and describe each resulting table."""
+    landing_dir = new_folder(spark, "landing").path
+    land_responses(read_input(spark, data_dir, API_RESPONSES), landing_dir)
+    return load_landed_feeds(spark, landing_dir, Warehouse(spark, output_dir).root.path, stored_dir=data_dir)

@@ -1,0 +1,43 @@
+"""Saved models, each in a folder of its own with a card that records its settings and held-out score."""
+
+import json
+import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
+from typing import Any
+
+from pyspark.ml.util import MLWritable
+
+from marketloom.sources.files import Location
+from marketloom.sources.warehouse import Warehouse
+
+
+class SavedModel:
+    """One version of a model below ``<warehouse>/models/<name>``. It counts once its card is written."""
+
+    def __init__(self, folder: Location):
+        self.path = (folder / "model").path
+        self._card = folder / "card.json"
+
+    def write_card(self, settings: Mapping[str, Any], held_out: Mapping[str, Any]) -> None:
+        self._card.create_text(json.dumps({"settings": settings, "held_out": held_out}, indent=2))
+
+    def read_card(self) -> dict:
+        return json.loads(self._card.read_text())
+
+
+def save_model(warehouse: Warehouse, name: str, model: MLWritable | None) -> SavedModel:
+    """Start a new version. ``model`` is None if there was nothing to learn from; the card then says so."""
+    saved = SavedModel(warehouse.root / "models" / name / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    if model is not None:
+        model.write().save(saved.path)
+    return saved
+
+
+def latest_model(warehouse: Warehouse, name: str) -> SavedModel:
+    """The newest complete version of a model."""
+    folder = warehouse.root / "models" / name
+    for version in reversed(folder.names()):
+        if (folder / version / "card.json").exists():
+            return SavedModel(folder / version)
+    raise FileNotFoundError(f"No model {name} has been saved in {warehouse.root.path}")
