@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.merge import union_all
 from marketloom.sources.catalog import create_database, run_query, run_statements
 
@@ -48,11 +49,13 @@ ANNUAL_RESULTS_SCRIPT = (
 )
 
 
+@job
 def sql_query_sector_summary(spark: SparkSession, data_dir: str, min_volume: int = 0) -> DataFrame:
     """Monthly trading by sector over the current stored bars with at least ``min_volume``, asked in SQL."""
     return run_query(spark, data_dir, SECTOR_SUMMARY_QUERY, {"min_volume": min_volume})
 
 
+@job
 def sql_script_annual_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a script that moves loss-making years into a table of their own, and read both tables back.
 

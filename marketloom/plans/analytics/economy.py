@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.ratios import growth, ratio_to_positive
+from marketloom.jobs import job
 from marketloom.operators.joins import join_as_of
 from marketloom.plans.layers.bars import clean_bars
 from marketloom.sources.inputs import read_current, read_input
@@ -15,6 +16,7 @@ _CPI = "CPI"
 _MACRO_SERIES = (_CPI, "UNEMPLOYMENT_RATE", "REAL_GDP")
 
 
+@job
 def indicator_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's change since the last known value, and its growth over the same date a year before."""
     day, value = F.col("observation_date"), F.col("observation_value")
@@ -55,6 +57,7 @@ def macro_calendar(days: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+@job
 def prices_with_macro_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned close with the consumer prices, unemployment and output of its day, and in today's money.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import month_number, quarter_cycle
 from marketloom.functions.payloads import number_member
 from marketloom.functions.ratios import ratio_to_positive
+from marketloom.jobs import job
 from marketloom.operators.joins import join_as_of
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.operators.ranking import with_order_statistics
@@ -43,11 +44,13 @@ def trailing_years(reports: DataFrame) -> DataFrame:
     ).withColumn("ttm_net_margin", F.try_divide("ttm_net_income", "ttm_revenue"))
 
 
+@job
 def trailing_year_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll quarterly reports into trailing-twelve-month revenue, earnings and margin."""
     return trailing_years(read_input(spark, data_dir, INCOME_STATEMENTS))
 
 
+@job
 def valuation_as_of(spark: SparkSession, data_dir: str, lag_days: int = 45) -> DataFrame:
     """Value every company on every trading day against the trailing results that were due by then.
 
@@ -76,6 +79,7 @@ def valuation_as_of(spark: SparkSession, data_dir: str, lag_days: int = 45) -> D
     )
 
 
+@job
 def sector_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each company's annual net margin within its sector and fiscal year. Ties share a rank."""
     year = F.year("fiscal_date_ending")

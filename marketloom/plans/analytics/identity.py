@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import standard_ticker
+from marketloom.jobs import job
 from marketloom.operators.components import connected_components
 from marketloom.operators.joins import join_skewed
 from marketloom.plans.ingestion.feeds import OVERVIEW
@@ -35,6 +36,7 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
     return join_skewed(members, groups, ["component"]).drop("component")
 
 
+@job
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every ticker to one name for its company, so that feeds keyed by request and by response can be joined.
 

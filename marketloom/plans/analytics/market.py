@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.coerce import known_label
+from marketloom.jobs import job
 from marketloom.operators.correlation import most_correlated
 from marketloom.operators.joins import join_skewed
 from marketloom.plans.analytics.returns import read_returns
@@ -35,6 +36,7 @@ def sector_levels(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     return days.withColumn("index_level", 100 * compounded)
 
 
+@job
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a daily equal-weighted price index for every known sector."""
     return sector_levels(read_returns(spark, data_dir), read_classification(spark, data_dir, "sector"))
@@ -62,6 +64,7 @@ def regress_on_market(returns: DataFrame, min_returns: int = 30) -> DataFrame:
     )
 
 
+@job
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each ticker's beta from its cleaned prices, beside the beta that the service reports."""
     companies = read_current(spark, data_dir, COMPANY_OVERVIEW)
@@ -69,6 +72,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return regress_on_market(read_returns(spark, data_dir)).join(reported, "ticker", "left")
 
 
+@job
 def correlated_peers(spark: SparkSession, data_dir: str, peers: int = 5, min_days: int = 60) -> DataFrame:
     """Find, for each company, those in its industry whose daily returns move most like its own."""
     returns = read_returns(spark, data_dir).select("ticker", "trade_date", "daily_return")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.joins import join_skewed
 from marketloom.plans.analytics.market import read_classification, sector_levels
 from marketloom.plans.analytics.returns import daily_returns
@@ -27,6 +28,7 @@ def bars_around(filing_days: DataFrame, bars: DataFrame, max_days: int) -> DataF
     return sides.where(F.isnull("bar")).select("ticker", "filed_date", "before", "after")
 
 
+@job
 def filing_price_reaction(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
     """For each cleaned filing, the return from the last close before it to the first after, and its sector's.
 

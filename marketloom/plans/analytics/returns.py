@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.timeseries import with_exponential_average
 from marketloom.plans.layers.bars import read_clean_bars
 from marketloom.sources.schemas import BAR_KEY
@@ -41,6 +42,7 @@ def with_trends(returns: DataFrame, span: int = 20) -> DataFrame:
     return with_exponential_average(rolling, f"ema_{span}", "close_price", ["ticker"], "trade_date", span)
 
 
+@job
 def daily_returns_and_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned bar with its return, 20-bar moving averages and 20-bar volatility."""
     return with_trends(daily_returns(read_clean_bars(spark, data_dir)))
@@ -73,6 +75,7 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
     )
 
 
+@job
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each ticker's worst fall from a peak, and the day on which it regained that peak, if it has."""
     return worst_drawdowns(read_clean_bars(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import words
+from marketloom.jobs import job
 from marketloom.operators.chunking import CHUNK_WORDS, OVERLAP_WORDS, chunk_texts
 from marketloom.plans.layers.filings import read_clean_filings
 
@@ -30,11 +31,13 @@ def split_sections(filings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def filing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the cleaned filings into their items, so that one such as the risks can be read and cited alone."""
     return split_sections(read_clean_filings(spark, data_dir))
 
 
+@job
 def chunk_filings(
     spark: SparkSession, data_dir: str, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS
 ) -> DataFrame:

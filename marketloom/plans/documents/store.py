@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import utc_midnight
 from marketloom.functions.text import terms
+from marketloom.jobs import job
 from marketloom.operators.chunking import chunk_texts
 from marketloom.operators.embedding import Encoder, hashed_embedding, model_embedding
 from marketloom.plans.documents.encoders import latent_semantic_encoder
@@ -30,6 +31,7 @@ def embed_filings(filings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def embed_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the embeddings table, with a hashed term-frequency vector, the text and the source of each chunk."""
     filings = read_clean_filings(spark, data_dir).drop("word_count", "copy_count")
@@ -57,6 +59,7 @@ def sync_embeddings(store: Table, filings: DataFrame) -> DataFrame:
         return store.stage(unchanged.unionByName(embedded(new_texts))).publish()
 
 
+@job
 def sync_vector_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -73,6 +76,7 @@ def sync_vector_store(
     return store.select("filing_id", "chunk_no", "content_hash", "embedding", "embedded_in_run")
 
 
+@job
 def embed_chunks_with_model(
     spark: SparkSession,
     data_dir: str,

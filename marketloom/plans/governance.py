@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.privacy import keep_email_domain, keep_last_digits, pseudonymize, reveal
+from marketloom.jobs import job
 from marketloom.operators.policies import MaskingPolicy, masked_rows, redact_contacts, visible_rows
 from marketloom.plans.ingestion.filings import latest_fetches
 from marketloom.plans.layers.bars import read_clean_bars
@@ -20,6 +21,7 @@ CONTACT_POLICY: MaskingPolicy = {
 }
 
 
+@job
 def row_access_market_data(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = ("research", "trainee", "guest")
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def row_access_market_data(
     return visible_rows(bars, read_input(spark, data_dir, ACCESS_GRANTS), roles)
 
 
+@job
 def mask_filing_contacts(
     spark: SparkSession,
     data_dir: str,
@@ -40,6 +43,7 @@ def mask_filing_contacts(
     return masked.select("filing_id", "role_name", "ticker", *CONTACT_FIELDS)
 
 
+@job
 def redact_filing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned filings with e-mail addresses and phone numbers blanked out, and how many there were."""
     texts = read_clean_filings(spark, data_dir).select("filing_id", F.col("clean_text").alias("redacted_text"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import utc_date, utc_midnight
+from marketloom.jobs import job
 from marketloom.plans.ingestion.feeds import PRICES, Feed
 from marketloom.plans.ingestion.loader import LoadReport, StagedLoad, raw_table, stage_load
 from marketloom.sources.inputs import read_input
@@ -66,6 +67,7 @@ def _run_name(week: date) -> str:
     return f"backfill-{week}"
 
 
+@job
 def resume_price_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_in_run: int | None = 2
 ) -> DataFrame:

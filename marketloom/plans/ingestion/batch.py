@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import FEEDS_BY_NAME, INCOME, INDICATORS, OVERVIEW, PRICES, Feed
 from marketloom.plans.ingestion.loader import LoadReport, raw_table, stage_load
@@ -41,6 +42,7 @@ def ingest_feed(
     return raw_table(warehouse, feed).read().select(*feed.table.columns)
 
 
+@job
 def ingest_daily_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def ingest_daily_prices(
     return ingest_feed(spark, data_dir, PRICES, output_dir, tickers)
 
 
+@job
 def ingest_company_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:
@@ -55,6 +58,7 @@ def ingest_company_overview(
     return ingest_feed(spark, data_dir, OVERVIEW, output_dir, tickers)
 
 
+@job
 def ingest_income_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:
@@ -62,6 +66,7 @@ def ingest_income_statements(
     return ingest_feed(spark, data_dir, INCOME, output_dir, tickers)
 
 
+@job
 def ingest_economic_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, indicators: Sequence[str] | None = None
 ) -> DataFrame:
@@ -121,6 +126,7 @@ def _describe_table(warehouse: Warehouse, feed: Feed, report: LoadReport) -> Dat
     )
 
 
+@job
 def ingest_all_feeds_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all responses as JSON files, load the four feeds from them, and describe each resulting table."""
     landing_dir = new_folder(spark, "landing").path

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.merge import conform, upsert_with_actions
 from marketloom.operators.ranking import top_per_group
 from marketloom.sources.catalog import append_to_table, create_database
@@ -16,6 +17,7 @@ from marketloom.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+@job
 def merge_staged_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the last delivered version of each bar into the stored prices, and say what happened to each key.
 
@@ -29,6 +31,7 @@ def merge_staged_bars(spark: SparkSession, data_dir: str, output_dir: str | None
     return merged
 
 
+@job
 def bulk_append_bars(spark: SparkSession, data_dir: str, table_name: str | None = None) -> DataFrame:
     """Copy the stored prices to a new named table, append all delivered bars, and profile it by source.
 
@@ -52,6 +55,7 @@ def bulk_append_bars(spark: SparkSession, data_dir: str, table_name: str | None
     )
 
 
+@job
 def recent_bars(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Cut the delivered price history to the latest ``count`` bars of each ticker, uncleaned."""
     bars = read_current(spark, data_dir, MARKET_DATA).select(*BAR_KEY, *BAR_VALUES)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, INCOME, INDICATORS, PRICES, ArrayFeed, Feed, per_feed
@@ -100,6 +101,7 @@ def null_key_records(flattened: DataFrame, feed: ArrayFeed) -> DataFrame:
     )
 
 
+@job
 def null_key_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the reports and observations whose ticker is null or whose date is missing or malformed.
 
@@ -110,6 +112,7 @@ def null_key_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
     return Warehouse(spark, output_dir).write("quarantine/null_key_records", union_all(rejects))
 
 
+@job
 def bronze_price_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every fetched version of every bar, typed but not merged, so that revisions stay traceable."""
     bars = read_records(spark, data_dir, PRICES).select("response_id", *BAR_KEY, *BAR_VALUES, "fetched_at")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.payloads import has_member, string_member
+from marketloom.jobs import job
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, Feed, per_feed
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import API_RESPONSES
@@ -99,6 +100,7 @@ def read_validated(spark: SparkSession, data_dir: str, feed: Feed | None = None)
     return validate_responses(read_responses(spark, data_dir, feed), [feed] if feed else ALL_FEEDS)
 
 
+@job
 def response_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every landed response for transport errors, broken JSON, throttling and a wrong shape.
 
@@ -112,6 +114,7 @@ def response_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("response_id", "feed", "entity", "status", F.coalesce(*messages).alias("message"))
 
 
+@job
 def response_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every landed response its final verdict and file it, body included, as accepted or rejected.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.coerce import is_finite
 from marketloom.functions.text import standard_ticker
+from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import BAR_KEY, BAR_VALUES, MARKET_DATA, PRICES
@@ -58,6 +59,7 @@ def read_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_input(spark, data_dir, MARKET_DATA))
 
 
+@job
 def silver_market_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned price table, and the implausible bars with their reason to a quarantine table."""
     warehouse = Warehouse(spark, output_dir)

@@ -5,15 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
+from marketloom.plans.ingestion.batch import ingest_feed
 from marketloom.plans.ingestion.feeds import INCOME, OVERVIEW, PRICES
-from marketloom.plans.ingestion.jobs import ingest_feed
 from marketloom.plans.ingestion.loader import raw_table
-from marketloom.plans.layers.bars import (
-    CLEAN_BARS_TABLE,
-    REJECTED_BARS_TABLE,
-    latest_bar_versions,
-    standardize_bars,
-)
+from marketloom.plans.layers.bars import CLEAN_BARS_TABLE, REJECTED_BARS_TABLE, latest_bar_versions, standardize_bars
 from marketloom.plans.layers.gold import METRICS_TABLE, PROFILES_TABLE, company_profiles, financial_metrics
 from marketloom.session import run_together
 from marketloom.sources.schemas import ANNUAL, BAR_KEY
@@ -51,6 +47,7 @@ def build_gold_layer(warehouse: Warehouse) -> None:
         version.publish()
 
 
+@job
 def build_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the raw, silver and gold layers in order, and return each company's headline figures.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number
 from marketloom.functions.ratios import growth
+from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key
 from marketloom.plans.layers.bars import read_clean_bars
 from marketloom.sources.inputs import read_current, read_input
@@ -69,12 +70,14 @@ def read_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_profiles(companies, read_clean_bars(spark, data_dir), reports)
 
 
+@job
 def gold_financial_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the metrics table: margins and year-on-year growth for every annual and quarterly report."""
     metrics = financial_metrics(read_current(spark, data_dir, INCOME_STATEMENTS))
     return Warehouse(spark, output_dir).write(METRICS_TABLE, metrics)
 
 
+@job
 def gold_company_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the profile table: every company with its latest cleaned bar and its latest annual report."""
     return Warehouse(spark, output_dir).write(PROFILES_TABLE, read_company_profiles(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_start, utc_midnight
+from marketloom.jobs import job
 from marketloom.operators.changes import apply_changes, changes_from_batch, refresh_groups
 from marketloom.plans.ingestion.feeds import INCOME
 from marketloom.plans.ingestion.records import newest_records, read_records
@@ -53,6 +54,7 @@ def _divide_at(raw: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return raw.where(is_early), raw.where(~is_early)
 
 
+@job
 def market_change_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -70,6 +72,7 @@ def market_change_feed(
     return Warehouse(spark, output_dir).write("silver/market_data_changes", changes)
 
 
+@job
 def refresh_monthly_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -87,6 +90,7 @@ def refresh_monthly_bars(
     return warehouse.write(MONTHLY_BARS_TABLE, refresh_groups(months, bars, touched, monthly_bars))
 
 
+@job
 def refresh_financial_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the metrics of the stored reports, then recompute the companies that an income load changes.
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number
+from marketloom.jobs import job
 from marketloom.plans.analytics.fundamentals import last_report_per
-from marketloom.plans.learning.registry import save_model
+from marketloom.plans.learning.saved import save_model
 from marketloom.sources.inputs import read_current
 from marketloom.sources.schemas import INCOME_STATEMENTS, QUARTERLY
 from marketloom.sources.scratch import materialize_and_measure
@@ -78,6 +79,7 @@ def with_features(quarters: DataFrame) -> DataFrame:
     )
 
 
+@job
 def forecast_quarterly_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_reports: int = 6
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import utc_date, utc_midnight
 from marketloom.functions.text import terms
 from marketloom.functions.vectors import cosine
-from marketloom.plans.learning.registry import save_model
+from marketloom.jobs import job
+from marketloom.plans.learning.saved import save_model
 from marketloom.plans.retrieval.evaluation import final_verdicts
 from marketloom.plans.retrieval.vectors import read_questions_and_passages
 from marketloom.sources.inputs import read_input
@@ -57,6 +58,7 @@ def score_pairs(featured: DataFrame, model_path: str) -> DataFrame:
     return GeneralizedLinearRegressionModel.load(model_path).transform(featured)
 
 
+@job
 def learn_passage_reranker(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

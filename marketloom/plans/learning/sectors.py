@@ -13,7 +13,8 @@ from marketloom.functions.coerce import known_label
 from marketloom.functions.dates import utc_midnight
 from marketloom.functions.payloads import string_member
 from marketloom.functions.text import terms
-from marketloom.plans.learning.registry import save_model
+from marketloom.jobs import job
+from marketloom.plans.learning.saved import save_model
 from marketloom.sources.inputs import read_current
 from marketloom.sources.schemas import COMPANY_OVERVIEW
 from marketloom.sources.scratch import materialize_and_measure
@@ -44,6 +45,7 @@ def predict_sectors(model: PipelineModel, companies: DataFrame) -> DataFrame:
     )
 
 
+@job
 def classify_company_sector(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 11, 28)
 ) -> DataFrame:

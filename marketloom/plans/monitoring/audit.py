@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import utc_date
+from marketloom.jobs import job
 from marketloom.operators.keys import has_null
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, FEEDS_BY_NAME, per_feed
@@ -51,6 +52,7 @@ def audit_entries(validated: DataFrame, stored: Mapping[str, DataFrame]) -> Data
     return days.withColumn("keys_after", keys_after).where(F.isnotnull("run_date"))
 
 
+@job
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append one entry per daily run and table to the audit trail, and return the trail.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.payloads import member, number_member, string_member, string_value
+from marketloom.jobs import job
 from marketloom.operators.keys import has_null
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import INCOME, INDICATORS, OVERVIEW, Feed, per_feed
@@ -15,6 +16,7 @@ from marketloom.sources.schemas import COMPANY_OVERVIEW
 from marketloom.sources.scratch import materialize
 
 
+@job
 def payload_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the company fields that no column holds yet from the stored payloads, without fetching again."""
     companies = read_current(spark, data_dir, COMPANY_OVERVIEW)
@@ -34,6 +36,7 @@ def payload_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the members that each feed's records really have, to spot new, vanished and unmapped fields."""
     records = read_validated(spark, data_dir).select(
@@ -65,6 +68,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for each stored number and date column, which source texts lenient typing turned into nulls."""
     feeds = (OVERVIEW, INCOME, INDICATORS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import utc_date
+from marketloom.jobs import job
 from marketloom.operators.sequences import number_runs
 from marketloom.plans.ingestion.records import flatten_keys, is_record, opens_response
 from marketloom.plans.ingestion.validation import NO_RESPONSE, OK, THROTTLED, is_ok, read_validated
@@ -11,6 +12,7 @@ from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import REQUEST_MANIFEST
 
 
+@job
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each required request with its responses; ``needs_retry`` unless the last of them was OK."""
     request = F.struct(*REQUEST_MANIFEST.columns).alias("request")
@@ -33,6 +35,7 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each feed and UTC day, the responses that succeeded and failed and the entities left empty."""
     entities = (
@@ -48,6 +51,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record fetched for an entity: set aside for a null key, staged, or superseded."""
     keys = (
@@ -64,6 +68,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("rows_superseded", F.expr("rows_fetched - rows_null_key - rows_staged"))
 
 
+@job
 def failure_streaks(spark: SparkSession, data_dir: str, min_failures: int = 2) -> DataFrame:
     """Find the runs of consecutive failed responses of each feed and entity, and when each one ended."""
     responses = read_validated(spark, data_dir).select(

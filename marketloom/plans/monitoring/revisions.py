@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.changes import changes_from_batch
 from marketloom.operators.sequences import number_runs
 from marketloom.plans.ingestion.feeds import INCOME, INDICATORS, OVERVIEW
@@ -13,6 +14,7 @@ from marketloom.sources.schemas import AMOUNTS
 _TRACKED = ("company_name", "exchange_name", "sector", "industry")
 
 
+@job
 def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's name, exchange, sector and industry as numbered versions with validity periods.
 
@@ -35,6 +37,7 @@ def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def income_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stored amount that loading the income responses would fill, erase or restate."""
     key = INCOME.table.key
@@ -64,6 +67,7 @@ def income_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the releases of each economic observation: first and latest value, range, and revisions."""
     observation = ["indicator_name", "series_interval", "observation_date"]

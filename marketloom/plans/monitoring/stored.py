@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.keys import REPORTED_KEYS, current_rows, repeated_keys
 from marketloom.operators.merge import union_all
 from marketloom.operators.ranking import top_per_group
@@ -23,6 +24,7 @@ def table_label(table: KeyedTableSpec) -> Column:
     return F.lit(table.name).alias("table_name")
 
 
+@job
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every natural key that occurs more than once in one of the four merge targets, with its row count."""
     keys = union_all(
@@ -32,6 +34,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(keys, keys.columns)
 
 
+@job
 def duplicate_key_sample(spark: SparkSession, data_dir: str, count: int = REPORTED_KEYS) -> DataFrame:
     """The short form of ``duplicate_keys``: each table's first few offenders, and the totals over all."""
     duplicates = duplicate_keys(spark, data_dir)
@@ -45,6 +48,7 @@ def duplicate_key_sample(spark: SparkSession, data_dir: str, count: int = REPORT
     )
 
 
+@job
 def lineage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run behind a raw table, how many rows it loaded and how many of them are still current."""
     run = ["table_name", "ingestion_id", "source_system", "endpoint_name"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.timeseries import trading_calendar
 from marketloom.plans.ingestion.feeds import PRICES
 from marketloom.plans.layers.bars import read_clean_bars
@@ -10,6 +11,7 @@ from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import BAR_KEY, REQUEST_MANIFEST, STOCK_PRICES
 
 
+@job
 def price_freshness(spark: SparkSession, data_dir: str, max_lag: int = 5) -> DataFrame:
     """Rate each ticker in the manifest as MISSING, STALE or FRESH by the trading days since its last bar.
 
@@ -44,6 +46,7 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     ).where("missing_days > 0")
 
 
+@job
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each ticker's cleaned history as date ranges to fetch again.
 
@@ -71,6 +74,7 @@ def find_outliers(bars: DataFrame, reach: int = 5, min_bars: int = 5, factor: fl
     )
 
 
+@job
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag likely bad ticks: closes more than twice, or less than half, the median of the bars around them."""
     return find_outliers(read_clean_bars(spark, data_dir))

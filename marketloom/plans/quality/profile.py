@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.coerce import is_finite
 from marketloom.functions.dates import month_start
+from marketloom.jobs import job
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import BAR_KEY, MARKET_DATA
 
@@ -13,6 +14,7 @@ _COUNT_PRECISION = 14
 _QUANTILE_ITEMS = 2048
 
 
+@job
 def approx_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row counts, and estimated distinct counts and quantiles, of the raw bars per month and for ALL.
 

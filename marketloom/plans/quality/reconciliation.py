@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number, quarter_cycle, utc_date
+from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.plans.layers.bars import read_clean_bars
 from marketloom.sources.inputs import read_current, read_input
 from marketloom.sources.schemas import ANNUAL, COMPANY_OVERVIEW, INCOME_STATEMENTS, QUARTERLY
 
 
+@job
 def annual_quarter_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
     """Compare each annual revenue with the sum of its four quarters: MATCH, MISMATCH or INCOMPLETE.
 
@@ -43,6 +45,7 @@ def annual_quarter_reconciliation(spark: SparkSession, data_dir: str, tolerance:
     )
 
 
+@job
 def year_range_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the cleaned bars of the 52 weeks up to each overview stay within the range that it reports."""
     reported = read_current(spark, data_dir, COMPANY_OVERVIEW).select(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.rules import (
     ForeignKey,
     RowRule,
@@ -41,6 +42,7 @@ def standard_rules() -> list[Rule]:
     ]
 
 
+@job
 def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Sequence[Rule] | None = None
 ) -> DataFrame:

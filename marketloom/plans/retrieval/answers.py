@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import terms
+from marketloom.jobs import job
 from marketloom.plans.retrieval.context import COMPANY_FACTS, MAX_CONTEXT_WORDS, retrieval_context
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import ANALYST_QUESTIONS
@@ -131,6 +132,7 @@ def answer_from_context(
     )
 
 
+@job
 def answer_questions(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import count_words, standard_ticker
+from marketloom.jobs import job
 from marketloom.plans.layers.bars import clean_bars
 from marketloom.plans.layers.gold import company_profiles
 from marketloom.plans.retrieval.vectors import governed_hits, read_questions_and_passages
@@ -25,6 +26,7 @@ def within_word_budget(hits: DataFrame, max_words: int) -> DataFrame:
     )
 
 
+@job
 def retrieval_context(spark: SparkSession, data_dir: str, max_words: int = MAX_CONTEXT_WORDS) -> DataFrame:
     """For each question, whole permitted passages within a word budget, with their sources and company facts."""
     hits = governed_hits(*read_questions_and_passages(spark, data_dir), read_input(spark, data_dir, ACCESS_GRANTS))

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key
 from marketloom.plans.retrieval.hybrid import fused_hits
 from marketloom.plans.retrieval.vectors import read_questions_and_passages
@@ -23,6 +24,7 @@ def final_verdicts(labels: DataFrame) -> DataFrame:
     return first_per_key(labels.where("relevant IN (0, 1)"), _PAIR, F.desc("judged_at"), F.desc("relevant"))
 
 
+@job
 def retrieval_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, reciprocal rank and NDCG of the first ten hits, per search method and question.
 

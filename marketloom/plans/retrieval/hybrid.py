@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.ranking import best_first
 from marketloom.plans.retrieval.keywords import keyword_hits
 from marketloom.plans.retrieval.vectors import HITS_PER_QUESTION, read_questions_and_passages, vector_hits
@@ -28,6 +29,7 @@ def fused_hits(questions: DataFrame, passages: DataFrame, depth: int = 50) -> Da
     )
 
 
+@job
 def hybrid_search(spark: SparkSession, data_dir: str, k: int = HITS_PER_QUESTION) -> DataFrame:
     """Retrieve each question's best passages by vector and keyword together; either alone is enough."""
     return fused_hits(*read_questions_and_passages(spark, data_dir)).where(F.col("hit_rank") <= k)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.arrays import to_matrix, unit_rows
 from marketloom.operators.kmeans import membership, nearest, sample_vectors, seed_centres
 from marketloom.operators.matching import Tile, best_matches
@@ -117,6 +118,7 @@ def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_Q
     return best_matches(questions, entries.where(F.col("cell").isin(needed)), partial(_cell_scorer, cells=cells, k=k), k)
 
 
+@job
 def approx_vector_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = HITS_PER_QUESTION
 ) -> DataFrame:

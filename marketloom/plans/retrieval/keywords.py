@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import terms
+from marketloom.jobs import job
 from marketloom.operators.arrays import count_items, in_slices, list_lengths, list_owners
 from marketloom.operators.matching import Tile, best_matches
 from marketloom.plans.retrieval.vectors import HITS_PER_QUESTION, read_questions_and_passages
@@ -67,6 +68,7 @@ def _bm25_scorer(questions: pa.Table, mean_length: float) -> Callable[[pa.Record
     return score
 
 
+@job
 def keyword_search(spark: SparkSession, data_dir: str, k: int = HITS_PER_QUESTION) -> DataFrame:
     """Retrieve each question's best passages by keyword relevance, ignoring its filters and role."""
     return keyword_hits(*read_questions_and_passages(spark, data_dir), k)

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.jobs import job
 from marketloom.operators.kmeans import fit_clusters, membership
 from marketloom.plans.retrieval.vectors import with_usable_embedding
 from marketloom.sources.inputs import read_input
@@ -15,6 +16,7 @@ _CENTRES_SCHEMA = "cluster_id bigint, cluster_size bigint, centre array<double>"
 _MEMBERS_SCHEMA = "passage_id bigint, cluster_id bigint, cluster_size bigint, distance double"
 
 
+@job
 def cluster_passage_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 16) -> DataFrame:
     """Divide the usable passages into ``k`` themes, write the themes' centres, and return each passage's theme.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.vectors import is_usable
+from marketloom.jobs import job
 from marketloom.operators.arrays import count_items, positions_in, to_matrix, unit_rows
 from marketloom.operators.matching import Tile, best_matches
 from marketloom.operators.policies import active_grants
@@ -49,6 +50,7 @@ def vector_hits(questions: DataFrame, passages: DataFrame, k: int = HITS_PER_QUE
     return best_matches(questions, passages, cosine_scorer, k)
 
 
+@job
 def vector_search(spark: SparkSession, data_dir: str, k: int = HITS_PER_QUESTION) -> DataFrame:
     """Retrieve each question's most similar passages by exact cosine, ignoring its filters and role."""
     return vector_hits(*read_questions_and_passages(spark, data_dir), k)
@@ -111,6 +113,7 @@ def record_retrievals(warehouse: Warehouse, questions: DataFrame, hits: DataFram
     warehouse.table("audit/retrievals").append(entries)
 
 
+@job
 def governed_vector_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = HITS_PER_QUESTION
 ) -> DataFrame:

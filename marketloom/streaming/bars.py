@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions.ratios import growth
+from marketloom.jobs import job
 from marketloom.operators.changes import refresh_groups
 from marketloom.operators.keys import current_rows
 from marketloom.operators.merge import union_all
@@ -16,7 +17,7 @@ from marketloom.plans.layers.bars import (
     latest_bar_versions,
     standardize_bars,
 )
-from marketloom.plans.layers.refresh import MONTH_KEY, MONTHLY_BARS_TABLE, monthly_bars, with_month
+from marketloom.plans.layers.refresh import MONTHLY_BARS_TABLE, MONTH_KEY, monthly_bars, with_month
 from marketloom.sources.schemas import BAR_KEY, MARKET_DATA
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.arrivals import FileStream, replay
@@ -55,6 +56,7 @@ def start_monthly_bars(stream: FileStream, warehouse: Warehouse) -> StreamingQue
     return stream.start(stream.read(MARKET_DATA), lambda raw: apply_bars(raw, warehouse))
 
 
+@job
 def stream_refresh_monthly_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the delivered bars through the cleaned table into the monthly bars, and return those."""
     warehouse = Warehouse(spark, output_dir)
@@ -96,6 +98,7 @@ def start_latest_quotes(stream: FileStream, warehouse: Warehouse) -> StreamingQu
     return stream.start(stream.read(MARKET_DATA), publish)
 
 
+@job
 def stream_latest_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the delivered bars, uncleaned, into each ticker's latest close and its move since the bar before."""
     warehouse = Warehouse(spark, output_dir)

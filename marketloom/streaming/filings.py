@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions.dates import utc_date
+from marketloom.jobs import job
 from marketloom.operators.merge import union_all, upsert
 from marketloom.plans.documents.store import embed_filings
 from marketloom.plans.ingestion.filings import latest_fetches
@@ -73,6 +74,7 @@ def start_filing_index(stream: FileStream, warehouse: Warehouse) -> StreamingQue
     return stream.start(stream.read(FILING_DOCUMENTS), lambda fetches: index_filings(fetches, warehouse))
 
 
+@job
 def stream_filing_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the fetched filings into a store of embedded chunks. Equal texts under different ids all stay."""
     warehouse = Warehouse(spark, output_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions.dates import utc_hour
+from marketloom.jobs import job
 from marketloom.operators.merge import union_all, upsert
 from marketloom.plans.ingestion import validation
 from marketloom.plans.ingestion.feeds import INCOME, INDICATORS, OVERVIEW, PRICES, Feed
@@ -53,12 +54,14 @@ def _replay_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse
 
 
+@job
 def stream_ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed responses into the price table, and return each bar with the response behind it."""
     warehouse = _replay_ingestion(spark, data_dir, output_dir, [PRICES])
     return raw_table(warehouse, PRICES).read().select(*BAR_KEY, *BAR_VALUES, "response_id", "fetched_at")
 
 
+@job
 def stream_ingest_fundamentals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed responses into the company, income and indicator tables, and list their rows in brief."""
     main_values = {OVERVIEW: "market_capitalization", INCOME: "total_revenue", INDICATORS: "observation_value"}
@@ -105,6 +108,7 @@ def start_feed_health(stream: FileStream, warehouse: Warehouse) -> StreamingQuer
     return stream.start(hourly_health(stream.read(API_RESPONSES)), publish)
 
 
+@job
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed responses into hourly counts of passed, throttled, failed and malformed ones per feed."""
     warehouse = Warehouse(spark, output_dir)
