@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ADDRESS_CHARACTER = r"[A-Za-z0-9._%+-]"
+_ADDRESS_CHARACTER = r"[\p{Alnum}._%+-]"
 # An address can only start where a run of its characters starts or where the last match ended. Saying so
 # finds the same addresses and keeps the search linear in long runs that hold no @.
 EMAIL_ADDRESS = rf"(?:\G|(?<!{_ADDRESS_CHARACTER})){_ADDRESS_CHARACTER}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}"
-PHONE_NUMBER = r"(?<!\d)(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|\(\d{3}\) \d{3}-)\d{4}(?!\d)"
+PHONE_NUMBER = r"(?=[\d(])(?<!\d)(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|\(\d{3}\) \d{3}-)\d{4}(?!\d)"
 
 
 def reveal(value: Column) -> Column:

@@ -5,12 +5,11 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Markup to remove, in this order: comments, scripts and styles with their content, all other tags.
-_MARKUP = (
-    r"(?s)<!--.*?-->",
-    r"(?is)<(script|style)(?=[\s/>]).*?</\1\s*>",
-    r"<[^>]*+>",
-)
+_COMMENT = r"(?s)<!--.*?-->"
+_SCRIPT_OR_STYLE = r"(?is)<(script|style)(?=[\s/>]).*?</\1\s*>"
+# A tag with the text since the last one. Anchored like this, the search ends at the first "<" that never closes
+# instead of scanning on from each later one, which matters for plain-text filings full of comparisons.
+_TEXT_AND_TAG = r"\G([^<]*+)<[^>]*+>"
 # The entities to decode. The ampersand comes last so that text escaped twice is decoded only once.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 # Runs of white space other than a lone space, which needs no replacing and is by far the most common run.
@@ -27,9 +26,9 @@ def standard_ticker(ticker: Column | str) -> Column:
 
 def html_to_text(html: Column) -> Column:
     """The readable text of an HTML document, with single spaces between words."""
-    text = html
-    for pattern in _MARKUP:
-        text = F.regexp_replace(text, pattern, " ")
+    text = F.regexp_replace(html, _COMMENT, " ")
+    text = F.regexp_replace(text, _SCRIPT_OR_STYLE, " ")
+    text = F.regexp_replace(text, _TEXT_AND_TAG, "$1 ")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
@@ -52,6 +51,5 @@ def count_words(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The runs of ASCII letters and digits, lower-cased, in text order."""
-    # Other characters go first, because a few of them lower-case to ASCII letters.
-    ascii_text = F.regexp_replace(text, r"[^\x00-\x7F]+", " ")
-    return F.regexp_extract_all(F.lower(ascii_text), F.lit("[a-z0-9]+"), 0)
+    # Lower-casing comes last, because a few other characters lower-case to ASCII letters.
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{Alnum}+"), 0), F.lower)

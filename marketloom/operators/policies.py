@@ -41,10 +41,8 @@ def masked_rows(rows: DataFrame, protected: Sequence[str], policy: MaskingPolicy
 def redact_contacts(rows: DataFrame, text: str) -> DataFrame:
     """Replace e-mail addresses and then phone numbers in a text column; add ``email_count`` and ``phone_count``."""
     for kind, pattern in (("email", EMAIL_ADDRESS), ("phone", PHONE_NUMBER)):
-        rows = rows.withColumns(
-            {
-                f"{kind}_count": F.regexp_count(text, F.lit(pattern)),
-                text: F.regexp_replace(text, pattern, f"[{kind.upper()}]"),
-            }
+        # Splitting at the matches finds them once for both the count and the replacement.
+        rows = rows.withColumn("_around", F.split(text, pattern)).withColumns(
+            {text: F.array_join("_around", f"[{kind.upper()}]"), f"{kind}_count": F.array_size("_around") - 1}
         )
-    return rows
+    return rows.drop("_around")

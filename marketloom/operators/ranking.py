@@ -1,13 +1,10 @@
-"""Ranking rows inside groups of any size."""
+"""Keeping the first few rows of groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_skewed
-from marketloom.sources.scratch import materialize
-
 # Scores are compared at this precision, so that floating-point noise never decides a tie.
 SCORE_DECIMALS = 9
 
@@ -27,37 +24,3 @@ def top_per_group(
 def best_first(score: str, tie_break: str) -> list[Column]:
     """The order of a ranking by score: highest first, ties going to the smallest ``tie_break``."""
     return [F.round(score, SCORE_DECIMALS).desc(), F.asc(tie_break)]
-
-
-def with_order_statistics(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
-    """Add ``group_size``, the exact ``median``, and how many of the group's values are ``smaller`` and ``greater``.
-
-    A window would sort each group in one task. The rows are cut into sorted ranges of similar size instead,
-    numbered inside each range, and shifted by the sizes of the group's ranges before it. ``value`` must not
-    be null; ``row_id`` tells a group's rows apart, so that even equal values can span several ranges.
-    """
-    ranges = rows.repartitionByRange(*group, value, row_id).withColumn("_range", F.spark_partition_id())
-    # Range borders come from a sample, so they must be fixed before several branches rely on them.
-    ranges = materialize(ranges)
-    in_group = Window.partitionBy(*group)
-    offsets = (
-        ranges.groupBy(*group, "_range")
-        .count()
-        .select(
-            *group,
-            "_range",
-            (F.sum("count").over(in_group.orderBy("_range")) - F.col("count")).alias("_before"),
-            F.sum("count").over(in_group).alias("group_size"),
-        )
-    )
-    place = F.col("_before") + F.row_number().over(Window.partitionBy(*group, "_range").orderBy(value))
-    values = (
-        ranges.join(offsets, [*group, "_range"])
-        .withColumn("_place", place)
-        .groupBy(*group, value, "group_size")
-        .agg((F.min("_place") - 1).alias("smaller"), (F.col("group_size") - F.max("_place")).alias("greater"))
-    )
-    lower_middle = F.min(F.when(F.col("greater") * 2 <= F.col("group_size"), F.col(value)))
-    upper_middle = F.max(F.when(F.col("smaller") * 2 <= F.col("group_size"), F.col(value)))
-    medians = values.groupBy(*group).agg(((lower_middle + upper_middle) / 2).alias("median"))
-    return join_skewed(join_skewed(ranges.drop("_range"), values, [*group, value]), medians, group)

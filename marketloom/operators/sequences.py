@@ -1,51 +1,85 @@
-"""Runs of equal values in event sequences, for keys whose events don't fit one task."""
+"""Calculations that follow the order of a group's rows, for groups that don't fit one task.
+
+A plain window would sort each group in one task, and a heavily polled ticker or a large sector can hold
+much of a table. Here the rows are cut into sorted ranges of similar size. Windows run inside each range,
+and only one summary row per group and range passes through a window over the whole group.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import utc_hour
-from marketloom.sources.scratch import materialize
+from marketloom.operators.joins import join_skewed
+from marketloom.sources.scratch import cached, materialize
+
+
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The borders come from a sample, so the ranges are written down before several branches rely on them.
+    with cached(rows):
+        return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def number_runs(
-    events: DataFrame, key: Sequence[str], time: str, tie_break: str, values: Sequence[str]
-) -> DataFrame:
+def number_runs(events: DataFrame, key: Sequence[str], time: str, tie_break: str, values: Sequence[str]) -> DataFrame:
     """Add ``run_no`` and ``next_at`` to each key's events, ordered by ``time`` and then ``tie_break``.
 
     ``run_no`` starts at 1 and rises whenever one of ``values`` differs from the event before; null equals
-    null. ``next_at`` is the time of the following event, null for the last.
-
-    One window per key would put all events of a heavily polled entity into one task. Changes are counted
-    inside each clock hour instead, and only one summary row per hour goes through a window over the key.
+    null, in values and keys alike. ``next_at`` is the time of the following event, null for the last.
     """
-    events = materialize(events)
-    in_hour = Window.partitionBy("_key", "_hour").orderBy(time, tie_break)
-    hourly = events.withColumns({"_key": F.struct(*key), "_hour": utc_hour(time), "_value": F.struct(*values)})
-    marked = hourly.withColumns(
-        {"_changed": F.col("_value") != F.lag("_value").over(in_hour), "_next": F.lead(time).over(in_hour)}
+    in_range = Window.partitionBy(*key, "_range").orderBy(time, tie_break)
+    marked = (
+        _in_sorted_ranges(events, [*key, time, tie_break])
+        .withColumn("_value", F.struct(*values))
+        .withColumn("_changed", F.col("_value") != F.lag("_value").over(in_range))
+        .withColumn("_next_in_range", F.lead(time).over(in_range))
     )
 
     position = F.struct(time, tie_break)
-    hours = marked.groupBy("_key", "_hour").agg(
-        F.min(time).alias("first_at"),
-        F.min_by("_value", position).alias("first_value"),
-        F.max_by("_value", position).alias("last_value"),
-        F.count_if("_changed").alias("changes"),
+    ranges = marked.groupBy(*key, "_range").agg(
+        F.min(time).alias("_first_at"),
+        F.min_by("_value", position).alias("_first_value"),
+        F.max_by("_value", position).alias("_last_value"),
+        F.count_if("_changed").alias("_changes"),
     )
-    in_key = Window.partitionBy("_key").orderBy("_hour")
-    opens_run = ~F.col("first_value").eqNullSafe(F.lag("last_value").over(in_key))
-    borders = hours.withColumn("new_runs", opens_run.cast("int") + F.col("changes")).select(
-        "_key",
-        "_hour",
-        (F.sum("new_runs").over(in_key) - F.col("changes")).alias("_first_run"),
-        F.lead("first_at").over(in_key).alias("_next_hour_at"),
+    in_key = Window.partitionBy(*key).orderBy("_range")
+    opens_run = ~F.col("_first_value").eqNullSafe(F.lag("_last_value").over(in_key))
+    borders = ranges.withColumn("_new_runs", opens_run.cast("int") + F.col("_changes")).select(
+        *key,
+        "_range",
+        (F.sum("_new_runs").over(in_key) - F.col("_changes")).alias("_first_run"),
+        F.lead("_first_at").over(in_key).alias("_next_range_at"),
     )
 
-    counted = marked.withColumn("_changes", F.count_if("_changed").over(in_hour))
-    return counted.join(borders, ["_key", "_hour"]).select(
+    counted = marked.withColumn("_changes_so_far", F.count_if("_changed").over(in_range))
+    return join_skewed(counted, borders, [*key, "_range"]).select(
         *events.columns,
-        (F.col("_first_run") + F.col("_changes")).alias("run_no"),
-        F.coalesce("_next", "_next_hour_at").alias("next_at"),
+        (F.col("_first_run") + F.col("_changes_so_far")).alias("run_no"),
+        F.coalesce("_next_in_range", "_next_range_at").alias("next_at"),
+    )
+
+
+def with_order_statistics(rows: DataFrame, group: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Add ``group_size``, the exact ``median``, and how many of the group's values are ``smaller`` and ``greater``.
+
+    ``value`` must not be null. ``row_id`` tells a group's rows apart, so that even equal values can span ranges.
+    """
+    ranges = _in_sorted_ranges(rows, [*group, value, row_id])
+    in_group = Window.partitionBy(*group)
+    sizes = ranges.groupBy(*group, "_range").agg(F.count("*").alias("_rows"))
+    offsets = sizes.select(
+        *group,
+        "_range",
+        (F.sum("_rows").over(in_group.orderBy("_range")) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(in_group).alias("group_size"),
+    )
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*group, "_range").orderBy(value))
+    values = (
+        ranges.join(offsets, [*group, "_range"])
+        .withColumn("_place", place)
+        .groupBy(*group, value, "group_size")
+        .agg((F.min("_place") - 1).alias("smaller"), (F.col("group_size") - F.max("_place")).alias("greater"))
     )
+    lower_middle = F.min(F.when(F.col("greater") * 2 <= F.col("group_size"), F.col(value)))
+    upper_middle = F.max(F.when(F.col("smaller") * 2 <= F.col("group_size"), F.col(value)))
+    medians = values.groupBy(*group).agg(((lower_middle + upper_middle) / 2).alias("median"))
+    return join_skewed(join_skewed(ranges.drop("_range"), values, [*group, value]), medians, group)

@@ -9,7 +9,7 @@ from marketloom.functions.ratios import ratio_to_positive
 from marketloom.jobs import job
 from marketloom.operators.joins import join_as_of
 from marketloom.operators.keys import first_per_key, has_null
-from marketloom.operators.ranking import with_order_statistics
+from marketloom.operators.sequences import with_order_statistics
 from marketloom.plans.analytics.market import read_classification
 from marketloom.plans.layers.bars import read_clean_bars
 from marketloom.plans.layers.gold import financial_metrics

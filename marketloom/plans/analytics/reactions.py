@@ -1,6 +1,6 @@
 """How prices moved across the days on which companies filed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.jobs import job
@@ -9,23 +9,28 @@ from marketloom.plans.analytics.market import read_classification, sector_levels
 from marketloom.plans.analytics.returns import daily_returns
 from marketloom.plans.layers.bars import read_clean_bars
 from marketloom.plans.layers.filings import read_clean_filings
+from marketloom.sources.schemas import BAR_KEY
 from marketloom.sources.scratch import materialize
 
 
-def bars_around(filing_days: DataFrame, bars: DataFrame, max_days: int) -> DataFrame:
-    """For each distinct ``ticker`` and ``filed_date``, the nearest bar ``before`` and ``after`` within ``max_days``."""
-    timeline = bars.select(
-        "ticker", F.unix_date("trade_date").alias("day"), F.struct("trade_date", "close_price").alias("bar")
-    ).unionByName(filing_days.withColumn("day", F.unix_date("filed_date")), allowMissingColumns=True)
+def closes_around(filing_days: DataFrame, bars: DataFrame, max_days: int) -> DataFrame:
+    """For distinct ``ticker`` and ``filed_date`` rows, the date and close of the nearest bar on either side.
 
-    def nearest(order: Column) -> Column:
-        # A filing sorts ahead of its own day's bar, which therefore counts for neither side.
-        passed = Window.partitionBy("ticker").orderBy(order, F.isnotnull("bar"))
-        bar = F.last("bar", ignorenulls=True).over(passed.rowsBetween(Window.unboundedPreceding, 0))
-        return F.when(F.abs(F.datediff(bar["trade_date"], "filed_date")) <= max_days, bar)
-
-    sides = timeline.withColumns({"before": nearest(F.asc("day")), "after": nearest(F.desc("day"))})
-    return sides.where(F.isnull("bar")).select("ticker", "filed_date", "before", "after")
+    Listing the few days within ``max_days`` of each filing turns the range search into a join on the bars' key.
+    """
+    offsets = [offset for offset in range(-max_days, max_days + 1) if offset]
+    nearby_days = filing_days.withColumn("offset", F.explode(F.lit(offsets)))
+    before, after = (F.when(side, F.col("trade_date")) for side in (F.col("offset") < 0, F.col("offset") > 0))
+    return (
+        bars.join(nearby_days.withColumn("trade_date", F.date_add("filed_date", "offset")), list(BAR_KEY))
+        .groupBy("ticker", "filed_date")
+        .agg(
+            F.max(before).alias("before_date"),
+            F.min(after).alias("after_date"),
+            F.max_by("close_price", before).alias("before_close"),
+            F.min_by("close_price", after).alias("after_close"),
+        )
+    )
 
 
 @job
@@ -39,15 +44,14 @@ def filing_price_reaction(spark: SparkSession, data_dir: str, max_days: int = 7)
     sectors = read_classification(spark, data_dir, "sector")
     levels = sector_levels(daily_returns(bars), sectors).select("sector", "trade_date", "index_level")
 
-    days = bars_around(filings.select("ticker", "filed_date").dropna().distinct(), bars, max_days)
+    days = closes_around(filings.select("ticker", "filed_date").dropna().distinct(), bars, max_days)
     days = days.join(sectors, "ticker", "left")
     for side in ("before", "after"):
         side_levels = levels.toDF("sector", f"{side}_date", f"{side}_level")
-        days = days.withColumn(f"{side}_date", F.col(f"{side}.trade_date"))
         days = days.join(side_levels, ["sector", f"{side}_date"], "left")
     reactions = days.select(
         *("ticker", "filed_date", "before_date", "after_date"),
-        (F.try_divide("after.close_price", "before.close_price") - 1).alias("price_return"),
+        (F.try_divide("after_close", "before_close") - 1).alias("price_return"),
         (F.try_divide("after_level", "before_level") - 1).alias("sector_return"),
     )
     return join_skewed(filings, reactions, ["ticker", "filed_date"], "left")

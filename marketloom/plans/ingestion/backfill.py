@@ -56,7 +56,9 @@ class Backfill:
     def _stage(self, week: date) -> StagedLoad:
         fetched_at = F.col("fetched_at")
         in_week = (fetched_at >= utc_midnight(week)) & (fetched_at < utc_midnight(week + timedelta(weeks=1)))
-        staged = stage_load(self.feed, self.responses.where(in_week), self.warehouse, self.stored)
+        # A week's responses lie together in a few files, so they are dealt out before the costly parsing.
+        responses = self.responses.where(in_week).hint("rebalance", "response_id")
+        staged = stage_load(self.feed, responses, self.warehouse, self.stored)
         if staged.version:
             return staged
         # A week that loads nothing still needs a version, to be recorded as finished.

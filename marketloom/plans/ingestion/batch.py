@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.jobs import job
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import FEEDS_BY_NAME, INCOME, INDICATORS, OVERVIEW, PRICES, Feed
-from marketloom.plans.ingestion.loader import LoadReport, raw_table, stage_load
+from marketloom.plans.ingestion.loader import LoadReport, load_responses, raw_table, stage_load
 from marketloom.plans.ingestion.validation import read_responses
 from marketloom.session import run_together
 from marketloom.sources.inputs import read_input
@@ -36,9 +36,10 @@ def ingest_feed(
     """
     responses = read_responses(spark, data_dir)
     if entities is not None:
-        responses = responses.where(F.col("entity").isin(list(entities)))
+        names = [entities] if isinstance(entities, str) else list(entities)
+        responses = responses.where(F.col("entity").isin(names))
     warehouse = Warehouse(spark, output_dir)
-    stage_load(feed, responses, warehouse, read_input(spark, data_dir, feed.table)).publish()
+    load_responses(feed, responses, warehouse, read_input(spark, data_dir, feed.table))
     return raw_table(warehouse, feed).read().select(*feed.table.columns)
 
 
@@ -92,7 +93,8 @@ def load_landed_feeds(
     def load(feed: Feed) -> DataFrame | None:
         try:
             stored = read_input(spark, stored_dir, feed.table) if stored_dir else None
-            return _describe_table(warehouse, feed, _load_landed(feed, landing_dir, warehouse, stored))
+            report = load_lines(feed, read_landed(spark, landing_dir, feed.name), warehouse, stored)
+            return _describe_table(warehouse, feed, report)
         except Exception as error:
             logger.exception("Feed %s failed", feed.name)
             error.add_note(f"Raised while loading feed {feed.name}")
@@ -105,12 +107,14 @@ def load_landed_feeds(
     return union_all(summaries)
 
 
-def _load_landed(feed: Feed, landing_dir: str, warehouse: Warehouse, stored: DataFrame | None) -> LoadReport:
-    with cached(read_landed(warehouse.spark, landing_dir, feed.name)) as lines:
-        unreadable = lines.select("source_file", "unreadable_line").dropna().distinct()
+def load_lines(feed: Feed, lines: DataFrame, warehouse: Warehouse, stored: DataFrame | None = None) -> LoadReport:
+    """Load a feed from parsed lines of the landing folder, and quarantine the lines that are unreadable."""
+    with cached(lines.where(F.col("feed") == feed.name)) as own_lines:
+        responses = own_lines.where(F.isnull("unreadable_line")).select(*API_RESPONSES.columns)
+        staged = stage_load(feed, responses.hint("rebalance", "response_id"), warehouse, stored)
+        unreadable = own_lines.select("source_file", "unreadable_line").dropna().distinct()
         warehouse.table(f"quarantine/{feed.name}_lines").append_missing(unreadable, unreadable.columns)
-        responses = lines.where(F.isnull("unreadable_line")).select(*API_RESPONSES.columns)
-        return stage_load(feed, responses, warehouse, stored).publish()
+    return staged.publish()
 
 
 def _describe_table(warehouse: Warehouse, feed: Feed, report: LoadReport) -> DataFrame:

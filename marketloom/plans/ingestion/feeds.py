@@ -2,8 +2,8 @@
 
 Each feed turns a response body into an array of *records* of one common type, a struct of:
 
-* ``label``: the date that names a bar, or the array that a report or observation lies in;
-* ``record_no``: the record's place in its container, from 0;
+* ``container`` and ``record_no``: the member that holds the record, and its place there from 0;
+* ``report_type`` and ``key_date``: its part of the table's key, null if malformed or not in that key;
 * ``members``: the record's members as text, or null if the record is JSON null.
 
 A map keeps an absent member apart from a null one, which a typed struct would not.
@@ -56,14 +56,6 @@ class Feed(ABC):
         """The ticker, symbol or indicator name under which a response's records are stored."""
         return F.col("entity")
 
-    def report_type(self, record: Column) -> Column:
-        """The report type in a record's key, if the key has one."""
-        return F.lit(None).cast("string")
-
-    def key_date(self, record: Column) -> Column:
-        """The date in a record's key; null if it is malformed or the key has none."""
-        return F.lit(None).cast("date")
-
     def response_columns(self, document: Column) -> dict[str, Column]:
         """The stored columns that all records of a response share."""
         endpoint = F.lit(self.endpoint) if self.endpoint else F.col("endpoint")
@@ -80,8 +72,20 @@ class Feed(ABC):
         return None
 
 
-def _record(label: Column, record_no: Column, members: Column) -> Column:
-    return F.struct(label.alias("label"), record_no.alias("record_no"), members.alias("members"))
+def _record(
+    members: Column,
+    container: str | None = None,
+    record_no: Column | int = 0,
+    report_type: str | None = None,
+    date_text: Column | None = None,
+) -> Column:
+    return F.struct(
+        F.lit(container).cast("string").alias("container"),
+        F.lit(record_no).alias("record_no"),
+        F.lit(report_type).cast("string").alias("report_type"),
+        (F.lit(None).cast("date") if date_text is None else to_date(date_text)).alias("key_date"),
+        members.alias("members"),
+    )
 
 
 def _container(body: Column, name: str, data_type: str) -> Column:
@@ -109,25 +113,25 @@ class Prices(Feed):
 
     def records(self, body: Column) -> Column:
         bars = F.map_entries(_container(body, self.series, f"map<string, {_MEMBERS}>"))
-        return F.transform(bars, lambda bar, place: _record(bar["key"], place, bar["value"]))
+        return F.transform(bars, lambda bar, place: _record(bar["value"], self.series, place, date_text=bar["key"]))
 
     def is_sound(self, record: Column) -> Column:
         fields = record["members"]
-        checks = [self.key_date(record).isNotNull(), to_integer(fields[self.members["volume"]]).isNotNull()]
-        for name in (self.members[column] for column in schemas.PRICES):
-            is_json_null = fields[name].isNull() & F.map_contains_key(fields, name)
-            checks.append(to_number(fields[name]).isNotNull() | is_json_null)
-        return reduce(and_, checks)
-
-    def key_date(self, record: Column) -> Column:
-        return to_date(record["label"])
+        texts = {column: fields[name] for column, name in self.members.items()}
+        checks = [to_integer(texts["volume"]).isNotNull()]
+        for column in schemas.PRICES:
+            is_json_null = texts[column].isNull() & F.map_contains_key(fields, self.members[column])
+            checks.append(to_number(texts[column]).isNotNull() | is_json_null)
+        # Nearly every bar has short plain decimals, which one match confirms without converting any of them.
+        joined = F.concat(*[part for text in texts.values() for part in (text, F.lit(";"))])
+        is_plain = joined.rlike(r"^(?:\d{1,18}+\.\d++;){4}\d{1,18}+;\z").eqNullSafe(True)
+        return record["key_date"].isNotNull() & (is_plain | reduce(and_, checks))
 
     def record_columns(self, record: Column) -> dict[str, Column]:
         # Only sound bars get this far, so their form needs no second check.
-        fields = record["members"]
-        values = {column: fields[name] for column, name in self.members.items()}
-        values["trade_date"] = record["label"]
-        return {column: text.try_cast(self.table.columns[column]) for column, text in values.items()}
+        fields, types = record["members"], self.table.columns
+        values = {column: fields[name].try_cast(types[column]) for column, name in self.members.items()}
+        return {"trade_date": record["key_date"], **values}
 
     def period(self) -> Column:
         return F.trunc("trade_date", "quarter")
@@ -163,7 +167,7 @@ class Overview(Feed):
         return self.key_entity(document) != ""
 
     def records(self, body: Column) -> Column:
-        return F.array(_record(F.lit(self.name), F.lit(0), F.from_json(body, _MEMBERS)))
+        return F.array(_record(F.from_json(body, _MEMBERS)))
 
     def payloads(self, body: Column) -> Column:
         return F.array(body)
@@ -175,17 +179,20 @@ class Overview(Feed):
 class ArrayFeed(Feed):
     """A feed whose records are dated objects in one or more arrays."""
 
-    containers: Sequence[str]
+    containers: Mapping[str, str | None]
+    """The arrays, each with the report type of its records."""
 
     def has_shape(self, document: Column) -> Column:
         return reduce(and_, (has_array(document, name) for name in self.containers))
 
     def records(self, body: Column) -> Column:
-        def labelled(name: str) -> Column:
-            elements = _container(body, name, f"array<{_MEMBERS}>")
-            return F.transform(elements, lambda members, place: _record(F.lit(name), place, members))
+        def records_in(name: str) -> Column:
+            return F.transform(
+                _container(body, name, f"array<{_MEMBERS}>"),
+                lambda members, place: _record(members, name, place, self.containers[name], self.date_text(members)),
+            )
 
-        return F.concat(*map(labelled, self.containers))
+        return F.concat(*map(records_in, self.containers))
 
     def payloads(self, body: Column) -> Column:
         return F.concat(*[_container(body, name, "array<string>") for name in self.containers])
@@ -194,9 +201,6 @@ class ArrayFeed(Feed):
         """A record's date as it was sent."""
         return members[self.members[self.table.date_column]]
 
-    def key_date(self, record: Column) -> Column:
-        return to_date(self.date_text(record["members"]))
-
 
 class Income(ArrayFeed):
     """Annual and quarterly income statements. A company that has reported nothing yet is no failure."""
@@ -206,7 +210,7 @@ class Income(ArrayFeed):
     endpoint = "INCOME_STATEMENT"
     may_be_empty = True
     # The service's names for the two arrays and for the stored fields of a report.
-    containers = ("annualReports", "quarterlyReports")
+    containers = {"annualReports": schemas.ANNUAL, "quarterlyReports": schemas.QUARTERLY}
     members = {
         "fiscal_date_ending": "fiscalDateEnding",
         "reported_currency": "reportedCurrency",
@@ -227,11 +231,8 @@ class Income(ArrayFeed):
     def key_entity(self, document: Column) -> Column:
         return default_if_absent(document, "symbol", F.col("entity"))
 
-    def report_type(self, record: Column) -> Column:
-        return F.when(record["label"] == self.containers[0], schemas.ANNUAL).otherwise(schemas.QUARTERLY)
-
     def record_columns(self, record: Column) -> dict[str, Column]:
-        return {**super().record_columns(record), "report_type": self.report_type(record)}
+        return {**super().record_columns(record), "report_type": record["report_type"]}
 
     def period(self) -> Column:
         return F.year("fiscal_date_ending")
@@ -243,7 +244,7 @@ class Indicators(ArrayFeed):
     name = "indicators"
     table = schemas.ECONOMIC_INDICATORS
     # The service's names for the array and for the fields of an observation.
-    containers = ("data",)
+    containers = {"data": None}
     members = {"observation_date": "date", "observation_value": "value"}
 
     def response_columns(self, document: Column) -> dict[str, Column]:

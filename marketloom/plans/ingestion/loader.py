@@ -67,6 +67,13 @@ def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"raw/{feed.table.name}", feed.period())
 
 
+def load_responses(
+    feed: Feed, responses: DataFrame, warehouse: Warehouse, stored: DataFrame | None = None
+) -> LoadReport:
+    """Stage a load and publish it at once."""
+    return stage_load(feed, responses, warehouse, stored).publish()
+
+
 def stage_load(
     feed: Feed,
     responses: DataFrame,

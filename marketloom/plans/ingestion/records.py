@@ -1,16 +1,14 @@
 """Flattening validated responses into one row per record."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.operators.merge import union_all
-from marketloom.plans.ingestion.feeds import ALL_FEEDS, INCOME, INDICATORS, PRICES, ArrayFeed, Feed, per_feed
+from marketloom.plans.ingestion.feeds import ALL_FEEDS, INCOME, INDICATORS, ArrayFeed, Feed, per_feed
 from marketloom.plans.ingestion.validation import is_ok, read_validated
-from marketloom.sources.schemas import API_RESPONSES, BAR_KEY, BAR_VALUES
+from marketloom.sources.schemas import API_RESPONSES
 from marketloom.sources.warehouse import Warehouse
 
 NULL_KEY_RECORD_ID = ("response_id", "container", "record_no")
@@ -44,7 +42,7 @@ def flatten(validated: DataFrame, feed: Feed) -> DataFrame:
     record = F.col("item.records")
     return exploded.withColumns(
         {
-            "container": record["label"],
+            "container": record["container"],
             "record_no": record["record_no"],
             "raw_payload": F.col("item.payloads"),
             **feed.record_columns(record),
@@ -67,25 +65,19 @@ def newest_records(records: DataFrame, feed: Feed) -> DataFrame:
     return first_per_key(records.where(~has_null(feed.table.key)), feed.table.key, *newest_fetch_first())
 
 
-def flatten_keys(validated: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+def flatten_keys(validated: DataFrame) -> DataFrame:
     """Like ``flatten``, but for any mix of feeds and with nothing of a record except its ``key``.
 
     The key is a struct of ``entity``, ``key_date`` and ``report_type``, and is null if the record's key in
     its table would hold a null.
     """
-    record = F.col("record")
     kept = ("feed", "entity", "fetched_at", "status")
-    named = validated.withColumn("key_entity", per_feed(lambda feed: feed.key_entity(F.col("document")), feeds))
+    named = validated.withColumn("key_entity", per_feed(lambda feed: feed.key_entity(F.col("document"))))
     exploded = named.select(*kept, "key_entity", F.posexplode_outer("records").alias("position", "record"))
-    dated = exploded.withColumn("key_date", per_feed(lambda feed: feed.key_date(record), feeds))
-    needs_no_date = per_feed(lambda feed: F.lit(not feed.table.has_dated_key), feeds)
-    is_complete = is_record() & F.isnotnull("key_entity") & (needs_no_date | F.isnotnull("key_date"))
-    key = F.struct(
-        F.col("key_entity").alias("entity"),
-        "key_date",
-        per_feed(lambda feed: feed.report_type(record), feeds).alias("report_type"),
-    )
-    return dated.select(*kept, "position", F.when(is_complete, key).alias("key"))
+    needs_no_date = F.col("feed").isin([feed.name for feed in ALL_FEEDS if not feed.table.has_dated_key])
+    is_complete = is_record() & F.isnotnull("key_entity") & (needs_no_date | F.isnotnull("record.key_date"))
+    key = F.struct(F.col("key_entity").alias("entity"), "record.key_date", "record.report_type")
+    return exploded.select(*kept, "position", F.when(is_complete, key).alias("key"))
 
 
 def null_key_records(flattened: DataFrame, feed: ArrayFeed) -> DataFrame:
@@ -110,10 +102,3 @@ def null_key_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     rejects = (null_key_records(read_records(spark, data_dir, feed), feed) for feed in (INCOME, INDICATORS))
     return Warehouse(spark, output_dir).write("quarantine/null_key_records", union_all(rejects))
-
-
-@job
-def bronze_price_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every fetched version of every bar, typed but not merged, so that revisions stay traceable."""
-    bars = read_records(spark, data_dir, PRICES).select("response_id", *BAR_KEY, *BAR_VALUES, "fetched_at")
-    return Warehouse(spark, output_dir).write("bronze/price_bars", bars)

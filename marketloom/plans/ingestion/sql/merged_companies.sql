@@ -1,18 +1,10 @@
 -- The company table after a load. Loaded rows have a null in place of the run's id and time.
 WITH fetched AS (
-    SELECT *, record ->> '$.LatestQuarter' AS quarter_text,
-        list_transform(
-            record ->> ['$.MarketCapitalization', '$.PERatio', '$.EPS', '$.Beta', '$.52WeekHigh', '$.52WeekLow'],
-            lambda text: ${number_of_text}) AS numbers
-    FROM (${ok_records}) WHERE feed = 'overview' AND is_newest
+    SELECT typed.* EXCLUDE (entity, fetched_at),
+        record::VARCHAR AS raw_payload, 'MARKET_API' AS source_system, 'OVERVIEW' AS endpoint_name
+    FROM (${bronze_company_overviews}) typed JOIN (${ok_records}) USING (response_id)
+    WHERE is_newest
 )
-SELECT * FROM (${current_companies}) WHERE symbol NOT IN (SELECT key_entity FROM fetched)
+SELECT * FROM (${current_companies}) ANTI JOIN fetched USING (symbol)
 UNION ALL BY NAME
-SELECT key_entity AS symbol, record ->> '$.AssetType' AS asset_type, record ->> '$.Name' AS company_name,
-    record ->> '$.CIK' AS cik, record ->> '$.Exchange' AS exchange_name, record ->> '$.Currency' AS currency,
-    record ->> '$.Country' AS country, record ->> '$.Sector' AS sector, record ->> '$.Industry' AS industry,
-    ${date_of_text} AS latest_quarter,
-    numbers[1] AS market_capitalization, numbers[2] AS peratio, numbers[3] AS eps, numbers[4] AS beta,
-    numbers[5] AS fifty_two_week_high, numbers[6] AS fifty_two_week_low,
-    record::VARCHAR AS raw_payload, 'MARKET_API' AS source_system, 'OVERVIEW' AS endpoint_name, response_id
-FROM (SELECT *, quarter_text AS text FROM fetched)
+SELECT * FROM fetched

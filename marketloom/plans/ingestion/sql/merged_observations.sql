@@ -1,11 +1,10 @@
 -- The indicator table after a load. Loaded rows have a null in place of the run's id and time.
 WITH fetched AS (
-    SELECT *, entity AS indicator_name, key_date AS observation_date, record ->> '$.value' AS text
-    FROM (${ok_records}) WHERE feed = 'indicators' AND is_newest
+    SELECT typed.* EXCLUDE (record_no, fetched_at),
+        record::VARCHAR AS raw_payload, 'MARKET_API' AS source_system, endpoint AS endpoint_name
+    FROM (${bronze_indicator_observations}) typed JOIN (${ok_records}) USING (response_id, record_no)
+    WHERE is_newest
 )
 SELECT * FROM (${current_observations}) ANTI JOIN fetched USING (indicator_name, observation_date)
 UNION ALL BY NAME
-SELECT indicator_name, observation_date, ${number_of_text} AS observation_value,
-    coalesce(nullif(unit, ''), 'UNKNOWN') AS unit, series_interval, record::VARCHAR AS raw_payload,
-    'MARKET_API' AS source_system, endpoint AS endpoint_name, response_id
-FROM fetched
+SELECT * FROM fetched

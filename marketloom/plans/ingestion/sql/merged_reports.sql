@@ -1,20 +1,10 @@
 -- The income table after a load. Loaded rows have a null in place of the run's id and time.
 WITH fetched AS (
-    SELECT *, key_entity AS ticker, key_date AS fiscal_date_ending,
-        list_transform(
-            record ->> ['$.totalRevenue', '$.grossProfit', '$.costOfRevenue', '$.operatingIncome',
-                '$.operatingExpenses', '$.ebitda', '$.ebit', '$.netIncome', '$.researchAndDevelopment',
-                '$.sellingGeneralAndAdministrative', '$.interestExpense', '$.incomeTaxExpense'],
-            lambda text: ${number_of_text}) AS amounts
-    FROM (${ok_records}) WHERE feed = 'income' AND is_newest
+    SELECT typed.* EXCLUDE (container, record_no, fetched_at),
+        record::VARCHAR AS raw_payload, 'MARKET_API' AS source_system, 'INCOME_STATEMENT' AS endpoint_name
+    FROM (${bronze_income_reports}) typed JOIN (${ok_records}) USING (response_id, container, record_no)
+    WHERE is_newest
 )
 SELECT * FROM (${current_reports}) ANTI JOIN fetched USING (ticker, report_type, fiscal_date_ending)
 UNION ALL BY NAME
-SELECT ticker, report_type, fiscal_date_ending, record ->> '$.reportedCurrency' AS reported_currency,
-    amounts[1] AS total_revenue, amounts[2] AS gross_profit, amounts[3] AS cost_of_revenue,
-    amounts[4] AS operating_income, amounts[5] AS operating_expenses, amounts[6] AS ebitda, amounts[7] AS ebit,
-    amounts[8] AS net_income, amounts[9] AS research_and_development, amounts[10] AS selling_general_and_admin,
-    amounts[11] AS interest_expense, amounts[12] AS income_tax_expense,
-    record::VARCHAR AS raw_payload, 'MARKET_API' AS source_system, 'INCOME_STATEMENT' AS endpoint_name,
-    response_id
-FROM fetched
+SELECT * FROM fetched

@@ -14,7 +14,7 @@ from marketloom.functions.payloads import has_member, string_member
 from marketloom.jobs import job
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, Feed, per_feed
 from marketloom.sources.inputs import read_input
-from marketloom.sources.schemas import API_RESPONSES
+from marketloom.sources.schemas import ANNUAL, API_RESPONSES
 from marketloom.sources.warehouse import Warehouse
 
 # Statuses in the order in which they are tested. The first that applies wins.
@@ -56,8 +56,10 @@ def validate_responses(responses: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS)
     return (
         screen_responses(responses, feeds)
         .withColumn("records", F.when(passed, records))
+        .withColumn("keys", F.array_compact(F.transform("records", _key_in_response)))
         .withColumn("status", F.when(passed, per_feed(_verdict, feeds)).otherwise(F.col("status")))
         .withColumn("records", F.when(is_ok(), F.col("records")))
+        .drop("keys")
     )
 
 
@@ -66,29 +68,22 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
+def _key_in_response(record: Column) -> Column:
+    # One number for date and report type, as Spark finds repeated numbers by hashing but repeated structs pairwise.
+    return F.unix_date(record["key_date"]) * 2 + record["report_type"].eqNullSafe(ANNUAL).cast("int")
+
+
 def _verdict(feed: Feed) -> Column:
     records = F.col("records")
     verdict = F.when(records.isNull() | ~F.forall(records, feed.is_sound), BAD_VALUE)
     if not feed.may_be_empty:
         verdict = verdict.when(F.size(records) == 0, EMPTY)
     if feed.table.has_dated_key:
-        verdict = verdict.when(_repeats_a_key(feed, records), DUPLICATE_KEY)
+        has_entity = feed.key_entity(F.col("document")).isNotNull()
+        verdict = verdict.when((F.size(F.array_distinct("keys")) < F.size("keys")) & has_entity, DUPLICATE_KEY)
     return verdict.otherwise(OK)
 
 
-def _repeats_a_key(feed: Feed, records: Column) -> Column:
-    # Keys are compared as text because Spark removes repeats from text by hashing, but from structs pairwise.
-    def key_text(record: Column) -> Column:
-        day = F.unix_date(feed.key_date(record)).cast("string")
-        return F.concat(F.coalesce(feed.report_type(record), F.lit("")), day)
-
-    def has_repeats(keys: Column) -> Column:
-        return F.size(F.array_distinct(keys)) < F.size(keys)
-
-    complete_keys = F.array_compact(F.transform(records, key_text))
-    return F.exists(F.array(complete_keys), has_repeats) & feed.key_entity(F.col("document")).isNotNull()
-
-
 def read_responses(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The landed responses of one feed, or of all."""
     responses = read_input(spark, data_dir, API_RESPONSES, spread=True)

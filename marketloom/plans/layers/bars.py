@@ -20,7 +20,9 @@ CLEAN_COLUMNS = (*BAR_KEY, *BAR_VALUES, "loaded_at")
 
 def standardize_bars(raw: DataFrame) -> DataFrame:
     """Standardise ``ticker``, keeping the delivered spelling as ``source_ticker``."""
-    return raw.withColumns({"source_ticker": F.col("ticker"), "ticker": standard_ticker("ticker")})
+    # With a column that can't be null, later joins add no null filters that would standardise every row again.
+    ticker = F.coalesce(standard_ticker("ticker"), F.lit(""))
+    return raw.withColumns({"source_ticker": F.col("ticker"), "ticker": ticker})
 
 
 def latest_bar_versions(standardized: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
@@ -51,7 +53,9 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     However many versions a ticker's bars have, it is left with at most one row per day, so windows over
     one ticker's cleaned bars are bounded by the calendar.
     """
-    return latest_bar_versions(standardize_bars(raw)).where(F.isnull("reject_reason")).select(*CLEAN_COLUMNS)
+    # Stating the filter that a join on the date would add lets all uses of the bars in one plan share a shuffle.
+    dated = raw.where(F.isnotnull("trade_date"))
+    return latest_bar_versions(standardize_bars(dated)).where(F.isnull("reject_reason")).select(*CLEAN_COLUMNS)
 
 
 def read_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:

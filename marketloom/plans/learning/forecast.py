@@ -79,6 +79,11 @@ def with_features(quarters: DataFrame) -> DataFrame:
     )
 
 
+def _median_error(kind: str) -> Column:
+    error = F.abs(F.col(f"{kind}_revenue") / F.col("actual_revenue") - 1)
+    return F.percentile_approx(error, 0.5).alias(f"{kind}_median_error")
+
+
 @job
 def forecast_quarterly_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_reports: int = 6
@@ -102,17 +107,12 @@ def forecast_quarterly_revenue(
 
     held_out = examples.where(F.col("is_last") & (F.col("report_no") >= min_reports))
     predicted = model.transform(held_out) if model else held_out.withColumn("prediction", F.lit(0.0))
-    revenue = F.col("naive_revenue") * F.exp(_capped(F.col("prediction")))
+    # The last digits of a fit depend on the order in which tasks finish.
+    revenue = F.col("naive_revenue") * F.exp(F.round(_capped(F.col("prediction")), 6))
     forecasts = predicted.select(
         *("ticker", "fiscal_date_ending", "actual_revenue", "naive_revenue"),
         _clamp(revenue, sys.float_info.min, sys.float_info.max).alias("forecast_revenue"),
     )
-    errors = forecasts.agg(
-        F.count("*").alias("rows"),
-        *[
-            F.percentile_approx(F.abs(F.col(f"{kind}_revenue") / F.col("actual_revenue") - 1), 0.5).alias(f"{kind}_median_error")
-            for kind in ("forecast", "naive")
-        ],
-    )
+    errors = forecasts.agg(F.count("*").alias("rows"), _median_error("forecast"), _median_error("naive"))
     saved.write_card({**SETTINGS, "features": list(_features()), **counts}, errors.first().asDict())
     return forecasts

@@ -12,6 +12,7 @@ from marketloom.functions.dates import utc_date, utc_midnight
 from marketloom.functions.text import terms
 from marketloom.functions.vectors import cosine
 from marketloom.jobs import job
+from marketloom.operators.ranking import SCORE_DECIMALS
 from marketloom.plans.learning.saved import save_model
 from marketloom.plans.retrieval.evaluation import final_verdicts
 from marketloom.plans.retrieval.vectors import read_questions_and_passages
@@ -50,12 +51,15 @@ def with_features(pairs: DataFrame, questions: DataFrame, passages: DataFrame) -
     )
     similarity = cosine(F.col("question.embedding"), F.col("passage.embedding"), SERVICE_DIMENSIONS)
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in _features().values()]
-    return joined.withColumn("cosine", similarity).select(*pairs.columns, array_to_vector(F.array(*values)).alias("features"))
+    features = array_to_vector(F.array(*values))
+    return joined.withColumn("cosine", similarity).select(*pairs.columns, features.alias("features"))
 
 
 def score_pairs(featured: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's probability of relevance as ``score``."""
-    return GeneralizedLinearRegressionModel.load(model_path).transform(featured)
+    scored = GeneralizedLinearRegressionModel.load(model_path).transform(featured)
+    # The last digits of a fit depend on the order in which tasks finish.
+    return scored.withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
 @job

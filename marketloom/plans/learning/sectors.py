@@ -1,10 +1,12 @@
 """Telling a company's sector from its description."""
 
+import math
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +16,58 @@ from marketloom.functions.dates import utc_midnight
 from marketloom.functions.payloads import string_member
 from marketloom.functions.text import terms
 from marketloom.jobs import job
+from marketloom.operators.ranking import best_first
 from marketloom.plans.learning.saved import save_model
 from marketloom.sources.inputs import read_current
 from marketloom.sources.schemas import COMPANY_OVERVIEW
-from marketloom.sources.scratch import materialize_and_measure
+from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
 MODEL_NAME = "sector_classifier"
 TRAIN, HELD_OUT, UNLABELLED = "TRAIN", "HELD_OUT", "UNLABELLED"
-SETTINGS = {"buckets": 2**14, "smoothing": 1.0}
+SETTINGS = {"min_terms": 50, "max_terms": 20_000, "smoothing": 1.0}
 
 
-def fit_classifier(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``terms`` to ``known_sector``. It learns in one pass, and hashing needs no vocabulary."""
-    stages = [
-        StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=SETTINGS["buckets"]),
-        NaiveBayes(smoothing=SETTINGS["smoothing"]),
+def telling_terms(examples: DataFrame, sector_sizes: Mapping[str, int]) -> list[str]:
+    """The model's vocabulary: the terms that some sectors use far more than their size explains.
+
+    Most words of a description say nothing about the sector, and naive Bayes would add up their noise. Terms
+    are ranked by their chi-squared statistic and kept if it is three standard deviations above chance.
+    """
+    total = sum(sector_sizes.values())
+    shares = F.map_from_arrays(F.lit(list(sector_sizes)), F.lit([size / total for size in sector_sizes.values()]))
+    uses = examples.select("known_sector", F.explode("terms").alias("term")).groupBy("term", "known_sector").count()
+    statistic = F.sum(F.col("count") ** 2 / shares[F.col("known_sector")]) / F.sum("count") - F.sum("count")
+    ranked = uses.groupBy("term").agg(statistic.alias("statistic")).orderBy(*best_first("statistic", "term"))
+    freedom = len(sector_sizes) - 1
+    return [
+        row.term
+        for place, row in enumerate(ranked.take(SETTINGS["max_terms"]))
+        if place < SETTINGS["min_terms"] or row.statistic > freedom + 3 * math.sqrt(2 * freedom)
     ]
-    return Pipeline(stages=stages).fit(examples)
 
 
-def predict_sectors(model: PipelineModel, companies: DataFrame) -> DataFrame:
-    """Add ``predicted_sector`` and the model's ``confidence`` in it to rows that have ``terms``."""
-    indexer, hasher, classifier = model.stages
-    return classifier.transform(hasher.transform(companies)).select(
-        *companies.columns,
-        F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted_sector"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+def fit_classifier(examples: DataFrame) -> PipelineModel | None:
+    """Naive Bayes from a description's distinct ``terms`` to its ``known_sector``; None without examples."""
+    sector_sizes = dict(sorted(examples.groupBy("known_sector").count().collect()))
+    if not sector_sizes:
+        return None
+    sectors = list(sector_sizes)
+    # MLlib refuses an empty vocabulary; with a term that never occurs, the model predicts the largest sector.
+    vocabulary = telling_terms(examples, sector_sizes) or [""]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    labelled = StringIndexerModel.from_labels(sectors, "known_sector", "label").transform(examples)
+    classifier = NaiveBayes(smoothing=SETTINGS["smoothing"]).fit(vectorizer.transform(labelled))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors)
+    return PipelineModel([vectorizer, classifier, namer])
+
+
+def predict_sectors(model: PipelineModel | None, companies: DataFrame) -> DataFrame:
+    """Add ``predicted_sector`` and the model's ``confidence`` to rows that have ``terms``; nulls without a model."""
+    if model is None:
+        return companies.selectExpr("*", "string(NULL) AS predicted_sector", "double(NULL) AS confidence")
+    confidence = F.array_max(vector_to_array(F.col("probability")))
+    return model.transform(companies).select(*companies.columns, "predicted_sector", confidence.alias("confidence"))
 
 
 @job
@@ -63,22 +88,15 @@ def classify_company_sector(
             "symbol",
             sector.alias("known_sector"),
             split.otherwise(HELD_OUT).alias("split_name"),
-            terms(description).alias("terms"),
+            F.array_distinct(terms(description)).alias("terms"),
         )
     )
-    is_training = F.col("split_name") == TRAIN
-    companies, counts = materialize_and_measure(described, training_rows=F.count_if(is_training))
-    if counts["training_rows"]:
-        model = fit_classifier(companies.where(is_training))
-        predicted = predict_sectors(model, companies)
-    else:
-        model = None
-        predicted = companies.withColumns(
-            {"predicted_sector": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        )
+    companies = materialize(described)
+    model = fit_classifier(companies.where(F.col("split_name") == TRAIN))
+    predicted = predict_sectors(model, companies)
     saved = save_model(Warehouse(spark, output_dir), MODEL_NAME, model)
     is_right = F.col("predicted_sector") == F.col("known_sector")
     held_out = predicted.where(F.col("split_name") == HELD_OUT)
     score = held_out.agg(F.count("*").alias("rows"), F.avg(is_right.cast("int")).alias("accuracy"))
-    saved.write_card({**SETTINGS, "cutoff": str(cutoff), **counts}, score.first().asDict())
+    saved.write_card({**SETTINGS, "cutoff": str(cutoff)}, score.first().asDict())
     return predicted.drop("terms")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number, quarter_cycle, utc_date
+from marketloom.functions.ratios import growth
 from marketloom.jobs import job
+from marketloom.operators.changes import changes_between
 from marketloom.operators.keys import first_per_key, has_null
-from marketloom.plans.layers.bars import read_clean_bars
+from marketloom.plans.layers.bars import clean_bars, read_clean_bars
 from marketloom.sources.inputs import read_current, read_input
-from marketloom.sources.schemas import ANNUAL, COMPANY_OVERVIEW, INCOME_STATEMENTS, QUARTERLY
+from marketloom.sources.schemas import ANNUAL, BAR_KEY, COMPANY_OVERVIEW, INCOME_STATEMENTS, QUARTERLY, STOCK_PRICES
 
 
 @job
@@ -67,3 +69,28 @@ def year_range_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     unchecked = (F.col("bar_count") == 0) | has_null(["reported_high", "reported_low"])
     outside = F.expr("observed_high > reported_high OR observed_low < reported_low")
     return ranges.withColumn("status", F.when(unchecked, "UNCHECKED").when(outside, "OUTSIDE").otherwise("WITHIN"))
+
+
+@job
+def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which the service's prices and the delivered files, both cleaned, disagree.
+
+    Either their close or volume is DIFFERENT, or the bar is ONLY_SERVICE or ONLY_FILES. The sources keep
+    histories of different lengths, so a bar is only missed between the first and last that a source has.
+    """
+    from_service = clean_bars(read_input(spark, data_dir, STOCK_PRICES))
+    from_files = read_clean_bars(spark, data_dir)
+    changes = changes_between(from_service, from_files, BAR_KEY, ["close_price", "volume"])
+    for source in (from_service, from_files):
+        spans = source.groupBy("ticker").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+        changes = changes.join(spans, "ticker").where("trade_date BETWEEN first AND last").drop("first", "last")
+    status = F.when(F.isnull("new"), "ONLY_SERVICE").when(F.isnull("old"), "ONLY_FILES").otherwise("DIFFERENT")
+    return changes.select(
+        *BAR_KEY,
+        status.alias("status"),
+        F.col("old.close_price").alias("service_close"),
+        F.col("new.close_price").alias("file_close"),
+        F.col("old.volume").alias("service_volume"),
+        F.col("new.volume").alias("file_volume"),
+        growth(F.col("new.close_price"), F.col("old.close_price")).alias("close_difference"),
+    )

@@ -33,10 +33,10 @@ def retrieval_context(spark: SparkSession, data_dir: str, max_words: int = MAX_C
     context = materialize(within_word_budget(hits, max_words))
     # Only the cited companies need a profile, so the bars of all others are dropped before they are cleaned.
     cited = context.select(F.col("ticker").alias("cited"))
-    bars = read_input(spark, data_dir, MARKET_DATA).join(cited, standard_ticker("ticker") == F.col("cited"), "left_semi")
-    profiles = company_profiles(
-        read_current(spark, data_dir, COMPANY_OVERVIEW), clean_bars(bars), read_input(spark, data_dir, INCOME_STATEMENTS)
-    )
+    all_bars = read_input(spark, data_dir, MARKET_DATA)
+    bars = clean_bars(all_bars.join(cited, standard_ticker("ticker") == F.col("cited"), "left_semi"))
+    companies = read_current(spark, data_dir, COMPANY_OVERVIEW)
+    profiles = company_profiles(companies, bars, read_input(spark, data_dir, INCOME_STATEMENTS))
     return context.join(profiles, F.col("ticker") == F.col("symbol"), "left").select(
         *("question_id", "hit_rank", "passage_id", "filing_id", "ticker"),
         *("passage_text", "word_count", "words_so_far", *COMPANY_FACTS),

@@ -38,7 +38,7 @@ def build_index(passages: DataFrame, warehouse: Warehouse, target_recall: float
     The centres are fitted to a bounded sample. Other sampled passages then pose as questions, to find how
     many cells a search must probe for ``target_recall``; unclustered data costs speed, not recall.
     """
-    vectors = with_usable_embedding(passages).select(F.col("passage_id").alias("id"), F.col("embedding").alias("vector"))
+    vectors = with_usable_embedding(passages).select("passage_id", "embedding").toDF("id", "vector")
     centres, probes = _lay_out_cells(vectors, target_recall)
     entries = vectors.select(
         membership("vector", centres, centres)["cluster"].alias("cell"),
@@ -115,7 +115,8 @@ def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_Q
         return pa.array([cells.numbers[row] for row in cells.probed_by(unit_rows(to_matrix(embeddings)), k)])
 
     needed = questions.select(F.explode(probed_cells("embedding")).alias("cell")).agg(F.collect_set("cell")).first()[0]
-    return best_matches(questions, entries.where(F.col("cell").isin(needed)), partial(_cell_scorer, cells=cells, k=k), k)
+    probed_entries = entries.where(F.col("cell").isin(needed))
+    return best_matches(questions, probed_entries, partial(_cell_scorer, cells=cells, k=k), k)
 
 
 @job

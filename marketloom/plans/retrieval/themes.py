@@ -17,7 +17,9 @@ _MEMBERS_SCHEMA = "passage_id bigint, cluster_id bigint, cluster_size bigint, di
 
 
 @job
-def cluster_passage_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 16) -> DataFrame:
+def cluster_passage_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 16
+) -> DataFrame:
     """Divide the usable passages into ``k`` themes, write the themes' centres, and return each passage's theme.
 
     A theme is named after its smallest passage id, and ``distance`` is to the mean of its members.

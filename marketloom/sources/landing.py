@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.keys import has_null
 from marketloom.sources.files import Location
 from marketloom.sources.schemas import API_RESPONSES
 
+LINE_SCHEMA = "value string, feed string"
 # Spark's default format for JSON would cut instants to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _REQUIRED = ("response_id", "entity", "endpoint", "fetched_at")
@@ -18,22 +20,28 @@ def land_responses(responses: DataFrame, landing_dir: str) -> None:
 
 
 def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    """One row per line that has landed for a feed, with the response columns, ``source_file`` and one more.
+    """The parsed lines that have landed for one feed; none if the feed has no folder."""
+    landing = Location(spark, landing_dir)
+    if not landing.exists():
+        raise FileNotFoundError(f"There is no landing folder {landing_dir}")
+    folder = landing / f"feed={feed}"
+    lines = spark.read.option("recursiveFileLookup", True).text([folder.path] if folder.exists() else [])
+    return parse_lines(lines.select("value", F.lit(feed).alias("feed"), "_metadata"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn a batch or stream of ``LINE_SCHEMA`` into the response columns, ``source_file`` and ``unreadable_line``.
 
     ``unreadable_line`` holds the line if it isn't a JSON object of the declared types or doesn't say which
-    request it answers, and is null otherwise.
+    request it answers, and is null otherwise. Blank lines are skipped.
     """
-    folder = Location(spark, landing_dir) / f"feed={feed}"
-    lines = spark.read.option("recursiveFileLookup", True).text([folder.path] if folder.exists() else [])
-    response = F.from_json(
-        "value", f"{API_RESPONSES.ddl}, broken string", {"columnNameOfCorruptRecord": "broken"}
-    )
+    fields = [f"{column} {data_type}" for column, data_type in API_RESPONSES.columns.items() if column != "feed"]
+    response = F.from_json("value", ", ".join([*fields, "broken string"]), {"columnNameOfCorruptRecord": "broken"})
     parsed = lines.where(F.trim("value") != "").select(
-        "value", F.col("_metadata.file_path").alias("source_file"), F.inline(F.array(response))
-    )
-    unreadable = F.col("broken").isNotNull()
-    for column in _REQUIRED:
-        unreadable |= F.col(column).isNull()
-    return parsed.withColumn("feed", F.lit(feed)).select(
-        *API_RESPONSES.columns, "source_file", F.when(unreadable, F.col("value")).alias("unreadable_line")
+        "value",
+        "feed",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.inline(F.array(response)),
     )
+    unreadable = F.when(F.isnotnull("broken") | has_null(_REQUIRED), F.col("value"))
+    return parsed.select(*API_RESPONSES.columns, "source_file", unreadable.alias("unreadable_line"))

@@ -32,6 +32,11 @@ class KeyedTableSpec(TableSpec):
         """The table's only date column."""
         return next(column for column, data_type in self.columns.items() if data_type == "date")
 
+    @property
+    def data_columns(self) -> list[str]:
+        """The typed columns, without the payload and the lineage."""
+        return [column for column in self.columns if column != "raw_payload" and column not in LINEAGE]
+
     @property
     def has_dated_key(self) -> bool:
         return self.date_column in self.key

@@ -26,6 +26,8 @@ from marketloom.operators.keys import require_valid_key
 from marketloom.sources.files import Location
 from marketloom.sources.scratch import new_folder
 
+_LANES = 16
+
 
 class Warehouse:
     """A folder of published tables. Without a path it is a new folder below ``spark.checkpoint.dir``."""
@@ -69,6 +71,14 @@ class Table:
         """The names of the runs that have published a version."""
         return {self._load(name)["run"] for name in self._version_files} - {None}
 
+    def obsolete(self, keep: int = 2) -> list[str]:
+        """The folders that only versions before the last ``keep`` use, for a retention job to remove."""
+        if keep < 1:
+            raise ValueError("The latest version must be kept")
+        versions = [self._load(name)["folders"] for name in self._version_files]
+        unused = set().union(*versions[:-keep]) - set().union(*versions[-keep:])
+        return sorted((self.location / folder).path for folder in unused)
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given periods."""
         if not self.exists:
@@ -116,8 +126,10 @@ class Table:
 
     def _write(self, rows: DataFrame, *split_by: str) -> str:
         if self.period is not None:
-            # Without the rebalance every task would write a small file into every period.
-            rows = rows.withColumn("period", self.period).hint("rebalance", "period")
+            # Without the rebalance every task would write a small file into every period. Spark splits large
+            # periods by itself; the lanes let several tasks share those of middling size too.
+            placed = rows.withColumns({"period": self.period, "lane": F.pmod(F.hash(rows.columns[0]), _LANES)})
+            rows = placed.hint("rebalance", "period", "lane").drop("lane")
             split_by = (*split_by, "period")
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy(*split_by).parquet((self.location / folder).path)

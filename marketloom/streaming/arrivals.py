@@ -11,6 +11,8 @@ from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import TableSpec
 from marketloom.sources.scratch import new_folder
 
+_SMALLEST_SHARE = 250
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -22,12 +24,12 @@ class FileStream:
     spark: SparkSession
     landing_dir: str
     checkpoint_dir: str
-    file_format: str = "parquet"
     max_files_per_batch: int = 10_000
     interval: str | None = None
 
-    def read(self, table: TableSpec) -> DataFrame:
-        reader = self.spark.readStream.format(self.file_format).schema(table.ddl)
+    def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
+        """The arriving rows, read with the declared schema."""
+        reader = self.spark.readStream.format(file_format).schema(schema)
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch).load(self.landing_dir)
 
     def start(self, rows: DataFrame, apply_batch: Callable[[DataFrame], object]) -> StreamingQuery:
@@ -56,7 +58,10 @@ def replay(
     rows = read_input(spark, data_dir, table)
     folder = new_folder(spark, "replay")
     waiting, landing = folder / "waiting", folder / "landing"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(waiting.path)
+    rows_per_delivery = math.ceil(rows.count() / deliveries)
+    # A file is read by one task, so a delivery that is worth sharing gets a file for each core.
+    rows_per_file = max(math.ceil(rows_per_delivery / spark.sparkContext.defaultParallelism), _SMALLEST_SHARE)
+    rows.write.option("maxRecordsPerFile", min(rows_per_file, rows_per_delivery)).parquet(waiting.path)
     files = waiting.names()
     deliveries = min(deliveries, len(files))
     for delivery in range(deliveries):

@@ -1,6 +1,6 @@
 """Carrying delivered bars through to the cleaned table, the monthly bars and the latest quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.arrivals import FileStream, replay
 
 QUOTES_TABLE = "gold/latest_quotes"
+_QUOTED = (*BAR_KEY, "close_price", "volume", "loaded_at")
 
 
 def apply_bars(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -53,7 +54,7 @@ def apply_bars(raw: DataFrame, warehouse: Warehouse) -> None:
 
 def start_monthly_bars(stream: FileStream, warehouse: Warehouse) -> StreamingQuery:
     """Keep the cleaned bars, their quarantine and the monthly bars up to date."""
-    return stream.start(stream.read(MARKET_DATA), lambda raw: apply_bars(raw, warehouse))
+    return stream.start(stream.read(MARKET_DATA.ddl).select(*CLEAN_COLUMNS), lambda raw: apply_bars(raw, warehouse))
 
 
 @job
@@ -70,13 +71,13 @@ def latest_quotes(raw: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
     A quote holds its two newest bars with their load times. That is all the state there is: a bar older than
     both can never matter again, and a correction of either finds its load time to compete with.
     """
-    bars = raw.select(*BAR_KEY, "close_price", "volume", "loaded_at")
+    bars = raw.select(*_QUOTED)
     if quotes is not None:
         previous = quotes.select("ticker", "previous_date", "previous_close", F.lit(None), "previous_loaded_at")
         bars = quotes.select(*bars.columns).union(previous).unionByName(bars)
     last_two = top_per_group(current_rows(bars, BAR_KEY), ["ticker"], [F.desc("trade_date")], 2, "recency")
 
-    def of_bar(recency: int, column: str):
+    def of_bar(recency: int, column: str) -> Column:
         return F.max(F.when(F.col("recency") == recency, F.col(column)))
 
     return last_two.groupBy("ticker").agg(
@@ -95,7 +96,7 @@ def start_latest_quotes(stream: FileStream, warehouse: Warehouse) -> StreamingQu
         table = warehouse.table(QUOTES_TABLE)
         table.stage(latest_quotes(raw, table.read() if table.exists else None)).publish()
 
-    return stream.start(stream.read(MARKET_DATA), publish)
+    return stream.start(stream.read(MARKET_DATA.ddl).select(*_QUOTED), publish)
 
 
 @job

@@ -59,7 +59,8 @@ def index_filings(fetches: DataFrame, warehouse: Warehouse) -> None:
     if indexed.exists:
         stored = chunks.read(quarters)
         untouched = stored.join(newer, "filing_id", "left_anti")
-        refetched = stored.drop("fetched_at").join(newer.where(same_text).select("filing_id", "fetched_at"), "filing_id")
+        new_times = newer.where(same_text).select("filing_id", "fetched_at")
+        refetched = stored.drop("fetched_at").join(new_times, "filing_id")
         new_chunks = union_all([new_chunks, untouched, refetched])
         new_fetches = upsert(indexed.read(quarters), new_fetches, ["filing_id"])
     # The chunks go first: should the job stop in between, the replayed batch still finds its fetches newer.
@@ -71,7 +72,7 @@ def index_filings(fetches: DataFrame, warehouse: Warehouse) -> None:
 
 def start_filing_index(stream: FileStream, warehouse: Warehouse) -> StreamingQuery:
     """Keep the chunks and embeddings of the filings up to date."""
-    return stream.start(stream.read(FILING_DOCUMENTS), lambda fetches: index_filings(fetches, warehouse))
+    return stream.start(stream.read(FILING_DOCUMENTS.ddl), lambda fetches: index_filings(fetches, warehouse))
 
 
 @job

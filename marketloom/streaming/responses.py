@@ -1,6 +1,6 @@
 """Loading responses of the market-data service as they land, and watching the health of its feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,13 @@ from marketloom.functions.dates import utc_hour
 from marketloom.jobs import job
 from marketloom.operators.merge import union_all, upsert
 from marketloom.plans.ingestion import validation
-from marketloom.plans.ingestion.feeds import INCOME, INDICATORS, OVERVIEW, PRICES, Feed
-from marketloom.plans.ingestion.loader import raw_table, stage_load
+from marketloom.plans.ingestion.batch import load_lines
+from marketloom.plans.ingestion.feeds import ALL_FEEDS, INCOME, INDICATORS, OVERVIEW, PRICES, Feed
+from marketloom.plans.ingestion.loader import LoadReport, load_responses, raw_table
 from marketloom.plans.monitoring.stored import common_key, table_label
 from marketloom.session import run_together
 from marketloom.sources.inputs import read_input
+from marketloom.sources.landing import LINE_SCHEMA, parse_lines
 from marketloom.sources.schemas import API_RESPONSES, BAR_KEY, BAR_VALUES
 from marketloom.sources.scratch import cached
 from marketloom.sources.warehouse import Warehouse
@@ -31,21 +33,36 @@ _STATUS_GROUPS = {
 
 
 def start_ingestion(
-    stream: FileStream, warehouse: Warehouse, feeds: Sequence[Feed], stored_dir: str | None = None
+    stream: FileStream, warehouse: Warehouse, feeds: Sequence[Feed] = ALL_FEEDS, stored_dir: str | None = None
 ) -> StreamingQuery:
-    """Route arriving responses to the raw tables of ``feeds``, with the same load as the batch jobs use.
+    """Route responses that arrive as Parquet files to the raw tables of ``feeds``, with the batch jobs' load.
 
     New tables start from the stored ones in ``stored_dir``, if given.
     """
+    return _route(stream, stream.read(API_RESPONSES.ddl), load_responses, warehouse, feeds, stored_dir)
 
-    def load(feed: Feed, responses: DataFrame) -> None:
-        stored = read_input(stream.spark, stored_dir, feed.table) if stored_dir else None
-        stage_load(feed, responses, warehouse, stored).publish()
 
-    def load_all(responses: DataFrame) -> None:
-        run_together(stream.spark, *[partial(load, feed, responses) for feed in feeds])
+def start_json_ingestion(
+    stream: FileStream, warehouse: Warehouse, feeds: Sequence[Feed] = ALL_FEEDS, stored_dir: str | None = None
+) -> StreamingQuery:
+    """Like ``start_ingestion``, for a landing folder of JSON lines with one folder per feed."""
+    return _route(stream, parse_lines(stream.read(LINE_SCHEMA, "text")), load_lines, warehouse, feeds, stored_dir)
+
+
+def _route(
+    stream: FileStream,
+    rows: DataFrame,
+    load: Callable[..., LoadReport],
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    stored_dir: str | None,
+) -> StreamingQuery:
+    stored = {feed: read_input(stream.spark, stored_dir, feed.table) if stored_dir else None for feed in feeds}
+
+    def load_all(batch: DataFrame) -> None:
+        run_together(stream.spark, *[partial(load, feed, batch, warehouse, stored[feed]) for feed in feeds])
 
-    return stream.start(stream.read(API_RESPONSES), load_all)
+    return stream.start(rows.where(F.col("feed").isin([feed.name for feed in feeds])), load_all)
 
 
 def _replay_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None, feeds: Sequence[Feed]) -> Warehouse:
@@ -105,7 +122,7 @@ def start_feed_health(stream: FileStream, warehouse: Warehouse) -> StreamingQuer
             rows = upsert(table.read(), changed_hours, ["feed", "window_start"]) if table.exists else changed_hours
             table.stage(rows).publish()
 
-    return stream.start(hourly_health(stream.read(API_RESPONSES)), publish)
+    return stream.start(hourly_health(stream.read(API_RESPONSES.ddl)), publish)
 
 
 @job
