@@ -26,7 +26,7 @@ from marketloom.operators.keys import require_valid_key
 from marketloom.sources.files import Location
 from marketloom.sources.scratch import new_folder
 
-_LANES = 16
+_LANES = 4
 
 
 class Warehouse:

@@ -7,7 +7,7 @@ import json
 import random
 from datetime import timedelta
 
-from marketloom.plans.ingestion.feeds import INCOME, OVERVIEW, PRICES
+from marketloom.plans.ingestion.feeds import FEEDS_BY_NAME, INCOME, OVERVIEW, PRICES
 from marketloom.sources import schemas
 from tests.support import at, day, response
 
@@ -21,17 +21,17 @@ NON_DATES = ["2023-02-29", "2024-03", " 2024-01-02", "2024-01-02\n", "2024-01-02
 NON_RECORDS = [None, 0, "withheld", "{}", "", [], [{"date": "2024-01-01"}], True]
 LABELS = ["FINANCE", "FINANCE", "FINANCE", "finance", "ENERGY", "", "None", None]
 FILER_NUMBERS = ["0000000012", "12", "0000000034", "0000000000", "None", None, "12 ", "56", "0000000078\n", "9" * 25]
-BROKEN_BODIES = [None, "", " ", "<html>busy</html>", '{"data": [', "{'Symbol': 'AAA'}", "[]", "null", "7", '"Note"', "{}"]
+BROKEN_BODIES = [None, "", " ", "<p>busy</p>", '{"data": [', "{'Symbol': 'AAA'}", "[]", "null", "7", '"Note"', "{}"]
 HTML_PIECES = [
-    *["Item 1A.", "ITEM 7.", "item 12B.", "Item 123.", "Item 1a.", "Item", "Item 2.x", "İtem 3.", "Item 4. "],
-    *["<p>", "</p>", "<br\n/>", "<!-- a <b> c -->", "<SCRIPT>if (a < b) x('</p>')</script >", "<style a=1>\np{}</STYLE>"],
-    *["<scripted>kept</scripted>", "<!--", "-->", "<", ">", "&amp;lt;", "&lt;b&gt;", "&nbsp;", "&copy;", "&#39;", "&AMP;"],
-    *[" ", "\r\n\t", "\x0b", " ", "Ünï", "株式", "Kelvin", "\U0001f600", "R&D", "$1", "\\1", "—"],
+    *["Item 1A.", "ITEM 7.", "item 12B.", "Item 123.", "Item 1a.", "Item", "Item 2.x", "İtem 3.", "Item 4.\u2028"],
+    *["<p>", "</p>", "<br\n/>", "<!-- a <b> c -->", "<SCRIPT>if (a < b) x('<p>')</script >", "<style a>\np{}</STYLE>"],
+    *["<styled>x</styled>", "<!--", "-->", "<", ">", "&amp;lt;", "&lt;b&gt;", "&nbsp;", "&copy;", "&#39;", "&AMP;"],
+    *["\u00a0", "\r\n\t", "\x0b", "\u2003", "Ünï", "株式", "\u212aelvin", "\U0001f600", "R&D", "$1", "\\1", "—"],
     *["ann@a.example.", "a@b.example1x@c.example", "x@y.z", "555-555-0100@a.example", "@", "b%c+d@e-f.g.example-"],
     *["555-555-0101", "(555) 555-0102", "555.555.0103.", "1555-555-0104", "555-555-01055", "9(555) 555-0106"],
     *["555-555.0107", "555-555-0108-555-555-0109", "555-555-0110(555) 555-0111"],
 ]
-WORDS = ["risk", "Rates", "the", "THE", "cash", "debt", "2024", "growth.", "loans,", "naïve", "a-b", "K", "İ"]
+WORDS = ["risk", "Rates", "the", "THE", "cash", "debt", "2024", "growth.", "loans,", "naïve", "a-b", "\u212a", "İ"]
 
 
 def messy_tables(seed):
@@ -117,6 +117,7 @@ class _Maker(random.Random):
             "CIK": self.choice([*FILER_NUMBERS, 34]),
             "Description": self.choice(["Lends cash", "Drills oil \U0001f600\n", "", None, 4, {"text": "x"}]),
             "SharesOutstanding": self.sent_value("double"),
+            "DividendYield": self.sent_value("double"),
             "Ratings": self.choice([{"buy": self.sent_value("double")}, {"Buy": 1}, [3], '{"buy": 1}', None]),
             "Listings": self.choice([[], ["X", "Y"], [5, None, "Z"], "X", '["X"]', {"0": "X"}, None]),
         }
@@ -128,6 +129,8 @@ class _Maker(random.Random):
         for symbol in COMPANIES * 2 + ODD_TICKERS + ["LONE"]:
             yield {
                 "symbol": symbol,
+                "company_name": self.mostly(f"{symbol} & Co", [None]),
+                "market_capitalization": self.amount(),
                 "cik": self.choice(FILER_NUMBERS),
                 "sector": self.mostly("FINANCE", LABELS, 0.5),
                 "industry": self.mostly("BANKS", LABELS),
@@ -169,7 +172,8 @@ class _Maker(random.Random):
                 }
 
     def sent_bar(self):
-        fields = {name: self.mostly(self.choice([*NUMBERS, None]), NON_NUMBERS, 0.02) for name in PRICES.members.values()}
+        names = PRICES.members.values()
+        fields = {name: self.mostly(self.choice([*NUMBERS, None]), NON_NUMBERS, 0.02) for name in names}
         bad_volumes = ["12.0", 12.0, "1e3", None, "", str(2**63), 2**63, "1 2", True]
         fields["5. volume"] = self.mostly(self.choice(["7", 7, " +3 ", "-1", str(2**40)]), bad_volumes, 0.06)
         fields.pop(self.mostly(None, list(fields), 0.04), None)
@@ -199,7 +203,7 @@ class _Maker(random.Random):
     def responses(self):
         rows = []
         for response_id in self.sample(range(-5, 2000), 600):
-            feed = self.mostly(self.choice(["prices", "overview", "income", "indicators"]), ["news", "Prices", ""], 0.02)
+            feed = self.mostly(self.choice(list(FEEDS_BY_NAME)), ["news", "Prices", ""], 0.02)
             notices = [{"Note": None}, {"Note": "wait"}, {"Information": "used up", "Note": "x"}, {"Information": 5}]
             body = {**self.body(feed), **self.mostly({}, [*notices, {"note": "fine"}], 0.08)}
             text = json.dumps(body, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
@@ -242,14 +246,17 @@ class _Maker(random.Random):
     def embedding(self):
         values = [self.gauss(0, 1) for _ in range(64)]
         stock = [[1.0, *[0.0] * 63], [4.0, *[0.0] * 63], [-1.0] * 64, [1e-40] * 64, [3e38] * 64]
-        unusable = [None, [], values[:32], [0.0] * 64, [*values, 1.0], *([odd, *values[1:]] for odd in (None, NAN, -INF))]
+        unusable = [None, [], values[:32], [0.0] * 64, [*values, 1.0]]
+        unusable += [[odd, *values[1:]] for odd in (None, NAN, -INF)]
         return self.mostly(values, stock * 3 + unusable, 0.4)
 
     def text(self, length):
-        return self.mostly(" ".join(self.choices(WORDS, k=length)), [None, "", " \t", "— …", "stock\nwording risk"], 0.3)
+        usual = " ".join(self.choices(WORDS, k=length))
+        return self.mostly(usual, [None, "", " \t", "— …", "stock\nwording\u00a0risk"], 0.3)
 
     def searchable(self):
-        return {"ticker": self.ticker(None), "form_type": self.choice(["10-K", "8-K", None]), "embedding": self.embedding()}
+        filters = {"ticker": self.ticker(None), "form_type": self.choice(["10-K", "8-K", None])}
+        return {**filters, "embedding": self.embedding()}
 
     def passages(self):
         return [

@@ -21,7 +21,8 @@ def assert_maps(spark, function, expected, data_type="string"):
 
 def test_numbers_must_be_plain_decimals_that_fit_a_double(spark):
     malformed = ["None", "-", ".", "NaN", "Infinity", "12d", "1f", "1,000", "1_000", "", "1e999", "12\n", "0x1p3", None]
-    assert_maps(spark, coerce.to_number, {"12": 12, "+.85": 0.85, " 1.25e1 ": 12.5, "7.": 7, **dict.fromkeys(malformed)})
+    accepted = {"12": 12, "+.85": 0.85, " 1.25e1 ": 12.5, "7.": 7}
+    assert_maps(spark, coerce.to_number, {**accepted, **dict.fromkeys(malformed)})
 
 
 def test_integers_must_be_digits_that_fit_64_bits(spark):
@@ -59,14 +60,14 @@ def test_html_becomes_plain_text(spark):
         "a<SCRIPT x>\nif (1 < 2) f('<b>')</Script >b<style>p{}</style>": "a b",
         "<scripted>kept</scripted>": "kept",
         "&amp;lt; &lt;b&gt; &quot;&#39; &copy;": "&lt; <b> \"' &copy;",
-        " a&nbsp; \r\n b\tc d ": "a b c d",
+        " a&nbsp;\u00a0\r\n b\tc\u2003d ": "a b c\u2003d",
         "1 < 2": "1 < 2",
     }
     assert_maps(spark, text.html_to_text, expected)
 
 
 def test_terms_are_ascii_runs_lower_cased_afterwards(spark):
-    assert_maps(spark, text.terms, {"R&D's Q4 naïve K İ": ["r", "d", "s", "q4", "na", "ve"], "—": [], None: None})
+    assert_maps(spark, text.terms, {"R&D's Q4 naïve \u212a İ": ["r", "d", "s", "q4", "na", "ve"], "—": [], None: None})
 
 
 def test_masks_keep_only_what_they_promise(spark):

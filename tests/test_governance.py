@@ -22,4 +22,5 @@ def test_only_an_active_grant_for_the_exact_ticker_opens_a_bar(spark, tmp_path):
     grants = [grant("AAA"), grant("AAA"), grant("AAA", at("2024-01-01")), grant("BBB", at("2024-01-01")), grant("ccc")]
     bars = [bar(ticker, "2024-01-02", 1.0) for ticker in ("aaa", "BBB", "ccc")]
     data_dir = write_tables(tmp_path, market_data_raw=bars, access_grants=grants)
-    assert tuples(row_access_market_data(spark, data_dir, ["desk", "guest"]), "role_name", "ticker") == [("desk", "AAA")]
+    visible = row_access_market_data(spark, data_dir, ["desk", "guest"])
+    assert tuples(visible, "role_name", "ticker") == [("desk", "AAA")]

@@ -87,8 +87,8 @@ def test_the_reranker_copes_with_next_to_no_training_pairs(spark, tmp_path, verd
 
 
 def test_every_ticker_with_six_quarters_gets_a_positive_forecast(spark, data_dir):
-    revenues = matched(forecast.forecast_quarterly_revenue(spark, data_dir), data_dir, HELD_OUT_QUARTERS).forecast_revenue
-    assert (np.isfinite(revenues) & (revenues > 0)).all()
+    rows = matched(forecast.forecast_quarterly_revenue(spark, data_dir), data_dir, HELD_OUT_QUARTERS)
+    assert (np.isfinite(rows.forecast_revenue) & (rows.forecast_revenue > 0)).all()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])

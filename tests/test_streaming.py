@@ -5,6 +5,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketloom.plans.ingestion.feeds import INCOME, PRICES
 from marketloom.plans.ingestion.loader import raw_table
@@ -97,7 +98,7 @@ def test_the_filing_index_follows_the_latest_fetch(rough_ride, warehouse, messy_
 def test_only_new_text_is_embedded_and_old_fetches_bring_nothing_back(spark, warehouse, monkeypatch):
     embedded = []
     embed = filings.embed_filings
-    monkeypatch.setattr(filings, "embed_filings", lambda rows: embedded.extend(tuples(rows, "clean_text")) or embed(rows))
+    monkeypatch.setattr(filings, "embed_filings", lambda new: embedded.extend(tuples(new, "clean_text")) or embed(new))
 
     def index(fetched_at, bodies):
         rows = [filing(number, body, fetched_at) for number, body in bodies.items()]
@@ -106,8 +107,8 @@ def test_only_new_text_is_embedded_and_old_fetches_bring_nothing_back(spark, war
     index("2024-01-05", {1: "same", 2: "first", 3: "withdrawn"})
     index("2024-12-05", {1: "<p>same</p>", 2: "second", 3: None})
     index("2024-06-05", {1: "stale", 2: "stale", 3: "stale"})
-    stored = tuples(warehouse.read(filings.CHUNKS_TABLE), "filing_id", "chunk_text", "fetched_at")
-    assert [(number, text, fetched_at.month) for number, text, fetched_at in stored] == [(1, "same", 12), (2, "second", 12)]
+    stored = tuples(warehouse.read(filings.CHUNKS_TABLE), "filing_id", "chunk_text", F.month("fetched_at"))
+    assert stored == [(1, "same", 12), (2, "second", 12)]
     assert sorted(text for (text,) in embedded) == ["first", "same", "second", "withdrawn"]
 
 
