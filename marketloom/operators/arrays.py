@@ -1,4 +1,4 @@
-"""Passing columns of vectors between Arrow and numpy inside tasks."""
+"""Matrix helpers for the work that tasks do on Arrow batches."""
 
 from collections.abc import Iterable, Iterator
 
@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from marketloom.operators.ranking import SCORE_DECIMALS
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles, one row each."""
@@ -26,6 +28,19 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column numbers of each row's ``k`` highest scores above minus infinity; earlier columns win ties."""
+    chosen = scores > -np.inf
+    if scores.shape[1] > k:
+        rounded = scores.round(SCORE_DECIMALS)
+        last_place = np.partition(rounded, -k, axis=1)[:, [-k]]
+        chosen &= rounded >= last_place
+        for row in np.flatnonzero(chosen.sum(axis=1) > k):
+            tied = np.flatnonzero(rounded[row] == last_place[row])
+            chosen[row, tied[k - chosen[row].sum() :]] = False
+    return np.nonzero(chosen)
+
+
 def count_matrix(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """How often each pair of row and column number occurs."""
     cells = rows.astype(np.int64) * shape[1] + columns.astype(np.int64)

@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.arrays import list_owners
+from marketloom.operators.arrays import best_cells, list_owners
 from marketloom.operators.joins import join_skewed
-from marketloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
+from marketloom.operators.ranking import best_first, top_per_group
 
 _PEERS_SCHEMA = "name string, peer string, group string, common_days bigint, correlation double"
 # Below this ratio of variance to sum of squares, sums have lost too many digits and a pair is redone directly.
@@ -114,8 +114,5 @@ def _varies(values: np.ndarray, present: np.ndarray) -> np.ndarray:
 
 
 def _pick(own: np.ndarray, peers: np.ndarray, days: np.ndarray, correlations: np.ndarray, k: int) -> tuple:
-    # Peers are in name order and NaN sorts last, so a stable sort applies the tie-break as well.
-    best = np.argsort(-correlations.round(SCORE_DECIMALS), axis=1, kind="stable")[:, :k]
-    rows, places = np.nonzero(~np.isnan(np.take_along_axis(correlations, best, axis=1)))
-    columns = best[rows, places]
+    rows, columns = best_cells(np.where(np.isnan(correlations), -np.inf, correlations), k)
     return own[rows], peers[columns], days[rows, columns], correlations[rows, columns]

@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketloom.operators.arrays import in_slices
+from marketloom.operators.arrays import best_cells, in_slices
 from marketloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 
 MAX_BROADCAST_QUESTIONS = 20_000
@@ -38,6 +38,15 @@ Scorer = Callable[[pa.Table], Callable[[pa.RecordBatch], Iterable[Tile]]]
 """Prepares for a block of questions, and returns the function that scores batches of passages for it."""
 
 
+class _Hits(NamedTuple):
+    question_id: np.ndarray
+    passage_id: np.ndarray
+    score: np.ndarray
+
+
+_NO_HITS = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
 def best_matches(
     questions: DataFrame,
     passages: DataFrame,
@@ -71,7 +80,7 @@ def _search_in_blocks(questions: DataFrame, passages: DataFrame, scorer: Scorer,
         "passage": math.ceil(max(passages.count(), 1) / _GROUP_PASSAGES),
     }
 
-    def on_grid(rows: DataFrame, own: str, other: str):
+    def on_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
         own_block = F.pmod(F.hash(f"{own}_id"), blocks[own])
         other_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         placed = rows.withColumn(f"{own}_block", own_block).withColumn(f"{other}_block", other_blocks)
@@ -86,28 +95,26 @@ def _search_in_blocks(questions: DataFrame, passages: DataFrame, scorer: Scorer,
 
 def _search(questions: pa.Table, passages: Iterable[pa.RecordBatch], scorer: Scorer, k: int) -> pa.Table:
     scorers = [scorer(block) for block in in_slices([questions], _TILE_QUESTIONS)]
-    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    best = [nothing] * len(scorers)
+    best = [_NO_HITS] * len(scorers)
     for batch in in_slices(passages, _TILE_PASSAGES):
+        in_tie_order = batch.sort_by("passage_id")
         for block, score in enumerate(scorers):
-            best[block] = _first_hits([best[block], *(_contenders(tile, k) for tile in score(batch))], k)
-    columns = [np.concatenate(column) for column in zip(nothing, *best)]
-    return pa.table(columns, names=["question_id", "passage_id", "score"])
-
-
-def _contenders(tile: Tile, k: int) -> tuple[np.ndarray, ...]:
-    """The tile's best ``k`` matches per question, and any that could tie with them."""
-    contends = tile.scores > -np.inf
-    if tile.scores.shape[1] > k:
-        kth_best = np.partition(tile.scores, -k, axis=1)[:, [-k]]
-        contends &= tile.scores >= kth_best - 2 * 10.0**-SCORE_DECIMALS
-    rows, columns = np.nonzero(contends)
-    return tile.question_ids[rows], tile.passage_ids[columns], tile.scores[rows, columns]
-
-
-def _first_hits(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
-    questions, passages, scores = (np.concatenate(column) for column in zip(*parts))
-    order = np.lexsort((passages, -scores.round(SCORE_DECIMALS), questions))
-    places = np.arange(len(order)) - np.searchsorted(questions[order], questions[order])
-    kept = order[places < k]
-    return questions[kept], passages[kept], scores[kept]
+            best[block] = _first_hits([best[block], *(_best_of(tile, k) for tile in score(in_tie_order))], k)
+    return pa.table(_joined([_NO_HITS, *best])._asdict())
+
+
+def _best_of(tile: Tile, k: int) -> _Hits:
+    rows, columns = best_cells(tile.scores, k)
+    return _Hits(tile.question_ids[rows], tile.passage_ids[columns], tile.scores[rows, columns])
+
+
+def _joined(parts: list[_Hits]) -> _Hits:
+    return _Hits(*map(np.concatenate, zip(*parts)))
+
+
+def _first_hits(parts: list[_Hits], k: int) -> _Hits:
+    hits = _joined(parts)
+    order = np.lexsort((hits.passage_id, -hits.score.round(SCORE_DECIMALS), hits.question_id))
+    questions = hits.question_id[order]
+    places = np.arange(len(order)) - np.searchsorted(questions, questions)
+    return _Hits(*(column[order[places < k]] for column in hits))

@@ -32,12 +32,12 @@ def onnx_encoder(
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         model = onnxruntime.InferenceSession(SparkFiles.get(model_path.rpartition("/")[2]), options)
-        return mean_pooling_encoder(model, tokenizer, max_tokens)
+        return _mean_pooling_encoder(model, tokenizer, max_tokens)
 
     return load
 
 
-def mean_pooling_encoder(model, tokenizer, max_tokens: int) -> Encoder:
+def _mean_pooling_encoder(model, tokenizer, max_tokens: int) -> Encoder:
     """An encoder that averages the token vectors of an ONNX inference session."""
     tokenizer.no_padding()
     tokenizer.enable_truncation(max_tokens)

@@ -9,12 +9,15 @@ from marketloom.jobs import job
 from marketloom.plans.ingestion.batch import ingest_feed
 from marketloom.plans.ingestion.feeds import INCOME, OVERVIEW, PRICES
 from marketloom.plans.ingestion.loader import raw_table
-from marketloom.plans.layers.bars import CLEAN_BARS_TABLE, REJECTED_BARS_TABLE, latest_bar_versions, standardize_bars
+from marketloom.plans.layers.bars import latest_bar_versions, standardize_bars
 from marketloom.plans.layers.gold import METRICS_TABLE, PROFILES_TABLE, company_profiles, financial_metrics
 from marketloom.session import run_together
 from marketloom.sources.schemas import ANNUAL, BAR_KEY
 from marketloom.sources.warehouse import Warehouse
 
+CLEAN_PRICES_TABLE = "silver/stock_prices"
+REJECTED_PRICES_TABLE = "quarantine/rejected_prices"
+
 
 def build_raw_layer(warehouse: Warehouse, data_dir: str) -> None:
     """Load prices, overviews and income statements side by side."""
@@ -27,8 +30,8 @@ def build_silver_layer(warehouse: Warehouse) -> None:
     # A fetched bar is newer than any bar taken over from the stored table, whatever the clocks say.
     fetched_first = F.isnull("response_id").asc()
     bars = latest_bar_versions(standardize_bars(raw_table(warehouse, PRICES).read()), [fetched_first])
-    kept, rejected = warehouse.table(CLEAN_BARS_TABLE).stage_with_rejects(
-        bars.drop("source_ticker"), "reject_reason", warehouse.table(REJECTED_BARS_TABLE)
+    kept, rejected = warehouse.table(CLEAN_PRICES_TABLE).stage_with_rejects(
+        bars.drop("source_ticker"), "reject_reason", warehouse.table(REJECTED_PRICES_TABLE)
     )
     kept.check_key(BAR_KEY).publish()
     rejected.publish()
@@ -37,7 +40,7 @@ def build_silver_layer(warehouse: Warehouse) -> None:
 def build_gold_layer(warehouse: Warehouse) -> None:
     """Derive the metrics and profile tables, and publish them only if both pass their key test."""
     reports = raw_table(warehouse, INCOME).read()
-    profiles = company_profiles(raw_table(warehouse, OVERVIEW).read(), warehouse.read(CLEAN_BARS_TABLE), reports)
+    profiles = company_profiles(raw_table(warehouse, OVERVIEW).read(), warehouse.read(CLEAN_PRICES_TABLE), reports)
     versions = run_together(
         warehouse.spark,
         lambda: warehouse.table(METRICS_TABLE).stage(financial_metrics(reports)).check_key(INCOME.table.key),
@@ -59,7 +62,7 @@ def build_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None
     build_gold_layer(warehouse)
 
     symbol = F.col("ticker").alias("symbol")
-    bar_counts = warehouse.read(CLEAN_BARS_TABLE).groupBy(symbol).agg(F.count("*").alias("clean_bar_count"))
+    bar_counts = warehouse.read(CLEAN_PRICES_TABLE).groupBy(symbol).agg(F.count("*").alias("clean_bar_count"))
     annual_metrics = (
         warehouse.read(METRICS_TABLE)
         .where(F.col("report_type") == ANNUAL)

@@ -14,46 +14,48 @@ _COUNT_PRECISION = 14
 _QUANTILE_ITEMS = 2048
 
 
-@job
-def approx_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact row counts, and estimated distinct counts and quantiles, of the raw bars per month and for ALL.
-
-    The table is read once into sketches of bounded size, and the overall row merges the monthly sketches.
-    """
+def _sketch_months(bars: DataFrame) -> DataFrame:
     close = F.when(is_finite(F.col("close_price")), F.col("close_price"))
-    months = (
-        read_input(spark, data_dir, MARKET_DATA)
-        .groupBy(month_start("trade_date").alias("month"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.isnull("close_price")).alias("null_closes"),
-            F.count(close).alias("finite_closes"),
-            F.hll_sketch_agg(F.xxhash64("ticker"), _COUNT_PRECISION).alias("tickers"),
-            F.hll_sketch_agg(F.xxhash64(*BAR_KEY), _COUNT_PRECISION).alias("bars"),
-            F.kll_sketch_agg_double(close, _QUANTILE_ITEMS).alias("closes"),
-            F.kll_sketch_agg_bigint("volume", _QUANTILE_ITEMS).alias("volumes"),
-        )
+    return bars.groupBy(month_start("trade_date").alias("month")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("close_price")).alias("null_closes"),
+        F.hll_sketch_agg(F.xxhash64("ticker"), _COUNT_PRECISION).alias("tickers"),
+        F.hll_sketch_agg(F.xxhash64(*BAR_KEY), _COUNT_PRECISION).alias("bars"),
+        F.kll_sketch_agg_double(close, _QUANTILE_ITEMS).alias("closes"),
+        F.kll_sketch_agg_bigint("volume", _QUANTILE_ITEMS).alias("volumes"),
     )
 
+
+def _merged_estimates() -> list[Column]:
+    closes = F.kll_merge_agg_double("closes", _QUANTILE_ITEMS)
+    volumes = F.kll_merge_agg_bigint("volumes", _QUANTILE_ITEMS)
+
     def close_quantile(share: float) -> Column:
-        estimate = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("closes", _QUANTILE_ITEMS), F.lit(share))
-        return F.when(F.sum("finite_closes") > 0, estimate)
+        return F.when(F.kll_sketch_get_n_double(closes) > 0, F.kll_sketch_get_quantile_double(closes, F.lit(share)))
 
     def volume_quantile(share: float) -> Column:
-        return F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("volumes", _QUANTILE_ITEMS), F.lit(share))
-
-    return (
-        months.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("ALL"))))
-        .groupBy("period")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("null_closes").alias("null_close_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("distinct_tickers"),
-            F.hll_sketch_estimate(F.hll_union_agg("bars")).alias("distinct_bars"),
-            close_quantile(0.01).alias("close_p01"),
-            close_quantile(0.5).alias("close_p50"),
-            close_quantile(0.99).alias("close_p99"),
-            volume_quantile(0.5).alias("volume_p50"),
-            volume_quantile(0.99).alias("volume_p99"),
-        )
-    )
+        return F.when(F.kll_sketch_get_n_bigint(volumes) > 0, F.kll_sketch_get_quantile_bigint(volumes, F.lit(share)))
+
+    return [
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
+        F.zeroifnull(F.sum("null_closes")).alias("null_close_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("distinct_tickers"),
+        F.hll_sketch_estimate(F.hll_union_agg("bars")).alias("distinct_bars"),
+        close_quantile(0.01).alias("close_p01"),
+        close_quantile(0.5).alias("close_p50"),
+        close_quantile(0.99).alias("close_p99"),
+        volume_quantile(0.5).alias("volume_p50"),
+        volume_quantile(0.99).alias("volume_p99"),
+    ]
+
+
+@job
+def approx_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row counts, and estimated distinct counts and quantiles, of the raw bars per month and for ALL.
+
+    The table is read once into sketches of bounded size, and the overall row merges the monthly sketches.
+    """
+    months = _sketch_months(read_input(spark, data_dir, MARKET_DATA))
+    estimates = _merged_estimates()
+    monthly = months.groupBy(F.date_format("month", "yyyy-MM").alias("period")).agg(*estimates)
+    return monthly.unionByName(months.select(F.lit("ALL").alias("period"), *estimates))

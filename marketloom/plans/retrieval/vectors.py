@@ -1,5 +1,6 @@
 """Exact search by the cosine of embeddings, over all passages or only those that the asker may see."""
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,7 +13,6 @@ from marketloom.jobs import job
 from marketloom.operators.arrays import count_items, positions_in, to_matrix, unit_rows
 from marketloom.operators.matching import Tile, best_matches
 from marketloom.operators.policies import active_grants
-from marketloom.plans.ingestion.lineage import Run
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import ACCESS_GRANTS, ANALYST_QUESTIONS, PASSAGE_VECTORS, SERVICE_DIMENSIONS
 from marketloom.sources.scratch import materialize
@@ -103,10 +103,9 @@ def record_retrievals(warehouse: Warehouse, questions: DataFrame, hits: DataFram
     shown = hits.groupBy("question_id").agg(
         F.sort_array(F.collect_list(F.struct("hit_rank", "passage_id")))["passage_id"].alias("passage_ids")
     )
-    run = Run()
     entries = questions.join(shown, "question_id", "left").select(
-        F.lit(run.ingestion_id).alias("search_id"),
-        F.lit(run.loaded_at).alias("searched_at"),
+        F.lit(str(uuid.uuid4())).alias("search_id"),
+        F.current_timestamp().alias("searched_at"),
         *("question_id", "asked_at", "role_name", *_FILTERS),
         F.coalesce("passage_ids", F.array()).alias("passage_ids"),
     )

@@ -83,8 +83,7 @@ class Table:
         """The table's rows, or only those of the given periods."""
         if not self.exists:
             raise FileNotFoundError(f"No version of {self.name} has been published in {self.location.path}")
-        folders = [f for f in self._latest["folders"] if periods is None or _period_of(f) in periods]
-        return self._scan(folders, StructType.fromJson(self._latest["schema"]))
+        return self._scan(self._folders_of(periods), StructType.fromJson(self._latest["schema"]))
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall in, whose number the calendar bounds."""
@@ -124,6 +123,12 @@ class Table:
     def _load(self, version_file: str) -> dict:
         return json.loads((self.location / "versions" / version_file).read_text())
 
+    def _folders_of(self, periods: Collection[str] | None) -> list[str]:
+        folders = self._latest["folders"] if self.exists else []
+        if periods and not all(map(_period_of, folders)):
+            raise ValueError(f"{self.name} isn't divided into periods")
+        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
+
     def _write(self, rows: DataFrame, *split_by: str) -> str:
         if self.period is not None:
             # Without the rebalance every task would write a small file into every period. Spark splits large
@@ -140,9 +145,7 @@ class Table:
             written = [f"{folder}/{name}" for name in (self.location / folder).names()]
         else:
             written = [folder] if (self.location / folder).exists() else []
-        kept = []
-        if self.exists and replaced is not None:
-            kept = [f for f in self._latest["folders"] if _period_of(f) not in replaced]
+        kept = sorted(set(self._folders_of(None)) - set(self._folders_of(replaced)))
         return StagedVersion(self, schema, written, kept)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -10,18 +10,15 @@ from marketloom.operators.changes import refresh_groups
 from marketloom.operators.keys import current_rows
 from marketloom.operators.merge import union_all
 from marketloom.operators.ranking import top_per_group
-from marketloom.plans.layers.bars import (
-    CLEAN_BARS_TABLE,
-    CLEAN_COLUMNS,
-    REJECTED_BARS_TABLE,
-    latest_bar_versions,
-    standardize_bars,
-)
-from marketloom.plans.layers.refresh import MONTHLY_BARS_TABLE, MONTH_KEY, monthly_bars, with_month
+from marketloom.plans.layers.bars import CLEAN_COLUMNS, latest_bar_versions, standardize_bars
+from marketloom.plans.layers.refresh import MONTH_KEY, monthly_bars, with_month
 from marketloom.sources.schemas import BAR_KEY, MARKET_DATA
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.arrivals import FileStream, replay
 
+CLEAN_BARS_TABLE = "silver/live_market_data"
+REJECTED_BARS_TABLE = "quarantine/live_rejected_bars"
+MONTHLY_BARS_TABLE = "gold/live_monthly_bars"
 QUOTES_TABLE = "gold/latest_quotes"
 _QUOTED = (*BAR_KEY, "close_price", "volume", "loaded_at")
 

@@ -120,7 +120,7 @@ def start_feed_health(stream: FileStream, warehouse: Warehouse) -> StreamingQuer
         table = warehouse.table(FEED_HEALTH_TABLE)
         with cached(changed_hours):
             rows = upsert(table.read(), changed_hours, ["feed", "window_start"]) if table.exists else changed_hours
-            table.stage(rows).publish()
+            table.stage(rows.repartition("feed")).publish()
 
     return stream.start(hourly_health(stream.read(API_RESPONSES.ddl)), publish)
 

@@ -1,12 +1,10 @@
-from types import SimpleNamespace
-
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from marketloom.operators.embedding import model_embedding
 from marketloom.plans.documents import store
-from marketloom.plans.documents.encoders import latent_semantic_encoder, mean_pooling_encoder
+from marketloom.plans.documents.encoders import latent_semantic_encoder, onnx_encoder
 from marketloom.plans.layers.filings import clean_filings
 from marketloom.sources.schemas import FILING_DOCUMENTS
 from tests.support import assert_same_rows, filing, frame, run_spec, tuples, write_tables
@@ -60,13 +58,41 @@ def test_the_latent_model_relates_words_that_occur_together(spark):
     assert loan @ credit > 0 > loan @ oil
 
 
-def test_pooling_reads_a_long_text_to_its_end():
+def protobuf(*fields):
+    """A protocol buffer message from pairs of field number and value: a small integer, text or a short message."""
+    message = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            message += bytes([number << 3, value])
+        else:
+            message += bytes([number << 3 | 2, len(value)]) + (value.encode() if isinstance(value, str) else value)
+    return message
+
+
+def one_hot_onnx_model():
+    """An ONNX model that looks tokens 0, 1 and 2 up in a table of the vectors (9, 9), (1, 0) and (0, 1)."""
+
+    def tensor(name, element_type):
+        return protobuf((1, name), (2, protobuf((1, protobuf((1, element_type))))))
+
+    gather = protobuf((1, "t"), (1, "input_ids"), (2, "out"), (4, "Gather"))
+    table = protobuf((1, 3), (1, 2), (2, 1), (8, "t"), (9, np.array([9, 9, 1, 0, 0, 1], "<f4").tobytes()))
+    graph = protobuf((1, gather), (2, "g"), (5, table), (11, tensor("input_ids", 7)), (12, tensor("out", 1)))
+    return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
+
+
+def test_an_onnx_model_reads_long_texts_to_their_end_and_ignores_padding(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"pad": 0, "a": 1, "b": 2}, "pad"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    # A stand-in for an inference session, whose token vectors are one-hot.
-    model = SimpleNamespace(
-        get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, given: [np.eye(3)[given["input_ids"]]]
-    )
-    vectors = mean_pooling_encoder(model, tokenizer, max_tokens=3)(["a a a b b b b", "b", ""])
-    assert vectors == pytest.approx(np.array([[0, 0.6, 0.8], [0, 0, 1], [0, 0, 0]]))
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "model.onnx").write_bytes(one_hot_onnx_model())
+
+    load_encoder = onnx_encoder(spark, str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"), max_tokens=3)
+    texts = spark.createDataFrame([("",), ("a a a b b b b",), ("b",)], "text string").coalesce(1)
+    assert tuples(texts, "text", model_embedding("text", load_encoder)) == [
+        ("", [0, 0]),
+        ("a a a b b b b", pytest.approx([0.6, 0.8])),
+        ("b", [0, 1]),
+    ]

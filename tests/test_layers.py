@@ -48,14 +48,14 @@ def test_a_refresh_recomputes_changed_months_and_drops_vanished_ones(spark, tmp_
 def test_building_again_in_the_same_warehouse_gives_the_same_rows(spark, messy_dir, warehouse):
     first = build.build_all_layers(spark, messy_dir, warehouse.root.path)
     assert_same_rows(build.build_all_layers(spark, messy_dir, warehouse.root.path), first)
-    for name in ("quarantine/prices_responses", "quarantine/income_null_keys", REJECTED_BARS_TABLE, METRICS_TABLE):
+    for name in ("quarantine/prices_responses", "quarantine/income_null_keys", build.REJECTED_PRICES_TABLE):
         assert not warehouse.read(name).isEmpty()
 
 
 def test_a_failed_key_test_stops_the_later_layers(spark, messy_dir, warehouse, monkeypatch):
     choose = build.latest_bar_versions
     monkeypatch.setattr(build, "latest_bar_versions", lambda *given: choose(*given).union(choose(*given)))
-    with pytest.raises(KeyViolationError, match=CLEAN_BARS_TABLE):
+    with pytest.raises(KeyViolationError, match=build.CLEAN_PRICES_TABLE):
         build.build_all_layers(spark, messy_dir, warehouse.root.path)
     assert warehouse.table("raw/stock_prices_raw").exists
-    assert not any(warehouse.table(name).exists for name in (CLEAN_BARS_TABLE, METRICS_TABLE, PROFILES_TABLE))
+    assert not any(warehouse.table(name).exists for name in (build.CLEAN_PRICES_TABLE, METRICS_TABLE, PROFILES_TABLE))

@@ -35,7 +35,8 @@ def many_partitions(spark):
 
 
 def snapshot(spark, values):
-    return spark.createDataFrame(list(values.items()), "key int, value int").coalesce(1)
+    columns = {"key": values.keys(), "value": values.values()}
+    return spark.createDataFrame(pa.table({name: pa.array(cells, pa.int32()) for name, cells in columns.items()}))
 
 
 @few_examples

@@ -35,10 +35,10 @@ def test_versions_of_a_bar_are_reduced_before_the_shuffle(spark, sample_dir):
     assert "ingestion_id" not in before_shuffle
 
 
-@pytest.mark.parametrize("name", ["price_gaps", "market_beta", "filing_price_reaction"])
-def test_jobs_that_use_the_cleaned_bars_twice_scan_them_once(spark, sample_dir, no_broadcasts, name):
+@pytest.mark.parametrize("name", ["price_gaps", "market_beta", "filing_price_reaction", "approx_market_profile"])
+def test_jobs_that_use_the_bars_twice_scan_them_once(spark, sample_dir, no_broadcasts, name):
     plan = executed_plan(JOBS[name](spark, sample_dir))
-    assert len(re.findall(r"FileScan parquet \[[^]]*open_price", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*close_price", plan)) == 1
 
 
 def test_a_response_is_parsed_no_more_often_than_it_must_be(spark, sample_dir):

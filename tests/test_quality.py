@@ -31,7 +31,7 @@ def test_the_callers_rules_are_all_reported_even_if_some_are_broken(spark, tmp_p
 def test_the_profile_stays_within_its_error_bounds(spark, data_dir):
     bars = run_sql(data_dir, "SELECT *, strftime(trade_date, '%Y-%m') AS month FROM market_data_raw").to_pandas()
     profile = {row.period: row for row in approx_market_profile(spark, data_dir).collect()}
-    assert set(profile) == ({"ALL", *bars.month} if len(bars) else set())
+    assert set(profile) == {"ALL", *bars.month}
     for period, row in profile.items():
         group = bars if period == "ALL" else bars[bars.month == period]
         assert (row.row_count, row.distinct_tickers, row.distinct_bars) == (
@@ -42,6 +42,9 @@ def test_the_profile_stays_within_its_error_bounds(spark, data_dir):
         columns = {"close": group.close_price[np.isfinite(group.close_price)], "volume": group.volume}
         for name in ("close_p01", "close_p50", "close_p99", "volume_p50", "volume_p99"):
             values, share = columns[name[:-4]], int(name[-2:]) / 100
+            if values.empty:
+                assert row[name] is None
+                continue
             assert row[name] in set(values)
             assert (values < row[name]).mean() <= share + 0.005 and (values <= row[name]).mean() >= share - 0.005
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from marketloom.plans.ingestion.feeds import INCOME, PRICES
 from marketloom.plans.ingestion.loader import raw_table
-from marketloom.plans.layers.bars import CLEAN_BARS_TABLE
-from marketloom.plans.layers.refresh import MONTHLY_BARS_TABLE
 from marketloom.sources.landing import land_responses
 from marketloom.sources.schemas import API_RESPONSES, FILING_DOCUMENTS
 from marketloom.sources.warehouse import StagedVersion
@@ -78,11 +76,11 @@ def test_feed_health_counts_each_response_once(rough_ride, warehouse, messy_dir)
     assert_table_matches(warehouse.read(responses.FEED_HEALTH_TABLE), run_spec(messy_dir, "stream_feed_health"))
 
 
-@pytest.mark.parametrize("crash_before", ["quarantine/rejected_bars", MONTHLY_BARS_TABLE])
+@pytest.mark.parametrize("crash_before", [bars.REJECTED_BARS_TABLE, bars.MONTHLY_BARS_TABLE])
 def test_cleaned_and_monthly_bars_equal_a_rebuild(rough_ride, warehouse, messy_dir, crash_before):
     rough_ride(bars.start_monthly_bars, "market_data_raw", "loaded_at", crash_before)
-    assert_table_matches(warehouse.read(CLEAN_BARS_TABLE), run_spec(messy_dir, "silver_market_data"))
-    assert_table_matches(warehouse.read(MONTHLY_BARS_TABLE), run_spec(messy_dir, "monthly_bars"))
+    assert_table_matches(warehouse.read(bars.CLEAN_BARS_TABLE), run_spec(messy_dir, "silver_market_data"))
+    assert_table_matches(warehouse.read(bars.MONTHLY_BARS_TABLE), run_spec(messy_dir, "monthly_bars"))
 
 
 def test_quotes_take_late_corrections(rough_ride, warehouse, messy_dir):

@@ -62,6 +62,12 @@ def test_only_the_named_periods_are_replaced(warehouse, rows):
     assert warehouse.table("t").obsolete(keep=2) == []
 
 
+def test_an_undivided_table_cannot_be_updated_by_period(warehouse, rows):
+    warehouse.write("t", rows((1, "a")))
+    with pytest.raises(ValueError, match="isn't divided"):
+        warehouse.table("t", F.col("year")).read(["1"])
+
+
 def test_rejects_go_to_their_own_table(warehouse, rows):
     kept, rejected = warehouse.table("t").stage_with_rejects(rows((1, None), (2, "BAD")), "value", warehouse.table("q"))
     assert tuples(kept.publish()) == [(1,)]
