@@ -12,8 +12,9 @@ _SCRIPT_OR_STYLE = r"(?is)<(script|style)(?=[\s/>]).*?</\1\s*>"
 _TEXT_AND_TAG = r"\G([^<]*+)<[^>]*+>"
 # The entities to decode. The ampersand comes last so that text escaped twice is decoded only once.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
+_SPACE = r"[ \t\n\x0B\f\r\xA0]"
 # Runs of white space other than a lone space, which needs no replacing and is by far the most common run.
-_UNTIDY_SPACE = r"[\s\xA0](?:[\s\xA0]+|(?<! ))"
+_UNTIDY_SPACE = f"{_SPACE}(?:{_SPACE}+|(?<! ))"
 
 
 def standard_ticker(ticker: Column | str) -> Column:

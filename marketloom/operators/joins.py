@@ -19,6 +19,15 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_by_day(rows: DataFrame, daily: DataFrame, day: str) -> DataFrame:
+    """Add the columns of a table that has at most one row per ``day``; nulls where it has none.
+
+    Such a table is bounded by the calendar, at 36,525 rows a century, however large the data behind it. Spark
+    can't know that and would shuffle ``rows`` by day, so the table is broadcast explicitly.
+    """
+    return rows.join(F.broadcast(daily), day, "left")
+
+
 def join_as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], day: str, since: str) -> DataFrame:
     """Give each row the values of its key's last ``history`` row whose ``since`` is on or before its ``day``.
 

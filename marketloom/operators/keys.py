@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_skewed
 from marketloom.operators.ranking import top_per_group
+from marketloom.sources.scratch import materialize
 
 # How many offending keys a failure report names.
 REPORTED_KEYS = 10
@@ -40,7 +41,8 @@ def superseded_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("_rows"), F.max("loaded_at").alias("_newest"))
         .where((F.col("_rows") > 1) | has_null(key))
     )
-    copies = join_skewed(rows, affected, key).groupBy(*rows.columns, "_newest").count()
+    # The affected keys are usually few, and once Spark knows their size it needn't shuffle the whole table.
+    copies = join_skewed(rows, materialize(affected), key).groupBy(*rows.columns, "_newest").count()
     is_current = (F.col("loaded_at") == F.col("_newest")) & ~has_null(key)
     return copies.select(
         *rows.columns,

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.ratios import growth, ratio_to_positive
 from marketloom.jobs import job
-from marketloom.operators.joins import join_as_of
+from marketloom.operators.joins import join_as_of, join_by_day
 from marketloom.plans.layers.bars import clean_bars
 from marketloom.sources.inputs import read_current, read_input
 from marketloom.sources.schemas import BAR_KEY, ECONOMIC_INDICATORS, MARKET_DATA
-from marketloom.sources.scratch import materialize
 
 # The national series that accompany prices, each in a column of its name in lower case.
 _CPI = "CPI"
@@ -67,8 +66,6 @@ def prices_with_macro_context(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_input(spark, data_dir, MARKET_DATA)
     days = macro_calendar(raw.select("trade_date").distinct(), read_current(spark, data_dir, ECONOMIC_INDICATORS))
     real_close = ratio_to_positive(F.col("close_price") * F.col("latest_cpi"), F.col("cpi"))
-    return (
-        clean_bars(raw)
-        .join(materialize(days), "trade_date", "left")
-        .select(*BAR_KEY, "close_price", *map(str.lower, _MACRO_SERIES), real_close.alias("real_close"))
+    return join_by_day(clean_bars(raw), days, "trade_date").select(
+        *BAR_KEY, "close_price", *map(str.lower, _MACRO_SERIES), real_close.alias("real_close")
     )

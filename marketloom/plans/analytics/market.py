@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.coerce import known_label
 from marketloom.jobs import job
 from marketloom.operators.correlation import most_correlated
-from marketloom.operators.joins import join_skewed
+from marketloom.operators.joins import join_by_day
 from marketloom.plans.analytics.returns import read_returns
 from marketloom.sources.inputs import read_current
 from marketloom.sources.schemas import COMPANY_OVERVIEW
@@ -52,7 +52,7 @@ def regress_on_market(returns: DataFrame, min_returns: int = 30) -> DataFrame:
     beta = F.when(market_varies, F.try_divide(covariance, F.var_pop(market)))
     correlation = F.try_divide(covariance, F.sqrt(F.var_pop(market) * F.var_pop(own)))
     return (
-        join_skewed(returns, market_days, ["trade_date"])
+        join_by_day(returns, market_days, "trade_date")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("return_count"),

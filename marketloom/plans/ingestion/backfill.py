@@ -23,7 +23,8 @@ class Backfill:
     """One load for each week of a feed's backlog, oldest first.
 
     A week is recorded as finished by the same file that publishes its rows, so no stop can separate the
-    two. The object holds no progress of its own; a new one carries on from what the warehouse says.
+    two. The object holds no progress of its own; a new one carries on from what the warehouse says. Responses
+    that land for a week after it has finished need an ordinary load.
     """
 
     def __init__(self, feed: Feed, responses: DataFrame, warehouse: Warehouse, stored: DataFrame | None = None):

@@ -113,7 +113,9 @@ def load_lines(feed: Feed, lines: DataFrame, warehouse: Warehouse, stored: DataF
         responses = own_lines.where(F.isnull("unreadable_line")).select(*API_RESPONSES.columns)
         staged = stage_load(feed, responses.hint("rebalance", "response_id"), warehouse, stored)
         unreadable = own_lines.select("source_file", "unreadable_line").dropna().distinct()
-        warehouse.table(f"quarantine/{feed.name}_lines").append_missing(unreadable, unreadable.columns)
+        quarantine = warehouse.table(f"quarantine/{feed.name}_lines")
+        if not quarantine.exists or not unreadable.isEmpty():
+            quarantine.append_missing(unreadable, unreadable.columns)
     return staged.publish()
 
 

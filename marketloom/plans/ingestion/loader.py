@@ -47,6 +47,12 @@ class LoadReport:
     staged_rows: int
     null_key_rows: int
 
+    def __str__(self) -> str:
+        return (
+            f"run {self.run.ingestion_id} of feed {self.feed}: {self.success_count} responses succeeded and "
+            f"{self.fail_count} failed; {self.staged_rows} rows staged, {self.null_key_rows} set aside for a null key"
+        )
+
 
 @dataclass(frozen=True)
 class StagedLoad:

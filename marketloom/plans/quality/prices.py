@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.jobs import job
+from marketloom.operators.joins import join_by_day
 from marketloom.operators.timeseries import trading_calendar
 from marketloom.plans.ingestion.feeds import PRICES
 from marketloom.plans.layers.bars import read_clean_bars
@@ -23,7 +24,7 @@ def price_freshness(spark: SparkSession, data_dir: str, max_lag: int = 5) -> Dat
     last_bars = bars.groupBy("ticker").agg(
         F.max("trade_date").alias("trade_date"), F.max("loaded_at").alias("last_loaded_at")
     )
-    lags = last_bars.join(trading_calendar(bars, "trade_date"), "trade_date")
+    lags = join_by_day(last_bars, trading_calendar(bars, "trade_date"), "trade_date")
     lag = F.col("days_left")
     return listed.join(lags, "ticker", "left").select(
         "ticker",
@@ -36,7 +37,7 @@ def price_freshness(spark: SparkSession, data_dir: str, max_lag: int = 5) -> Dat
 
 def find_gaps(bars: DataFrame) -> DataFrame:
     """The stretches of trading days between two successive cleaned bars of a ticker."""
-    dated = bars.select(*BAR_KEY).join(trading_calendar(bars, "trade_date"), "trade_date", "left")
+    dated = join_by_day(bars.select(*BAR_KEY), trading_calendar(bars, "trade_date"), "trade_date")
     history = Window.partitionBy("ticker").orderBy("trade_date")
     return dated.select(
         "ticker",

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from marketloom.sources.files import Location
 from marketloom.sources.scratch import new_folder
 
 _LANES = 4
+# Each append adds a folder that every reader must list, so at this many they are rewritten as one.
+_MAX_APPENDED_FOLDERS = 100
 
 
 class Warehouse:
@@ -55,27 +58,22 @@ class Table:
         self.location = location
         self.name = name
         self.period = None if period is None else period.cast("string")
-        self._version_files = (location / "versions").names()
-        self._latest = self._load(self._version_files[-1]) if self._version_files else None
+        self.version = self._count_versions()
+        self._latest = self._load(self.version) if self.version else None
 
     @property
     def exists(self) -> bool:
-        return self._latest is not None
-
-    @property
-    def version(self) -> int:
-        """The number of the latest version; 0 before the first."""
-        return int(self._version_files[-1].removesuffix(".json")) if self.exists else 0
+        return self.version > 0
 
     def finished_runs(self) -> set[str]:
         """The names of the runs that have published a version."""
-        return {self._load(name)["run"] for name in self._version_files} - {None}
+        return {version["run"] for version in self._history()} - {None}
 
     def obsolete(self, keep: int = 2) -> list[str]:
         """The folders that only versions before the last ``keep`` use, for a retention job to remove."""
         if keep < 1:
             raise ValueError("The latest version must be kept")
-        versions = [self._load(name)["folders"] for name in self._version_files]
+        versions = [version["folders"] for version in self._history()]
         unused = set().union(*versions[:-keep]) - set().union(*versions[-keep:])
         return sorted((self.location / folder).path for folder in unused)
 
@@ -112,6 +110,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in addition to those that the table holds, and return the whole table."""
+        if self.period is None and len(self._folders_of(None)) >= _MAX_APPENDED_FOLDERS:
+            return self.stage(self.read().unionByName(rows)).publish()
         return self.stage(rows, periods=()).publish()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -120,8 +120,21 @@ class Table:
             rows = rows.join(self.read().select(*key), list(key), "left_anti")
         return self.append(rows)
 
-    def _load(self, version_file: str) -> dict:
-        return json.loads((self.location / "versions" / version_file).read_text())
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:08d}.json"
+
+    def _count_versions(self) -> int:
+        # Versions are numbered without gaps, so a few probes replace listing a long-running stream's thousands.
+        limit = 1
+        while self._version_file(limit).exists():
+            limit *= 2
+        return bisect_left(range(1, limit), True, limit // 2, key=lambda n: not self._version_file(n).exists())
+
+    def _load(self, number: int) -> dict:
+        return json.loads(self._version_file(number).read_text())
+
+    def _history(self) -> Iterator[dict]:
+        return map(self._load, range(1, self.version + 1))
 
     def _folders_of(self, periods: Collection[str] | None) -> list[str]:
         folders = self._latest["folders"] if self.exists else []
@@ -173,8 +186,7 @@ class StagedVersion:
         """
         folders = self.kept_folders + self.written_folders
         version = {"run": run, "folders": folders, "schema": self.schema.jsonValue()}
-        version_file = self.table.location / "versions" / f"{self.table.version + 1:08d}.json"
-        version_file.create_text(json.dumps(version))
+        self.table._version_file(self.table.version + 1).create_text(json.dumps(version))
         return self.table._scan(folders, self.schema)
 
 

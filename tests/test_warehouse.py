@@ -80,6 +80,15 @@ def test_appending_missing_rows_twice_adds_them_once(warehouse, rows):
     assert tuples(table) == [(1, "first"), (2, "new")]
 
 
+def test_many_appends_are_gathered_into_fewer_folders(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("marketloom.sources.warehouse._MAX_APPENDED_FOLDERS", 3)
+    for year in range(1, 10):
+        table = warehouse.table("t").append(rows((year, "a")))
+        assert warehouse.table("t").version == year
+        assert len({Path(file).parent for file in table.inputFiles()}) <= 3
+    assert tuples(table, "year") == [(year,) for year in range(1, 10)]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     files = materialize(rows((1, "a"))).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
