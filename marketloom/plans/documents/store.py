@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import utc_midnight
 from marketloom.functions.text import terms
 from marketloom.jobs import job
+from marketloom.operators.changes import changes_between, refresh_groups
 from marketloom.operators.chunking import chunk_texts
 from marketloom.operators.embedding import Encoder, hashed_embedding, model_embedding
 from marketloom.plans.documents.encoders import latent_semantic_encoder
 from marketloom.plans.layers.filings import clean_filings, read_clean_filings
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import DEFAULT_CUTOFF, FILING_DOCUMENTS
-from marketloom.sources.scratch import cached
+from marketloom.sources.scratch import cached, materialize_and_measure
 from marketloom.sources.warehouse import Table, Warehouse
 
 EMBEDDINGS_TABLE = "gold/document_embeddings"
@@ -44,8 +45,7 @@ def sync_embeddings(store: Table, filings: DataFrame) -> DataFrame:
 
     A changed filing has all its chunks replaced, so a shortened one leaves none behind.
     """
-    version = ["filing_id", "content_hash"]
-    texts = filings.select(*version, "clean_text")
+    texts = filings.select("filing_id", "content_hash", "clean_text")
 
     def embedded(new_texts: DataFrame) -> DataFrame:
         return embed_filings(new_texts).withColumn("embedded_in_run", F.lit(store.version + 1))
@@ -54,9 +54,12 @@ def sync_embeddings(store: Table, filings: DataFrame) -> DataFrame:
         return store.stage(embedded(texts)).publish()
     stored = store.read()
     with cached(texts):
-        unchanged = stored.join(texts, version, "left_semi")
-        new_texts = texts.join(stored.where("chunk_no = 0"), version, "left_anti")
-        return store.stage(unchanged.unionByName(embedded(new_texts))).publish()
+        # Only ids and hashes are compared. While the changes are few, neither texts nor vectors get shuffled.
+        changes = changes_between(stored.where("chunk_no = 0"), texts, ["filing_id"], ["content_hash"])
+        changed, measured = materialize_and_measure(changes.select("filing_id"), filings=F.count("*"))
+        if not measured["filings"]:
+            return stored
+        return store.stage(refresh_groups(stored, texts, changed, embedded).drop("refreshed")).publish()
 
 
 @job

@@ -3,14 +3,14 @@
 import sys
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number
 from marketloom.jobs import job
 from marketloom.plans.analytics.fundamentals import last_report_per
-from marketloom.plans.learning.saved import save_model
+from marketloom.plans.learning.saved import latest_model, save_model
 from marketloom.sources.inputs import read_current
 from marketloom.sources.schemas import INCOME_STATEMENTS, QUARTERLY
 from marketloom.sources.scratch import materialize_and_measure
@@ -20,6 +20,8 @@ MODEL_NAME = "revenue_forecast"
 SETTINGS = {"family": "gaussian", "regParam": 1e-5}
 # Changes of log revenue are capped here, so that a few freak quarters can't bend a least-squares fit.
 _LARGEST_CHANGE = 1.0
+# How many reports must precede a quarter for it to be forecast.
+_MIN_HISTORY = 5
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
@@ -79,40 +81,63 @@ def with_features(quarters: DataFrame) -> DataFrame:
     )
 
 
+def predict_revenue(featured: DataFrame, model: GeneralizedLinearRegressionModel | None) -> DataFrame:
+    """Add ``forecast_revenue``, which without a model simply repeats the quarter before."""
+    predicted = model.transform(featured) if model else featured.withColumn("prediction", F.lit(0.0))
+    # The last digits of a fit depend on the order in which tasks finish.
+    revenue = F.col("naive_revenue") * F.exp(F.round(_capped(F.col("prediction")), 6))
+    return predicted.withColumn("forecast_revenue", _clamp(revenue, sys.float_info.min, sys.float_info.max))
+
+
+def _read_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = read_current(spark, data_dir, INCOME_STATEMENTS).where("total_revenue > 0")
+    quarters = last_report_per(month_number("fiscal_date_ending"), reports, QUARTERLY)
+    return quarters.select("ticker", "fiscal_date_ending", "total_revenue")
+
+
 def _median_error(kind: str) -> Column:
     error = F.abs(F.col(f"{kind}_revenue") / F.col("actual_revenue") - 1)
     return F.percentile_approx(error, 0.5).alias(f"{kind}_median_error")
 
 
 @job
-def forecast_quarterly_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_reports: int = 6
-) -> DataFrame:
+def forecast_quarterly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from all but each ticker's last quarter, save the model, and forecast those held-out quarters.
 
-    One model serves all companies, since it sees only relative changes. ``naive_revenue`` repeats the quarter
-    before, and is the forecast too if there is nothing to learn from.
+    One model serves all companies, since it sees only relative changes. ``naive_revenue`` is the yardstick:
+    it repeats the quarter before.
     """
-    reports = read_current(spark, data_dir, INCOME_STATEMENTS).where("total_revenue > 0")
-    quarters = last_report_per(month_number("fiscal_date_ending"), reports, QUARTERLY)
     is_training = ~F.col("is_last") & (F.col("report_no") > 1)
     # A ticker's first year has no season to look back on, unlike the quarters that get forecast.
-    weight = F.when(F.col("report_no") >= min_reports - 1, 1.0).otherwise(0.02)
-    examples, counts = materialize_and_measure(
-        with_features(quarters).withColumn("weight", weight), training_rows=F.count_if(is_training)
-    )
+    weight = F.when(F.col("report_no") > 4, 1.0).otherwise(0.02)
+    featured = with_features(_read_quarters(spark, data_dir)).withColumn("weight", weight)
+    examples, counts = materialize_and_measure(featured, training_rows=F.count_if(is_training))
     learner = GeneralizedLinearRegression(labelCol="step", weightCol="weight", **SETTINGS)
     model = learner.fit(examples.where(is_training)) if counts["training_rows"] else None
     saved = save_model(Warehouse(spark, output_dir), MODEL_NAME, model)
 
-    held_out = examples.where(F.col("is_last") & (F.col("report_no") >= min_reports))
-    predicted = model.transform(held_out) if model else held_out.withColumn("prediction", F.lit(0.0))
-    # The last digits of a fit depend on the order in which tasks finish.
-    revenue = F.col("naive_revenue") * F.exp(F.round(_capped(F.col("prediction")), 6))
-    forecasts = predicted.select(
-        *("ticker", "fiscal_date_ending", "actual_revenue", "naive_revenue"),
-        _clamp(revenue, sys.float_info.min, sys.float_info.max).alias("forecast_revenue"),
-    )
+    forecasts = predict_revenue(examples.where(F.col("is_last") & (F.col("report_no") > _MIN_HISTORY)), model)
     errors = forecasts.agg(F.count("*").alias("rows"), _median_error("forecast"), _median_error("naive"))
     saved.write_card({**SETTINGS, "features": list(_features()), **counts}, errors.first().asDict())
-    return forecasts
+    return forecasts.select("ticker", "fiscal_date_ending", "actual_revenue", "naive_revenue", "forecast_revenue")
+
+
+@job
+def forecast_next_quarter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast the revenue of the quarter after each company's last report, given five quarters of history.
+
+    The warehouse's latest model is used, and one is learnt first if it has none.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not latest_model(warehouse, MODEL_NAME):
+        forecast_quarterly_revenue(spark, data_dir, warehouse.root.path)
+    model = latest_model(warehouse, MODEL_NAME).load(GeneralizedLinearRegressionModel)
+
+    quarters = _read_quarters(spark, data_dir)
+    next_end = F.last_day(F.add_months(F.max("fiscal_date_ending"), 3))
+    upcoming = quarters.groupBy("ticker").agg(next_end.alias("fiscal_date_ending"))
+    featured = with_features(quarters.unionByName(upcoming, allowMissingColumns=True))
+    forecasts = predict_revenue(featured.where(F.col("is_last") & (F.col("report_no") > _MIN_HISTORY)), model)
+    return forecasts.select(
+        "ticker", "fiscal_date_ending", F.col("naive_revenue").alias("last_revenue"), "forecast_revenue"
+    )

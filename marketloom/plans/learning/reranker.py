@@ -12,12 +12,12 @@ from marketloom.functions.dates import utc_date, utc_midnight
 from marketloom.functions.text import terms
 from marketloom.functions.vectors import cosine
 from marketloom.jobs import job
-from marketloom.operators.ranking import SCORE_DECIMALS
-from marketloom.plans.learning.saved import save_model
+from marketloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
+from marketloom.plans.learning.saved import SavedModel, latest_model, save_model
 from marketloom.plans.retrieval.evaluation import final_verdicts
-from marketloom.plans.retrieval.vectors import read_questions_and_passages
+from marketloom.plans.retrieval.vectors import HITS_PER_QUESTION, governed_hits, read_questions_and_passages
 from marketloom.sources.inputs import read_input
-from marketloom.sources.schemas import DEFAULT_CUTOFF, RELEVANCE_LABELS, SERVICE_DIMENSIONS
+from marketloom.sources.schemas import ACCESS_GRANTS, DEFAULT_CUTOFF, RELEVANCE_LABELS, SERVICE_DIMENSIONS
 from marketloom.sources.scratch import materialize_and_measure
 from marketloom.sources.warehouse import Warehouse
 
@@ -55,11 +55,13 @@ def with_features(pairs: DataFrame, questions: DataFrame, passages: DataFrame) -
     return joined.withColumn("cosine", similarity).select(*pairs.columns, features.alias("features"))
 
 
-def score_pairs(featured: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's probability of relevance as ``score``."""
-    scored = GeneralizedLinearRegressionModel.load(model_path).transform(featured)
+def score_pairs(featured: DataFrame, saved: SavedModel) -> DataFrame:
+    """Add the saved model's probability of relevance as ``score``; one half if it had nothing to learn from."""
+    model = saved.load(GeneralizedLinearRegressionModel)
+    if model is None:
+        return featured.withColumn("score", F.lit(0.5))
     # The last digits of a fit depend on the order in which tasks finish.
-    return scored.withColumn("score", F.round("score", SCORE_DECIMALS))
+    return model.transform(featured).withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
 @job
@@ -68,8 +70,7 @@ def learn_passage_reranker(
 ) -> DataFrame:
     """Learn from the verdicts given before ``cutoff``, save the model, and score the later pairs with it.
 
-    Beside the cosine, the model weighs shared terms, the question's filters and the filing's age. Without
-    any verdict to learn from, every score is one half.
+    Beside the cosine, the model weighs shared terms, the question's filters and the filing's age.
     """
     pairs = final_verdicts(read_input(spark, data_dir, RELEVANCE_LABELS))
     is_training = F.col("judged_at") < utc_midnight(cutoff)
@@ -83,8 +84,7 @@ def learn_passage_reranker(
     model = learner.fit(examples.where(is_training)) if counts["training_pairs"] else None
     saved = save_model(Warehouse(spark, output_dir), MODEL_NAME, model)
 
-    held_out = examples.where(~is_training)
-    scored = score_pairs(held_out, saved.path) if model else held_out.withColumn("score", F.lit(0.5))
+    scored = score_pairs(examples.where(~is_training), saved)
     has_both_verdicts = 0 < counts["relevant_pairs"] < counts["pairs"]
     evaluator = BinaryClassificationEvaluator(labelCol="relevant", rawPredictionCol="score")
     saved.write_card(
@@ -92,3 +92,22 @@ def learn_passage_reranker(
         {"pairs": counts["pairs"], "area_under_roc": evaluator.evaluate(scored) if has_both_verdicts else None},
     )
     return scored.select("question_id", "passage_id", "relevant", "score")
+
+
+@job
+def reranked_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = HITS_PER_QUESTION, depth: int = 50
+) -> DataFrame:
+    """Reorder each question's ``depth`` most similar permitted passages with the reranker, and keep the best ``k``.
+
+    The warehouse's latest model is used, and one is learnt first if it has none.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not latest_model(warehouse, MODEL_NAME):
+        learn_passage_reranker(spark, data_dir, warehouse.root.path)
+    questions, passages = read_questions_and_passages(spark, data_dir)
+    hits = governed_hits(questions, passages, read_input(spark, data_dir, ACCESS_GRANTS), depth)
+    candidates = hits.select("question_id", "passage_id", F.col("hit_rank").alias("vector_rank"))
+    scored = score_pairs(with_features(candidates, questions, passages), latest_model(warehouse, MODEL_NAME))
+    best = top_per_group(scored.drop("features"), ["question_id"], best_first("score", "vector_rank"), k, "hit_rank")
+    return best.select("question_id", "passage_id", "hit_rank", "score", "vector_rank")

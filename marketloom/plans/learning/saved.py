@@ -4,40 +4,45 @@ import json
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, TypeVar
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml.util import MLReadable, MLWritable
 
 from marketloom.sources.files import Location
 from marketloom.sources.warehouse import Warehouse
 
+Model = TypeVar("Model", bound=MLReadable)
+
 
 class SavedModel:
     """One version of a model below ``<warehouse>/models/<name>``. It counts once its card is written."""
 
     def __init__(self, folder: Location):
-        self.path = (folder / "model").path
-        self._card = folder / "card.json"
+        self.files = folder / "model"
+        self.card = folder / "card.json"
+
+    def load(self, kind: type[Model]) -> Model | None:
+        """The MLlib model, or None if there was nothing to learn from."""
+        return kind.load(self.files.path) if self.files.exists() else None
 
     def write_card(self, settings: Mapping[str, Any], held_out: Mapping[str, Any]) -> None:
-        self._card.create_text(json.dumps({"settings": settings, "held_out": held_out}, indent=2))
+        self.card.create_text(json.dumps({"settings": settings, "held_out": held_out}, indent=2))
 
     def read_card(self) -> dict:
-        return json.loads(self._card.read_text())
+        return json.loads(self.card.read_text())
 
 
 def save_model(warehouse: Warehouse, name: str, model: MLWritable | None) -> SavedModel:
-    """Start a new version. ``model`` is None if there was nothing to learn from; the card then says so."""
-    saved = SavedModel(warehouse.root / "models" / name / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    """Start a new version. ``model`` is None if there was nothing to learn from."""
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    saved = SavedModel(warehouse.root / "models" / name / version)
     if model is not None:
-        model.write().save(saved.path)
+        model.write().save(saved.files.path)
     return saved
 
 
-def latest_model(warehouse: Warehouse, name: str) -> SavedModel:
-    """The newest complete version of a model."""
+def latest_model(warehouse: Warehouse, name: str) -> SavedModel | None:
+    """The newest complete version of a model, if there is one."""
     folder = warehouse.root / "models" / name
-    for version in reversed(folder.names()):
-        if (folder / version / "card.json").exists():
-            return SavedModel(folder / version)
-    raise FileNotFoundError(f"No model {name} has been saved in {warehouse.root.path}")
+    newest_first = (SavedModel(folder / version) for version in reversed(folder.names()))
+    return next((saved for saved in newest_first if saved.card.exists()), None)

@@ -29,8 +29,9 @@ def within_word_budget(hits: DataFrame, max_words: int) -> DataFrame:
 @job
 def retrieval_context(spark: SparkSession, data_dir: str, max_words: int = MAX_CONTEXT_WORDS) -> DataFrame:
     """For each question, whole permitted passages within a word budget, with their sources and company facts."""
-    hits = governed_hits(*read_questions_and_passages(spark, data_dir), read_input(spark, data_dir, ACCESS_GRANTS))
-    context = materialize(within_word_budget(hits, max_words))
+    questions, passages = read_questions_and_passages(spark, data_dir)
+    hits = governed_hits(questions, passages, read_input(spark, data_dir, ACCESS_GRANTS))
+    context = materialize(within_word_budget(hits.join(passages.drop("embedding"), "passage_id"), max_words))
     # Only the cited companies need a profile, so the bars of all others are dropped before they are cleaned.
     cited = context.select(F.col("ticker").alias("cited"))
     all_bars = read_input(spark, data_dir, MARKET_DATA)

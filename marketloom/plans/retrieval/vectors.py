@@ -77,8 +77,7 @@ def governed_hits(
 ) -> DataFrame:
     """Each question's ``k`` most similar passages among those that match its filters and its role's grants.
 
-    Eligibility applies before the cut, so forbidden passages never crowd out permitted ones. Each hit has
-    its passage's ``filing_id``, ``ticker`` and ``passage_text``.
+    Eligibility applies before the cut, so forbidden passages never crowd out permitted ones.
     """
     askers = with_usable_embedding(questions).where(F.isnotnull("role_name"))
     readers = (
@@ -95,7 +94,7 @@ def governed_hits(
         _governed_scorer,
         k,
     )
-    return materialize(hits).join(passages.select("passage_id", "filing_id", "ticker", "passage_text"), "passage_id")
+    return materialize(hits)
 
 
 def record_retrievals(warehouse: Warehouse, questions: DataFrame, hits: DataFrame) -> None:
@@ -120,6 +119,8 @@ def governed_vector_search(
     questions, passages = read_questions_and_passages(spark, data_dir)
     hits = governed_hits(questions, passages, read_input(spark, data_dir, ACCESS_GRANTS), k)
     record_retrievals(Warehouse(spark, output_dir), questions, hits)
-    return hits.join(questions.select("question_id", "role_name"), "question_id").select(
-        "question_id", "passage_id", "hit_rank", "score", "role_name", "filing_id", "ticker"
+    return (
+        hits.join(passages, "passage_id")
+        .join(questions.select("question_id", "role_name"), "question_id")
+        .select("question_id", "passage_id", "hit_rank", "score", "role_name", "filing_id", "ticker")
     )

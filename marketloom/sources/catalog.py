@@ -1,7 +1,9 @@
 """Named tables in Spark's catalog: running a caller's SQL on them and appending to them in bulk."""
 
+import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +15,9 @@ from marketloom.sources.inputs import input_location, read_input
 from marketloom.sources.schemas import ALL_TABLES
 from marketloom.sources.scratch import new_folder
 
+# Views and the current database belong to the whole session, so callers in different threads take turns.
+_SESSION_NAMES = threading.Lock()
+
 
 def register_inputs(spark: SparkSession, data_dir: str) -> None:
     """Make every input table in ``data_dir`` available to this session's SQL under its own name."""
@@ -21,6 +26,18 @@ def register_inputs(spark: SparkSession, data_dir: str) -> None:
             read_input(spark, data_dir, table).createOrReplaceTempView(table.name)
 
 
+@contextmanager
+def _names_from(spark: SparkSession, data_dir: str, database: str | None = None) -> Iterator[None]:
+    with _SESSION_NAMES:
+        register_inputs(spark, data_dir)
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(database or previous)
+        try:
+            yield
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
+
+
 def create_database(spark: SparkSession) -> str:
     """Create a database of a new name below ``spark.checkpoint.dir`` and return the name."""
     name = f"marketloom_{uuid.uuid4().hex}"
@@ -32,8 +49,8 @@ def run_query(
     spark: SparkSession, data_dir: str, sql: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run one SQL query over the input tables. ``:name`` markers are bound, never pasted into the text."""
-    register_inputs(spark, data_dir)
-    return spark.sql(sql, args=dict(parameters or {}))
+    with _names_from(spark, data_dir):
+        return spark.sql(sql, args=dict(parameters or {}))
 
 
 def run_statements(
@@ -47,18 +64,13 @@ def run_statements(
 
     Table names that are neither input tables nor qualified belong to ``database``.
     """
-    register_inputs(spark, data_dir)
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database or previous)
-    try:
+    with _names_from(spark, data_dir, database):
         for number, statement in enumerate(statements, start=1):
             try:
                 spark.sql(statement, args=dict(parameters or {}))
             except Exception as error:
                 error.add_note(f"Statement {number} failed; the statements after it were not run.")
                 raise
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
 
 
 @dataclass(frozen=True)

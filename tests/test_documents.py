@@ -23,7 +23,8 @@ def test_a_sync_embeds_only_new_text_and_leaves_no_stale_chunk(spark, warehouse,
     assert len(sync({1: "same", 2: "long " * 400, 3: "goes blank", 4: "becomes a copy"})) == 6
     later = {1: "<p>same</p>", 2: "short", 3: " ", 4: "same", 5: "new"}
     assert sync(later) == sync(later) == [(1, 0, 1), (2, 0, 2), (5, 0, 2)]
-    assert embedded[1:] == [[(2,), (5,)], []]
+    assert embedded[1:] == [[(2,), (5,)]]
+    assert warehouse.table("store").version == 2
 
 
 def test_the_default_model_gives_every_chunk_a_unit_vector(spark, data_dir):

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.plans.learning import forecast, reranker, sectors
 from marketloom.plans.learning.saved import latest_model
@@ -86,6 +87,35 @@ def test_the_reranker_copes_with_next_to_no_training_pairs(spark, tmp_path, verd
     assert 0 <= score <= 1
 
 
+def test_reranking_keeps_to_permitted_passages_and_reuses_the_saved_model(spark, data_dir, warehouse):
+    reranker.learn_passage_reranker(spark, data_dir, warehouse.root.path)
+    hits = reranker.reranked_search(spark, data_dir, warehouse.root.path, k=10, depth=10)
+    permitted = f"SELECT question_id, passage_id, hit_rank AS vector_rank FROM ({spec_sql('governed_vector_search')})"
+    for _, ranked in matched(hits, data_dir, permitted).sort_values("hit_rank").groupby("question_id"):
+        assert ranked.score.is_monotonic_decreasing and list(ranked.hit_rank) == list(range(1, len(ranked) + 1))
+    assert len((warehouse.root / "models" / reranker.MODEL_NAME).names()) == 1
+
+
+def test_the_next_quarter_is_forecast_as_the_back_test_would_forecast_it(spark, sample_dir, tmp_path, warehouse):
+    back_test = forecast.forecast_quarterly_revenue(spark, sample_dir, warehouse.root.path)
+    last_months = {row.ticker: row.fiscal_date_ending.replace(day=1) for row in back_test.collect()}
+    earlier_reports = [
+        report
+        for report in rows_of(sample_dir, "income_statement_raw")["income_statement_raw"]
+        if report["ticker"] in last_months and report["fiscal_date_ending"]
+        if report["fiscal_date_ending"] < last_months[report["ticker"]]
+    ]
+    earlier_dir = write_tables(tmp_path, income_statement_raw=earlier_reports)
+    ahead = forecast.forecast_next_quarter(spark, earlier_dir, warehouse.root.path)
+    found, expected = (
+        {row[:2]: row[2] for row in tuples(rows, "ticker", F.last_day("fiscal_date_ending"), "forecast_revenue")}
+        for rows in (ahead, back_test)
+    )
+    same_quarters = found.keys() & expected.keys()
+    assert len(found) == len(expected) and len(same_quarters) > 0.8 * len(expected)
+    assert all(found[quarter] == expected[quarter] for quarter in same_quarters)
+
+
 def test_every_ticker_with_six_quarters_gets_a_positive_forecast(spark, data_dir):
     rows = matched(forecast.forecast_quarterly_revenue(spark, data_dir), data_dir, HELD_OUT_QUARTERS)
     assert (np.isfinite(rows.forecast_revenue) & (rows.forecast_revenue > 0)).all()
