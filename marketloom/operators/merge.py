@@ -1,12 +1,13 @@
 """Staging a batch in a table's schema and upserting it by natural key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
 
+MAX_BROADCAST_KEYS = 500_000
 # For each column type, the other types whose every value it can hold exactly.
 _NARROWER_TYPES = {
     "smallint": {"tinyint"},
@@ -59,6 +60,21 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return target.join(batch.select(*key), list(key), "left_anti").select(*target.columns).unionByName(batch)
 
 
+def merge_versions(
+    target: DataFrame, batch: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame], batch_rows: int
+) -> DataFrame:
+    """An upsert in which the batch doesn't always win: ``choose`` keeps one row of each key's versions.
+
+    The target must have unique keys, and ``batch_rows`` is the batch's row count. A small batch's keys are
+    broadcast, so that only the target rows that it touches are shuffled; a large one is merged with all of them.
+    """
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return choose(target.select(*batch.columns).unionByName(batch))
+    keys = F.broadcast(batch.select(*key))
+    touched = target.join(keys, list(key), "left_semi").select(*batch.columns)
+    return choose(touched.unionByName(batch)).unionByName(target.join(keys, list(key), "left_anti"))
+
+
 def upsert_with_actions(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``upsert`` with a ``merge_action`` each: INSERT, UPDATE or KEEP."""
     values = F.struct(*[column for column in target.columns if column not in key])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.keys import first_per_key, has_null, superseded_rows
-from marketloom.operators.merge import conform
+from marketloom.operators.merge import conform, merge_versions
 from marketloom.plans.ingestion.feeds import ArrayFeed, Feed
 from marketloom.plans.ingestion.lineage import Run
 from marketloom.plans.ingestion.records import (
@@ -29,7 +29,7 @@ from marketloom.plans.ingestion.validation import is_ok, validate_responses
 from marketloom.session import run_together
 from marketloom.sources.schemas import API_RESPONSES
 from marketloom.sources.scratch import cached
-from marketloom.sources.warehouse import StagedVersion, Table, Warehouse
+from marketloom.sources.warehouse import StagedVersion, Table, Warehouse, period_labels
 
 logger = logging.getLogger(__name__)
 
@@ -119,7 +119,7 @@ def _count(flattened: DataFrame, feed: Feed, table: Table, run: Run) -> tuple[Lo
         F.count_if(~is_ok()),
         F.count_if(loadable),
         F.count_if(is_record() & ~loadable),
-        F.lit(None) if table.period is None else F.collect_set(F.when(loadable, table.period)),
+        F.lit(None) if table.period is None else period_labels(F.when(loadable, table.period)),
     ).first()
     return LoadReport(feed.name, run, *counts), periods
 
@@ -135,12 +135,18 @@ def _stage_merge(
     if table.exists and not report.staged_rows:
         return None
     key = feed.table.key
-    rows = table.read(periods).drop("payload") if table.exists else _starting_rows(stored, feed, table)
-    if report.staged_rows:
-        batch = report.run.stamp(flattened.where(_is_loadable(feed))).select(*feed.table.columns, *_PROVENANCE)
-        rows = rows.unionByName(conform(batch, rows.schema))
-    # One ranking settles repeats in the stored table, repeats in the batch and the upsert itself.
-    merged = first_per_key(rows, key, *newest_fetch_first(), F.desc("loaded_at"))
+
+    def newest(versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, key, *newest_fetch_first(), F.desc("loaded_at"))
+
+    target = table.read(periods).drop("payload") if table.exists else _starting_rows(stored, feed, table)
+    records = report.run.stamp(flattened.where(_is_loadable(feed)))
+    batch = conform(records.select(*feed.table.columns, *_PROVENANCE), target.schema)
+    if table.exists:
+        merged = merge_versions(target, batch, key, newest, report.staged_rows)
+    else:
+        # The stored table may repeat keys, so all of it goes through the ranking that merges the batch.
+        merged = newest(target.unionByName(batch) if report.staged_rows else target)
     if "raw_payload" in feed.table.columns:
         merged = merged.withColumn("payload", F.try_parse_json("raw_payload"))
     return table.stage(merged, periods).check_key(key)

@@ -57,7 +57,7 @@ class Table:
     def __init__(self, location: Location, name: str, period: Column | None):
         self.location = location
         self.name = name
-        self.period = None if period is None else period.cast("string")
+        self.period = period
         self.version = self._count_versions()
         self._latest = self._load(self.version) if self.version else None
 
@@ -83,10 +83,6 @@ class Table:
             raise FileNotFoundError(f"No version of {self.name} has been published in {self.location.path}")
         return self._scan(self._folders_of(periods), StructType.fromJson(self._latest["schema"]))
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall in, whose number the calendar bounds."""
-        return rows.agg(F.collect_set(self.period)).first()[0]
-
     def stage(self, rows: DataFrame, periods: Collection[str] | None = None) -> StagedVersion:
         """Write ``rows``, unseen by readers, to replace the whole table or only the given periods."""
         return self._staged(self._write(rows), rows.schema, periods)
@@ -190,5 +186,10 @@ class StagedVersion:
         return self.table._scan(folders, self.schema)
 
 
+def period_labels(period: Column) -> Column:
+    """An aggregate: the distinct periods of some rows, named as ``read`` and ``stage`` expect them."""
+    return F.collect_set(period).cast("array<string>")
+
+
 def _period_of(folder: str) -> str:
     return folder.partition("period=")[2]

@@ -13,7 +13,7 @@ from marketloom.operators.ranking import top_per_group
 from marketloom.plans.layers.bars import CLEAN_COLUMNS, latest_bar_versions, standardize_bars
 from marketloom.plans.layers.refresh import MONTH_KEY, monthly_bars, with_month
 from marketloom.sources.schemas import BAR_KEY, MARKET_DATA
-from marketloom.sources.warehouse import Warehouse
+from marketloom.sources.warehouse import Warehouse, period_labels
 from marketloom.streaming.arrivals import FileStream, replay
 
 CLEAN_BARS_TABLE = "silver/live_market_data"
@@ -33,7 +33,7 @@ def apply_bars(raw: DataFrame, warehouse: Warehouse) -> None:
     rejected = warehouse.table(REJECTED_BARS_TABLE, kept.period)
     months = warehouse.table(MONTHLY_BARS_TABLE, F.trunc("month_start", "quarter"))
     arrived = standardize_bars(raw).select(*CLEAN_COLUMNS, "source_ticker")
-    quarters = kept.periods_of(arrived)
+    quarters = raw.agg(period_labels(kept.period)).first()[0]
 
     known = [table.read(quarters).select(*arrived.columns) for table in (kept, rejected) if table.exists]
     versions = latest_bar_versions(union_all([*known, arrived]))

@@ -13,7 +13,7 @@ from marketloom.plans.layers.filings import extract_text
 from marketloom.session import run_together
 from marketloom.sources.schemas import FILING_DOCUMENTS
 from marketloom.sources.scratch import materialize_and_measure
-from marketloom.sources.warehouse import Table, Warehouse
+from marketloom.sources.warehouse import Table, Warehouse, period_labels
 from marketloom.streaming.arrivals import FileStream, replay
 
 CHUNKS_TABLE = "index/filing_chunks"
@@ -22,7 +22,7 @@ _FETCH = ("filing_id", "fetched_at", "content_hash")
 
 
 def _quarter(instant: str) -> Column:
-    return F.trunc(utc_date(instant), "quarter").cast("string")
+    return F.trunc(utc_date(instant), "quarter")
 
 
 def _newer_fetches(fetches: DataFrame, indexed: Table) -> DataFrame:
@@ -47,7 +47,7 @@ def index_filings(fetches: DataFrame, warehouse: Warehouse) -> None:
     indexed = warehouse.table(FETCHES_TABLE, _quarter("fetched_at"))
     newer, touched = materialize_and_measure(
         _newer_fetches(fetches, indexed),
-        quarters=F.array_union(F.collect_set(_quarter("fetched_at")), F.collect_set(_quarter("old_fetched_at"))),
+        quarters=F.array_union(period_labels(_quarter("fetched_at")), period_labels(_quarter("old_fetched_at"))),
     )
     quarters = touched["quarters"]
     if indexed.exists and not quarters:

@@ -18,10 +18,11 @@ from marketloom.operators.chunking import chunk_texts
 from marketloom.operators.components import connected_components
 from marketloom.operators.correlation import most_correlated
 from marketloom.operators.joins import join_as_of
-from marketloom.operators.merge import SchemaMismatchError, conform, upsert
+from marketloom.operators.keys import first_per_key
+from marketloom.operators.merge import MAX_BROADCAST_KEYS, SchemaMismatchError, conform, merge_versions, upsert
 from marketloom.operators.sequences import number_runs, with_order_statistics
 from marketloom.operators.timeseries import with_exponential_average
-from tests.support import assert_same_rows, at, day, session_settings, tuples
+from tests.support import assert_same_rows, at, day, executed_plan, session_settings, tuples
 
 SNAPSHOTS = st.dictionaries(st.integers(0, 8), st.none() | st.integers(0, 2))
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -62,6 +63,17 @@ def test_changes_lead_to_the_next_snapshot_and_a_refresh_equals_a_rebuild(spark,
     assert tuples(refreshed.drop("refreshed")) == tuples(totals(grouped(new)))
 
 
+@pytest.mark.parametrize(("batch_rows", "broadcasts"), [(4, True), (MAX_BROADCAST_KEYS + 1, False)])
+def test_merging_versions_gives_the_same_rows_for_small_and_large_batches(spark, batch_rows, broadcasts):
+    def highest(versions):
+        return first_per_key(versions, ["key"], F.desc("value"))
+
+    batch = snapshot(spark, {2: 1, 3: 9, 4: 1}).union(snapshot(spark, {4: 2}))
+    merged = merge_versions(snapshot(spark, {1: 5, 2: 5, 3: 5}), batch, ["key"], highest, batch_rows)
+    assert tuples(merged) == [(1, 5), (2, 5), (3, 9), (4, 2)]
+    assert ("BroadcastHashJoin" in executed_plan(merged)) == broadcasts
+
+
 def test_a_batch_is_reordered_and_widened_to_fit(spark):
     batch = spark.sql("SELECT NULL AS name, 7 AS id")
     conformed = conform(batch, StructType.fromDDL("id bigint, name string"))
