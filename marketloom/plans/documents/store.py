@@ -16,10 +16,11 @@ from marketloom.plans.documents.encoders import latent_semantic_encoder
 from marketloom.plans.layers.filings import clean_filings, read_clean_filings
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import DEFAULT_CUTOFF, FILING_DOCUMENTS
-from marketloom.sources.scratch import cached, materialize_and_measure
+from marketloom.sources.scratch import materialize, materialize_and_measure
 from marketloom.sources.warehouse import Table, Warehouse
 
 EMBEDDINGS_TABLE = "gold/document_embeddings"
+VECTOR_STORE_TABLE = "gold/vector_store"
 
 
 def embed_filings(filings: DataFrame) -> DataFrame:
@@ -52,14 +53,13 @@ def sync_embeddings(store: Table, filings: DataFrame) -> DataFrame:
 
     if not store.exists:
         return store.stage(embedded(texts)).publish()
-    stored = store.read()
-    with cached(texts):
-        # Only ids and hashes are compared. While the changes are few, neither texts nor vectors get shuffled.
-        changes = changes_between(stored.where("chunk_no = 0"), texts, ["filing_id"], ["content_hash"])
-        changed, measured = materialize_and_measure(changes.select("filing_id"), filings=F.count("*"))
-        if not measured["filings"]:
-            return stored
-        return store.stage(refresh_groups(stored, texts, changed, embedded).drop("refreshed")).publish()
+    stored, texts = store.read(), materialize(texts)
+    # Only ids and hashes are compared. While the changes are few, neither texts nor vectors get shuffled.
+    changes = changes_between(stored.where("chunk_no = 0"), texts, ["filing_id"], ["content_hash"])
+    changed, measured = materialize_and_measure(changes.select("filing_id"), filings=F.count("*"))
+    if not measured["filings"]:
+        return stored
+    return store.stage(refresh_groups(stored, texts, changed, embedded).drop("refreshed")).publish()
 
 
 @job
@@ -71,11 +71,11 @@ def sync_vector_store(
     A store that doesn't exist yet is first filled from the fetches before ``cutoff``.
     """
     warehouse = Warehouse(spark, output_dir)
-    name = "gold/vector_store"
     fetches = read_input(spark, data_dir, FILING_DOCUMENTS)
-    if not warehouse.table(name).exists:
-        sync_embeddings(warehouse.table(name), clean_filings(fetches.where(F.col("fetched_at") < utc_midnight(cutoff))))
-    store = sync_embeddings(warehouse.table(name), clean_filings(fetches))
+    if not warehouse.table(VECTOR_STORE_TABLE).exists:
+        early_fetches = fetches.where(F.col("fetched_at") < utc_midnight(cutoff))
+        sync_embeddings(warehouse.table(VECTOR_STORE_TABLE), clean_filings(early_fetches))
+    store = sync_embeddings(warehouse.table(VECTOR_STORE_TABLE), clean_filings(fetches))
     return store.select("filing_id", "chunk_no", "content_hash", "embedding", "embedded_in_run")
 
 
@@ -94,9 +94,10 @@ def embed_chunks_with_model(
     """
     model_name = model_name or ("custom" if load_encoder else "latent_semantic")
     filings = read_clean_filings(spark, data_dir).select("filing_id", "ticker", "clean_text")
-    with cached(chunk_texts(filings, "clean_text").select("filing_id", "chunk_no", "ticker", "chunk_text")) as chunks:
-        load_encoder = load_encoder or latent_semantic_encoder(chunks.select("chunk_text"))
-        embedded = chunks.withColumns(
-            {"model_name": F.lit(model_name), "embedding": model_embedding("chunk_text", load_encoder)}
-        )
-        return Warehouse(spark, output_dir).write(f"{EMBEDDINGS_TABLE}_{model_name}", embedded)
+    chunks = chunk_texts(filings, "clean_text").select("filing_id", "chunk_no", "ticker", "chunk_text")
+    if load_encoder is None:
+        chunks = materialize(chunks)
+        load_encoder = latent_semantic_encoder(chunks.select("chunk_text"))
+    embedding = model_embedding("chunk_text", load_encoder)
+    embedded = chunks.withColumns({"model_name": F.lit(model_name), "embedding": embedding})
+    return Warehouse(spark, output_dir).write(f"{EMBEDDINGS_TABLE}_{model_name}", embedded)

@@ -44,9 +44,11 @@ class Backfill:
 
         To rehearse a recovery, ``stop_in_run=n`` stops once the n-th run is staged and before it is published.
         """
+        weeks = self.pending_weeks()
+        responses = self._spread(len(weeks))
         reports = []
-        for number, week in enumerate(self.pending_weeks(), start=1):
-            staged = self._stage(week)
+        for number, week in enumerate(weeks, start=1):
+            staged = self._stage(responses, week)
             if number == stop_in_run:
                 return reports
             reports.append(staged.publish(_run_name(week)))
@@ -54,12 +56,17 @@ class Backfill:
             stage_load(self.feed, self.responses, self.warehouse, self.stored).publish()
         return reports
 
-    def _stage(self, week: date) -> StagedLoad:
+    def _spread(self, weeks: int) -> DataFrame:
+        # A week's responses lie together, so in a backlog of few files most cores would have nothing to parse.
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        if self.responses.rdd.getNumPartitions() < cores * weeks:
+            return self.responses.repartition(cores, "response_id")
+        return self.responses
+
+    def _stage(self, responses: DataFrame, week: date) -> StagedLoad:
         fetched_at = F.col("fetched_at")
         in_week = (fetched_at >= utc_midnight(week)) & (fetched_at < utc_midnight(week + timedelta(weeks=1)))
-        # A week's responses lie together in a few files, so they are dealt out before the costly parsing.
-        responses = self.responses.where(in_week).hint("rebalance", "response_id")
-        staged = stage_load(self.feed, responses, self.warehouse, self.stored)
+        staged = stage_load(self.feed, responses.where(in_week), self.warehouse, self.stored)
         if staged.version:
             return staged
         # A week that loads nothing still needs a version, to be recorded as finished.

@@ -111,7 +111,7 @@ def load_lines(feed: Feed, lines: DataFrame, warehouse: Warehouse, stored: DataF
     """Load a feed from parsed lines of the landing folder, and quarantine the lines that are unreadable."""
     with cached(lines.where(F.col("feed") == feed.name)) as own_lines:
         responses = own_lines.where(F.isnull("unreadable_line")).select(*API_RESPONSES.columns)
-        staged = stage_load(feed, responses.hint("rebalance", "response_id"), warehouse, stored)
+        staged = stage_load(feed, responses, warehouse, stored)
         unreadable = own_lines.select("source_file", "unreadable_line").dropna().distinct()
         quarantine = warehouse.table(f"quarantine/{feed.name}_lines")
         if not quarantine.exists or not unreadable.isEmpty():

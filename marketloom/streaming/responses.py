@@ -91,17 +91,12 @@ def stream_ingest_fundamentals(spark: SparkSession, data_dir: str, output_dir: s
     )
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Count a batch or a stream of responses by feed, UTC hour of fetching and outcome of their screening.
+def hourly_health(screened: DataFrame) -> DataFrame:
+    """Count a batch or a stream of screened responses by feed, UTC hour of fetching and outcome.
 
     ``alert`` is raised when at least two responses, and more than a quarter of the hour's, didn't pass.
     """
-    outcomes = (
-        validation.screen_responses(responses)
-        .select("response_id", "feed", utc_hour("fetched_at").alias("window_start"), "status")
-        .dropDuplicates(["response_id"])
-    )
-    counts = outcomes.groupBy("feed", "window_start").agg(
+    counts = screened.groupBy("feed", utc_hour("fetched_at").alias("window_start")).agg(
         F.count("*").alias("response_count"),
         *[F.count_if(F.col("status").isin(*statuses)).alias(name) for name, statuses in _STATUS_GROUPS.items()],
     )
@@ -109,11 +104,12 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     return counts.withColumn("alert", (failures >= 2) & (failures * 4 > F.col("response_count")))
 
 
-def start_feed_health(stream: FileStream, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the table of hourly feed health up to date.
+def start_feed_health(stream: FileStream, warehouse: Warehouse, ids_may_repeat: bool = True) -> StreamingQuery:
+    """Keep the table of hourly feed health up to date, counting each response once.
 
-    Spark's state store holds the running counts and the ids already counted. Each batch yields the new
-    totals of the hours that it changed, so writing them twice is harmless.
+    Spark's state store holds one row of counts per feed and hour. Each batch yields the new totals of the hours
+    that it changed, so writing them twice is harmless. Unless the caller knows that no response is delivered
+    twice, the state store also remembers every id, and so grows with the stream.
     """
 
     def publish(changed_hours: DataFrame) -> None:
@@ -122,12 +118,17 @@ def start_feed_health(stream: FileStream, warehouse: Warehouse) -> StreamingQuer
             rows = upsert(table.read(), changed_hours, ["feed", "window_start"]) if table.exists else changed_hours
             table.stage(rows.repartition("feed")).publish()
 
-    return stream.start(hourly_health(stream.read(API_RESPONSES.ddl)), publish)
+    screened = validation.screen_responses(stream.read(API_RESPONSES.ddl))
+    outcomes = screened.select("response_id", "feed", "fetched_at", "status")
+    if ids_may_repeat:
+        outcomes = outcomes.dropDuplicates(["response_id"])
+    return stream.start(hourly_health(outcomes), publish)
 
 
 @job
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed responses into hourly counts of passed, throttled, failed and malformed ones per feed."""
     warehouse = Warehouse(spark, output_dir)
-    replay(spark, data_dir, API_RESPONSES, lambda stream: start_feed_health(stream, warehouse))
+    # The table holds each id once and a replay delivers each row once, so no ids need remembering.
+    replay(spark, data_dir, API_RESPONSES, lambda stream: start_feed_health(stream, warehouse, ids_may_repeat=False))
     return warehouse.read(FEED_HEALTH_TABLE)
