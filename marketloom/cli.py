@@ -32,6 +32,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the process's own arguments."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketloom").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
@@ -115,9 +116,13 @@ def _run(arguments: argparse.Namespace) -> None:
     options = dict(arguments.set)
     if arguments.output_dir:
         options["output_dir"] = arguments.output_dir
-    accepted = list(inspect.signature(job).parameters)[2:]
+    parameters = inspect.signature(job).parameters
+    accepted = list(parameters)[2:]
     if unknown := sorted(options.keys() - accepted):
         raise SystemExit(f"{arguments.job} doesn't take {', '.join(unknown)}; it takes: {', '.join(accepted) or '-'}")
+    for name, value in options.items():
+        if parameters[name].annotation in (Sequence[str], Sequence[str] | None) and not isinstance(value, list):
+            options[name] = str(value).split(",")
     _deliver(job(build_session(), arguments.data_dir, **options), arguments)
 
 

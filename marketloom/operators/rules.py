@@ -6,11 +6,11 @@ reported once.
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.keys import has_null
@@ -18,6 +18,8 @@ from marketloom.operators.merge import union_all
 
 logger = logging.getLogger(__name__)
 
+_COUNTS_SCHEMA = "rule_name string, table_name string, rows_checked bigint, rows_failed bigint"
+
 
 @dataclass(frozen=True, eq=False)
 class RowRule:
@@ -36,8 +38,8 @@ class Unique:
     table: str
     columns: Sequence[str]
 
-    def value_counts(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        counts = tables[self.table].groupBy(*self.columns).agg(F.count("*").alias("_rows"))
+    def value_counts(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
+        counts = read_table(self.table).groupBy(*self.columns).agg(F.count("*").alias("_rows"))
         return counts.withColumn("_fails", (F.col("_rows") > 1) & ~has_null(self.columns))
 
 
@@ -51,10 +53,10 @@ class ForeignKey:
     parent_table: str
     parent_column: str
 
-    def value_counts(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def value_counts(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
         # Counting first leaves one row per value to join, however common a value is.
-        counts = tables[self.table].groupBy(self.column).agg(F.count("*").alias("_rows"))
-        parents = tables[self.parent_table].select(F.col(self.parent_column).alias("_parent")).distinct()
+        counts = read_table(self.table).groupBy(self.column).agg(F.count("*").alias("_rows"))
+        parents = read_table(self.parent_table).select(F.col(self.parent_column).alias("_parent")).distinct()
         matched = counts.join(parents, F.col(self.column) == F.col("_parent"), "left")
         return matched.withColumn("_fails", F.isnotnull(self.column) & F.isnull("_parent"))
 
@@ -63,10 +65,12 @@ Rule = RowRule | Unique | ForeignKey
 
 
 def not_null(name: str, table: str, column: str) -> RowRule:
+    """The column must have a value."""
     return RowRule(name, table, F.isnotnull(column))
 
 
 def accepted_values(name: str, table: str, column: str, values: Collection) -> RowRule:
+    """The column must hold one of ``values``."""
     return RowRule(name, table, F.col(column).isin(*values))
 
 
@@ -75,33 +79,35 @@ def matches(name: str, table: str, column: str, pattern: str) -> RowRule:
     return RowRule(name, table, F.col(column).rlike(rf"\A(?:{pattern})\z"))
 
 
-def check_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def check_rules(spark: SparkSession, read_table: Callable[[str], DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with ``rows_checked``, ``rows_failed`` and whether it ``passed``.
 
-    A rule that can't be evaluated, because it names a missing column for instance, doesn't stop the others:
-    it is logged, and reported as not passed with a null ``rows_failed``.
+    A rule that can't be evaluated, because it names a missing table or column, doesn't stop the others: it is
+    logged, and reported as not passed with null counts.
     """
-    results = []
-    counted_in_scan: dict[str, dict[str, Column]] = defaultdict(dict)
+    results, broken = [], []
+    row_rules: dict[str, list[RowRule]] = defaultdict(list)
     for rule in rules:
         try:
             if isinstance(rule, RowRule):
-                tables[rule.table].where(rule.holds)
-                counted_in_scan[rule.table][rule.name] = F.count_if(~rule.holds)
+                # Building the filter makes Spark resolve the condition now rather than in the shared scan.
+                read_table(rule.table).where(rule.holds)
+                row_rules[rule.table].append(rule)
             else:
-                results.append(_total(rule, rule.value_counts(tables)))
-        except AnalysisException as error:
+                results.append(_total(rule, rule.value_counts(read_table)))
+        except (AnalysisException, LookupError) as error:
             logger.error("Rule %s can't be evaluated: %s", rule.name, error)
-            counted_in_scan[rule.table][rule.name] = F.lit(None).cast("bigint")
-    results += [_scan(table, tables[table], failures) for table, failures in counted_in_scan.items()]
-    return union_all(results).select(
-        "rule_name", "table_name", "rows_checked", "rows_failed", F.col("rows_failed").eqNullSafe(0).alias("passed")
-    )
+            broken.append((rule.name, rule.table, None, None))
+    results += [_scan(table, read_table(table), of_table) for table, of_table in row_rules.items()]
+    if broken or not results:
+        results.append(spark.createDataFrame(broken, _COUNTS_SCHEMA))
+    passed = F.col("rows_failed").eqNullSafe(0).alias("passed")
+    return union_all(results).select("rule_name", "table_name", "rows_checked", "rows_failed", passed)
 
 
-def _scan(table: str, rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+def _scan(table: str, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     outcomes = [
-        F.struct(F.lit(name).alias("rule_name"), count.alias("rows_failed")) for name, count in failures.items()
+        F.struct(F.lit(rule.name).alias("rule_name"), F.count_if(~rule.holds).alias("rows_failed")) for rule in rules
     ]
     totals = rows.agg(F.count("*").alias("rows_checked"), F.array(*outcomes).alias("outcomes"))
     return totals.select(F.lit(table).alias("table_name"), "rows_checked", F.inline("outcomes"))

@@ -21,6 +21,7 @@ def common_key(table: KeyedTableSpec) -> list[Column]:
 
 
 def table_label(table: KeyedTableSpec) -> Column:
+    """A ``table_name`` column, for rows of several tables that are reported together."""
     return F.lit(table.name).alias("table_name")
 
 

@@ -1,6 +1,7 @@
 """The standard suite of rules for the stored tables."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,11 @@ def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
     """Count the rows, as stored, that break each rule, and write the report. Defaults to the standard rules."""
-    rules = standard_rules() if rules is None else rules
-    needed = {rule.table for rule in rules} | {rule.parent_table for rule in rules if isinstance(rule, ForeignKey)}
-    tables = {table.name: read_input(spark, data_dir, table) for table in schemas.ALL_TABLES if table.name in needed}
-    return Warehouse(spark, output_dir).write("audit/quality_report", check_rules(tables, rules))
+    tables = {table.name: table for table in schemas.ALL_TABLES}
+
+    @cache
+    def read_table(name: str) -> DataFrame:
+        return read_input(spark, data_dir, tables[name])
+
+    report = check_rules(spark, read_table, standard_rules() if rules is None else rules)
+    return Warehouse(spark, output_dir).write("audit/quality_report", report)

@@ -48,7 +48,8 @@ def build_index(passages: DataFrame, warehouse: Warehouse, target_recall: float
     # Sorted files let a search skip the cells that it doesn't probe; the rebalance splits an oversized cell.
     written = warehouse.write(ENTRIES_TABLE, entries.hint("rebalance", "cell").sortWithinPartitions("cell"))
     cells = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": list(centres)})
-    sizes = written.groupBy("cell").agg(F.count("*").alias("size"), F.lit(probes).alias("probes"))
+    settings = {"probes": F.lit(probes), "entries_version": F.lit(warehouse.table(ENTRIES_TABLE).version)}
+    sizes = written.groupBy("cell").agg(F.count("*").alias("size")).withColumns(settings)
     warehouse.write(CELLS_TABLE, sizes.join(warehouse.spark.createDataFrame(cells), "cell"))
 
 
@@ -102,10 +103,12 @@ def _cell_scorer(questions: pa.Table, cells: _Cells, k: int) -> Callable[[pa.Rec
 def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_QUESTION) -> DataFrame:
     """Each question's ``k`` most similar passages among the cells that it probes, with their true cosines."""
     questions = with_usable_embedding(questions).select("question_id", "embedding")
-    entries = warehouse.read(ENTRIES_TABLE)
+    entries = warehouse.table(ENTRIES_TABLE)
     stored = warehouse.read(CELLS_TABLE).toArrow().sort_by("cell")
     if not stored.num_rows:
-        return best_matches(questions, entries, cosine_scorer, k)
+        return best_matches(questions, entries.read(), cosine_scorer, k)
+    if stored["entries_version"][0].as_py() != entries.version:
+        raise RuntimeError("The index is being rebuilt, or its last rebuild didn't finish")
     cells = _Cells(
         stored["cell"].to_numpy(), to_matrix(stored["centre"]), stored["size"].to_numpy(), stored["probes"][0].as_py()
     )
@@ -115,7 +118,7 @@ def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_Q
         return pa.array([cells.numbers[row] for row in cells.probed_by(unit_rows(to_matrix(embeddings)), k)])
 
     needed = questions.select(F.explode(probed_cells("embedding")).alias("cell")).agg(F.collect_set("cell")).first()[0]
-    probed_entries = entries.where(F.col("cell").isin(needed))
+    probed_entries = entries.read().where(F.col("cell").isin(needed))
     return best_matches(questions, probed_entries, partial(_cell_scorer, cells=cells, k=k), k)
 
 

@@ -28,6 +28,7 @@ def with_usable_embedding(rows: DataFrame) -> DataFrame:
 
 
 def read_questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The standing questions and the passages that may answer them."""
     return read_input(spark, data_dir, ANALYST_QUESTIONS), read_input(spark, data_dir, PASSAGE_VECTORS)
 
 

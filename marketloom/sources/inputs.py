@@ -11,6 +11,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def input_location(spark: SparkSession, data_dir: str, table: TableSpec) -> Location:
+    """Where a table lies in ``data_dir``."""
     return Location(spark, data_dir) / f"{table.name}.parquet"
 
 

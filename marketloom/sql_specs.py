@@ -15,6 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_spec(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _files()
 
 

@@ -23,6 +23,12 @@ def test_a_job_runs_with_typed_settings(spark, tmp_path, warehouse):
     assert warehouse.table("silver/market_data_changes").exists
 
 
+def test_a_list_is_given_with_commas(spark, messy_dir, tmp_path):
+    folders = ["--data-dir", messy_dir, "--result-dir", str(tmp_path / "result")]
+    main(["run", "mask_filing_contacts", *folders, "--set", "roles=guest,press"])
+    assert set(tuples(spark.read.parquet(folders[-1]), "role_name")) == {("guest",), ("press",)}
+
+
 def test_an_unknown_setting_is_refused(empty_dir):
     with pytest.raises(SystemExit, match="it takes: count"):
         main(["run", "recent_bars", "--data-dir", empty_dir, "--set", "n=5"])

@@ -14,14 +14,16 @@ def test_the_callers_rules_are_all_reported_even_if_some_are_broken(spark, tmp_p
     rules = [
         not_null("broken_row_rule", table, "no_such_column"),
         ForeignKey("broken_foreign_key", table, "ticker", "access_grants", "no_such_column"),
+        not_null("broken_table", "no_such_table", "ticker"),
         RowRule("cheap", table, F.col("close_price") < 100),
         Unique("one_bar_a_day", table, ["ticker", "trade_date"]),
         not_null("ticker_given", table, "ticker"),
     ]
     quality_report(spark, write_tables(tmp_path, stock_prices_raw=bars), warehouse.root.path, rules)
     assert tuples(warehouse.read("audit/quality_report").drop("table_name")) == [
-        ("broken_foreign_key", 3, None, False),
-        ("broken_row_rule", 3, None, False),
+        ("broken_foreign_key", None, None, False),
+        ("broken_row_rule", None, None, False),
+        ("broken_table", None, None, False),
         ("cheap", 3, 1, False),
         ("one_bar_a_day", 3, 2, False),
         ("ticker_given", 3, 0, True),

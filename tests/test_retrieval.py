@@ -64,6 +64,14 @@ def test_a_later_question_reads_a_small_part_of_the_written_index(spark, large_d
     assert share_of_good_hits(found, run_spec(large_dir, "vector_search").to_pandas()) >= 0.97
 
 
+def test_a_half_rebuilt_index_is_not_searched(spark, messy_dir, warehouse):
+    questions, passages = vectors.read_questions_and_passages(spark, messy_dir)
+    index.build_index(passages, warehouse)
+    warehouse.write(index.ENTRIES_TABLE, warehouse.read(index.ENTRIES_TABLE))
+    with pytest.raises(RuntimeError, match="rebuild"):
+        index.search_index(questions, warehouse)
+
+
 def test_the_index_keeps_its_recall_on_vectors_without_clusters(spark, warehouse):
     points = np.random.default_rng(5).normal(size=(3050, 64)).tolist()
     questions = frame(spark, ANALYST_QUESTIONS, [{"question_id": n, "embedding": v} for n, v in enumerate(points[:50])])
