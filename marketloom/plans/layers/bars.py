@@ -28,11 +28,13 @@ def standardize_bars(raw: DataFrame) -> DataFrame:
 def latest_bar_versions(standardized: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
     """The last loaded version of each bar, with a ``reject_reason`` if it is implausible.
 
-    The version is chosen first, so a bad correction withdraws a bar rather than reviving the one before.
-    ``precedence`` orders versions ahead of their load time.
+    Plausibility plays no part in the choice, so a bad correction withdraws a bar rather than reviving the one
+    before. ``precedence`` orders versions ahead of their load time.
     """
-    latest = first_per_key(standardized, BAR_KEY, *precedence, F.desc("loaded_at"), "source_ticker")
-    return latest.select(*CLEAN_COLUMNS, "source_ticker", _reject_reason().alias("reject_reason"))
+    # With the reason worked out before the shuffle, prices that a job doesn't use needn't travel through it.
+    checked = standardized.withColumn("reject_reason", _reject_reason())
+    latest = first_per_key(checked, BAR_KEY, *precedence, F.desc("loaded_at"), "source_ticker")
+    return latest.select(*CLEAN_COLUMNS, "source_ticker", "reject_reason")
 
 
 def _reject_reason() -> Column:

@@ -28,7 +28,7 @@ SETTINGS = {"family": "binomial", "link": "logit", "regParam": 1e-4, "tol": 1e-2
 
 def _features() -> dict[str, Column]:
     question, passage = F.col("question"), F.col("passage")
-    shared_terms = F.array_intersect(terms(question["question_text"]), terms(passage["passage_text"]))
+    shared_terms = F.array_intersect(question["terms"], terms(passage["passage_text"]))
     age_in_years = F.datediff(utc_date(question["asked_at"]), passage["filed_date"]) / 365
     return {
         "cosine": F.col("cosine"),
@@ -46,9 +46,9 @@ def _features() -> dict[str, Column]:
 
 def with_features(pairs: DataFrame, questions: DataFrame, passages: DataFrame) -> DataFrame:
     """Add the model's ``features`` to those pairs whose question and passage exist. Unknown ones are 0."""
-    joined = pairs.join(questions.select("question_id", F.struct("*").alias("question")), "question_id").join(
-        passages.select("passage_id", F.struct("*").alias("passage")), "passage_id"
-    )
+    asked = questions.select("question_id", F.struct("*", terms("question_text").alias("terms")).alias("question"))
+    found = passages.select("passage_id", F.struct("*").alias("passage"))
+    joined = pairs.join(found, "passage_id").join(asked, "question_id")
     similarity = cosine(F.col("question.embedding"), F.col("passage.embedding"), SERVICE_DIMENSIONS)
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in _features().values()]
     features = array_to_vector(F.array(*values))

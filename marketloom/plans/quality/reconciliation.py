@@ -1,16 +1,24 @@
 """Figures that two sources should agree on."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number, quarter_cycle, utc_date
 from marketloom.functions.ratios import growth
 from marketloom.jobs import job
-from marketloom.operators.changes import changes_between
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.plans.layers.bars import clean_bars, read_clean_bars
 from marketloom.sources.inputs import read_current, read_input
-from marketloom.sources.schemas import ANNUAL, BAR_KEY, COMPANY_OVERVIEW, INCOME_STATEMENTS, QUARTERLY, STOCK_PRICES
+from marketloom.sources.schemas import (
+    ANNUAL,
+    BAR_KEY,
+    COMPANY_OVERVIEW,
+    INCOME_STATEMENTS,
+    MARKET_DATA,
+    QUARTERLY,
+    STOCK_PRICES,
+    TableSpec,
+)
 
 
 @job
@@ -78,19 +86,26 @@ def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     Either their close or volume is DIFFERENT, or the bar is ONLY_SERVICE or ONLY_FILES. The sources keep
     histories of different lengths, so a bar is only missed between the first and last that a source has.
     """
-    from_service = clean_bars(read_input(spark, data_dir, STOCK_PRICES))
-    from_files = read_clean_bars(spark, data_dir)
-    changes = changes_between(from_service, from_files, BAR_KEY, ["close_price", "volume"])
-    for source in (from_service, from_files):
-        spans = source.groupBy("ticker").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
-        changes = changes.join(spans, "ticker").where("trade_date BETWEEN first AND last").drop("first", "last")
-    status = F.when(F.isnull("new"), "ONLY_SERVICE").when(F.isnull("old"), "ONLY_FILES").otherwise("DIFFERENT")
-    return changes.select(
-        *BAR_KEY,
-        status.alias("status"),
-        F.col("old.close_price").alias("service_close"),
-        F.col("new.close_price").alias("file_close"),
-        F.col("old.volume").alias("service_volume"),
-        F.col("new.volume").alias("file_volume"),
-        growth(F.col("new.close_price"), F.col("old.close_price")).alias("close_difference"),
+
+    def cleaned(table: TableSpec, source: str) -> DataFrame:
+        bars = clean_bars(read_input(spark, data_dir, table)).select(*BAR_KEY, "close_price", "volume")
+        return bars.toDF(*BAR_KEY, f"{source}_close", f"{source}_volume")
+
+    def is_covered_by(source: str) -> Column:
+        own_day = F.when(F.isnotnull(f"{source}_close"), F.col("trade_date"))
+        history = Window.partitionBy("ticker")
+        return F.col("trade_date").between(F.min(own_day).over(history), F.max(own_day).over(history))
+
+    status = (
+        F.when(F.isnull("file_close"), "ONLY_SERVICE")
+        .when(F.isnull("service_close"), "ONLY_FILES")
+        .when(F.expr("service_close <> file_close OR service_volume <> file_volume"), "DIFFERENT")
+    )
+    return (
+        cleaned(STOCK_PRICES, "service")
+        .join(cleaned(MARKET_DATA, "file"), list(BAR_KEY), "full")
+        .withColumn("status", F.when(is_covered_by("service") & is_covered_by("file"), status))
+        .where(F.isnotnull("status"))
+        .select(*BAR_KEY, "status", "service_close", "file_close", "service_volume", "file_volume")
+        .withColumn("close_difference", growth(F.col("file_close"), F.col("service_close")))
     )

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from marketloom.cli import main
@@ -14,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_runs_with_typed_settings(spark, tmp_path, warehouse):
     bars = [bar("AAA", "2024-01-02", 1.0, "2024-02-01"), bar("AAA", "2024-01-02", 2.0, "2024-04-01")]
     data_dir, result_dir = write_tables(tmp_path, market_data_raw=bars), str(tmp_path / "result")

@@ -35,6 +35,11 @@ def test_versions_of_a_bar_are_reduced_before_the_shuffle(spark, sample_dir):
     assert "ingestion_id" not in before_shuffle
 
 
+def test_prices_that_a_job_does_not_use_are_not_shuffled(spark, sample_dir):
+    plan = optimized_plan(read_clean_bars(spark, sample_dir).select(*BAR_KEY, "close_price"))
+    assert "high_price" not in plan.partition("WindowGroupLimit")[0]
+
+
 @pytest.mark.parametrize("name", ["price_gaps", "market_beta", "filing_price_reaction", "approx_market_profile"])
 def test_jobs_that_use_the_bars_twice_scan_them_once(spark, sample_dir, no_broadcasts, name):
     plan = executed_plan(JOBS[name](spark, sample_dir))
