@@ -1,5 +1,6 @@
 """Working off a backlog of responses week by week, in a way that can be stopped and resumed."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import utc_date, utc_midnight
 from marketloom.jobs import job
 from marketloom.plans.ingestion.feeds import PRICES, Feed
-from marketloom.plans.ingestion.loader import LoadReport, StagedLoad, raw_table, stage_load
+from marketloom.plans.ingestion.loader import StagedLoad, raw_table, stage_load
+from marketloom.plans.ingestion.reports import LoadReport
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import API_RESPONSES, BAR_KEY, BAR_VALUES
 from marketloom.sources.warehouse import Warehouse
@@ -70,7 +72,7 @@ class Backfill:
         if staged.version:
             return staged
         # A week that loads nothing still needs a version, to be recorded as finished.
-        return StagedLoad(staged.report, raw_table(self.warehouse, self.feed).stage_unchanged())
+        return replace(staged, version=raw_table(self.warehouse, self.feed).stage_unchanged())
 
 
 def _run_name(week: date) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketloom.jobs import job
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import FEEDS_BY_NAME, INCOME, INDICATORS, OVERVIEW, PRICES, Feed
-from marketloom.plans.ingestion.loader import LoadReport, load_responses, raw_table, stage_load
+from marketloom.plans.ingestion.loader import load_responses, raw_table, stage_load
+from marketloom.plans.ingestion.reports import LoadReport
 from marketloom.plans.ingestion.validation import read_responses
 from marketloom.session import run_together
 from marketloom.sources.inputs import read_input

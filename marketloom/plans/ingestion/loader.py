@@ -6,7 +6,6 @@ once more as the queryable ``payload``. Because the newest fetch of a key always
 the same however the responses are cut into loads, and in whatever order or how often they arrive.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,46 +24,29 @@ from marketloom.plans.ingestion.records import (
     null_key_records,
     opens_response,
 )
+from marketloom.plans.ingestion.reports import LoadReport, record_load
 from marketloom.plans.ingestion.validation import is_ok, validate_responses
 from marketloom.session import run_together
 from marketloom.sources.schemas import API_RESPONSES
 from marketloom.sources.scratch import cached
 from marketloom.sources.warehouse import StagedVersion, Table, Warehouse, period_labels
 
-logger = logging.getLogger(__name__)
-
 _PROVENANCE = ("response_id", "fetched_at")
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """How many responses of a load succeeded and failed, and what became of the successful ones' records."""
-
-    feed: str
-    run: Run
-    success_count: int
-    fail_count: int
-    staged_rows: int
-    null_key_rows: int
-
-    def __str__(self) -> str:
-        return (
-            f"run {self.run.ingestion_id} of feed {self.feed}: {self.success_count} responses succeeded and "
-            f"{self.fail_count} failed; {self.staged_rows} rows staged, {self.null_key_rows} set aside for a null key"
-        )
-
-
 @dataclass(frozen=True)
 class StagedLoad:
     """A load whose rows are written and checked. ``version`` is None if it leaves its table as it is."""
 
+    warehouse: Warehouse
     report: LoadReport
     version: StagedVersion | None
 
     def publish(self, run_name: str | None = None) -> LoadReport:
+        """Show the merged table to readers, marking ``run_name`` as finished, and report the load."""
         if self.version:
             self.version.publish(run_name)
-        logger.info("Finished %s", self.report)
+        record_load(self.warehouse, self.report)
         return self.report
 
 
@@ -80,13 +62,7 @@ def load_responses(
     return stage_load(feed, responses, warehouse, stored).publish()
 
 
-def stage_load(
-    feed: Feed,
-    responses: DataFrame,
-    warehouse: Warehouse,
-    stored: DataFrame | None = None,
-    run: Run | None = None,
-) -> StagedLoad:
+def stage_load(feed: Feed, responses: DataFrame, warehouse: Warehouse, stored: DataFrame | None = None) -> StagedLoad:
     """Do all of a load except publishing it. Responses of other feeds are ignored.
 
     The first load into a warehouse starts from the rows of ``stored``, if given. Later loads start from the
@@ -95,7 +71,7 @@ def stage_load(
     table = raw_table(warehouse, feed)
     validated = validate_responses(responses.where(F.col("feed") == feed.name), [feed])
     with cached(flatten(validated, feed)) as flattened:
-        report, periods = _count(flattened, feed, table, run or Run())
+        report, periods = _count(flattened, feed, table, Run())
         steps = [lambda: _stage_merge(flattened, feed, table, stored, report, periods)]
         if report.fail_count or not table.exists:
             steps.append(lambda: _quarantine_responses(flattened, feed, warehouse))
@@ -104,7 +80,7 @@ def stage_load(
         if stored is not None and not table.exists:
             steps.append(lambda: _quarantine_stored_rows(stored, feed, warehouse))
         version, *_ = run_together(warehouse.spark, *steps)
-    return StagedLoad(report, version)
+    return StagedLoad(warehouse, report, version)
 
 
 def _is_loadable(feed: Feed) -> Column:

@@ -11,7 +11,7 @@ from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import TableSpec
 from marketloom.sources.scratch import new_folder
 
-_SMALLEST_SHARE = 250
+_MIN_ROWS_PER_FILE = 250
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def replay(
     waiting, landing = folder / "waiting", folder / "landing"
     rows_per_delivery = math.ceil(rows.count() / deliveries)
     # A file is read by one task, so a delivery that is worth sharing gets a file for each core.
-    rows_per_file = max(math.ceil(rows_per_delivery / spark.sparkContext.defaultParallelism), _SMALLEST_SHARE)
+    rows_per_file = max(math.ceil(rows_per_delivery / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", min(rows_per_file, rows_per_delivery)).parquet(waiting.path)
     files = waiting.names()
     deliveries = min(deliveries, len(files))

@@ -13,7 +13,8 @@ from marketloom.operators.merge import union_all, upsert
 from marketloom.plans.ingestion import validation
 from marketloom.plans.ingestion.batch import load_lines
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, INCOME, INDICATORS, OVERVIEW, PRICES, Feed
-from marketloom.plans.ingestion.loader import LoadReport, load_responses, raw_table
+from marketloom.plans.ingestion.loader import load_responses, raw_table
+from marketloom.plans.ingestion.reports import LoadReport
 from marketloom.plans.monitoring.stored import common_key, table_label
 from marketloom.session import run_together
 from marketloom.sources.inputs import read_input

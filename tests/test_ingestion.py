@@ -13,6 +13,7 @@ from marketloom.plans.ingestion.backfill import Backfill
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, INDICATORS, OVERVIEW, PRICES
 from marketloom.plans.ingestion.filings import ingest_filings
 from marketloom.plans.ingestion.loader import load_responses, raw_table
+from marketloom.plans.ingestion.reports import read_load_reports
 from marketloom.plans.ingestion.validation import response_validation, validate_responses
 from marketloom.plans.monitoring.audit import load_audit
 from marketloom.sources.inputs import read_input
@@ -128,6 +129,8 @@ def test_a_load_overwrites_keeps_inserts_and_quarantines(spark, warehouse):
         report = load_responses(INDICATORS, responses, warehouse, frame(spark, INDICATORS.table, target))
         assert (report.success_count, report.fail_count, report.staged_rows, report.null_key_rows) == (1, 1, 4, 1)
         run = report.run.ingestion_id
+        kept_reports = read_load_reports(warehouse).where(F.col("ingestion_id") == run)
+        assert tuples(kept_reports) == [("MARKET_API", run, report.run.loaded_at, "indicators", 1, 1, 4, 1)]
         table = raw_table(warehouse, INDICATORS).read()
         assert tuples(table, F.month("observation_date"), "observation_value", "ingestion_id") == [
             (1, 1.0, "2024-11-01"),
