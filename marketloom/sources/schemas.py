@@ -42,6 +42,7 @@ class KeyedTableSpec(TableSpec):
         return self.date_column in self.key
 
 
+# The two types of income report.
 ANNUAL = "ANNUAL"
 QUARTERLY = "QUARTERLY"
 # The length of the vectors that the outside embedding service returns.
@@ -52,6 +53,7 @@ DEFAULT_CUTOFF = date(2024, 12, 1)
 BAR_KEY = ("ticker", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "volume")
+# The lines of an income statement that are stored as columns.
 AMOUNTS = (
     "total_revenue",
     "gross_profit",
@@ -66,6 +68,7 @@ AMOUNTS = (
     "interest_expense",
     "income_tax_expense",
 )
+# The columns that tie a row of any raw table to the run, source and endpoint that it came from.
 LINEAGE = {
     "ingestion_id": "string",
     "source_system": "string",
