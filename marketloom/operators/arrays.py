@@ -64,6 +64,25 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.Array:
+    """Consecutive values as a column of lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+
+
+def expand_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of the half-open ranges, in order, and for each the index of its range."""
+    lengths = ends - starts
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return np.arange(len(owners)) + (ends - np.cumsum(lengths))[owners], owners
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The index at which each run of equal values begins."""
+    opens_run = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=opens_run[1:])
+    return np.flatnonzero(opens_run)
+
+
 def positions_in(values: pa.Array | pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
     """The place of each value in the vocabulary; -1 for null and for values that it doesn't hold."""
     return pc.index_in(values, vocabulary, skip_nulls=True).fill_null(-1).to_numpy()

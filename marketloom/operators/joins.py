@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Narrow rows, such as keys, are broadcast up to this count, which keeps the broadcast to some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcasting if they are few enough; a join with more of them shuffles."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, a large share of which may have one key, to a table with one row per key. Null equals null.

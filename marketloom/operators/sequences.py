@@ -7,7 +7,7 @@ and only one summary row per group and range passes through a window over the wh
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_skewed
@@ -20,6 +20,24 @@ def _in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def with_totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add, under each name in ``values``, that value's sum over the group's rows that come earlier in ``order``.
+
+    A group's first row gets 0, so summing ``lit(1)`` numbers the rows from 0. Null equals null in the group,
+    and sorts first in the order.
+    """
+    ranges = _in_sorted_ranges(rows, [*group, *order])
+    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranges.groupBy(*group, "_range")
+        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_ranges)) for name in values})
+    )
+    totals = {name: F.col(name) + F.zeroifnull(F.sum(value).over(earlier_rows)) for name, value in values.items()}
+    return join_skewed(ranges, offsets, [*group, "_range"]).withColumns(totals).drop("_range")
+
+
 def number_runs(events: DataFrame, key: Sequence[str], time: str, tie_break: str, values: Sequence[str]) -> DataFrame:
     """Add ``run_no`` and ``next_at`` to each key's events, ordered by ``time`` and then ``tie_break``.
 

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from marketloom.operators.joins import broadcast_if_few
 from marketloom.sources.files import Location
 
 
@@ -45,6 +47,12 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return written, measured.get
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize the narrow side of a join, marked for broadcasting if its rows prove to be few."""
+    written, measured = materialize_and_measure(rows, rows_written=F.count("*"))
+    return broadcast_if_few(written, measured["rows_written"])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions inside the block. Lost blocks are recomputed from their source."""
