@@ -8,13 +8,17 @@ from marketloom.sources.warehouse import Warehouse
 from tests.messy_tables import messy_tables
 from tests.support import write_tables
 
+# The tests run many tiny jobs, which gain nothing from a large heap or the optimising compiler.
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -32,16 +36,22 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def _generated_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR isn't set")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables of about a hundred companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """The generated tables of about a thousand companies, enough to measure models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
