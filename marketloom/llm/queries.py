@@ -1,29 +1,76 @@
-"""The operators applied to the corpus tables in a folder, each reduced to one row of figures per input row."""
+"""The operators applied to the corpus tables in a folder, each reduced to one row of results per input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.bpe import decode_bytes, encode_bytes, read_ranks
-from marketloom.llm.corpus import DOCUMENTS, tokenizer_file
+from marketloom.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, tokenizer_file
+from marketloom.llm.embedding_dedup import embedding_clusters
 from marketloom.llm.jaccard import jaccard_clusters
+from marketloom.llm.licences import scan_licences, train_licence_model
 from marketloom.llm.mixing import plan_mix, repeating_weights
+from marketloom.llm.records import read_token_records, write_token_records
+from marketloom.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity, train_toxicity_model
 from marketloom.sources.inputs import read_input
+from marketloom.sources.scratch import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that aren't held out."""
+    return read_input(spark, data_dir, LABELS).where(~is_held_out())
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence notices in every document."""
+    docs = read_input(spark, data_dir, DOCUMENTS, spread=True)
+    return scan_licences(docs, train_licence_model(docs))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 90% alike."""
     return jaccard_clusters(read_input(spark, data_dir, DOCUMENTS), width=3, threshold=0.9)
 
 
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is at least 0.93, and keep one of each group."""
+    return embedding_clusters(read_input(spark, data_dir, EMBEDDINGS), threshold=0.93)
+
+
+def token_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids as binary records, and report the place and checksum of each as read back."""
+    folder = output_dir or new_folder(spark, "records").path
+    docs, vocabulary = read_input(spark, data_dir, DOCUMENTS), tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
+    index = write_token_records(docs, folder, vocabulary, END_OF_DOCUMENT, by_word=True)
+    records = read_token_records(index, folder)
+    return records.select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by ``SOURCE_WEIGHTS`` into as many words as the corpus has, in three epochs at most."""
     docs = read_input(spark, data_dir, DOCUMENTS, spread=True)
     return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that aren't held out, and score every document."""
+    docs = read_input(spark, data_dir, DOCUMENTS, spread=True)
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_word")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; report the count and hash of its ids and the hash of its bytes."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
