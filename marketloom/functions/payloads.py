@@ -1,10 +1,17 @@
 """Reading members of parsed JSON (``VARIANT`` values), keeping absent, null and wrongly shaped apart."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketloom.functions.coerce import to_number
 
+# Strings, whole numbers and punctuation, and then the next number that has a fraction or an exponent.
+_UP_TO_A_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+# Random, so that no string in a response can pass for a shielded number.
+_SHIELD = uuid.uuid4().hex
+
 
 def member(document: Column, *path: str, as_type: str = "variant") -> Column:
     """The member at ``path``; null if it is absent or can't be read as ``as_type``."""
@@ -44,3 +51,13 @@ def number_member(document: Column, *path: str) -> Column:
 def default_if_absent(document: Column, name: str, default: Column) -> Column:
     """The member as text, or ``default`` if there is no such member. JSON null and empty text are kept."""
     return F.when(has_member(document, name), member(document, name, as_type="string")).otherwise(default)
+
+
+def shield_decimals(json_text: Column) -> Column:
+    """JSON text with its unquoted decimals as marked strings, which Spark's parser doesn't round to doubles."""
+    return F.regexp_replace(json_text, _UP_TO_A_DECIMAL, f'$1"{_SHIELD}$2"')
+
+
+def unshield_decimals(json_text: Column) -> Column:
+    """Undo ``shield_decimals`` in the text or in any part of it."""
+    return F.regexp_replace(json_text, f'"{_SHIELD}([^"]*)"', "$1")

@@ -5,8 +5,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT_OR_STYLE = r"(?is)<(script|style)(?=[\s/>]).*?</\1\s*>"
+# An opener that never closes matches the whole rest of the text as the last group, which is put back unchanged.
+# That ends the search, which would otherwise scan to the end again from every later opener.
+_COMMENT = r"(?s)(?=<!--)(?:<!--.*?-->|(.*))"
+_ELEMENT = r"(?is)(?=<({names})[\s/>])(?:.*?</\1\s*>|(.*))"
 # A tag with the text since the last one. Anchored like this, the search ends at the first "<" that never closes
 # instead of scanning on from each later one, which matters for plain-text filings full of comparisons.
 _TEXT_AND_TAG = r"\G([^<]*+)<[^>]*+>"
@@ -27,8 +29,11 @@ def standard_ticker(ticker: Column | str) -> Column:
 
 def html_to_text(html: Column) -> Column:
     """The readable text of an HTML document, with single spaces between words."""
-    text = F.regexp_replace(html, _COMMENT, " ")
-    text = F.regexp_replace(text, _SCRIPT_OR_STYLE, " ")
+    text = F.regexp_replace(html, _COMMENT, "$1 ")
+    # After a script that never closes there may still be styles that do, and the other way round. The space left
+    # behind is a no-break one, because an ordinary one could complete an opener for the next pass.
+    for names in ("script|style", "script", "style"):
+        text = F.regexp_replace(text, _ELEMENT.format(names=names), "$2\N{NO-BREAK SPACE}")
     text = F.regexp_replace(text, _TEXT_AND_TAG, "$1 ")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))

@@ -18,7 +18,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketloom.functions.coerce import default_if_blank, to_date, to_integer, to_number, to_type
-from marketloom.functions.payloads import default_if_absent, has_array, has_object, member, string_member
+from marketloom.functions.payloads import (
+    default_if_absent,
+    has_array,
+    has_object,
+    member,
+    shield_decimals,
+    string_member,
+    unshield_decimals,
+)
 from marketloom.sources import schemas
 from marketloom.sources.schemas import KeyedTableSpec
 
@@ -186,16 +194,23 @@ class ArrayFeed(Feed):
         return reduce(and_, (has_array(document, name) for name in self.containers))
 
     def records(self, body: Column) -> Column:
-        def records_in(name: str) -> Column:
-            return F.transform(
-                _container(body, name, f"array<{_MEMBERS}>"),
-                lambda members, place: _record(members, name, place, self.containers[name], self.date_text(members)),
-            )
+        def record(name: str, members: Column, place: Column) -> Column:
+            return _record(members, name, place, self.containers[name], self.date_text(members))
 
-        return F.concat(*map(records_in, self.containers))
+        return self._elements(body, _MEMBERS, record)
 
     def payloads(self, body: Column) -> Column:
-        return F.concat(*[_container(body, name, "array<string>") for name in self.containers])
+        return self._elements(shield_decimals(body), "string", lambda name, text, place: unshield_decimals(text))
+
+    def _elements(self, body: Column, element_type: str, convert: Callable[[str, Column, Column], Column]) -> Column:
+        """The elements of all the arrays, each converted with its array's name and its place, from one parse."""
+        parsed = F.from_json(body, ", ".join(f"`{name}` array<{element_type}>" for name in self.containers))
+
+        def converted(arrays: Column, name: str) -> Column:
+            return F.transform(arrays[name], lambda element, place: convert(name, element, place))
+
+        # As the argument of a function the parsed body is evaluated once, where each use would evaluate it again.
+        return F.transform(F.array(parsed), lambda arrays: F.concat(*[converted(arrays, n) for n in self.containers]))[0]
 
     def date_text(self, members: Column) -> Column:
         """A record's date as it was sent."""

@@ -85,13 +85,22 @@ def test_redaction_equals_the_plain_patterns(spark):
         assert result == [redacted, emails, phones]
 
 
-@pytest.mark.parametrize("piece", ["<", "a", "a.", "&"])
+@pytest.mark.parametrize("piece", ["<", "a", "a.", "&", "<!--", "<script ", "<style ", "<script <style "])
 def test_long_texts_that_never_close_are_kept_whole(spark, piece):
     repeats = 1_000_000 // len(piece)
     texts = spark.range(1).select(text.html_to_text(F.repeat(F.lit(piece), F.col("id") + repeats)).alias("text"))
     assert redact_contacts(texts, "text").first().text == (piece * repeats).strip()
 
 
+def test_elements_after_one_that_never_closes_are_still_removed(spark):
+    expected = {
+        "a<script>b<style>c</style>d": "a b d",
+        "a<style>b<script>c</script>d<!--e": "a b d<!--e",
+        "<script<style>a</style>>b</script>": "b",
+    }
+    assert_maps(spark, text.html_to_text, expected)
+
+
 def test_usable_vectors_are_complete_finite_and_not_zero(spark):
     unusable = [None, [], [1.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0] * 3]
     expected = [([0.0, -2.0], True), *[(vector, False) for vector in unusable]]
