@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
 
-MAX_BROADCAST_KEYS = 500_000
+from marketloom.operators.joins import MAX_BROADCAST_ROWS
+
 # For each column type, the other types whose every value it can hold exactly.
 _NARROWER_TYPES = {
     "smallint": {"tinyint"},
@@ -68,7 +69,7 @@ def merge_versions(
     The target must have unique keys, and ``batch_rows`` is the batch's row count. A small batch's keys are
     broadcast, so that only the target rows that it touches are shuffled; a large one is merged with all of them.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
+    if batch_rows > MAX_BROADCAST_ROWS:
         return choose(target.select(*batch.columns).unionByName(batch))
     keys = F.broadcast(batch.select(*key))
     touched = target.join(keys, list(key), "left_semi").select(*batch.columns)

@@ -9,7 +9,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.arrays import in_slices, unit_rows
+from marketloom.operators.arrays import in_slices, to_matrix, unit_rows
 from marketloom.operators.embedding import Encoder, hashed_term_counts
 
 
@@ -59,8 +59,8 @@ def _mean_pooling_encoder(model, tokenizer, max_tokens: int) -> Encoder:
     return encode
 
 
-def latent_semantic_encoder(texts: DataFrame, dimensions: int = 64, buckets: int = 512) -> Callable[[], Encoder]:
-    """Learn from a one-column frame of texts which terms occur together, and return the model's loader.
+def fit_latent_model(texts: DataFrame, dimensions: int = 64, buckets: int = 512) -> DataFrame:
+    """Learn from a one-column frame of texts which terms occur together, as a table with a row per bucket of terms.
 
     This is latent semantic analysis: texts are projected on the principal directions of their hashed term
     vectors, so two texts on one subject come out close even if they share few words. Tasks add up the
@@ -84,10 +84,18 @@ def latent_semantic_encoder(texts: DataFrame, dimensions: int = 64, buckets: int
     directions = np.linalg.eigh(sums[1:, 1:] - np.outer(mean, mean)).eigenvectors[:, : -dimensions - 1 : -1]
     # A direction's sign is arbitrary; fixing it makes two fits of the same texts agree.
     directions *= np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(dimensions)])
-    return lambda: lambda batch: (_term_features(pa.array(batch, pa.string()), buckets) - mean) @ directions
+    model = pa.table({"bucket": np.arange(buckets), "mean": mean, "directions": list(directions)})
+    return texts.sparkSession.createDataFrame(model)
+
+
+def latent_encoder(model: DataFrame) -> Callable[[], Encoder]:
+    """The loader of a model from ``fit_latent_model``."""
+    buckets = model.toArrow().sort_by("bucket")
+    mean, directions = buckets["mean"].to_numpy(), to_matrix(buckets["directions"])
+    return lambda: lambda batch: (_term_features(pa.array(batch, pa.string()), len(mean)) - mean) @ directions
 
 
 def _term_features(texts: pa.Array, buckets: int) -> np.ndarray:
-    spaced = pc.replace_substring_regex(pc.ascii_lower(texts), "[^a-z ]+", " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " ")
     term_lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
     return unit_rows(np.log1p(hashed_term_counts(term_lists, buckets)))

@@ -3,17 +3,19 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import utc_midnight
 from marketloom.functions.text import terms
 from marketloom.jobs import job
-from marketloom.operators.changes import changes_between, refresh_groups
+from marketloom.operators.changes import changes_between
 from marketloom.operators.chunking import chunk_texts
 from marketloom.operators.embedding import Encoder, hashed_embedding, model_embedding
-from marketloom.plans.documents.encoders import latent_semantic_encoder
-from marketloom.plans.layers.filings import clean_filings, read_clean_filings
+from marketloom.operators.joins import broadcast_if_few
+from marketloom.operators.merge import union_all
+from marketloom.plans.documents.encoders import fit_latent_model, latent_encoder
+from marketloom.plans.layers.filings import filing_texts, read_clean_filings, without_copies
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import DEFAULT_CUTOFF, FILING_DOCUMENTS
 from marketloom.sources.scratch import materialize, materialize_and_measure
@@ -21,6 +23,9 @@ from marketloom.sources.warehouse import Table, Warehouse
 
 EMBEDDINGS_TABLE = "gold/document_embeddings"
 VECTOR_STORE_TABLE = "gold/vector_store"
+LATENT_MODEL_TABLE = "models/latent_semantic"
+# What every store keeps of a chunk's filing, to tell whether it has changed and who may read it.
+CHUNK_LABELS = ("ticker", "form_type", "content_hash")
 
 
 def embed_filings(filings: DataFrame) -> DataFrame:
@@ -34,32 +39,51 @@ def embed_filings(filings: DataFrame) -> DataFrame:
 
 
 @job
-def embed_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def embed_chunks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, filings_table: str | None = None
+) -> DataFrame:
     """Write the embeddings table, with a hashed term-frequency vector, the text and the source of each chunk."""
-    filings = read_clean_filings(spark, data_dir).drop("word_count", "copy_count")
+    filings = read_clean_filings(spark, data_dir, filings_table).drop("word_count", "copy_count")
     written = Warehouse(spark, output_dir).write(EMBEDDINGS_TABLE, embed_filings(filings))
     return written.select("filing_id", "chunk_no", "term_count", "embedding")
 
 
-def sync_embeddings(store: Table, filings: DataFrame) -> DataFrame:
-    """Make the store hold exactly the chunks of the cleaned ``filings``, embedding only text that it lacks.
+def updated_chunks(stored: DataFrame | None, changed: DataFrame, count: int, **stamp: Column) -> DataFrame:
+    """The stored chunks after ``count`` filings have changed. ``stamp`` adds columns to the newly embedded ones.
 
-    A changed filing has all its chunks replaced, so a shortened one leaves none behind.
+    A filing with the ``same_text`` keeps its vectors under its new labels. Any other has all its chunks replaced
+    by those of its ``clean_text``, so a shortened or blank one leaves none behind.
     """
-    texts = filings.select("filing_id", "content_hash", "clean_text")
+    new_texts = changed.where(~F.col("same_text") & (F.col("clean_text") != "")).drop("same_text")
+    embedded = embed_filings(new_texts).withColumns(stamp)
+    if stored is None:
+        return embedded
+    labels = broadcast_if_few(changed.drop("clean_text"), count)
+    vectors = stored.drop(*labels.drop("filing_id").columns)
+    relabelled = vectors.join(labels.where("same_text").drop("same_text"), "filing_id")
+    return union_all([embedded, relabelled, stored.join(labels, "filing_id", "left_anti")])
+
 
-    def embedded(new_texts: DataFrame) -> DataFrame:
-        return embed_filings(new_texts).withColumn("embedded_in_run", F.lit(store.version + 1))
+def sync_embeddings(store: Table, fetches: DataFrame) -> DataFrame:
+    """Make a store, bucketed by ``filing_id``, hold exactly the chunks of the cleaned filings of ``fetches``.
 
-    if not store.exists:
-        return store.stage(embedded(texts)).publish()
-    stored, texts = store.read(), materialize(texts)
-    # Only ids and hashes are compared. While the changes are few, neither texts nor vectors get shuffled.
-    changes = changes_between(stored.where("chunk_no = 0"), texts, ["filing_id"], ["content_hash"])
-    changed, measured = materialize_and_measure(changes.select("filing_id"), filings=F.count("*"))
-    if not measured["filings"]:
-        return stored
-    return store.stage(refresh_groups(stored, texts, changed, embedded).drop("refreshed")).publish()
+    The changes are found from ids, labels and hashes. Only their texts are embedded, and only their buckets rewritten.
+    """
+    run = F.lit(store.version + 1)
+    wanted = without_copies(filing_texts(fetches).select("filing_id", *CHUNK_LABELS))
+    held = store.read().where("chunk_no = 0") if store.exists else wanted.limit(0)
+    same_text = F.col("new.content_hash").eqNullSafe(F.col("old.content_hash")).alias("same_text")
+    changes = changes_between(held, wanted, ["filing_id"], CHUNK_LABELS).select("filing_id", "new.*", same_text)
+    changes, touched = materialize_and_measure(changes, count=F.count("*"), buckets=F.collect_set(store.partition))
+    if store.exists and not touched["count"]:
+        return store.read()
+
+    changed_fetches = fetches.join(broadcast_if_few(changes, touched["count"]), "filing_id", "left_semi")
+    texts = filing_texts(changed_fetches).select("filing_id", "content_hash", "clean_text")
+    changed = materialize(changes.join(texts, ["filing_id", "content_hash"], "left"))
+    stored = store.read(touched["buckets"]) if store.exists else None
+    chunks = updated_chunks(stored, changed, touched["count"], embedded_in_run=run)
+    return store.stage(chunks, touched["buckets"]).publish()
 
 
 @job
@@ -74,8 +98,8 @@ def sync_vector_store(
     fetches = read_input(spark, data_dir, FILING_DOCUMENTS)
     if not warehouse.table(VECTOR_STORE_TABLE).exists:
         early_fetches = fetches.where(F.col("fetched_at") < utc_midnight(cutoff))
-        sync_embeddings(warehouse.table(VECTOR_STORE_TABLE), clean_filings(early_fetches))
-    store = sync_embeddings(warehouse.table(VECTOR_STORE_TABLE), clean_filings(fetches))
+        sync_embeddings(warehouse.table(VECTOR_STORE_TABLE, "filing_id"), early_fetches)
+    store = sync_embeddings(warehouse.table(VECTOR_STORE_TABLE, "filing_id"), fetches)
     return store.select("filing_id", "chunk_no", "content_hash", "embedding", "embedded_in_run")
 
 
@@ -86,18 +110,20 @@ def embed_chunks_with_model(
     output_dir: str | None = None,
     load_encoder: Callable[[], Encoder] | None = None,
     model_name: str | None = None,
+    filings_table: str | None = None,
 ) -> DataFrame:
     """Embed every filing chunk with a semantic model, and write the vectors to that model's embeddings table.
 
     ``load_encoder`` is called once in each task and returns a function from texts to vectors; see
-    ``encoders.onnx_encoder``. Without one, a latent semantic model is first learnt from the chunks.
+    ``encoders.onnx_encoder``. Without one, a latent semantic model is first learnt from the chunks and published
+    as ``LATENT_MODEL_TABLE``, from which ``encoders.latent_encoder`` embeds later texts in the same space.
     """
+    warehouse = Warehouse(spark, output_dir)
     model_name = model_name or ("custom" if load_encoder else "latent_semantic")
-    filings = read_clean_filings(spark, data_dir).select("filing_id", "ticker", "clean_text")
-    chunks = chunk_texts(filings, "clean_text").select("filing_id", "chunk_no", "ticker", "chunk_text")
+    filings = read_clean_filings(spark, data_dir, filings_table).select("filing_id", "ticker", "form_type", "clean_text")
+    chunks = chunk_texts(filings, "clean_text").select("filing_id", "chunk_no", "ticker", "form_type", "chunk_text")
     if load_encoder is None:
-        chunks = materialize(chunks)
-        load_encoder = latent_semantic_encoder(chunks.select("chunk_text"))
+        load_encoder = latent_encoder(warehouse.write(LATENT_MODEL_TABLE, fit_latent_model(chunks.select("chunk_text"))))
     embedding = model_embedding("chunk_text", load_encoder)
     embedded = chunks.withColumns({"model_name": F.lit(model_name), "embedding": embedding})
-    return Warehouse(spark, output_dir).write(f"{EMBEDDINGS_TABLE}_{model_name}", embedded)
+    return warehouse.write(f"{EMBEDDINGS_TABLE}_{model_name}", embedded)

@@ -25,8 +25,8 @@ class Backfill:
     """One load for each week of a feed's backlog, oldest first.
 
     A week is recorded as finished by the same file that publishes its rows, so no stop can separate the
-    two. The object holds no progress of its own; a new one carries on from what the warehouse says. Responses
-    that land for a week after it has finished need an ordinary load.
+    two. The object holds no progress of its own; a new one carries on from what the warehouse says. A run's name
+    holds the count and a hash of its week's ids, so a week that gains late responses is loaded again.
     """
 
     def __init__(self, feed: Feed, responses: DataFrame, warehouse: Warehouse, stored: DataFrame | None = None):
@@ -35,11 +35,12 @@ class Backfill:
         self.warehouse = warehouse
         self.stored = stored
 
-    def pending_weeks(self) -> list[date]:
-        """The weeks that have responses but no finished run."""
-        weeks = self.responses.agg(F.collect_set(fetch_week())).first()[0]
+    def pending_weeks(self) -> dict[date, str]:
+        """The weeks whose responses no finished run has covered, oldest first, each with the name of its run."""
+        weeks = self.responses.groupBy(fetch_week()).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("response_id"))))
+        runs = {week: f"backfill-{week}-{count}-{digest}" for week, count, digest in sorted(weeks.collect())}
         finished = raw_table(self.warehouse, self.feed).finished_runs()
-        return sorted(week for week in weeks if _run_name(week) not in finished)
+        return {week: run for week, run in runs.items() if run not in finished}
 
     def run(self, stop_in_run: int | None = None) -> list[LoadReport]:
         """Load all pending weeks.
@@ -53,7 +54,7 @@ class Backfill:
             staged = self._stage(responses, week)
             if number == stop_in_run:
                 return reports
-            reports.append(staged.publish(_run_name(week)))
+            reports.append(staged.publish(weeks[week]))
         if not raw_table(self.warehouse, self.feed).exists:
             stage_load(self.feed, self.responses, self.warehouse, self.stored).publish()
         return reports
@@ -75,10 +76,6 @@ class Backfill:
         return replace(staged, version=raw_table(self.warehouse, self.feed).stage_unchanged())
 
 
-def _run_name(week: date) -> str:
-    return f"backfill-{week}"
-
-
 @job
 def resume_price_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_in_run: int | None = 2

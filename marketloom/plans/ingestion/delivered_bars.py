@@ -11,7 +11,6 @@ from marketloom.operators.ranking import top_per_group
 from marketloom.sources.catalog import append_to_table, create_database
 from marketloom.sources.inputs import read_current, read_input
 from marketloom.sources.schemas import BAR_KEY, BAR_VALUES, MARKET_DATA, STOCK_PRICES
-from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,13 +20,14 @@ logger = logging.getLogger(__name__)
 def merge_staged_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the last delivered version of each bar into the stored prices, and say what happened to each key.
 
-    A delivered bar replaces the stored one whole, lineage included, even if the stored one is newer.
+    A delivered bar replaces the stored one whole, lineage included, even if the stored one is newer. Later
+    batches are merged into the table that the one before published.
     """
-    target = read_current(spark, data_dir, STOCK_PRICES)
-    batch = conform(read_current(spark, data_dir, MARKET_DATA), target.schema)
-    merged = materialize(upsert_with_actions(target, batch, BAR_KEY))
     table = Warehouse(spark, output_dir).table("raw/merged_bars")
-    table.stage(merged.drop("merge_action")).check_key(BAR_KEY).publish()
+    target = table.read() if table.exists else read_current(spark, data_dir, STOCK_PRICES)
+    batch = conform(read_current(spark, data_dir, MARKET_DATA), target.schema)
+    staged, merged = table.stage_without(upsert_with_actions(target, batch, BAR_KEY), "merge_action")
+    staged.check_key(BAR_KEY).publish()
     return merged
 
 

@@ -29,7 +29,7 @@ from marketloom.plans.ingestion.validation import is_ok, validate_responses
 from marketloom.session import run_together
 from marketloom.sources.schemas import API_RESPONSES
 from marketloom.sources.scratch import cached
-from marketloom.sources.warehouse import StagedVersion, Table, Warehouse, period_labels
+from marketloom.sources.warehouse import StagedVersion, Table, Warehouse
 
 _PROVENANCE = ("response_id", "fetched_at")
 
@@ -52,7 +52,7 @@ class StagedLoad:
 
 def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
     """The published table that a feed fills."""
-    return warehouse.table(f"raw/{feed.table.name}", feed.period())
+    return warehouse.table(f"raw/{feed.table.name}", feed.table.entity, feed.period())
 
 
 def load_responses(
@@ -66,13 +66,13 @@ def stage_load(feed: Feed, responses: DataFrame, warehouse: Warehouse, stored: D
     """Do all of a load except publishing it. Responses of other feeds are ignored.
 
     The first load into a warehouse starts from the rows of ``stored``, if given. Later loads start from the
-    published table and rewrite only the periods that their records fall in.
+    published table and rewrite only the partitions that their records fall in.
     """
     table = raw_table(warehouse, feed)
     validated = validate_responses(responses.where(F.col("feed") == feed.name), [feed])
     with cached(flatten(validated, feed)) as flattened:
-        report, periods = _count(flattened, feed, table, Run())
-        steps = [lambda: _stage_merge(flattened, feed, table, stored, report, periods)]
+        report, partitions = _count(flattened, feed, table, Run())
+        steps = [lambda: _stage_merge(flattened, feed, table, stored, report, partitions)]
         if report.fail_count or not table.exists:
             steps.append(lambda: _quarantine_responses(flattened, feed, warehouse))
         if isinstance(feed, ArrayFeed) and (report.null_key_rows or not table.exists):
@@ -87,17 +87,17 @@ def _is_loadable(feed: Feed) -> Column:
     return is_record() & ~has_null(feed.table.key)
 
 
-def _count(flattened: DataFrame, feed: Feed, table: Table, run: Run) -> tuple[LoadReport, list[str] | None]:
-    """The load's report and the periods that it touches, whose number the calendar bounds."""
+def _count(flattened: DataFrame, feed: Feed, table: Table, run: Run) -> tuple[LoadReport, list[str]]:
+    """The load's report and the partitions that it touches, whose number buckets and calendar bound."""
     loadable = _is_loadable(feed)
-    *counts, periods = flattened.agg(
+    *counts, partitions = flattened.agg(
         F.count_if(opens_response() & is_ok()),
         F.count_if(~is_ok()),
         F.count_if(loadable),
         F.count_if(is_record() & ~loadable),
-        F.lit(None) if table.period is None else period_labels(F.when(loadable, table.period)),
+        F.collect_set(F.when(loadable, table.partition)),
     ).first()
-    return LoadReport(feed.name, run, *counts), periods
+    return LoadReport(feed.name, run, *counts), partitions
 
 
 def _stage_merge(
@@ -106,7 +106,7 @@ def _stage_merge(
     table: Table,
     stored: DataFrame | None,
     report: LoadReport,
-    periods: list[str] | None,
+    partitions: list[str],
 ) -> StagedVersion | None:
     if table.exists and not report.staged_rows:
         return None
@@ -115,7 +115,7 @@ def _stage_merge(
     def newest(versions: DataFrame) -> DataFrame:
         return first_per_key(versions, key, *newest_fetch_first(), F.desc("loaded_at"))
 
-    target = table.read(periods).drop("payload") if table.exists else _starting_rows(stored, feed, table)
+    target = table.read(partitions).drop("payload") if table.exists else _starting_rows(stored, feed, table)
     records = report.run.stamp(flattened.where(_is_loadable(feed)))
     batch = conform(records.select(*feed.table.columns, *_PROVENANCE), target.schema)
     if table.exists:
@@ -125,12 +125,12 @@ def _stage_merge(
         merged = newest(target.unionByName(batch) if report.staged_rows else target)
     if "raw_payload" in feed.table.columns:
         merged = merged.withColumn("payload", F.try_parse_json("raw_payload"))
-    return table.stage(merged, periods).check_key(key)
+    return table.stage(merged, partitions).check_key(key)
 
 
 def _starting_rows(stored: DataFrame | None, feed: Feed, table: Table) -> DataFrame:
     schema = StructType.fromDDL(feed.table.ddl)
-    rows = table.location.spark.createDataFrame([], schema) if stored is None else conform(stored, schema)
+    rows = table.spark.createDataFrame([], schema) if stored is None else conform(stored, schema)
     unknown = {column: F.lit(None).cast(API_RESPONSES.columns[column]) for column in _PROVENANCE}
     return rows.where(~has_null(feed.table.key)).withColumns(unknown)
 

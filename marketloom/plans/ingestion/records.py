@@ -71,7 +71,7 @@ def flatten_keys(validated: DataFrame) -> DataFrame:
     The key is a struct of ``entity``, ``key_date`` and ``report_type``, and is null if the record's key in
     its table would hold a null.
     """
-    kept = ("feed", "entity", "fetched_at", "status")
+    kept = ("response_id", "feed", "entity", "fetched_at", "status")
     named = validated.withColumn("key_entity", per_feed(lambda feed: feed.key_entity(F.col("document"))))
     exploded = named.select(*kept, "key_entity", F.posexplode_outer("records").alias("position", "record"))
     needs_no_date = F.col("feed").isin([feed.name for feed in ALL_FEEDS if not feed.table.has_dated_key])

@@ -1,6 +1,5 @@
 """The report of each finished load, kept in the warehouse as one small JSON file."""
 
-import json
 import logging
 from dataclasses import asdict, dataclass
 
@@ -39,7 +38,7 @@ class LoadReport:
 def record_load(warehouse: Warehouse, report: LoadReport) -> None:
     """Log a finished load and keep its report."""
     logger.info("Finished %s", report)
-    (warehouse.root / _FOLDER / f"{report.run.ingestion_id}.json").create_text(json.dumps(asdict(report), default=str))
+    (warehouse.root / _FOLDER / f"{report.run.ingestion_id}.json").create_json(asdict(report))
 
 
 def read_load_reports(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,5 @@
 """Saved models, each in a folder of its own with a card that records its settings and held-out score."""
 
-import json
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -26,14 +25,14 @@ class SavedModel:
         return kind.load(self.files.path) if self.files.exists() else None
 
     def write_card(self, settings: Mapping[str, Any], held_out: Mapping[str, Any]) -> None:
-        self.card.create_text(json.dumps({"settings": settings, "held_out": held_out}, indent=2))
+        self.card.create_json({"settings": settings, "held_out": held_out})
 
-    def read_card(self) -> dict:
-        return json.loads(self.card.read_text())
+    def read_card(self) -> dict | None:
+        return self.card.read_json()
 
 
-def save_model(warehouse: Warehouse, name: str, model: MLWritable | None) -> SavedModel:
-    """Start a new version. ``model`` is None if there was nothing to learn from."""
+def save_model(warehouse: Warehouse, name: str, model: MLWritable | None = None) -> SavedModel:
+    """Start a new version, with the files of an MLlib model if there is one."""
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     saved = SavedModel(warehouse.root / "models" / name / version)
     if model is not None:
@@ -45,4 +44,4 @@ def latest_model(warehouse: Warehouse, name: str) -> SavedModel | None:
     """The newest complete version of a model, if there is one."""
     folder = warehouse.root / "models" / name
     newest_first = (SavedModel(folder / version) for version in reversed(folder.names()))
-    return next((saved for saved in newest_first if saved.card.exists()), None)
+    return next((saved for saved in newest_first if saved.read_card()), None)

@@ -10,26 +10,33 @@ from marketloom.jobs import job
 from marketloom.operators.keys import has_null
 from marketloom.operators.merge import union_all
 from marketloom.plans.ingestion.feeds import ALL_FEEDS, FEEDS_BY_NAME, per_feed
-from marketloom.plans.ingestion.records import flatten_keys, is_record
-from marketloom.plans.ingestion.validation import is_ok, read_validated
+from marketloom.plans.ingestion.records import flatten_keys, is_record, opens_response
+from marketloom.plans.ingestion.validation import is_ok, read_responses, validate_responses
 from marketloom.plans.monitoring.stored import common_key, table_label
 from marketloom.sources.inputs import read_input
 from marketloom.sources.warehouse import Warehouse
 
+AUDIT_TABLE = "audit/loads"
+FETCHED_KEYS_TABLE = "audit/fetched_keys"
 
-def audit_entries(validated: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """What each UTC day's responses, loaded oldest day first, do to the stored table of each feed.
 
-    The days aren't replayed one by one: a key is inserted on the first day that holds it and updated on
-    every later one, and stored keys count as held on a day before all others.
-    """
-    fetched = flatten_keys(validated.where(F.col("feed").isin(*FEEDS_BY_NAME))).select(
+def fetched_keys(responses: DataFrame) -> DataFrame:
+    """The keys that each UTC day's responses hold, with the rejections counted. Each ``response_id`` is on one row."""
+    flattened = flatten_keys(validate_responses(responses.where(F.col("feed").isin(*FEEDS_BY_NAME))))
+    return flattened.groupBy(
         per_feed(lambda feed: F.lit(feed.table.name)).alias("table_name"),
         "key",
         utc_date("fetched_at").alias("run_date"),
-        (~is_ok()).alias("is_rejected_response"),
-        (is_record() & F.isnull("key")).alias("is_rejected_row"),
-    )
+        F.when(opens_response(), F.col("response_id")).alias("response_id"),
+    ).agg(F.count_if(~is_ok()).alias("responses"), F.count_if(is_record() & F.isnull("key")).alias("rows"))
+
+
+def audit_entries(fetched: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """What each day's ``fetched_keys``, loaded oldest day first, do to the stored table of each feed.
+
+    The days aren't replayed one by one: a key is inserted on the first day that holds it and updated on
+    every later one, and stored keys count as held on a day before all others.
+    """
     held = union_all(
         stored[feed.name]
         .where(~has_null(feed.table.key))
@@ -39,7 +46,7 @@ def audit_entries(validated: DataFrame, stored: Mapping[str, DataFrame]) -> Data
     key_days = (
         fetched.unionByName(held, allowMissingColumns=True)
         .groupBy("table_name", "key", "run_date")
-        .agg(F.count_if("is_rejected_response").alias("responses"), F.count_if("is_rejected_row").alias("rows"))
+        .agg(F.sum("responses").alias("responses"), F.sum("rows").alias("rows"))
         .withColumn("day_no", F.row_number().over(Window.partitionBy("table_name", "key").orderBy("run_date")))
     )
     days = key_days.groupBy("run_date", "table_name").agg(
@@ -56,9 +63,12 @@ def audit_entries(validated: DataFrame, stored: Mapping[str, DataFrame]) -> Data
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append one entry per daily run and table to the audit trail, and return the trail.
 
-    An entry counts the keys inserted and updated and the responses and rows rejected. A run that the trail
-    already holds keeps its entry.
+    An entry counts the keys inserted and updated and the responses and rows rejected. Only responses that no
+    earlier call has seen are parsed. A late one restates the entries that it affects, and adds no second entry.
     """
+    warehouse = Warehouse(spark, output_dir)
+    seen, responses = warehouse.table(FETCHED_KEYS_TABLE), read_responses(spark, data_dir)
+    if seen.exists:
+        responses = responses.join(seen.read(), "response_id", "left_anti")
     stored = {feed.name: read_input(spark, data_dir, feed.table) for feed in ALL_FEEDS}
-    entries = audit_entries(read_validated(spark, data_dir), stored)
-    return Warehouse(spark, output_dir).table("audit/loads").append_missing(entries, ["run_date", "table_name"])
+    return warehouse.write(AUDIT_TABLE, audit_entries(seen.append(fetched_keys(responses)), stored))

@@ -1,8 +1,8 @@
-"""Listing, naming and small text files, on any file system that the Spark session can reach."""
+"""Listing folders and keeping small JSON files, on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
-import uuid
+import json
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -48,25 +48,24 @@ class Location:
             size -= files.next().getLen()
         return size > 0
 
-    def move_to(self, target: Location) -> None:
-        """Give this file or folder a new name, which must be free."""
-        self._file_system.mkdirs(target._handle.getParent())
-        if target.exists() or not self._file_system.rename(self._handle, target._handle):
-            raise FileExistsError(f"Cannot move {self.path} to {target.path}")
-
-    def read_text(self) -> str:
+    def read_json(self) -> dict | None:
+        """The file's object; None if there is no such file or its writer hasn't finished it."""
+        if not self.exists():
+            return None
         stream = self._file_system.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            return None
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. Fails if it exists."""
-        draft = Location(self.spark, self._handle.getParent().toString()) / f".{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._handle, False)
+    def create_json(self, content: dict) -> None:
+        """Create this file, which must not exist. No renaming is involved, so object stores do it in one step."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        stream = self._file_system.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        draft.move_to(self)

@@ -1,22 +1,19 @@
 """Output tables that are written, checked and only then published.
 
-Parquet can't be changed in place, and a job that overwrites a folder leaves readers with half a table
-if it stops. So every write goes to a new folder, and a numbered JSON file lists the folders that make
-up each published version::
+A job that overwrites a folder leaves readers with half a table if it stops. So Spark writes every change as
+ordinary Parquet to a new folder, and publishing adds a small JSON file that lists the table's current folders::
 
-    <warehouse>/<table>/data/<id>[/period=<label>]/*.parquet
-    <warehouse>/<table>/versions/00000001.json
+    <warehouse>/<layer>/<table>/data/<id>[/part=<label>]/*.parquet
+    <warehouse>/<layer>/<table>/versions/00000001.json
 
-A table may be divided into periods, such as the quarter of a trade date. An update then rewrites only
-the periods that it touches. Each table has one writer at a time, and nothing is ever deleted.
+A table that is updated in small batches is partitioned by a hash bucket of its entity, and perhaps by a period
+too. A batch then rewrites only the partitions that it touches. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +24,8 @@ from marketloom.operators.keys import require_valid_key
 from marketloom.sources.files import Location
 from marketloom.sources.scratch import new_folder
 
-_LANES = 4
-# Each append adds a folder that every reader must list, so at this many they are rewritten as one.
-_MAX_APPENDED_FOLDERS = 100
+# How many buckets a new table gets. It keeps that number, whatever later sessions set.
+BUCKETS_SETTING = "spark.marketloom.buckets"
 
 
 class Warehouse:
@@ -39,9 +35,14 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, path) if path else new_folder(spark, "warehouse")
 
-    def table(self, name: str, period: Column | None = None) -> Table:
-        """Open a table at its latest version. ``period`` gives a row's period as a date or a number."""
-        return Table(self.root / name, name, period)
+    def table(self, name: str, entity: str | None = None, period: Column | None = None) -> Table:
+        """Open a table as last published. It is partitioned by buckets of ``entity`` and by ``period``, if given."""
+        return Table(self.root, name, entity, period)
+
+    def table_names(self) -> list[str]:
+        """The published tables of all layers."""
+        names = (f"{layer}/{name}" for layer in self.root.names() for name in (self.root / layer).names())
+        return [name for name in names if self.table(name).exists]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -51,64 +52,73 @@ class Warehouse:
         return self.table(name).stage(rows).publish()
 
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The table published in a folder such as ``/data/warehouse/silver/market_data``."""
+    root, *name = folder.rstrip("/").rsplit("/", 2)
+    return Warehouse(spark, root).read("/".join(name))
+
+
 class Table:
     """One table, as it stood when it was opened."""
 
-    def __init__(self, location: Location, name: str, period: Column | None):
-        self.location = location
+    def __init__(self, root: Location, name: str, entity: str | None, period: Column | None):
+        self.spark = root.spark
         self.name = name
-        self.period = period
-        self.version = self._count_versions()
-        self._latest = self._load(self.version) if self.version else None
+        self._root = root
+        self._versions = root / name / "versions"
+        listed = self._versions.names()
+        self.version = int(listed[-1].removesuffix(".json")) if listed else 0
+        self._latest = next(filter(None, ((self._versions / file).read_json() for file in reversed(listed))), {})
+        self.buckets = self.partition = None
+        if entity:
+            default = max(self.spark.sparkContext.defaultParallelism // 2, 4)
+            self.buckets = self._latest.get("buckets") or int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
+            self.partition = F.concat_ws("_", F.lit(period).cast("string"), F.pmod(F.xxhash64(entity), self.buckets))
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return bool(self._latest)
 
     def finished_runs(self) -> set[str]:
-        """The names of the runs that have published a version."""
-        return {version["run"] for version in self._history()} - {None}
-
-    def obsolete(self, keep: int = 2) -> list[str]:
-        """The folders that only versions before the last ``keep`` use, for a retention job to remove."""
-        if keep < 1:
-            raise ValueError("The latest version must be kept")
-        versions = [version["folders"] for version in self._history()]
-        unused = set().union(*versions[:-keep]) - set().union(*versions[-keep:])
-        return sorted((self.location / folder).path for folder in unused)
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given periods."""
+        """The names of the runs that have been published."""
+        return set(self._latest.get("runs", ()))
+
+    def partitions_of(self, rows: DataFrame) -> tuple[list[str], int]:
+        """The partitions that some rows fall in, which buckets and calendar bound, and the number of the rows."""
+        return tuple(rows.agg(F.collect_set(self.partition), F.count("*")).first())
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given partitions."""
         if not self.exists:
-            raise FileNotFoundError(f"No version of {self.name} has been published in {self.location.path}")
-        return self._scan(self._folders_of(periods), StructType.fromJson(self._latest["schema"]))
+            raise FileNotFoundError(f"No version of {self.name} has been published in {self._root.path}")
+        return self._scan(self._folders_of(partitions), StructType.fromJson(self._latest["schema"]))
 
-    def stage(self, rows: DataFrame, periods: Collection[str] | None = None) -> StagedVersion:
-        """Write ``rows``, unseen by readers, to replace the whole table or only the given periods."""
-        return self._staged(self._write(rows), rows.schema, periods)
+    def stage(self, rows: DataFrame, partitions: Collection[str] | None = None) -> StagedVersion:
+        """Write ``rows``, unseen by readers, to replace the whole table or only the given partitions."""
+        return self._staged(self._write(rows), rows.schema, partitions)
 
     def stage_unchanged(self) -> StagedVersion:
         """A version with the same rows as the latest, for recording a run that changed nothing."""
         return StagedVersion(self, StructType.fromJson(self._latest["schema"]), [], self._latest["folders"])
 
+    def stage_without(self, rows: DataFrame, note: str) -> tuple[StagedVersion, DataFrame]:
+        """Stage the whole table without ``note``, a column of few values; also return the written rows with it."""
+        folder = self._write(rows, note)
+        return self._staged(folder, rows.drop(note).schema, None), self._scan([folder], rows.schema)
+
     def stage_with_rejects(
-        self, rows: DataFrame, reason: str, quarantine: Table, periods: Collection[str] | None = None
+        self, rows: DataFrame, reason: str, quarantine: Table, partitions: Collection[str] | None = None
     ) -> tuple[StagedVersion, StagedVersion]:
-        """Stage rows whose ``reason`` column is null here and all others in ``quarantine``, in one pass."""
+        """Stage rows whose ``reason`` column is null here and all others for ``quarantine``, in one pass."""
         folder = self._write(rows.withColumn("rejected", F.col(reason).isNotNull()), "rejected")
-        rejects = self.location / folder / "rejected=true"
-        if rejects.exists():
-            rejects.move_to(quarantine.location / folder)
         return (
-            self._staged(f"{folder}/rejected=false", rows.drop(reason).schema, periods),
-            quarantine._staged(folder, rows.schema, periods),
+            self._staged(f"{folder}/rejected=false", rows.drop(reason).schema, partitions),
+            quarantine._staged(f"{folder}/rejected=true", rows.schema, partitions),
         )
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in addition to those that the table holds, and return the whole table."""
-        if self.period is None and len(self._folders_of(None)) >= _MAX_APPENDED_FOLDERS:
-            return self.stage(self.read().unionByName(rows)).publish()
-        return self.stage(rows, periods=()).publish()
+        return self.stage(rows, partitions=()).publish()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose key the table doesn't hold yet, so that a repeated call adds nothing."""
@@ -116,49 +126,31 @@ class Table:
             rows = rows.join(self.read().select(*key), list(key), "left_anti")
         return self.append(rows)
 
-    def _version_file(self, number: int) -> Location:
-        return self.location / "versions" / f"{number:08d}.json"
-
-    def _count_versions(self) -> int:
-        # Versions are numbered without gaps, so a few probes replace listing a long-running stream's thousands.
-        limit = 1
-        while self._version_file(limit).exists():
-            limit *= 2
-        return bisect_left(range(1, limit), True, limit // 2, key=lambda n: not self._version_file(n).exists())
-
-    def _load(self, number: int) -> dict:
-        return json.loads(self._version_file(number).read_text())
-
-    def _history(self) -> Iterator[dict]:
-        return map(self._load, range(1, self.version + 1))
-
-    def _folders_of(self, periods: Collection[str] | None) -> list[str]:
-        folders = self._latest["folders"] if self.exists else []
-        if periods and not all(map(_period_of, folders)):
-            raise ValueError(f"{self.name} isn't divided into periods")
-        return [folder for folder in folders if periods is None or _period_of(folder) in periods]
+    def _folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        labels = {folder: folder.partition("/part=")[2] for folder in self._latest.get("folders", ())}
+        if partitions and not all(labels.values()):
+            raise ValueError(f"{self.name} isn't divided into partitions")
+        wanted = set(labels.values() if partitions is None else partitions)
+        return [folder for folder, label in labels.items() if label in wanted]
 
     def _write(self, rows: DataFrame, *split_by: str) -> str:
-        if self.period is not None:
-            # Without the rebalance every task would write a small file into every period. Spark splits large
-            # periods by itself; the lanes let several tasks share those of middling size too.
-            placed = rows.withColumns({"period": self.period, "lane": F.pmod(F.hash(rows.columns[0]), _LANES)})
-            rows = placed.hint("rebalance", "period", "lane").drop("lane")
-            split_by = (*split_by, "period")
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*split_by).parquet((self.location / folder).path)
+        if self.partition is not None:
+            # Without the rebalance every task would write a small file into every partition.
+            rows, split_by = rows.withColumn("part", self.partition).hint("rebalance", "part"), (*split_by, "part")
+        folder = f"{self.name}/data/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*split_by).parquet((self._root / folder).path)
         return folder
 
     def _staged(self, folder: str, schema: StructType, replaced: Collection[str] | None) -> StagedVersion:
-        if self.period is not None:
-            written = [f"{folder}/{name}" for name in (self.location / folder).names()]
+        if self.partition is not None:
+            written = [f"{folder}/{name}" for name in (self._root / folder).names()]
         else:
-            written = [folder] if (self.location / folder).exists() else []
+            written = [folder] if (self._root / folder).exists() else []
         kept = sorted(set(self._folders_of(None)) - set(self._folders_of(replaced)))
         return StagedVersion(self, schema, written, kept)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.location.spark.read.schema(schema).parquet(*[(self.location / f).path for f in folders])
+        return self.spark.read.schema(schema).parquet(*[(self._root / f).path for f in folders]).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -171,7 +163,7 @@ class StagedVersion:
     kept_folders: list[str]
 
     def check_key(self, key: Sequence[str]) -> StagedVersion:
-        """Fail if a key repeats or holds a null. Periods must follow from the key, so only new ones are read."""
+        """Fail if a key repeats or holds a null. Partitions must follow from the key, so only new ones are read."""
         require_valid_key(self.table._scan(self.written_folders, self.schema), key, self.table.name)
         return self
 
@@ -180,16 +172,8 @@ class StagedVersion:
 
         Raises ``FileExistsError`` if another version was published since the table was opened.
         """
-        folders = self.kept_folders + self.written_folders
-        version = {"run": run, "folders": folders, "schema": self.schema.jsonValue()}
-        self.table._version_file(self.table.version + 1).create_text(json.dumps(version))
-        return self.table._scan(folders, self.schema)
-
-
-def period_labels(period: Column) -> Column:
-    """An aggregate: the distinct periods of some rows, named as ``read`` and ``stage`` expect them."""
-    return F.collect_set(period).cast("array<string>")
-
-
-def _period_of(folder: str) -> str:
-    return folder.partition("period=")[2]
+        table, folders = self.table, self.kept_folders + self.written_folders
+        runs = sorted((table.finished_runs() | {run}) - {None})
+        version = {"folders": folders, "schema": self.schema.jsonValue(), "buckets": table.buckets, "runs": runs}
+        (table._versions / f"{table.version + 1:08d}.json").create_json(version)
+        return table._scan(folders, self.schema)

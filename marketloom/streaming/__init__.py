@@ -1,6 +1,6 @@
 """Jobs that keep tables up to date as files arrive.
 
 Each has a ``start_...`` function that starts the streaming query on a landing folder, and a job of
-``(spark, data_dir)`` that replays a stored table through that query. None uses a watermark: a late row
-may still revise a result, so precedence comes from the rows' own timestamps and never from their arrival.
+``(spark, data_dir)`` that runs it over the files of the input table, or of a ``landing_dir``, that are new to its
+warehouse. No row is dropped for lateness: precedence comes from the rows' own timestamps, never from their arrival.
 """

@@ -1,17 +1,13 @@
-"""Reading a landing folder as a stream, and replaying a stored table through one."""
+"""Reading the files that arrive in a landing folder as a stream."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import TableSpec
-from marketloom.sources.scratch import new_folder
-
-_MIN_ROWS_PER_FILE = 250
+from marketloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -44,27 +40,8 @@ class FileStream:
         )
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: TableSpec,
-    start: Callable[[FileStream], StreamingQuery],
-    deliveries: int = 3,
-) -> None:
-    """Feed all rows of a stored table to a streaming query in several deliveries, roughly in stored order.
-
-    The query stops after each delivery and is started again from its saved progress for the next.
-    """
-    rows = read_input(spark, data_dir, table)
-    folder = new_folder(spark, "replay")
-    waiting, landing = folder / "waiting", folder / "landing"
-    rows_per_delivery = math.ceil(rows.count() / deliveries)
-    # A file is read by one task, so a delivery that is worth sharing gets a file for each core.
-    rows_per_file = max(math.ceil(rows_per_delivery / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", min(rows_per_file, rows_per_delivery)).parquet(waiting.path)
-    files = waiting.names()
-    deliveries = min(deliveries, len(files))
-    for delivery in range(deliveries):
-        for name in files[delivery * len(files) // deliveries : (delivery + 1) * len(files) // deliveries]:
-            (waiting / name).move_to(landing / name)
-        start(FileStream(spark, landing.path, (folder / "progress").path)).awaitTermination()
+def new_files(warehouse: Warehouse, reader: str, data_dir: str, table: TableSpec, landing_dir: str | None) -> FileStream:
+    """The files of an input table, or of its ``landing_dir``, that the named reader hasn't yet put in the warehouse."""
+    # As a pattern, the path may name a single file as well as a folder.
+    source = landing_dir or f"{data_dir}/{{{table.name}.parquet}}"
+    return FileStream(warehouse.spark, source, (warehouse.root / "progress" / reader).path)

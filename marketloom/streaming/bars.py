@@ -8,13 +8,13 @@ from marketloom.functions.ratios import growth
 from marketloom.jobs import job
 from marketloom.operators.changes import refresh_groups
 from marketloom.operators.keys import current_rows
-from marketloom.operators.merge import union_all
+from marketloom.operators.merge import merge_versions, union_all
 from marketloom.operators.ranking import top_per_group
 from marketloom.plans.layers.bars import CLEAN_COLUMNS, latest_bar_versions, standardize_bars
 from marketloom.plans.layers.refresh import MONTH_KEY, monthly_bars, with_month
 from marketloom.sources.schemas import BAR_KEY, MARKET_DATA
-from marketloom.sources.warehouse import Warehouse, period_labels
-from marketloom.streaming.arrivals import FileStream, replay
+from marketloom.sources.warehouse import Warehouse
+from marketloom.streaming.arrivals import FileStream, new_files
 
 CLEAN_BARS_TABLE = "silver/live_market_data"
 REJECTED_BARS_TABLE = "quarantine/live_rejected_bars"
@@ -27,26 +27,31 @@ def apply_bars(raw: DataFrame, warehouse: Warehouse) -> None:
     """Merge raw bars into the cleaned table and recompute the ticker-months that they touch.
 
     The quarantine takes part in the merge: it remembers the version that withdrew a bar, so an older one
-    that arrives later can't bring the bar back. Only the quarters that the batch touches are rewritten.
+    that arrives later can't bring the bar back. Only the batch's own keys are ranked, and only the partitions,
+    by quarter and bucket of tickers, that hold them are rewritten.
     """
-    kept = warehouse.table(CLEAN_BARS_TABLE, F.trunc("trade_date", "quarter"))
-    rejected = warehouse.table(REJECTED_BARS_TABLE, kept.period)
-    months = warehouse.table(MONTHLY_BARS_TABLE, F.trunc("month_start", "quarter"))
-    arrived = standardize_bars(raw).select(*CLEAN_COLUMNS, "source_ticker")
-    quarters = raw.agg(period_labels(kept.period)).first()[0]
-
-    known = [table.read(quarters).select(*arrived.columns) for table in (kept, rejected) if table.exists]
-    versions = latest_bar_versions(union_all([*known, arrived]))
-    for staged in kept.stage_with_rejects(versions, "reject_reason", rejected, quarters):
+    quarter = F.trunc("trade_date", "quarter")
+    kept, rejected = (warehouse.table(name, "ticker", quarter) for name in (CLEAN_BARS_TABLE, REJECTED_BARS_TABLE))
+    months = warehouse.table(MONTHLY_BARS_TABLE, "ticker", F.trunc("month_start", "quarter"))
+    no_reason = F.lit(None).cast("string").alias("reject_reason")
+    arrived = standardize_bars(raw).select(*CLEAN_COLUMNS, "source_ticker", no_reason)
+    partitions, count = kept.partitions_of(arrived)
+
+    if rejected.exists:
+        known = union_all([kept.read(partitions).select("*", no_reason), rejected.read(partitions)])
+        versions = merge_versions(known, arrived, BAR_KEY, latest_bar_versions, count)
+    else:
+        versions = latest_bar_versions(arrived)
+    for staged in kept.stage_with_rejects(versions, "reject_reason", rejected, partitions):
         staged.publish()
 
-    bars = with_month(warehouse.table(CLEAN_BARS_TABLE).read(quarters))
+    bars = with_month(warehouse.table(CLEAN_BARS_TABLE).read(partitions))
     if months.exists:
         touched = with_month(arrived).select(*MONTH_KEY).distinct()
-        rows = refresh_groups(months.read(quarters), bars, touched, monthly_bars).drop("refreshed")
+        rows = refresh_groups(months.read(partitions), bars, touched, monthly_bars).drop("refreshed")
     else:
         rows = monthly_bars(bars)
-    months.stage(rows, quarters).publish()
+    months.stage(rows, partitions).publish()
 
 
 def start_monthly_bars(stream: FileStream, warehouse: Warehouse) -> StreamingQuery:
@@ -55,10 +60,13 @@ def start_monthly_bars(stream: FileStream, warehouse: Warehouse) -> StreamingQue
 
 
 @job
-def stream_refresh_monthly_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_refresh_monthly_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stream the delivered bars through the cleaned table into the monthly bars, and return those."""
     warehouse = Warehouse(spark, output_dir)
-    replay(spark, data_dir, MARKET_DATA, lambda stream: start_monthly_bars(stream, warehouse))
+    stream = new_files(warehouse, "monthly_bars", data_dir, MARKET_DATA, landing_dir)
+    start_monthly_bars(stream, warehouse).awaitTermination()
     return warehouse.read(MONTHLY_BARS_TABLE)
 
 
@@ -90,15 +98,19 @@ def start_latest_quotes(stream: FileStream, warehouse: Warehouse) -> StreamingQu
     """Keep the table of one quote per ticker up to date."""
 
     def publish(raw: DataFrame) -> None:
-        table = warehouse.table(QUOTES_TABLE)
-        table.stage(latest_quotes(raw, table.read() if table.exists else None)).publish()
+        table = warehouse.table(QUOTES_TABLE, "ticker")
+        buckets, _ = table.partitions_of(raw)
+        table.stage(latest_quotes(raw, table.read(buckets) if table.exists else None), buckets).publish()
 
     return stream.start(stream.read(MARKET_DATA.ddl).select(*_QUOTED), publish)
 
 
 @job
-def stream_latest_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stream the delivered bars, uncleaned, into each ticker's latest close and its move since the bar before."""
     warehouse = Warehouse(spark, output_dir)
-    replay(spark, data_dir, MARKET_DATA, lambda stream: start_latest_quotes(stream, warehouse))
+    stream = new_files(warehouse, "latest_quotes", data_dir, MARKET_DATA, landing_dir)
+    start_latest_quotes(stream, warehouse).awaitTermination()
     return warehouse.read(QUOTES_TABLE).drop("previous_loaded_at")

@@ -1,73 +1,58 @@
 """Indexing filings as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.functions.dates import utc_date
 from marketloom.jobs import job
-from marketloom.operators.merge import union_all, upsert
-from marketloom.plans.documents.store import embed_filings
+from marketloom.operators.merge import upsert
+from marketloom.plans.documents.store import CHUNK_LABELS, updated_chunks
 from marketloom.plans.ingestion.filings import latest_fetches
 from marketloom.plans.layers.filings import extract_text
 from marketloom.session import run_together
 from marketloom.sources.schemas import FILING_DOCUMENTS
-from marketloom.sources.scratch import materialize_and_measure
-from marketloom.sources.warehouse import Table, Warehouse, period_labels
-from marketloom.streaming.arrivals import FileStream, replay
+from marketloom.sources.scratch import cached
+from marketloom.sources.warehouse import Table, Warehouse
+from marketloom.streaming.arrivals import FileStream, new_files
 
 CHUNKS_TABLE = "index/filing_chunks"
 FETCHES_TABLE = "index/filing_fetches"
 _FETCH = ("filing_id", "fetched_at", "content_hash")
 
 
-def _quarter(instant: str) -> Column:
-    return F.trunc(utc_date(instant), "quarter")
-
-
 def _newer_fetches(fetches: DataFrame, indexed: Table) -> DataFrame:
-    """The cleaned fetches that supersede what is indexed, with the ``old_fetched_at`` and ``old_hash`` they end."""
+    """The cleaned fetches that supersede what is indexed, and whether each has the ``same_text`` as before."""
     latest = latest_fetches(fetches)
     if indexed.exists:
-        old = indexed.read().toDF("filing_id", "old_fetched_at", "old_hash")
+        old = indexed.read(indexed.partitions_of(fetches)[0]).toDF("filing_id", "old_fetched_at", "old_hash")
         latest = latest.join(old, "filing_id", "left").where("old_fetched_at IS NULL OR old_fetched_at < fetched_at")
     else:
-        latest = latest.selectExpr("*", "timestamp(NULL) AS old_fetched_at", "string(NULL) AS old_hash")
-    return extract_text(latest).select(*_FETCH, "old_fetched_at", "old_hash", "clean_text")
+        latest = latest.withColumn("old_hash", F.lit(None))
+    same_text = F.col("content_hash").eqNullSafe(F.col("old_hash")).alias("same_text")
+    return extract_text(latest).select("filing_id", "fetched_at", *CHUNK_LABELS, "clean_text", same_text)
 
 
 def index_filings(fetches: DataFrame, warehouse: Warehouse) -> None:
     """Make the stored chunks reflect each filing's latest fetch, embedding only text that is new or changed.
 
     A second table remembers the latest fetch of every filing, blank ones included, so that an older fetch
-    can't bring chunks back. Both tables are divided by quarter of fetching, and only the quarters that gain
-    or lose a filing are rewritten.
+    can't bring chunks back. Only the buckets of the batch's filings are read and rewritten in either table.
     """
-    chunks = warehouse.table(CHUNKS_TABLE, _quarter("fetched_at"))
-    indexed = warehouse.table(FETCHES_TABLE, _quarter("fetched_at"))
-    newer, touched = materialize_and_measure(
-        _newer_fetches(fetches, indexed),
-        quarters=F.array_union(period_labels(_quarter("fetched_at")), period_labels(_quarter("old_fetched_at"))),
-    )
-    quarters = touched["quarters"]
-    if indexed.exists and not quarters:
-        return
-
-    same_text = F.col("content_hash").eqNullSafe(F.col("old_hash"))
-    new_chunks = embed_filings(newer.where(~same_text & (F.col("clean_text") != "")).select(*_FETCH, "clean_text"))
-    new_fetches = newer.select(*_FETCH)
-    if indexed.exists:
-        stored = chunks.read(quarters)
-        untouched = stored.join(newer, "filing_id", "left_anti")
-        new_times = newer.where(same_text).select("filing_id", "fetched_at")
-        refetched = stored.drop("fetched_at").join(new_times, "filing_id")
-        new_chunks = union_all([new_chunks, untouched, refetched])
-        new_fetches = upsert(indexed.read(quarters), new_fetches, ["filing_id"])
+    chunks, indexed = (warehouse.table(name, "filing_id") for name in (CHUNKS_TABLE, FETCHES_TABLE))
+    with cached(_newer_fetches(fetches, indexed)) as newer:
+        buckets, count = chunks.partitions_of(newer)
+        if indexed.exists and not count:
+            return
+        new_chunks = updated_chunks(chunks.read(buckets) if indexed.exists else None, newer, count)
+        new_fetches = newer.select(*_FETCH)
+        if indexed.exists:
+            new_fetches = upsert(indexed.read(buckets), new_fetches, ["filing_id"])
+        versions = run_together(
+            warehouse.spark, lambda: chunks.stage(new_chunks, buckets), lambda: indexed.stage(new_fetches, buckets)
+        )
     # The chunks go first: should the job stop in between, the replayed batch still finds its fetches newer.
-    for staged in run_together(
-        warehouse.spark, lambda: chunks.stage(new_chunks, quarters), lambda: indexed.stage(new_fetches, quarters)
-    ):
-        staged.publish()
+    for version in versions:
+        version.publish()
 
 
 def start_filing_index(stream: FileStream, warehouse: Warehouse) -> StreamingQuery:
@@ -76,8 +61,11 @@ def start_filing_index(stream: FileStream, warehouse: Warehouse) -> StreamingQue
 
 
 @job
-def stream_filing_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_filing_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stream the fetched filings into a store of embedded chunks. Equal texts under different ids all stay."""
     warehouse = Warehouse(spark, output_dir)
-    replay(spark, data_dir, FILING_DOCUMENTS, lambda stream: start_filing_index(stream, warehouse))
+    stream = new_files(warehouse, "filing_index", data_dir, FILING_DOCUMENTS, landing_dir)
+    start_filing_index(stream, warehouse).awaitTermination()
     return warehouse.read(CHUNKS_TABLE).select("filing_id", "chunk_no", "fetched_at", "chunk_text", "embedding")

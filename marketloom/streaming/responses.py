@@ -22,7 +22,7 @@ from marketloom.sources.landing import LINE_SCHEMA, parse_lines
 from marketloom.sources.schemas import API_RESPONSES, BAR_KEY, BAR_VALUES
 from marketloom.sources.scratch import cached
 from marketloom.sources.warehouse import Warehouse
-from marketloom.streaming.arrivals import FileStream, replay
+from marketloom.streaming.arrivals import FileStream, new_files
 
 FEED_HEALTH_TABLE = "audit/feed_health"
 _STATUS_GROUPS = {
@@ -66,24 +66,26 @@ def _route(
     return stream.start(rows.where(F.col("feed").isin([feed.name for feed in feeds])), load_all)
 
 
-def _replay_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None, feeds: Sequence[Feed]) -> Warehouse:
-    warehouse = Warehouse(spark, output_dir)
-    replay(spark, data_dir, API_RESPONSES, lambda stream: start_ingestion(stream, warehouse, feeds, data_dir))
-    return warehouse
-
-
 @job
-def stream_ingest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stream the landed responses into the price table, and return each bar with the response behind it."""
-    warehouse = _replay_ingestion(spark, data_dir, output_dir, [PRICES])
+    warehouse = Warehouse(spark, output_dir)
+    stream = new_files(warehouse, "prices", data_dir, API_RESPONSES, landing_dir)
+    start_ingestion(stream, warehouse, [PRICES], data_dir).awaitTermination()
     return raw_table(warehouse, PRICES).read().select(*BAR_KEY, *BAR_VALUES, "response_id", "fetched_at")
 
 
 @job
-def stream_ingest_fundamentals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_fundamentals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Stream the landed responses into the company, income and indicator tables, and list their rows in brief."""
     main_values = {OVERVIEW: "market_capitalization", INCOME: "total_revenue", INDICATORS: "observation_value"}
-    warehouse = _replay_ingestion(spark, data_dir, output_dir, list(main_values))
+    warehouse = Warehouse(spark, output_dir)
+    stream = new_files(warehouse, "fundamentals", data_dir, API_RESPONSES, landing_dir)
+    start_ingestion(stream, warehouse, list(main_values), data_dir).awaitTermination()
     return union_all(
         raw_table(warehouse, feed)
         .read()
@@ -105,12 +107,12 @@ def hourly_health(screened: DataFrame) -> DataFrame:
     return counts.withColumn("alert", (failures >= 2) & (failures * 4 > F.col("response_count")))
 
 
-def start_feed_health(stream: FileStream, warehouse: Warehouse, ids_may_repeat: bool = True) -> StreamingQuery:
+def start_feed_health(stream: FileStream, warehouse: Warehouse, repeats_within: str | None = "30 days") -> StreamingQuery:
     """Keep the table of hourly feed health up to date, counting each response once.
 
     Spark's state store holds one row of counts per feed and hour. Each batch yields the new totals of the hours
-    that it changed, so writing them twice is harmless. Unless the caller knows that no response is delivered
-    twice, the state store also remembers every id, and so grows with the stream.
+    that it changed, so writing them twice is harmless. It also remembers each id for ``repeats_within`` from
+    its arrival, however long ago it was fetched, to ignore a second delivery; None says that there are none.
     """
 
     def publish(changed_hours: DataFrame) -> None:
@@ -121,15 +123,25 @@ def start_feed_health(stream: FileStream, warehouse: Warehouse, ids_may_repeat:
 
     screened = validation.screen_responses(stream.read(API_RESPONSES.ddl))
     outcomes = screened.select("response_id", "feed", "fetched_at", "status")
-    if ids_may_repeat:
-        outcomes = outcomes.dropDuplicates(["response_id"])
+    if repeats_within:
+        arrivals = outcomes.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", repeats_within)
+        outcomes = arrivals.dropDuplicatesWithinWatermark(["response_id"])
     return stream.start(hourly_health(outcomes), publish)
 
 
 @job
-def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the landed responses into hourly counts of passed, throttled, failed and malformed ones per feed."""
+def stream_feed_health(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    repeats_within: str | None = None,
+) -> DataFrame:
+    """Stream the landed responses into hourly counts of passed, throttled, failed and malformed ones per feed.
+
+    The table holds each id once. For a landing folder that may not, set ``repeats_within``, such as "30 days".
+    """
     warehouse = Warehouse(spark, output_dir)
-    # The table holds each id once and a replay delivers each row once, so no ids need remembering.
-    replay(spark, data_dir, API_RESPONSES, lambda stream: start_feed_health(stream, warehouse, ids_may_repeat=False))
+    stream = new_files(warehouse, "feed_health", data_dir, API_RESPONSES, landing_dir)
+    start_feed_health(stream, warehouse, repeats_within).awaitTermination()
     return warehouse.read(FEED_HEALTH_TABLE)

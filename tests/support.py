@@ -9,8 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from marketloom.sources.schemas import ALL_TABLES
+from marketloom.sources.warehouse import BUCKETS_SETTING
 from marketloom.sql_specs import spec_sql
 
 _ARROW_TYPES = {
@@ -69,6 +71,29 @@ def filing(filing_id, body, fetched_at="2024-11-01", **changes):
     return {"filing_id": filing_id, "body": body, "fetched_at": at(fetched_at), **changes}
 
 
+def company(symbol, sector, loaded_at="2024-11-01", **changes):
+    return {"symbol": symbol, "sector": sector, "raw_payload": "{}", **lineage(loaded_at), **changes}
+
+
+def report(ticker, end, revenue, net_income, report_type="ANNUAL", loaded_at="2024-11-01"):
+    key = {"ticker": ticker, "report_type": report_type, "fiscal_date_ending": end and day(end)}
+    return {**key, "total_revenue": revenue, "net_income": net_income, "raw_payload": "{}", **lineage(loaded_at)}
+
+
+def grant(role_name, ticker, revoked_at=None):
+    times = {"granted_at": at("2024-01-01"), "revoked_at": revoked_at and at(revoked_at)}
+    return {"role_name": role_name, "ticker": ticker, **times}
+
+
+def split(action_id, ticker, effective_date, ratio):
+    notice = {"action_id": action_id, "ticker": ticker, "announced_at": at("2024-01-01")}
+    return {**notice, "effective_date": day(effective_date), "split_ratio": ratio}
+
+
+def direction(*leading):
+    return [*map(float, leading), *[0.0] * (64 - len(leading))]
+
+
 def arrow_table(table, rows):
     schema = pa.schema({name: _ARROW_TYPES[kind.partition("<")[0]] for name, kind in table.columns.items()})
     return pa.Table.from_pylist(list(rows), schema)
@@ -114,6 +139,17 @@ def assert_same_rows(actual, expected):
     assert actual.num_rows == expected.num_rows
 
 
+def assert_rows(actual, expected):
+    """Compare an Arrow table with tuples in any order. Dates are expected as text, and floats to six digits."""
+    unmatched = list(expected)
+    for row in actual.to_pylist():
+        found = [str(value) if type(value) is date else value for value in row.values()]
+        close = tuple(pytest.approx(value, abs=1e-6) if isinstance(value, (float, list)) else value for value in found)
+        assert close in unmatched, f"{actual.column_names}\nfound: {found}\nleft:  {unmatched}"
+        unmatched.remove(close)
+    assert not unmatched
+
+
 def _describe(field):
     if pa.types.is_list(field.type):
         return field.name, f"list of {field.type.value_type}"
@@ -149,6 +185,21 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def many_buckets(spark):
+    """Give new tables so many buckets that the few entities of a test each have their own."""
+    spark.conf.set(BUCKETS_SETTING, "64")
+    try:
+        yield
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+
+
+def rewritten(before, after):
+    """The rows in the files of one state of a table that an earlier state didn't have."""
+    return after.sparkSession.read.schema(after.schema).parquet(*set(after.inputFiles()) - set(before.inputFiles()))
+
+
 def executed_plan(rows):
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     rows.toArrow()

@@ -4,10 +4,9 @@ from pyspark.errors import PySparkException
 
 from marketloom.operators.embedding import model_embedding
 from marketloom.plans.documents import store
-from marketloom.plans.documents.encoders import latent_semantic_encoder, onnx_encoder
-from marketloom.plans.layers.filings import clean_filings
+from marketloom.plans.documents.encoders import fit_latent_model, latent_encoder, onnx_encoder
 from marketloom.sources.schemas import FILING_DOCUMENTS
-from tests.support import assert_same_rows, filing, frame, run_spec, tuples, write_tables
+from tests.support import assert_same_rows, filing, frame, many_buckets, rewritten, run_spec, tuples, write_tables
 
 
 def test_a_sync_embeds_only_new_text_and_leaves_no_stale_chunk(spark, warehouse, monkeypatch):
@@ -17,7 +16,7 @@ def test_a_sync_embeds_only_new_text_and_leaves_no_stale_chunk(spark, warehouse,
 
     def sync(bodies):
         fetches = frame(spark, FILING_DOCUMENTS, [filing(number, body) for number, body in bodies.items()])
-        synced = store.sync_embeddings(warehouse.table("store"), clean_filings(fetches))
+        synced = store.sync_embeddings(warehouse.table("store", "filing_id"), fetches)
         return tuples(synced, "filing_id", "chunk_no", "embedded_in_run")
 
     assert len(sync({1: "same", 2: "long " * 400, 3: "goes blank", 4: "becomes a copy"})) == 6
@@ -27,6 +26,27 @@ def test_a_sync_embeds_only_new_text_and_leaves_no_stale_chunk(spark, warehouse,
     assert warehouse.table("store").version == 2
 
 
+def test_a_sync_rewrites_only_changed_buckets_and_keeps_the_vectors_of_a_relabelled_filing(spark, warehouse):
+    def sync(*rows):
+        with many_buckets(spark):
+            return store.sync_embeddings(warehouse.table("store", "filing_id"), frame(spark, FILING_DOCUMENTS, rows))
+
+    before = sync(filing(1, "one"), filing(2, "two"), filing(3, "three", ticker="AAA"))
+    after = sync(filing(1, "one"), filing(2, "changed"), filing(3, "three", ticker="BBB"))
+    assert tuples(rewritten(before, after), "filing_id", "ticker", "embedded_in_run") == [(2, None, 2), (3, "BBB", 1)]
+    assert after.count() == 3
+
+
+def test_the_default_model_tells_digits_and_accents_apart_and_is_saved(spark, tmp_path, warehouse):
+    texts = ["revenue 2023 was 10", "revenue 2024 was 999", "revenue était 株式", "revenue ôtait 会社"]
+    data_dir = write_tables(tmp_path, filing_documents=[filing(number, text) for number, text in enumerate(texts)])
+    embedded = store.embed_chunks_with_model(spark, data_dir, warehouse.root.path)
+    vectors = np.array([vector for _, vector in tuples(embedded, "filing_id", "embedding")])
+    assert np.triu(vectors @ vectors.T, 1).max() < 0.5
+    later = latent_encoder(warehouse.read(store.LATENT_MODEL_TABLE))()(texts)
+    assert later / np.linalg.norm(later, axis=1, keepdims=True) == pytest.approx(vectors, abs=1e-6)
+
+
 def test_the_default_model_gives_every_chunk_a_unit_vector(spark, data_dir):
     embedded = store.embed_chunks_with_model(spark, data_dir).toArrow()
     chunk = ["filing_id", "chunk_no", "chunk_text"]
@@ -54,7 +74,7 @@ def test_a_model_that_returns_broken_vectors_fails_the_job(spark):
 def test_the_latent_model_relates_words_that_occur_together(spark):
     subjects = [["loan", "deposit", "mortgage", "credit"], ["oil", "drilling", "refinery", "barrel"]]
     texts = [(" ".join(word for word in words if word != absent),) for words in subjects for absent in words]
-    encode = latent_semantic_encoder(spark.createDataFrame(texts, "text string"), dimensions=1)()
+    encode = latent_encoder(fit_latent_model(spark.createDataFrame(texts, "text string"), dimensions=1))()
     loan, credit, oil = encode(["loan", "credit", "oil"])
     assert loan @ credit > 0 > loan @ oil
 

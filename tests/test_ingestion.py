@@ -1,6 +1,7 @@
 """The loads: their tables, quarantines, reports and recovery. All responses are made up for the tests."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -27,8 +28,10 @@ from tests.support import (
     day,
     frame,
     lineage,
+    many_buckets,
     price_response,
     response,
+    rewritten,
     run_spec,
     tuples,
     write_tables,
@@ -156,17 +159,28 @@ def test_the_written_payload_can_be_queried(spark, warehouse):
     assert tuples(rows, "symbol", "cik", F.variant_get("payload", "$.Ratings.buy", "int")) == [("NEW", "0000012345", 3)]
 
 
-def test_a_later_load_rewrites_only_its_periods_and_an_empty_one_nothing(spark, warehouse):
-    def load(row):
-        load_responses(PRICES, frame(spark, API_RESPONSES, [row]), warehouse)
-        return set(raw_table(warehouse, PRICES).read().inputFiles())
+def test_a_later_load_rewrites_only_its_own_bucket_and_period_and_an_empty_one_nothing(spark, warehouse):
+    def load(*rows):
+        with many_buckets(spark):
+            load_responses(PRICES, frame(spark, API_RESPONSES, rows), warehouse)
+        return raw_table(warehouse, PRICES).read()
 
-    first = load(price_response(1, "AAA", {"2023-01-03": "1", "2024-12-02": "2"}))
+    other = price_response(0, "BBB", {"2024-12-02": "9"})
+    first = load(other, price_response(1, "AAA", {"2023-01-03": "1", "2024-12-02": "2"}))
     second = load(price_response(2, "AAA", {"2024-12-02": "3"}))
-    assert [Path(file).parent.name for file in first & second] == ["period=2023-01-01"]
-    assert load(price_response(3, "AAA", {"2024-12-02": "bad"})) == second
+    assert tuples(rewritten(first, second), "ticker", "close_price") == [("AAA", 3)]
+    assert load(price_response(3, "AAA", {"2024-12-02": "bad"})).inputFiles() == second.inputFiles()
     assert raw_table(warehouse, PRICES).version == 2
-    assert closes(warehouse) == {"AAA 2023-01-03": 1, "AAA 2024-12-02": 3}
+    assert closes(warehouse) == {"AAA 2023-01-03": 1, "AAA 2024-12-02": 3, "BBB 2024-12-02": 9}
+
+
+def test_payloads_keep_long_and_huge_numbers_exactly(spark, warehouse):
+    record = r'''{"date": "2024-01-01", "value": 12345678901234567.89, "more": [1e999, -0.10, {"n": 7}],
+        "text": "a \"quoted\" 1.50 and \\", "long": 123456789012345678901234567890}'''
+    body = f'{{"scale": 2.5E3, "padding": [{"1, " * 20_000}1], "data": [{record}]}}'
+    load_responses(INDICATORS, frame(spark, API_RESPONSES, [response(1, "indicators", "CPI", body)]), warehouse)
+    [(payload,)] = tuples(raw_table(warehouse, INDICATORS).read(), "raw_payload")
+    assert json.loads(payload, parse_float=Decimal) == json.loads(record, parse_float=Decimal)
 
 
 def test_a_load_can_be_restricted_to_some_tickers(spark, tmp_path, warehouse):
@@ -231,7 +245,7 @@ def test_a_backfill_resumes_without_losing_or_repeating_a_run(spark, warehouse):
     assert len(backfill().run(stop_in_run=2)) == 1
     assert backfill().run(stop_in_run=1) == []
     assert closes(warehouse) == {"AAA 2024-11-29": 1}
-    assert backfill().pending_weeks() == [day("2024-12-02"), day("2024-12-23")]
+    assert list(backfill().pending_weeks()) == [day("2024-12-02"), day("2024-12-23")]
 
     assert [(report.success_count, report.fail_count) for report in backfill().run()] == [(1, 1), (0, 1)]
     assert closes(warehouse) == {"AAA 2024-11-29": 2, "AAA 2024-12-02": 2}

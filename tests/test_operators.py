@@ -17,9 +17,9 @@ from marketloom.operators.changes import apply_changes, changes_between, refresh
 from marketloom.operators.chunking import chunk_texts
 from marketloom.operators.components import connected_components
 from marketloom.operators.correlation import most_correlated
-from marketloom.operators.joins import join_as_of
+from marketloom.operators.joins import MAX_BROADCAST_ROWS, join_as_of
 from marketloom.operators.keys import first_per_key
-from marketloom.operators.merge import MAX_BROADCAST_KEYS, SchemaMismatchError, conform, merge_versions, upsert
+from marketloom.operators.merge import SchemaMismatchError, conform, merge_versions, upsert
 from marketloom.operators.sequences import number_runs, with_order_statistics
 from marketloom.operators.timeseries import with_exponential_average
 from tests.support import assert_same_rows, at, day, executed_plan, session_settings, tuples
@@ -63,7 +63,7 @@ def test_changes_lead_to_the_next_snapshot_and_a_refresh_equals_a_rebuild(spark,
     assert tuples(refreshed.drop("refreshed")) == tuples(totals(grouped(new)))
 
 
-@pytest.mark.parametrize(("batch_rows", "broadcasts"), [(4, True), (MAX_BROADCAST_KEYS + 1, False)])
+@pytest.mark.parametrize(("batch_rows", "broadcasts"), [(4, True), (MAX_BROADCAST_ROWS + 1, False)])
 def test_merging_versions_gives_the_same_rows_for_small_and_large_batches(spark, batch_rows, broadcasts):
     def highest(versions):
         return first_per_key(versions, ["key"], F.desc("value"))

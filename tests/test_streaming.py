@@ -7,15 +7,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from marketloom.plans.documents import store
 from marketloom.plans.ingestion.feeds import INCOME, PRICES
 from marketloom.plans.ingestion.loader import raw_table
 from marketloom.sources.landing import land_responses
-from marketloom.sources.schemas import API_RESPONSES, FILING_DOCUMENTS
+from marketloom.sources.schemas import API_RESPONSES, FILING_DOCUMENTS, MARKET_DATA
 from marketloom.sources.warehouse import StagedVersion
 from marketloom.sql_specs import spec_sql
 from marketloom.streaming import bars, filings, responses
-from marketloom.streaming.arrivals import FileStream, replay
-from tests.support import assert_same_rows, filing, frame, price_response, run_spec, run_sql, tuples
+from marketloom.streaming.arrivals import FileStream
+from tests.support import (
+    assert_same_rows,
+    bar,
+    filing,
+    frame,
+    many_buckets,
+    price_response,
+    rewritten,
+    run_spec,
+    run_sql,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -28,7 +40,7 @@ def stream(spark, tmp_path):
 def rough_ride(stream, warehouse, messy_dir, monkeypatch):
     """Deliver a table newest rows first and partly twice, and crash once just before a table is published."""
 
-    def ride(start, table, time, crash_before):
+    def ride(start, table, time, crash_before, repeats=True):
         rows = run_sql(messy_dir, f"FROM {table} ORDER BY {time} DESC")
         third = rows.num_rows // 3
         pq.write_table(rows[:third], f"{stream.landing_dir}/newest.parquet")
@@ -46,7 +58,8 @@ def rough_ride(stream, warehouse, messy_dir, monkeypatch):
             patch.setattr(StagedVersion, "publish", crashing)
             start(stream, warehouse).awaitTermination()
 
-        pq.write_table(rows[third // 2 : -third // 2], f"{stream.landing_dir}/overlapping.parquet")
+        middle = rows[third // 2 : -third // 2] if repeats else rows[third : 2 * third]
+        pq.write_table(middle, f"{stream.landing_dir}/middle.parquet")
         start(stream, warehouse).awaitTermination()
 
     return ride
@@ -71,8 +84,10 @@ def test_ingestion_ends_in_the_merged_tables_and_quarantines_once(rough_ride, wa
         assert_table_matches(warehouse.read(name), run_sql(messy_dir, sql))
 
 
-def test_feed_health_counts_each_response_once(rough_ride, warehouse, messy_dir):
-    rough_ride(responses.start_feed_health, "api_responses", "fetched_at", crash_before=responses.FEED_HEALTH_TABLE)
+@pytest.mark.parametrize("repeats_within", ["30 days", None])
+def test_feed_health_counts_each_response_once(rough_ride, warehouse, messy_dir, repeats_within):
+    start = partial(responses.start_feed_health, repeats_within=repeats_within)
+    rough_ride(start, "api_responses", "fetched_at", responses.FEED_HEALTH_TABLE, repeats=bool(repeats_within))
     assert_table_matches(warehouse.read(responses.FEED_HEALTH_TABLE), run_spec(messy_dir, "stream_feed_health"))
 
 
@@ -95,8 +110,8 @@ def test_the_filing_index_follows_the_latest_fetch(rough_ride, warehouse, messy_
 
 def test_only_new_text_is_embedded_and_old_fetches_bring_nothing_back(spark, warehouse, monkeypatch):
     embedded = []
-    embed = filings.embed_filings
-    monkeypatch.setattr(filings, "embed_filings", lambda new: embedded.extend(tuples(new, "clean_text")) or embed(new))
+    embed = store.embed_filings
+    monkeypatch.setattr(store, "embed_filings", lambda new: embedded.extend(tuples(new, "clean_text")) or embed(new))
 
     def index(fetched_at, bodies):
         rows = [filing(number, body, fetched_at) for number, body in bodies.items()]
@@ -121,13 +136,24 @@ def test_json_lines_are_loaded_as_they_land(spark, stream, warehouse, tmp_path):
     assert warehouse.read("quarantine/prices_lines").count() == 2
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, messy_dir):
-    batches = []
+def test_one_bar_leaves_all_other_buckets_and_quarters_untouched(spark, warehouse):
+    def apply(*rows):
+        with many_buckets(spark):
+            bars.apply_bars(frame(spark, MARKET_DATA, rows), warehouse)
+        return warehouse.read(bars.CLEAN_BARS_TABLE), warehouse.read(bars.MONTHLY_BARS_TABLE)
 
-    def start(stream):
-        return stream.start(stream.read(API_RESPONSES.ddl), lambda rows: batches.append(tuples(rows, "response_id")))
+    before = apply(bar("AAA", "2024-01-02", 1.0), bar("AAA", "2024-07-01", 2.0), bar("BBB", "2024-07-01", 3.0))
+    for old, new in zip(before, apply(bar(" aaa", "2024-07-01", 4.0, "2024-12-01"))):
+        assert tuples(rewritten(old, new), "ticker", "close_price") == [("AAA", 4.0)]
+        assert tuples(new, "close_price") == [(1.0,), (3.0,), (4.0,)]
 
-    replay(spark, messy_dir, API_RESPONSES, start, deliveries=4)
-    expected = run_sql(messy_dir, "FROM api_responses")["response_id"].to_pylist()
-    assert len(batches) == 4
-    assert sorted(number for batch in batches for (number,) in batch) == sorted(expected)
+
+def test_one_filing_leaves_all_other_buckets_untouched(spark, warehouse):
+    def index(*rows):
+        with many_buckets(spark):
+            filings.index_filings(frame(spark, FILING_DOCUMENTS, rows), warehouse)
+        return warehouse.read(filings.CHUNKS_TABLE), warehouse.read(filings.FETCHES_TABLE)
+
+    before = index(filing(1, "one"), filing(2, "two"))
+    for old, new in zip(before, index(filing(2, "changed", "2024-12-01"))):
+        assert (tuples(rewritten(old, new), "filing_id"), new.count()) == ([(2,)], 2)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.keys import KeyViolationError
 from marketloom.sources.scratch import materialize, new_folder
-from tests.support import tuples
+from tests.support import many_buckets, tuples
 
 
 @pytest.fixture
@@ -52,20 +52,29 @@ def test_the_key_check_refuses_a_null(warehouse, rows):
         warehouse.table("t").stage(rows((None, "a"))).check_key(["year"])
 
 
-def test_only_the_named_periods_are_replaced(warehouse, rows):
-    before = warehouse.table("t", F.col("year")).stage(rows((1, "a"), (2, "b"), (3, "c"))).publish()
-    after = warehouse.table("t", F.col("year")).stage(rows((2, "B")), periods=["2", "3"]).publish()
-    assert tuples(after) == [(1, "a"), (2, "B")]
-    assert tuples(warehouse.table("t").read(["1", "9"])) == [(1, "a")]
-    assert [Path(file).parent.name for file in set(before.inputFiles()) & set(after.inputFiles())] == ["period=1"]
-    assert [Path(folder).name for folder in warehouse.table("t").obsolete(keep=1)] == ["period=2", "period=3"]
-    assert warehouse.table("t").obsolete(keep=2) == []
+def test_only_the_named_partitions_are_replaced_and_a_table_keeps_its_buckets(spark, warehouse, rows):
+    with many_buckets(spark):
+        before = warehouse.table("t", "year").stage(rows((1, "a"), (2, "b"), (3, "c"))).publish()
+    table = warehouse.table("t", "year")
+    touched, count = table.partitions_of(rows((2, "B"), (3, None)))
+    after = table.stage(rows((2, "B")), touched).publish()
+    assert (table.buckets, count, tuples(after)) == (64, 2, [(1, "a"), (2, "B")])
+    assert tuples(warehouse.table("t").read(touched)) == [(2, "B")]
+    assert tuples(spark.read.parquet(*set(before.inputFiles()) & set(after.inputFiles()))) == [(1, "a")]
 
 
-def test_an_undivided_table_cannot_be_updated_by_period(warehouse, rows):
+def test_an_undivided_table_cannot_be_updated_by_partition(warehouse, rows):
     warehouse.write("t", rows((1, "a")))
     with pytest.raises(ValueError, match="isn't divided"):
-        warehouse.table("t", F.col("year")).read(["1"])
+        warehouse.table("t", "year").read(["1"])
+
+
+def test_a_publication_that_broke_off_is_passed_over(warehouse, rows):
+    warehouse.write("t", rows((1, "a")))
+    # A deliberately cut-off file.
+    Path(warehouse.root.path, "t/versions/00000002.json").write_text('{"folders": [')
+    assert tuples(warehouse.read("t")) == [(1, "a")]
+    assert tuples(warehouse.table("t").append(rows((2, "b")))) == [(1, "a"), (2, "b")]
 
 
 def test_rejects_go_to_their_own_table(warehouse, rows):
@@ -80,15 +89,6 @@ def test_appending_missing_rows_twice_adds_them_once(warehouse, rows):
     assert tuples(table) == [(1, "first"), (2, "new")]
 
 
-def test_many_appends_are_gathered_into_fewer_folders(warehouse, rows, monkeypatch):
-    monkeypatch.setattr("marketloom.sources.warehouse._MAX_APPENDED_FOLDERS", 3)
-    for year in range(1, 10):
-        table = warehouse.table("t").append(rows((year, "a")))
-        assert warehouse.table("t").version == year
-        assert len({Path(file).parent for file in table.inputFiles()}) <= 3
-    assert tuples(table, "year") == [(year,) for year in range(1, 10)]
-
-
 def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     files = materialize(rows((1, "a"))).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
