@@ -28,11 +28,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_cells(scores: np.ndarray, k: int, decimals: int = SCORE_DECIMALS) -> tuple[np.ndarray, np.ndarray]:
     """The row and column numbers of each row's ``k`` highest scores above minus infinity; earlier columns win ties."""
     chosen = scores > -np.inf
     if scores.shape[1] > k:
-        rounded = scores.round(SCORE_DECIMALS)
+        rounded = scores.round(decimals)
         last_place = np.partition(rounded, -k, axis=1)[:, [-k]]
         chosen &= rounded >= last_place
         for row in np.flatnonzero(chosen.sum(axis=1) > k):

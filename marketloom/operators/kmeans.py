@@ -5,7 +5,6 @@ centres rather than of members; a stored layout needs none of that to vary betwe
 an ``id`` and a usable ``vector``, which is scaled to length 1 wherever it is used.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.arrays import in_slices, to_matrix, unit_rows
 
-logger = logging.getLogger(__name__)
-
 # Coordinates are summed as integers in units of 2**-44, because integer sums don't depend on their order.
 _UNITS = 2.0**44
 _SLICE_ROWS = 8192
@@ -88,13 +85,22 @@ def membership(vector: Column | str, anchors: np.ndarray, means: np.ndarray) ->
     return locate(vector)
 
 
+def rough_centres(vectors: DataFrame, total: int, k: int, passes: int = 2) -> np.ndarray:
+    """Up to ``k`` centres for laying out ``total`` vectors: seeded from a sample, then fitted in passes over all."""
+    centres = _spread_out(sample_vectors(vectors, total, 8 * k), k, np.random.default_rng(0))
+    for _ in range(passes):
+        centres = _measure(vectors, centres, centres)[0].means
+    return centres
+
+
 def fit_clusters(
     vectors: DataFrame, k: int, unsettled_share: float = 0.01, max_passes: int = 200
 ) -> Clustering | None:
     """Divide all vectors into ``k`` non-empty clusters, or one per distinct vector; None if there are none.
 
     A small sample only picks the starting centres. Passes over all vectors then go on until at most
-    ``unsettled_share`` of them lie nearer to another cluster's mean than to their own.
+    ``unsettled_share`` of them lie nearer to another cluster's mean than to their own. Raises
+    ``RuntimeError`` rather than return clusters that ``max_passes`` haven't settled.
     """
     total = vectors.count()
     if not total:
@@ -110,8 +116,7 @@ def fit_clusters(
         if moved <= unsettled_share * total:
             return current
         current = following
-    logger.warning("The clusters had not settled after %d passes", max_passes)
-    return current
+    raise RuntimeError(f"The clusters haven't settled after {max_passes} passes; allow more")
 
 
 def _farthest(vectors: DataFrame, clustering: Clustering) -> np.ndarray | None:

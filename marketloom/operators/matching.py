@@ -10,11 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from marketloom.operators.arrays import best_cells, in_slices
-from marketloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
+from marketloom.operators.ranking import SCORE_DECIMALS, top_per_group
 
 MAX_BROADCAST_QUESTIONS = 20_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -23,14 +23,20 @@ _TILE_QUESTIONS = 256
 _TILE_PASSAGES = 4096
 # How many passages meet one block of questions when there are too many questions to broadcast.
 _GROUP_PASSAGES = 200_000
-_HITS_SCHEMA = "question_id bigint, passage_id bigint, score double"
+
+
+class Ranking(NamedTuple):
+    """The whole-number columns that name a passage and break ties, and the decimals to which scores are compared."""
+
+    key: tuple[str, ...] = ("passage_id",)
+    decimals: int = SCORE_DECIMALS
 
 
 class Tile(NamedTuple):
-    """The scores of some questions (rows) for some passages (columns); minus infinity means no match."""
+    """Scores of questions (rows) for the passages at some ``places`` of a batch; minus infinity means no match."""
 
     question_ids: np.ndarray
-    passage_ids: np.ndarray
+    places: np.ndarray
     scores: np.ndarray
 
 
@@ -40,81 +46,86 @@ Scorer = Callable[[pa.Table], Callable[[pa.RecordBatch], Iterable[Tile]]]
 
 class _Hits(NamedTuple):
     question_id: np.ndarray
-    passage_id: np.ndarray
+    keys: np.ndarray
     score: np.ndarray
 
 
-_NO_HITS = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-
-
 def best_matches(
     questions: DataFrame,
     passages: DataFrame,
     scorer: Scorer,
     k: int,
+    ranking: Ranking = Ranking(),
     max_broadcast_questions: int = MAX_BROADCAST_QUESTIONS,
 ) -> DataFrame:
-    """The ``k`` best passages of each question: ``question_id``, ``passage_id``, ``hit_rank`` and ``score``.
+    """The ``k`` best passages of each question: ``question_id``, the passage's key, ``hit_rank`` and ``score``.
 
     Questions that fit the broadcast limits are sent to the passages, which then aren't shuffled. Beyond the
     limits both sides are shuffled in bounded blocks, with the same result.
     """
+    schema = ", ".join(["question_id bigint", *[f"{column} bigint" for column in ranking.key], "score double"])
+
+    def search(block: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        return _search(block, batches, scorer, k, ranking)
+
     few = questions.limit(max_broadcast_questions + 1).toArrow()
     if few.num_rows <= max_broadcast_questions and few.nbytes <= MAX_BROADCAST_BYTES:
         shared = questions.sparkSession.sparkContext.broadcast(few)
-
-        def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _search(shared.value, batches, scorer, k).to_batches()
-
-        hits = passages.mapInArrow(search_partition, _HITS_SCHEMA)
+        hits = passages.mapInArrow(lambda batches: iter(search(shared.value, batches).to_batches()), schema)
     else:
         block_size = min(max_broadcast_questions, math.ceil(few.num_rows * MAX_BROADCAST_BYTES / few.nbytes))
-        hits = _search_in_blocks(questions, passages, scorer, k, block_size)
-    ranked = top_per_group(hits, ["question_id"], best_first("score", "passage_id"), k, "hit_rank")
-    return ranked.select("question_id", "passage_id", "hit_rank", "score")
+        grid = _in_blocks(questions, passages, ranking.key, block_size)
+        hits = grid.applyInArrow(lambda block, group: search(block, group.to_batches()), schema)
+    order = [F.round("score", ranking.decimals).desc(), *ranking.key]
+    keys = [F.col(column).cast(passages.schema[column].dataType) for column in ranking.key]
+    return top_per_group(hits, ["question_id"], order, k, "hit_rank").select("question_id", *keys, "hit_rank", "score")
 
 
-def _search_in_blocks(questions: DataFrame, passages: DataFrame, scorer: Scorer, k: int, size: int) -> DataFrame:
+def _in_blocks(questions: DataFrame, passages: DataFrame, key: tuple[str, ...], size: int) -> PandasCogroupedOps:
+    """Every block of ``size`` questions together with every bounded group of passages."""
     blocks = {
         "question": math.ceil(questions.count() / size),
         "passage": math.ceil(max(passages.count(), 1) / _GROUP_PASSAGES),
     }
 
-    def on_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
-        own_block = F.pmod(F.hash(f"{own}_id"), blocks[own])
+    def on_grid(rows: DataFrame, own: str, other: str, *ids: str) -> GroupedData:
+        own_block = F.pmod(F.hash(*ids), blocks[own])
         other_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         placed = rows.withColumn(f"{own}_block", own_block).withColumn(f"{other}_block", other_blocks)
         return placed.groupBy("question_block", "passage_block")
 
-    def search_group(question_block: pa.Table, passage_block: pa.Table) -> pa.Table:
-        return _search(question_block, passage_block.to_batches(), scorer, k)
-
-    grid = on_grid(questions, "question", "passage").cogroup(on_grid(passages, "passage", "question"))
-    return grid.applyInArrow(search_group, _HITS_SCHEMA)
+    question_blocks = on_grid(questions, "question", "passage", "question_id")
+    return question_blocks.cogroup(on_grid(passages, "passage", "question", *key))
 
 
-def _search(questions: pa.Table, passages: Iterable[pa.RecordBatch], scorer: Scorer, k: int) -> pa.Table:
+def _search(
+    questions: pa.Table, passages: Iterable[pa.RecordBatch], scorer: Scorer, k: int, ranking: Ranking
+) -> pa.Table:
+    no_hits = _Hits(np.empty(0, np.int64), np.empty((0, len(ranking.key)), np.int64), np.empty(0))
     scorers = [scorer(block) for block in in_slices([questions], _TILE_QUESTIONS)]
-    best = [_NO_HITS] * len(scorers)
+    best = [no_hits] * len(scorers)
     for batch in in_slices(passages, _TILE_PASSAGES):
-        in_tie_order = batch.sort_by("passage_id")
+        in_tie_order = batch.sort_by([(column, "ascending") for column in ranking.key])
+        keys = np.column_stack([in_tie_order[column].to_numpy() for column in ranking.key])
         for block, score in enumerate(scorers):
-            best[block] = _first_hits([best[block], *(_best_of(tile, k) for tile in score(in_tie_order))], k)
-    return pa.table(_joined([_NO_HITS, *best])._asdict())
+            found = (_best_of(tile, keys, k, ranking.decimals) for tile in score(in_tie_order))
+            best[block] = _first_hits([best[block], *found], k, ranking.decimals)
+    hits = _joined([no_hits, *best])
+    return pa.table({"question_id": hits.question_id, **dict(zip(ranking.key, hits.keys.T)), "score": hits.score})
 
 
-def _best_of(tile: Tile, k: int) -> _Hits:
-    rows, columns = best_cells(tile.scores, k)
-    return _Hits(tile.question_ids[rows], tile.passage_ids[columns], tile.scores[rows, columns])
+def _best_of(tile: Tile, keys: np.ndarray, k: int, decimals: int) -> _Hits:
+    rows, columns = best_cells(tile.scores, k, decimals)
+    return _Hits(tile.question_ids[rows], keys[tile.places[columns]], tile.scores[rows, columns])
 
 
 def _joined(parts: list[_Hits]) -> _Hits:
     return _Hits(*map(np.concatenate, zip(*parts)))
 
 
-def _first_hits(parts: list[_Hits], k: int) -> _Hits:
+def _first_hits(parts: list[_Hits], k: int, decimals: int) -> _Hits:
     hits = _joined(parts)
-    order = np.lexsort((hits.passage_id, -hits.score.round(SCORE_DECIMALS), hits.question_id))
+    order = np.lexsort((*hits.keys.T[::-1], -hits.score.round(decimals), hits.question_id))
     questions = hits.question_id[order]
     places = np.arange(len(order)) - np.searchsorted(questions, questions)
     return _Hits(*(column[order[places < k]] for column in hits))

@@ -15,10 +15,11 @@ from marketloom.jobs import job
 from marketloom.operators.ranking import SCORE_DECIMALS, best_first, top_per_group
 from marketloom.plans.learning.saved import SavedModel, latest_model, save_model
 from marketloom.plans.retrieval.evaluation import final_verdicts
+from marketloom.plans.retrieval.trail import record_retrievals
 from marketloom.plans.retrieval.vectors import HITS_PER_QUESTION, governed_hits, read_questions_and_passages
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import ACCESS_GRANTS, DEFAULT_CUTOFF, RELEVANCE_LABELS, SERVICE_DIMENSIONS
-from marketloom.sources.scratch import materialize_and_measure
+from marketloom.sources.scratch import materialize, materialize_and_measure
 from marketloom.sources.warehouse import Warehouse
 
 MODEL_NAME = "passage_reranker"
@@ -106,8 +107,11 @@ def reranked_search(
     if not latest_model(warehouse, MODEL_NAME):
         learn_passage_reranker(spark, data_dir, warehouse.root.path)
     questions, passages = read_questions_and_passages(spark, data_dir)
-    hits = governed_hits(questions, passages, read_input(spark, data_dir, ACCESS_GRANTS), depth)
+    grants = read_input(spark, data_dir, ACCESS_GRANTS)
+    hits = governed_hits(questions, passages, grants, depth)
     candidates = hits.select("question_id", "passage_id", F.col("hit_rank").alias("vector_rank"))
     scored = score_pairs(with_features(candidates, questions, passages), latest_model(warehouse, MODEL_NAME))
     best = top_per_group(scored.drop("features"), ["question_id"], best_first("score", "vector_rank"), k, "hit_rank")
-    return best.select("question_id", "passage_id", "hit_rank", "score", "vector_rank")
+    served = materialize(best.select("question_id", "passage_id", "hit_rank", "score", "vector_rank"))
+    record_retrievals(warehouse, "reranked_search", questions, grants, served.join(passages, "passage_id"))
+    return served

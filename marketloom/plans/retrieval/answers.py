@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.text import terms
 from marketloom.jobs import job
-from marketloom.plans.retrieval.context import COMPANY_FACTS, MAX_CONTEXT_WORDS, retrieval_context
+from marketloom.plans.retrieval.context import COMPANY_FACTS, MAX_CONTEXT_WORDS, serve_context
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import ANALYST_QUESTIONS
 from marketloom.sources.warehouse import Warehouse
@@ -145,6 +145,7 @@ def answer_questions(
     ``load_model`` is called once in each task and returns the caller's language model. The library ships
     none; without one, an answer quotes the best-matching sentences of its context.
     """
-    questions = read_input(spark, data_dir, ANALYST_QUESTIONS)
-    answers = answer_from_context(questions, retrieval_context(spark, data_dir, max_words), load_model)
-    return Warehouse(spark, output_dir).write("gold/answers", answers)
+    warehouse, questions = Warehouse(spark, output_dir), read_input(spark, data_dir, ANALYST_QUESTIONS)
+    context = serve_context(warehouse, data_dir, max_words, "answer_questions")
+    answers = answer_from_context(questions, context, load_model)
+    return warehouse.write("gold/answers", answers)

@@ -7,10 +7,12 @@ from marketloom.functions.text import count_words, standard_ticker
 from marketloom.jobs import job
 from marketloom.plans.layers.bars import clean_bars
 from marketloom.plans.layers.gold import company_profiles
+from marketloom.plans.retrieval.trail import record_retrievals
 from marketloom.plans.retrieval.vectors import governed_hits, read_questions_and_passages
 from marketloom.sources.inputs import read_current, read_input
 from marketloom.sources.schemas import ACCESS_GRANTS, COMPANY_OVERVIEW, INCOME_STATEMENTS, MARKET_DATA
 from marketloom.sources.scratch import materialize
+from marketloom.sources.warehouse import Warehouse
 
 MAX_CONTEXT_WORDS = 300
 COMPANY_FACTS = ("company_name", "sector", "last_close", "total_revenue")
@@ -26,12 +28,14 @@ def within_word_budget(hits: DataFrame, max_words: int) -> DataFrame:
     )
 
 
-@job
-def retrieval_context(spark: SparkSession, data_dir: str, max_words: int = MAX_CONTEXT_WORDS) -> DataFrame:
-    """For each question, whole permitted passages within a word budget, with their sources and company facts."""
+def serve_context(warehouse: Warehouse, data_dir: str, max_words: int, job_name: str) -> DataFrame:
+    """Each question's context, recorded in the warehouse's audit trail as served by the named job."""
+    spark = warehouse.spark
     questions, passages = read_questions_and_passages(spark, data_dir)
-    hits = governed_hits(questions, passages, read_input(spark, data_dir, ACCESS_GRANTS))
+    grants = read_input(spark, data_dir, ACCESS_GRANTS)
+    hits = governed_hits(questions, passages, grants)
     context = materialize(within_word_budget(hits.join(passages.drop("embedding"), "passage_id"), max_words))
+    record_retrievals(warehouse, job_name, questions, grants, context)
     # Only the cited companies need a profile, so the bars of all others are dropped before they are cleaned.
     cited = context.select(F.col("ticker").alias("cited"))
     all_bars = read_input(spark, data_dir, MARKET_DATA)
@@ -42,3 +46,11 @@ def retrieval_context(spark: SparkSession, data_dir: str, max_words: int = MAX_C
         *("question_id", "hit_rank", "passage_id", "filing_id", "ticker"),
         *("passage_text", "word_count", "words_so_far", *COMPANY_FACTS),
     )
+
+
+@job
+def retrieval_context(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_words: int = MAX_CONTEXT_WORDS
+) -> DataFrame:
+    """For each question, whole permitted passages within a word budget, with their sources and company facts."""
+    return serve_context(Warehouse(spark, output_dir), data_dir, max_words, "retrieval_context")

@@ -1,125 +1,182 @@
-"""An inverted-file index: passages filed in cells by direction, so that a question needs only a few cells."""
+"""An inverted-file index in two levels: passages are filed in cells by direction, and cells in regions.
+
+The regions number the cube root of the passages, so their centres stay small enough for every task: 10,000 for a
+trillion passages. The cells grow in number with the data, and their centres stay in a table like the passages.
+"""
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.jobs import job
-from marketloom.operators.arrays import to_matrix, unit_rows
-from marketloom.operators.kmeans import membership, nearest, sample_vectors, seed_centres
-from marketloom.operators.matching import Tile, best_matches
+from marketloom.operators.arrays import list_owners, to_matrix, unit_rows
+from marketloom.operators.joins import broadcast_if_few
+from marketloom.operators.kmeans import membership, nearest, rough_centres, seed_centres
+from marketloom.operators.matching import Ranking, Tile, best_matches
 from marketloom.plans.retrieval.vectors import (
     HITS_PER_QUESTION,
-    cosine_scorer,
     read_questions_and_passages,
+    vector_hits,
     with_usable_embedding,
 )
 from marketloom.sources.schemas import SERVICE_DIMENSIONS
+from marketloom.sources.scratch import materialize, materialize_and_measure
 from marketloom.sources.warehouse import Warehouse
 
+REGIONS_TABLE = "index/regions"
 CELLS_TABLE = "index/cells"
 ENTRIES_TABLE = "index/passages"
 
-_MAX_CELLS = 1024
-_SAMPLES_PER_CELL = 32
+# A region is dealt into segments of about this many passages, each of which one task divides into cells.
+_SEGMENT_PASSAGES = 32_000
 _TRIAL_QUESTIONS = 200
-_MIN_PROBES = 4
-
-
-def build_index(passages: DataFrame, warehouse: Warehouse, target_recall: float = 0.99) -> None:
-    """File every usable passage under its nearest cell centre, and write the cells and their entries.
-
-    The centres are fitted to a bounded sample. Other sampled passages then pose as questions, to find how
-    many cells a search must probe for ``target_recall``; unclustered data costs speed, not recall.
-    """
-    vectors = with_usable_embedding(passages).select("passage_id", "embedding").toDF("id", "vector")
-    centres, probes = _lay_out_cells(vectors, target_recall)
-    entries = vectors.select(
-        membership("vector", centres, centres)["cluster"].alias("cell"),
-        F.col("id").alias("passage_id"),
-        F.col("vector").alias("embedding"),
-    )
-    # Sorted files let a search skip the cells that it doesn't probe; the rebalance splits an oversized cell.
-    written = warehouse.write(ENTRIES_TABLE, entries.hint("rebalance", "cell").sortWithinPartitions("cell"))
-    cells = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": list(centres)})
-    settings = {"probes": F.lit(probes), "entries_version": F.lit(warehouse.table(ENTRIES_TABLE).version)}
-    sizes = written.groupBy("cell").agg(F.count("*").alias("size")).withColumns(settings)
-    warehouse.write(CELLS_TABLE, sizes.join(warehouse.spark.createDataFrame(cells), "cell"))
-
-
-def _lay_out_cells(vectors: DataFrame, target_recall: float) -> tuple[np.ndarray, int]:
-    total = vectors.count()
-    cell_count = min(math.isqrt(total), _MAX_CELLS)
-    if cell_count <= 2 * _MIN_PROBES:
-        return np.zeros((1, SERVICE_DIMENSIONS)), 1
-    sample = sample_vectors(vectors, total, cell_count * _SAMPLES_PER_CELL)
-    trials, fitted = np.split(sample, [min(_TRIAL_QUESTIONS, len(sample) // 5)])
-    centres = seed_centres(fitted, cell_count)
-    neighbours = np.argsort(-trials @ fitted.T, axis=1)[:, :HITS_PER_QUESTION]
-    cell_places = np.argsort(np.argsort(-trials @ centres.T, axis=1), axis=1)
-    needed = np.take_along_axis(cell_places, nearest(fitted, centres)[neighbours], axis=1) + 1
-    return centres, max(_MIN_PROBES, math.ceil(np.quantile(needed, target_recall)))
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """The non-empty cells of an index, of which there are at most ``_MAX_CELLS``."""
+class _Regions:
+    """The non-empty regions of an index, and how many of them a question probes."""
 
     numbers: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
     probes: int
 
-    def probed_by(self, directions: np.ndarray, k: int) -> np.ndarray:
-        """Which cells (columns) each question (row) reads: its closest, and more until they hold ``k`` passages."""
-        order = np.argsort(-directions @ self.centres.T, axis=1, kind="stable")
-        passages_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
-        probed = np.zeros(order.shape, dtype=bool)
-        np.put_along_axis(probed, order, (np.arange(order.shape[1]) < self.probes) | (passages_before < k), axis=1)
-        return probed
+    def nearest_first(self, embeddings: pa.Array) -> np.ndarray:
+        return np.argsort(-to_matrix(embeddings) @ unit_rows(self.centres).T, axis=1, kind="stable")
+
+    def choose_for(self, questions: DataFrame, k: int) -> DataFrame:
+        """Add as ``groups`` the regions that each question reads: its closest, and more until they hold ``k``."""
+
+        @F.arrow_udf("array<bigint>")
+        def probed(embeddings: pa.Array) -> pa.Array:
+            order = self.nearest_first(embeddings)
+            passages_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
+            is_probed = (np.arange(order.shape[1]) < self.probes) | (passages_before < k)
+            return pa.array([self.numbers[regions[chosen]] for regions, chosen in zip(order, is_probed)])
 
+        return questions.withColumn("groups", probed("embedding"))
 
-def _cell_scorer(questions: pa.Table, cells: _Cells, k: int) -> Callable[[pa.RecordBatch], Iterator[Tile]]:
+
+def build_index(passages: DataFrame, warehouse: Warehouse, target_recall: float = 0.99) -> None:
+    """Fit regions and cells to all usable passages, and write them with their entries.
+
+    Some passages then pose as questions, whose exact neighbours show how many regions and cells a search must
+    probe for ``target_recall``; unclustered data costs speed, not recall.
+    """
+    vectors = with_usable_embedding(passages).select("passage_id", "embedding")
+    total = vectors.count()
+    if total:
+        centres = rough_centres(vectors.toDF("id", "vector"), total, math.ceil(total ** (1 / 3)))
+    else:
+        centres = np.zeros((1, SERVICE_DIMENSIONS))
+    placed = vectors.withColumn("region", membership("embedding", centres, centres)["cluster"].cast("bigint"))
+    sizes = placed.groupBy("region").agg(F.count("*").alias("size")).toArrow().sort_by("region")
+    numbers = sizes["region"].to_numpy()
+    described = sizes.append_column("centre", pa.array(list(centres[numbers]), pa.list_(pa.float64())))
+    region_rows = warehouse.spark.createDataFrame(described)
+
+    segment = F.pmod(F.xxhash64("passage_id"), F.ceil(F.col("size") / _SEGMENT_PASSAGES))
+    schema = "region bigint, cell bigint, passage_id bigint, embedding array<float>, size bigint, centre array<double>"
+    segments = placed.join(broadcast_if_few(region_rows.drop("centre"), len(numbers)), "region")
+    entries = warehouse.write(ENTRIES_TABLE, segments.groupBy("region", segment).applyInArrow(_into_cells, schema))
+    cells = warehouse.write(CELLS_TABLE, entries.where("cell = passage_id").select("region", "cell", "size", "centre"))
+
+    regions = _Regions(numbers, centres[numbers], sizes["size"].to_numpy(), len(numbers))
+    region_probes, cell_probes = _probes_needed(regions, cells, entries, (1 + target_recall) / 2)
+    version = warehouse.table(ENTRIES_TABLE).version
+    settings = {"region_probes": region_probes, "cell_probes": cell_probes, "entries_version": version}
+    warehouse.write(REGIONS_TABLE, region_rows.withColumns({name: F.lit(value) for name, value in settings.items()}))
+
+
+def _into_cells(segment: pa.Table) -> pa.Table:
+    """A segment's passages sorted by cell. A cell is named after its first passage, whose row also describes it."""
+    segment = segment.sort_by("passage_id")
+    points = unit_rows(to_matrix(segment["embedding"]))
+    centres = seed_centres(points, math.isqrt(len(points)))
+    used, first_rows, labels, sizes = np.unique(nearest(points, centres), True, True, True)
+    own_cell = pa.array(labels, mask=first_rows[labels] != np.arange(len(labels)))
+    columns = {
+        "region": segment["region"],
+        "cell": segment["passage_id"].take(first_rows[labels]),
+        "passage_id": segment["passage_id"],
+        "embedding": segment["embedding"],
+        "size": pa.array(sizes).take(own_cell),
+        "centre": pa.array(list(centres[used])).take(own_cell),
+    }
+    return pa.table(columns).sort_by("cell")
+
+
+def _probes_needed(regions: _Regions, cells: DataFrame, entries: DataFrame, recall: float) -> tuple[int, int]:
+    """How many regions, and how many cells within those, hold this share of the trial questions' neighbours."""
+    chosen = entries.orderBy(F.xxhash64("passage_id")).limit(_TRIAL_QUESTIONS)
+    trials = materialize(chosen.select(F.col("passage_id").alias("question_id"), "embedding"))
+    # With a fixed number of trials, their hits are bounded too.
+    hits = F.broadcast(vector_hits(trials, entries, HITS_PER_QUESTION + 1).where("question_id <> passage_id"))
+    neighbours = entries.select("passage_id", "region", "cell").join(hits, "passage_id").join(trials, "question_id")
+    neighbours = neighbours.toArrow()
+    if not neighbours.num_rows:
+        return 1, 1
+    is_own = regions.numbers[regions.nearest_first(neighbours["embedding"])] == neighbours["region"].to_numpy()[:, None]
+    regions = replace(regions, probes=math.ceil(np.quantile(is_own.argmax(axis=1) + 1, recall)))
+    reachable = neighbours.filter(is_own.argmax(axis=1) < regions.probes).select(["question_id", "cell"])
+
+    depth = 256
+    while True:
+        ranked = _best_cells(regions.choose_for(trials, HITS_PER_QUESTION), cells, depth).toArrow()
+        places = reachable.join(ranked, ["question_id", "cell"])["hit_rank"].fill_null(depth + 1).to_numpy()
+        if (needed := math.ceil(np.quantile(places, recall))) <= depth:
+            return regions.probes, needed
+        depth *= 4
+
+
+def _group_scorer(questions: pa.Table) -> Callable[[pa.RecordBatch], Iterator[Tile]]:
+    """Scores each row by cosine, but only for the questions among whose ``groups`` is its ``group``."""
     question_ids = questions["question_id"].to_numpy()
     directions = unit_rows(to_matrix(questions["embedding"]))
-    askers = dict(zip(cells.numbers, cells.probed_by(directions, k).T))
+    askers, wanted = list_owners(questions["groups"]), pc.list_flatten(questions["groups"]).to_numpy()
 
-    def score(entries: pa.RecordBatch) -> Iterator[Tile]:
-        filed_in, passage_ids = entries["cell"].to_numpy(), entries["passage_id"].to_numpy()
-        points = unit_rows(to_matrix(entries["embedding"]))
-        for cell in np.unique(filed_in):
-            asking, filed = askers[cell], filed_in == cell
-            yield Tile(question_ids[asking], passage_ids[filed], directions[asking] @ points[filed].T)
+    def score(rows: pa.RecordBatch) -> Iterator[Tile]:
+        groups, points = rows["group"].to_numpy(), unit_rows(to_matrix(rows["embedding"]))
+        for group in np.intersect1d(groups, wanted):
+            asking, members = askers[wanted == group], np.flatnonzero(groups == group)
+            yield Tile(question_ids[asking], members, directions[asking] @ points[members].T)
 
     return score
 
 
-def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_QUESTION) -> DataFrame:
-    """Each question's ``k`` most similar passages among the cells that it probes, with their true cosines."""
-    questions = with_usable_embedding(questions).select("question_id", "embedding")
-    entries = warehouse.table(ENTRIES_TABLE)
-    stored = warehouse.read(CELLS_TABLE).toArrow().sort_by("cell")
+def _best_cells(questions: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    centres = cells.select("cell", F.col("region").alias("group"), F.col("centre").alias("embedding"))
+    return best_matches(questions, centres, _group_scorer, count, Ranking(key=("cell",)))
+
+
+def probed_cells(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_QUESTION) -> DataFrame:
+    """One row for each question with a usable embedding and each ``cell`` that a search for ``k`` passages reads."""
+    stored, cells = warehouse.read(REGIONS_TABLE).toArrow().sort_by("region"), warehouse.read(CELLS_TABLE)
     if not stored.num_rows:
-        return best_matches(questions, entries.read(), cosine_scorer, k)
-    if stored["entries_version"][0].as_py() != entries.version:
+        return warehouse.spark.createDataFrame([], "question_id bigint, cell bigint")
+    settings = stored.slice(0, 1).to_pylist()[0]
+    if settings["entries_version"] != warehouse.table(ENTRIES_TABLE).version:
         raise RuntimeError("The index is being rebuilt, or its last rebuild didn't finish")
-    cells = _Cells(
-        stored["cell"].to_numpy(), to_matrix(stored["centre"]), stored["size"].to_numpy(), stored["probes"][0].as_py()
+    regions = _Regions(
+        stored["region"].to_numpy(), to_matrix(stored["centre"]), stored["size"].to_numpy(), settings["region_probes"]
     )
+    asking = regions.choose_for(with_usable_embedding(questions).select("question_id", "embedding"), k)
+    return _best_cells(asking, cells, max(settings["cell_probes"], k)).select("question_id", "cell")
 
-    @F.arrow_udf("array<int>")
-    def probed_cells(embeddings: pa.Array) -> pa.Array:
-        return pa.array([cells.numbers[row] for row in cells.probed_by(unit_rows(to_matrix(embeddings)), k)])
 
-    needed = questions.select(F.explode(probed_cells("embedding")).alias("cell")).agg(F.collect_set("cell")).first()[0]
-    probed_entries = entries.read().where(F.col("cell").isin(needed))
-    return best_matches(questions, probed_entries, partial(_cell_scorer, cells=cells, k=k), k)
+def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_QUESTION) -> DataFrame:
+    """Each question's ``k`` most similar passages among the cells that it probes, with their true cosines."""
+    probes, measured = materialize_and_measure(probed_cells(questions, warehouse, k), count=F.count("*"))
+    groups = probes.groupBy("question_id").agg(F.collect_list("cell").alias("groups"))
+    asking = questions.select("question_id", "embedding").join(groups, "question_id")
+    entries = warehouse.read(ENTRIES_TABLE).join(broadcast_if_few(probes, measured["count"]), "cell", "left_semi")
+    return best_matches(asking, entries.select("passage_id", "embedding", F.col("cell").alias("group")), _group_scorer, k)
 
 
 @job

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.text import terms
 from marketloom.jobs import job
-from marketloom.operators.arrays import count_items, in_slices, list_lengths, list_owners
+from marketloom.operators.arrays import count_items, list_lengths, list_owners
 from marketloom.operators.matching import Tile, best_matches
 from marketloom.plans.retrieval.vectors import HITS_PER_QUESTION, read_questions_and_passages
-from marketloom.sources.scratch import materialize_and_measure
+from marketloom.sources.scratch import materialize_and_measure, materialize_lookup
 
 # The customary BM25 settings: how fast repeats of a term stop counting, and how much length is penalised.
 SATURATION = 1.2
@@ -30,10 +30,13 @@ def keyword_hits(questions: DataFrame, passages: DataFrame, k: int = HITS_PER_QU
     """
     corpus = passages.select("passage_id", terms("passage_text").alias("terms"))
     postings = corpus.select(F.size("terms").alias("length"), F.posexplode(F.array_distinct("terms")))
+    asked = questions.select("question_id", F.explode(F.array_distinct(terms("question_text"))).alias("term"))
+    # Terms that no question holds fall together under null, so only the asked ones are shuffled.
+    postings = postings.join(materialize_lookup(asked.select("term").distinct()), F.col("col") == F.col("term"), "left")
     # A passage adds to the corpus totals with its first term only.
     first_length = F.when(F.col("pos") == 0, F.col("length"))
     frequencies, totals = materialize_and_measure(
-        postings.groupBy(F.col("col").alias("term")).agg(
+        postings.groupBy("term").agg(
             F.count("*").alias("holders"), F.count(first_length).alias("opens"), F.sum(first_length).alias("length")
         ),
         passages=F.zeroifnull(F.sum("opens")),
@@ -41,8 +44,7 @@ def keyword_hits(questions: DataFrame, passages: DataFrame, k: int = HITS_PER_QU
     )
     rarity = F.log(1 + (totals["passages"] - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weighted = (
-        questions.select("question_id", F.explode(F.array_distinct(terms("question_text"))).alias("term"))
-        .join(frequencies, "term")
+        asked.join(frequencies, "term")
         .groupBy("question_id")
         .agg(F.collect_list(F.struct("term", rarity.alias("weight"))).alias("terms"))
     )
@@ -58,12 +60,14 @@ def _bm25_scorer(questions: pa.Table, mean_length: float) -> Callable[[pa.Record
     weights[list_owners(questions["terms"]), columns] = asked.field("weight").to_numpy()
 
     def score(batch: pa.RecordBatch) -> Iterator[Tile]:
-        for passages in in_slices([batch], max(1, _MAX_MATRIX_CELLS // len(vocabulary))):
+        step = max(1, _MAX_MATRIX_CELLS // len(vocabulary))
+        for start in range(0, batch.num_rows, step):
+            passages = batch.slice(start, step)
             counts = count_items(passages["terms"], vocabulary)
             length_ratio = list_lengths(passages["terms"])[:, None] / mean_length
             damping = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * length_ratio)
             scores = weights @ (counts * (SATURATION + 1) / (counts + damping)).T
-            yield Tile(question_ids, passages["passage_id"].to_numpy(), np.where(scores > 0, scores, -np.inf))
+            yield Tile(question_ids, start + np.arange(len(passages)), np.where(scores > 0, scores, -np.inf))
 
     return score
 

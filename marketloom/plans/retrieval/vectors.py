@@ -1,6 +1,5 @@
 """Exact search by the cosine of embeddings, over all passages or only those that the asker may see."""
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,11 +10,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.vectors import is_usable
 from marketloom.jobs import job
 from marketloom.operators.arrays import count_items, positions_in, to_matrix, unit_rows
-from marketloom.operators.matching import Tile, best_matches
+from marketloom.operators.joins import join_skewed
+from marketloom.operators.matching import Ranking, Tile, best_matches
 from marketloom.operators.policies import active_grants
+from marketloom.plans.retrieval.trail import record_retrievals
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import ACCESS_GRANTS, ANALYST_QUESTIONS, PASSAGE_VECTORS, SERVICE_DIMENSIONS
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, materialize_lookup
 from marketloom.sources.warehouse import Warehouse
 
 HITS_PER_QUESTION = 10
@@ -39,7 +40,7 @@ def cosine_scorer(questions: pa.Table) -> Callable[[pa.RecordBatch], Iterator[Ti
 
     def score(passages: pa.RecordBatch) -> Iterator[Tile]:
         cosines = directions @ unit_rows(to_matrix(passages["embedding"])).T
-        yield Tile(question_ids, passages["passage_id"].to_numpy(), cosines)
+        yield Tile(question_ids, np.arange(len(passages)), cosines)
 
     return score
 
@@ -73,43 +74,38 @@ def _governed_scorer(questions: pa.Table) -> Callable[[pa.RecordBatch], Iterator
     return score
 
 
-def governed_hits(
-    questions: DataFrame, passages: DataFrame, grants: DataFrame, k: int = HITS_PER_QUESTION
+def permitted_matches(
+    questions: DataFrame, passages: DataFrame, grants: DataFrame, k: int, ranking: Ranking = Ranking()
 ) -> DataFrame:
     """Each question's ``k`` most similar passages among those that match its filters and its role's grants.
 
-    Eligibility applies before the cut, so forbidden passages never crowd out permitted ones.
+    All embeddings must be usable. Eligibility applies before the cut, so forbidden passages never crowd out
+    permitted ones.
+    """
+    askers = questions.where(F.isnotnull("role_name")).select("question_id", "embedding", "role_name", *_FILTERS)
+    readable = with_readers(passages.select(*ranking.key, "embedding", *_FILTERS), askers, grants)
+    return materialize_lookup(best_matches(askers, readable, _governed_scorer, k, ranking))
+
+
+def with_readers(passages: DataFrame, askers: DataFrame, grants: DataFrame) -> DataFrame:
+    """The passages that some asker's role may read, with those ``roles``.
+
+    The passages stay where they are unless the granted tickers are too many to broadcast; then a hot one is split.
     """
-    askers = with_usable_embedding(questions).where(F.isnotnull("role_name"))
     readers = (
-        active_grants(grants)
+        active_grants(grants.where(F.isnotnull("ticker")))
         .join(askers.select("role_name").distinct(), "role_name")
         .groupBy("ticker")
         .agg(F.collect_set("role_name").alias("roles"))
     )
-    # With their true sizes known, Spark can send the small sides to the passages instead of shuffling those.
-    readable = with_usable_embedding(passages).join(materialize(readers), "ticker")
-    hits = best_matches(
-        askers.select("question_id", "embedding", "role_name", *_FILTERS),
-        readable.select("passage_id", "embedding", "roles", *_FILTERS),
-        _governed_scorer,
-        k,
-    )
-    return materialize(hits)
+    return join_skewed(passages, materialize_lookup(readers), ["ticker"])
 
 
-def record_retrievals(warehouse: Warehouse, questions: DataFrame, hits: DataFrame) -> None:
-    """Append to the audit trail who asked each question and which passages they were shown, if any."""
-    shown = hits.groupBy("question_id").agg(
-        F.sort_array(F.collect_list(F.struct("hit_rank", "passage_id")))["passage_id"].alias("passage_ids")
-    )
-    entries = questions.join(shown, "question_id", "left").select(
-        F.lit(str(uuid.uuid4())).alias("search_id"),
-        F.current_timestamp().alias("searched_at"),
-        *("question_id", "asked_at", "role_name", *_FILTERS),
-        F.coalesce("passage_ids", F.array()).alias("passage_ids"),
-    )
-    warehouse.table("audit/retrievals").append(entries)
+def governed_hits(
+    questions: DataFrame, passages: DataFrame, grants: DataFrame, k: int = HITS_PER_QUESTION
+) -> DataFrame:
+    """The ``permitted_matches`` of the questions and passages that the embedding service gave a usable vector."""
+    return permitted_matches(with_usable_embedding(questions), with_usable_embedding(passages), grants, k)
 
 
 @job
@@ -118,10 +114,12 @@ def governed_vector_search(
 ) -> DataFrame:
     """Retrieve passages within each question's filters and its asker's grants, and leave an audit trail."""
     questions, passages = read_questions_and_passages(spark, data_dir)
-    hits = governed_hits(questions, passages, read_input(spark, data_dir, ACCESS_GRANTS), k)
-    record_retrievals(Warehouse(spark, output_dir), questions, hits)
-    return (
-        hits.join(passages, "passage_id")
+    grants = read_input(spark, data_dir, ACCESS_GRANTS)
+    served = materialize(
+        governed_hits(questions, passages, grants, k)
+        .join(passages, "passage_id")
         .join(questions.select("question_id", "role_name"), "question_id")
         .select("question_id", "passage_id", "hit_rank", "score", "role_name", "filing_id", "ticker")
     )
+    record_retrievals(Warehouse(spark, output_dir), "governed_vector_search", questions, grants, served)
+    return served

@@ -6,17 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.jobs import all_jobs
+from marketloom.operators import joins
 from marketloom.operators.joins import join_skewed
 from marketloom.operators.merge import upsert
 from marketloom.plans.ingestion.feeds import PRICES
 from marketloom.plans.ingestion.records import read_records
 from marketloom.plans.layers.bars import read_clean_bars
-from marketloom.plans.layers.filings import read_clean_filings
+from marketloom.plans.layers.filings import filing_texts, read_clean_filings
+from marketloom.plans.retrieval.vectors import governed_hits, with_readers
 from marketloom.sources.inputs import read_input
-from marketloom.sources.schemas import BAR_KEY, MARKET_DATA, STOCK_PRICES
-from tests.support import executed_plan, session_settings
+from marketloom.sources.schemas import BAR_KEY, FILING_DOCUMENTS, MARKET_DATA, STOCK_PRICES
+from tests.support import direction, executed_plan, session_settings, tuples
 
 JOBS = all_jobs()
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def optimized_plan(rows):
@@ -53,8 +60,10 @@ def test_a_response_is_parsed_no_more_often_than_it_must_be(spark, sample_dir):
     assert "EqualTo(feed,prices)" in executed_plan(records)
 
 
-def test_html_is_cleaned_once(spark, sample_dir):
-    assert optimized_plan(read_clean_filings(spark, sample_dir)).count("script|style") == 1
+def test_html_is_cleaned_once_and_dropping_copies_shuffles_no_text(spark, sample_dir, no_broadcasts):
+    assert optimized_plan(filing_texts(read_input(spark, sample_dir, FILING_DOCUMENTS))).count("script|style") == 1
+    plan = executed_plan(read_clean_filings(spark, sample_dir))
+    assert "script|style" not in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_a_small_upsert_leaves_its_target_unshuffled(spark, sample_dir):
@@ -64,10 +73,25 @@ def test_a_small_upsert_leaves_its_target_unshuffled(spark, sample_dir):
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped_by_it(spark, no_broadcasts):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, small_limits):
+    with session_settings(spark, SMALL_SKEW_LIMITS):
         assert "skew=true" in executed_plan(join_skewed(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_a_governed_search_splits_a_hot_ticker_when_its_grants_are_too_many_to_broadcast(
+    spark, no_broadcasts, monkeypatch
+):
+    number = F.col("passage_id")
+    vector = F.array(F.lit(1), *[F.hash(number, F.lit(axis)) % 100 for axis in range(63)]).cast("array<float>")
+    ticker = F.when(number % 3 == 0, 0).otherwise(number).cast("string")
+    passages = spark.range(0, 9000, 1, 8).toDF("passage_id")
+    passages = passages.withColumns({"ticker": ticker, "form_type": F.lit("10-K"), "embedding": vector})
+    grants = passages.select(F.lit("desk").alias("role_name"), "ticker", F.lit(None).alias("revoked_at"))
+    schema = "question_id bigint, role_name string, ticker string, form_type string, embedding array<float>"
+    questions = spark.createDataFrame([(1, "desk", None, None, direction(1, 1))], schema)
+
+    assert "Exchange hashpartitioning" not in executed_plan(with_readers(passages, questions, grants))
+    expected = tuples(governed_hits(questions, passages, grants), "hit_rank", "passage_id")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        assert "skew=true" in executed_plan(with_readers(passages, questions, grants))
+        assert tuples(governed_hits(questions, passages, grants), "hit_rank", "passage_id") == expected

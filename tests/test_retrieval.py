@@ -6,14 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.operators import matching
+from marketloom.operators import kmeans, matching
 from marketloom.plans.retrieval import answers, index, themes, vectors
 from marketloom.sources.schemas import ANALYST_QUESTIONS, PASSAGE_VECTORS
-from tests.support import assert_same_rows, at, frame, run_spec, run_sql, session_settings, tuples, write_tables
-
-
-def direction(*leading):
-    return [*map(float, leading), *[0.0] * (64 - len(leading))]
+from tests.support import (
+    assert_same_rows,
+    at,
+    direction,
+    frame,
+    run_spec,
+    run_sql,
+    session_settings,
+    tuples,
+    write_tables,
+)
 
 
 def share_of_good_hits(found, exact):
@@ -34,16 +40,6 @@ def test_hits_do_not_depend_on_partitions_or_batches(spark, messy_dir):
         assert_same_rows(vectors.vector_hits(questions, passages.repartition(3)), run_spec(messy_dir, "vector_search"))
 
 
-def test_the_audit_trail_has_every_question_of_every_search(spark, messy_dir, warehouse):
-    for _ in range(2):
-        hits = vectors.governed_vector_search(spark, messy_dir, warehouse.root.path)
-    shown = {number: [] for number in run_sql(messy_dir, "FROM analyst_questions")["question_id"].to_pylist()}
-    for question_id, _, passage_id in tuples(hits, "question_id", "hit_rank", "passage_id"):
-        shown[question_id].append(passage_id)
-    assert [] in shown.values()
-    assert tuples(warehouse.read("audit/retrievals"), "question_id", "passage_ids") == sorted([*shown.items()] * 2)
-
-
 def test_the_index_finds_nearly_the_best_passages_with_their_true_scores(spark, data_dir):
     hits = index.approx_vector_search(spark, data_dir)
     found, exact = hits.toArrow().to_pandas(), run_spec(data_dir, "vector_search").to_pandas()
@@ -59,7 +55,8 @@ def test_a_later_question_reads_a_small_part_of_the_written_index(spark, large_d
     index.build_index(passages, warehouse)
     cells = warehouse.read(index.CELLS_TABLE).toArrow().to_pandas()
     assert cells["size"].sum() == vectors.with_usable_embedding(passages).count()
-    assert cells.probes[0] < len(cells) / 4
+    probed = index.probed_cells(questions, warehouse).toArrow().to_pandas().merge(cells)
+    assert probed.groupby("question_id")["size"].sum().max() < cells["size"].sum() / 4
     found = index.search_index(questions, warehouse).toArrow().to_pandas()
     assert share_of_good_hits(found, run_spec(large_dir, "vector_search").to_pandas()) >= 0.97
 
@@ -81,6 +78,23 @@ def test_the_index_keeps_its_recall_on_vectors_without_clusters(spark, warehouse
     assert share_of_good_hits(found.toArrow().to_pandas(), exact.toArrow().to_pandas()) >= 0.95
 
 
+@pytest.mark.parametrize("count", [1, 7, 6000])
+def test_the_cells_follow_the_data_from_one_passage_up(spark, warehouse, monkeypatch, count):
+    monkeypatch.setattr(index, "_SEGMENT_PASSAGES", 16)
+    points = np.random.default_rng(6).normal(size=(count, 64)).tolist()
+    passages = frame(spark, PASSAGE_VECTORS, [{"passage_id": n, "embedding": v} for n, v in enumerate(points)])
+    index.build_index(passages, warehouse, target_recall=0.1)
+    assert warehouse.read(index.CELLS_TABLE).count() > count / 5.5
+    hits = index.search_index(frame(spark, ANALYST_QUESTIONS, [{"question_id": 0, "embedding": points[0]}]), warehouse)
+    assert hits.count() == min(count, 10) and tuples(hits, "hit_rank", "passage_id")[0] == (1, 0)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    points = list(enumerate(np.random.default_rng(7).normal(size=(2000, 8)).tolist()))
+    with pytest.raises(RuntimeError, match="settled"):
+        kmeans.fit_clusters(spark.createDataFrame(points, "id bigint, vector array<float>"), 4, 0, max_passes=1)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir", "messy_dir"])
 def test_themes_have_settled_around_their_members_means(spark, request, tables, warehouse):
     data_dir = request.getfixturevalue(tables)
