@@ -18,7 +18,8 @@ from marketloom.sources.warehouse import Warehouse
 
 MODEL_NAME = "revenue_forecast"
 SETTINGS = {"family": "gaussian", "regParam": 1e-5}
-# Changes of log revenue are capped here, so that a few freak quarters can't bend a least-squares fit.
+# The model's inputs and training targets, all changes of log revenue, are capped here, so that a few freak
+# quarters can't bend a least-squares fit. Its forecasts are not.
 _LARGEST_CHANGE = 1.0
 # How many reports must precede a quarter for it to be forecast.
 _MIN_HISTORY = 5
@@ -85,7 +86,7 @@ def predict_revenue(featured: DataFrame, model: GeneralizedLinearRegressionModel
     """Add ``forecast_revenue``, which without a model simply repeats the quarter before."""
     predicted = model.transform(featured) if model else featured.withColumn("prediction", F.lit(0.0))
     # The last digits of a fit depend on the order in which tasks finish.
-    revenue = F.col("naive_revenue") * F.exp(F.round(_capped(F.col("prediction")), 6))
+    revenue = F.col("naive_revenue") * F.exp(F.round("prediction", 6))
     return predicted.withColumn("forecast_revenue", _clamp(revenue, sys.float_info.min, sys.float_info.max))
 
 
@@ -118,7 +119,8 @@ def forecast_quarterly_revenue(spark: SparkSession, data_dir: str, output_dir: s
 
     forecasts = predict_revenue(examples.where(F.col("is_last") & (F.col("report_no") > _MIN_HISTORY)), model)
     errors = forecasts.agg(F.count("*").alias("rows"), _median_error("forecast"), _median_error("naive"))
-    saved.write_card({**SETTINGS, "features": list(_features()), **counts}, errors.first().asDict())
+    settings = {**SETTINGS, "largest_training_change": _LARGEST_CHANGE, "features": list(_features()), **counts}
+    saved.write_card(settings, errors.first().asDict())
     return forecasts.select("ticker", "fiscal_date_ending", "actual_revenue", "naive_revenue", "forecast_revenue")
 
 
@@ -126,7 +128,8 @@ def forecast_quarterly_revenue(spark: SparkSession, data_dir: str, output_dir: s
 def forecast_next_quarter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the revenue of the quarter after each company's last report, given five quarters of history.
 
-    The warehouse's latest model is used, and one is learnt first if it has none.
+    A report without a positive revenue is no history, but it does count as reported. The warehouse's latest model
+    is used, and one is learnt first if it has none.
     """
     warehouse = Warehouse(spark, output_dir)
     if not latest_model(warehouse, MODEL_NAME):
@@ -135,7 +138,8 @@ def forecast_next_quarter(spark: SparkSession, data_dir: str, output_dir: str |
 
     quarters = _read_quarters(spark, data_dir)
     next_end = F.last_day(F.add_months(F.max("fiscal_date_ending"), 3))
-    upcoming = quarters.groupBy("ticker").agg(next_end.alias("fiscal_date_ending"))
+    reported = read_current(spark, data_dir, INCOME_STATEMENTS).where(F.col("report_type") == QUARTERLY)
+    upcoming = reported.groupBy("ticker").agg(next_end.alias("fiscal_date_ending"))
     featured = with_features(quarters.unionByName(upcoming, allowMissingColumns=True))
     forecasts = predict_revenue(featured.where(F.col("is_last") & (F.col("report_no") > _MIN_HISTORY)), model)
     return forecasts.select(

@@ -1,13 +1,9 @@
 """Telling a company's sector from its description."""
 
 import math
-from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,58 +12,82 @@ from marketloom.functions.dates import utc_midnight
 from marketloom.functions.payloads import string_member
 from marketloom.functions.text import terms
 from marketloom.jobs import job
+from marketloom.operators.joins import broadcast_if_few, join_skewed
 from marketloom.operators.ranking import best_first
 from marketloom.plans.learning.saved import save_model
 from marketloom.sources.inputs import read_current
 from marketloom.sources.schemas import COMPANY_OVERVIEW
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, materialize_and_measure
 from marketloom.sources.warehouse import Warehouse
 
 MODEL_NAME = "sector_classifier"
 TRAIN, HELD_OUT, UNLABELLED = "TRAIN", "HELD_OUT", "UNLABELLED"
-SETTINGS = {"min_terms": 50, "max_terms": 20_000, "smoothing": 1.0}
+SETTINGS = {"min_terms": 50, "smoothing": 1.0}
+# More labels than this are no classification of sectors, but a sign that the column holds something else.
+_MAX_SECTORS = 500
 
 
-def telling_terms(examples: DataFrame, sector_sizes: Mapping[str, int]) -> list[str]:
+@dataclass(frozen=True)
+class SectorModel:
+    """Naive Bayes. ``terms`` has a row per term, of any number, with its ``counts`` in each of the ``sectors``."""
+
+    sectors: list[str]
+    log_priors: list[float]
+    log_totals: list[float]
+    terms: DataFrame
+
+
+def telling_terms(examples: DataFrame, sector_sizes: dict[str, int]) -> DataFrame:
     """The model's vocabulary: the terms that some sectors use far more than their size explains.
 
-    Most words of a description say nothing about the sector, and naive Bayes would add up their noise. Terms
-    are ranked by their chi-squared statistic and kept if it is three standard deviations above chance.
+    Most words of a description say nothing about the sector, and naive Bayes would add up their noise. Every term
+    is kept whose chi-squared statistic is three standard deviations above chance, and the best few in any case.
     """
-    total = sum(sector_sizes.values())
-    shares = F.map_from_arrays(F.lit(list(sector_sizes)), F.lit([size / total for size in sector_sizes.values()]))
-    uses = examples.select("known_sector", F.explode("terms").alias("term")).groupBy("term", "known_sector").count()
-    statistic = F.sum(F.col("count") ** 2 / shares[F.col("known_sector")]) / F.sum("count") - F.sum("count")
-    ranked = uses.groupBy("term").agg(statistic.alias("statistic")).orderBy(*best_first("statistic", "term"))
-    freedom = len(sector_sizes) - 1
-    return [
-        row.term
-        for place, row in enumerate(ranked.take(SETTINGS["max_terms"]))
-        if place < SETTINGS["min_terms"] or row.statistic > freedom + 3 * math.sqrt(2 * freedom)
-    ]
+    total, freedom = sum(sector_sizes.values()), len(sector_sizes) - 1
+    counts = [F.count_if(F.col("known_sector") == sector) for sector in sector_sizes]
+    squares = F.array(*[count**2 * (total / size) for count, size in zip(counts, sector_sizes.values())])
+    statistic = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square) / F.count("*") - F.count("*")
+    uses = examples.select("known_sector", F.explode("terms").alias("term"))
+    rated = uses.groupBy("term").agg(F.array(*counts).alias("counts"), statistic.alias("statistic"))
+    is_telling = F.col("statistic") > freedom + 3 * math.sqrt(2 * freedom)
+    best_few = rated.orderBy(*best_first("statistic", "term")).limit(SETTINGS["min_terms"])
+    return rated.where(is_telling).union(best_few.where(~is_telling)).drop("statistic")
 
 
-def fit_classifier(examples: DataFrame) -> PipelineModel | None:
+def fit_classifier(examples: DataFrame) -> SectorModel | None:
     """Naive Bayes from a description's distinct ``terms`` to its ``known_sector``; None without examples."""
-    sector_sizes = dict(sorted(examples.groupBy("known_sector").count().collect()))
+    sector_sizes = dict(sorted(examples.groupBy("known_sector").count().take(_MAX_SECTORS + 1)))
+    if len(sector_sizes) > _MAX_SECTORS:
+        raise ValueError(f"The companies have more than {_MAX_SECTORS} different sectors")
     if not sector_sizes:
         return None
-    sectors = list(sector_sizes)
-    # MLlib refuses an empty vocabulary; with a term that never occurs, the model predicts the largest sector.
-    vocabulary = telling_terms(examples, sector_sizes) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    labelled = StringIndexerModel.from_labels(sectors, "known_sector", "label").transform(examples)
-    classifier = NaiveBayes(smoothing=SETTINGS["smoothing"]).fit(vectorizer.transform(labelled))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors)
-    return PipelineModel([vectorizer, classifier, namer])
-
-
-def predict_sectors(model: PipelineModel | None, companies: DataFrame) -> DataFrame:
-    """Add ``predicted_sector`` and the model's ``confidence`` to rows that have ``terms``; nulls without a model."""
+    totals = F.array(*[F.zeroifnull(F.sum(F.col("counts")[place])) for place in range(len(sector_sizes))])
+    vocabulary, found = materialize_and_measure(telling_terms(examples, sector_sizes), size=F.count("*"), totals=totals)
+    return SectorModel(
+        list(sector_sizes),
+        [math.log(size + SETTINGS["smoothing"]) for size in sector_sizes.values()],
+        [math.log(total + SETTINGS["smoothing"] * max(found["size"], 1)) for total in found["totals"]],
+        broadcast_if_few(vocabulary, found["size"]),
+    )
+
+
+def predict_sectors(model: SectorModel | None, companies: DataFrame) -> DataFrame:
+    """Replace each company's ``terms`` by ``predicted_sector`` and the ``confidence``; nulls without a model."""
+    kept = companies.drop("terms").columns
     if model is None:
-        return companies.selectExpr("*", "string(NULL) AS predicted_sector", "double(NULL) AS confidence")
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(companies).select(*companies.columns, "predicted_sector", confidence.alias("confidence"))
+        return companies.selectExpr(*kept, "string(NULL) AS predicted_sector", "double(NULL) AS confidence")
+    uses = join_skewed(companies.select(*kept, F.explode_outer("terms").alias("term")), model.terms, ["term"], "left")
+    # Sums of decimals don't depend on their order, so equal descriptions get exactly equal scores.
+    evidence = [
+        F.sum((F.log(F.col("counts")[place] + SETTINGS["smoothing"]) - total).cast("decimal(12, 9)")).cast("double")
+        for place, total in enumerate(model.log_totals)
+    ]
+    scores = F.array(*[F.zeroifnull(found) + prior for found, prior in zip(evidence, model.log_priors)])
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    sector = F.lit(model.sectors)[F.array_position("scores", best).cast("int") - 1]
+    scored = uses.groupBy(*kept).agg(scores.alias("scores"))
+    return scored.select(*kept, sector.alias("predicted_sector"), (1 / odds).alias("confidence"))
 
 
 @job
@@ -94,9 +114,12 @@ def classify_company_sector(
     companies = materialize(described)
     model = fit_classifier(companies.where(F.col("split_name") == TRAIN))
     predicted = predict_sectors(model, companies)
-    saved = save_model(Warehouse(spark, output_dir), MODEL_NAME, model)
+    saved, settings = save_model(Warehouse(spark, output_dir), MODEL_NAME), {**SETTINGS, "cutoff": str(cutoff)}
+    if model:
+        model.terms.write.parquet(saved.files.path)
+        settings |= {"sectors": model.sectors, "log_priors": model.log_priors, "log_totals": model.log_totals}
     is_right = F.col("predicted_sector") == F.col("known_sector")
     held_out = predicted.where(F.col("split_name") == HELD_OUT)
     score = held_out.agg(F.count("*").alias("rows"), F.avg(is_right.cast("int")).alias("accuracy"))
-    saved.write_card({**SETTINGS, "cutoff": str(cutoff)}, score.first().asDict())
-    return predicted.drop("terms")
+    saved.write_card(settings, score.first().asDict())
+    return predicted

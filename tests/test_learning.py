@@ -1,6 +1,7 @@
 """The models: their accuracy on held-out rows, that those rows never leak into them, and thin training data."""
 
 import json
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.plans.learning import forecast, reranker, sectors
 from marketloom.plans.learning.saved import latest_model
 from marketloom.sql_specs import spec_sql
-from tests.support import at, day, lineage, run_sql, tuples, write_tables
+from tests.support import at, day, lineage, report, run_sql, tuples, write_tables
 
 HELD_OUT_PAIRS = f"""
     SELECT question_id, passage_id, relevant, coalesce(score, 0) AS cosine
@@ -116,6 +117,28 @@ def test_the_next_quarter_is_forecast_as_the_back_test_would_forecast_it(spark,
     assert all(found[quarter] == expected[quarter] for quarter in same_quarters)
 
 
+def test_a_quarter_reported_without_revenue_is_not_forecast(spark, tmp_path):
+    ends = ["2023-03-31", "2023-06-30", "2023-09-30", "2023-12-31", "2024-03-31", "2024-06-30", "2024-09-30"]
+    reports = [report("AAA", end, revenue, 0.0, "QUARTERLY") for end, revenue in zip(ends, [5.0] * 5 + [0.0, None])]
+    ahead = forecast.forecast_next_quarter(spark, write_tables(tmp_path, income_statement_raw=reports))
+    assert tuples(ahead, "fiscal_date_ending", "last_revenue") == [(day("2024-12-31"), 5.0)]
+
+
+def test_forecasts_are_not_clipped(spark):
+    model = SimpleNamespace(transform=lambda rows: rows.withColumn("prediction", F.log(F.lit(10.0))))
+    quarter = spark.createDataFrame([(3.0,)], "naive_revenue double")
+    assert forecast.predict_revenue(quarter, model).first().forecast_revenue == pytest.approx(30)
+
+
+def test_the_classifier_uses_every_telling_term_however_many(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(12_000)), lambda n: F.concat_ws("", "known_sector", n))
+    examples = spark.range(16).withColumn("known_sector", F.lit(["a", "b"])[(F.col("id") % 2).cast("int")])
+    model = sectors.fit_classifier(examples.withColumn("terms", words))
+    assert model.terms.count() == 24_000
+    unseen = spark.createDataFrame([("X", ["b9999"]), ("Y", ["a1", "other"])], "symbol string, terms array<string>")
+    assert tuples(sectors.predict_sectors(model, unseen)) == [("X", "b", pytest.approx(0.9)), ("Y", "a", pytest.approx(0.9))]
+
+
 def test_every_ticker_with_six_quarters_gets_a_positive_forecast(spark, data_dir):
     rows = matched(forecast.forecast_quarterly_revenue(spark, data_dir), data_dir, HELD_OUT_QUARTERS)
     assert (np.isfinite(rows.forecast_revenue) & (rows.forecast_revenue > 0)).all()
