@@ -48,11 +48,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    reads.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter, as JSON or text"
-    )
+    reads, asks = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    for shared in (reads, asks):
+        shared.add_argument("--data-dir", required=shared is reads, help="the folder of the input tables")
+        shared.add_argument("--output-dir", help="the warehouse folder, which holds the published tables")
+        shared.add_argument(
+            "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a value, as JSON or text"
+        )
     returns = argparse.ArgumentParser(add_help=False)
     returns.add_argument("--result-dir", help="write all result rows to this new folder, instead of showing some")
     writes = argparse.ArgumentParser(add_help=False)
@@ -61,7 +63,6 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     run = command("run", _run, reads, returns)
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
-    run.add_argument("--output-dir", help="the warehouse folder, for jobs that publish tables")
 
     load = command("load", _load, writes, returns)
     load.add_argument("--landing-dir", required=True)
@@ -74,14 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--checkpoint-dir", required=True, help="where the stream saves its progress")
     watch.add_argument("--interval", help="keep running at an interval such as '1 minute', instead of stopping")
 
-    command("query", _query, reads, returns).add_argument("sql")
-    execute = command("execute", _execute, reads)
+    query, execute = command("query", _query, asks, returns), command("execute", _execute, asks)
+    query.add_argument("sql")
     execute.add_argument("statements", nargs="+")
     execute.add_argument("--database", help="the database of unqualified table names")
-
-    obsolete = command("obsolete", _obsolete, writes)
-    obsolete.add_argument("table", help="a name such as raw/stock_prices_raw")
-    obsolete.add_argument("--keep", type=int, default=2, help="how many of the latest versions must stay readable")
     return parser
 
 
@@ -140,16 +137,12 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    """Run a SQL query over the input tables; --set fills its :name markers."""
-    _deliver(run_query(build_session(), arguments.data_dir, arguments.sql, dict(arguments.set)), arguments)
+    """Run a SQL query over the input and the published tables; --set fills its :name markers."""
+    parameters = dict(arguments.set)
+    _deliver(run_query(build_session(), arguments.data_dir, arguments.sql, parameters, arguments.output_dir), arguments)
 
 
 def _execute(arguments: argparse.Namespace) -> None:
     """Run SQL statements in order, stopping at the first that fails."""
-    run_statements(build_session(), arguments.data_dir, arguments.statements, arguments.database, dict(arguments.set))
-
-
-def _obsolete(arguments: argparse.Namespace) -> None:
-    """List the folders that only older versions of a table use."""
-    for folder in Warehouse(build_session(), arguments.output_dir).table(arguments.table).obsolete(arguments.keep):
-        print(folder)
+    script = (arguments.statements, arguments.database, dict(arguments.set))
+    run_statements(build_session(), arguments.data_dir, *script, arguments.output_dir)

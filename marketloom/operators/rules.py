@@ -1,18 +1,19 @@
 """Data-quality rules, and counting the rows that break them.
 
-A null in a tested column fails ``not_null`` and passes every other rule, so that one defect is
-reported once.
+A null in a tested column fails ``not_null`` and ``FoundOnce`` and passes every other rule, so that one
+defect is reported once.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_skewed
 from marketloom.operators.keys import has_null
 from marketloom.operators.merge import union_all
 
@@ -29,6 +30,9 @@ class RowRule:
     table: str
     holds: Column
 
+    def failing_rows(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
+        return read_table(self.table).where(~self.holds)
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -42,6 +46,9 @@ class Unique:
         counts = read_table(self.table).groupBy(*self.columns).agg(F.count("*").alias("_rows"))
         return counts.withColumn("_fails", (F.col("_rows") > 1) & ~has_null(self.columns))
 
+    def failing_rows(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
+        return _with_failing_value(read_table(self.table), self.value_counts(read_table), self.columns)
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -60,8 +67,47 @@ class ForeignKey:
         matched = counts.join(parents, F.col(self.column) == F.col("_parent"), "left")
         return matched.withColumn("_fails", F.isnotnull(self.column) & F.isnull("_parent"))
 
+    def failing_rows(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
+        return _with_failing_value(read_table(self.table), self.value_counts(read_table), [self.column])
+
+
+@dataclass(frozen=True, eq=False)
+class FoundOnce:
+    """Each row is found in exactly one of the ``parent_tables``, among their rows that meet ``parent_filter``.
+
+    ``key`` gives, for each column of the parents, the expression over this table that it must equal.
+    """
+
+    name: str
+    table: str
+    key: Mapping[str, Column]
+    parent_tables: Sequence[str]
+    parent_filter: Column | str = "true"
+
+    def _values(self) -> dict[str, Column]:
+        return {f"_{column}": value for column, value in self.key.items()}
+
+    def value_counts(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
+        names = list(self._values())
+        own = read_table(self.table).select(*self.key.values(), F.lit(None)).toDF(*names, "_parent")
+        parents = [
+            read_table(table).where(self.parent_filter).select(*self.key, F.lit(place)).toDF(*own.columns)
+            for place, table in enumerate(self.parent_tables)
+        ]
+        in_one_parent = (F.min("_parent") == F.max("_parent")).eqNullSafe(True) & ~has_null(names)
+        values = union_all([own, *parents]).groupBy(*names)
+        return values.agg(F.count_if(F.isnull("_parent")).alias("_rows"), (~in_one_parent).alias("_fails"))
+
+    def failing_rows(self, read_table: Callable[[str], DataFrame]) -> DataFrame:
+        rows, names = read_table(self.table).withColumns(self._values()), list(self._values())
+        return _with_failing_value(rows, self.value_counts(read_table), names).drop(*names)
+
+
+Rule = RowRule | Unique | ForeignKey | FoundOnce
+
 
-Rule = RowRule | Unique | ForeignKey
+def _with_failing_value(rows: DataFrame, value_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return join_skewed(rows, value_counts.where("_fails").select(*columns), columns, "left_semi")
 
 
 def not_null(name: str, table: str, column: str) -> RowRule:
@@ -95,7 +141,7 @@ def check_rules(spark: SparkSession, read_table: Callable[[str], DataFrame], rul
                 row_rules[rule.table].append(rule)
             else:
                 results.append(_total(rule, rule.value_counts(read_table)))
-        except (AnalysisException, LookupError) as error:
+        except (AnalysisException, LookupError, FileNotFoundError) as error:
             logger.error("Rule %s can't be evaluated: %s", rule.name, error)
             broken.append((rule.name, rule.table, None, None))
     results += [_scan(table, read_table(table), of_table) for table, of_table in row_rules.items()]

@@ -1,11 +1,16 @@
-"""Two worked examples of an analyst's own SQL: a query with a parameter, and a script that changes tables."""
+"""Worked examples of an analyst's own SQL: queries over stored and published tables, and a script."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.jobs import job
 from marketloom.operators.merge import union_all
+from marketloom.plans.ingestion.lineage import Run
+from marketloom.plans.layers.build import build_layers
+from marketloom.plans.monitoring.audit import load_audit
+from marketloom.session import run_together
 from marketloom.sources.catalog import create_database, run_query, run_statements
+from marketloom.sources.warehouse import Warehouse
 
 SECTOR_SUMMARY_QUERY = """
     WITH bars AS (
@@ -28,6 +33,30 @@ SECTOR_SUMMARY_QUERY = """
     GROUP BY 1, 2
 """
 
+PRICE_LEDGER_QUERY = """
+    WITH entries (ledger_date, kind, inserted_count) AS (
+        SELECT trade_date, if(response_id IS NOT NULL AND loaded_at >= :loaded_since, 'loaded', 'stored'), NULL
+        FROM stock_prices_raw
+        UNION ALL SELECT trade_date, 'clean', NULL FROM silver_stock_prices
+        UNION ALL SELECT trade_date, 'rejected bar', NULL FROM quarantine_rejected_prices
+        UNION ALL SELECT last_trade_date, 'profile', NULL FROM gold_company_profiles
+        UNION ALL SELECT date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400))), 'rejected response', NULL
+        FROM quarantine_prices_responses
+        UNION ALL SELECT run_date, 'audit', inserted_count FROM audit_loads WHERE table_name = 'stock_prices_raw'
+    )
+    SELECT ledger_date,
+           count_if(kind IN ('loaded', 'stored')) AS raw_bars,
+           count_if(kind = 'loaded') AS loaded_bars,
+           count_if(kind = 'clean') AS clean_bars,
+           count_if(kind = 'rejected bar') AS rejected_bars,
+           count_if(kind = 'profile') AS profile_count,
+           count_if(kind = 'rejected response') AS rejected_responses,
+           max(inserted_count) AS inserted_count
+    FROM entries
+    WHERE ledger_date IS NOT NULL
+    GROUP BY ledger_date
+"""
+
 # Parquet tables have no DELETE, so the script rewrites annual_results from the work table instead.
 ANNUAL_RESULTS_SCRIPT = (
     "DROP TABLE IF EXISTS annual_work",
@@ -69,3 +98,17 @@ def sql_script_annual_results(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in ("annual_results", "annual_losses")
     )
+
+
+@job
+def sql_over_loaded_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sql: str = PRICE_LEDGER_QUERY
+) -> DataFrame:
+    """Load and audit, then run SQL over all published tables; by default, a daily ledger of prices through the layers.
+
+    ``:loaded_since`` in the text is the time at which this load began. To ask without loading, use ``run_query``.
+    """
+    warehouse, began = Warehouse(spark, output_dir), Run().loaded_at
+    folder = warehouse.root.path
+    run_together(spark, lambda: build_layers(warehouse, data_dir), lambda: load_audit(spark, data_dir, folder))
+    return run_query(spark, data_dir, sql, {"loaded_since": began}, folder)

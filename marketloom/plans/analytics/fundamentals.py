@@ -51,7 +51,7 @@ def trailing_year_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def valuation_as_of(spark: SparkSession, data_dir: str, lag_days: int = 45) -> DataFrame:
+def valuation_as_of(spark: SparkSession, data_dir: str, lag_days: int = 45, bars_table: str | None = None) -> DataFrame:
     """Value every company on every trading day against the trailing results that were due by then.
 
     A quarter counts only from ``lag_days`` after its end, so that no day looks ahead to unpublished figures.
@@ -64,7 +64,7 @@ def valuation_as_of(spark: SparkSession, data_dir: str, lag_days: int = 45) -> D
         F.col("symbol").alias("ticker"),
         number_member(F.try_parse_json("raw_payload"), "SharesOutstanding").alias("shares"),
     )
-    bars = read_clean_bars(spark, data_dir).select(*BAR_KEY, "close_price")
+    bars = read_clean_bars(spark, data_dir, bars_table).select(*BAR_KEY, "close_price")
     value = F.when(F.col("shares") > 0, F.col("close_price") * F.col("shares"))
     return (
         join_as_of(bars, results, ["ticker"], "trade_date", "due_date")

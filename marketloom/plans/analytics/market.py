@@ -37,9 +37,9 @@ def sector_levels(returns: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 @job
-def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_index(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """Build a daily equal-weighted price index for every known sector."""
-    return sector_levels(read_returns(spark, data_dir), read_classification(spark, data_dir, "sector"))
+    return sector_levels(read_returns(spark, data_dir, bars_table), read_classification(spark, data_dir, "sector"))
 
 
 def regress_on_market(returns: DataFrame, min_returns: int = 30) -> DataFrame:
@@ -65,17 +65,19 @@ def regress_on_market(returns: DataFrame, min_returns: int = 30) -> DataFrame:
 
 
 @job
-def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_beta(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """Estimate each ticker's beta from its cleaned prices, beside the beta that the service reports."""
     companies = read_current(spark, data_dir, COMPANY_OVERVIEW)
     reported = companies.select(F.col("symbol").alias("ticker"), F.col("beta").alias("reported_beta"))
-    return regress_on_market(read_returns(spark, data_dir)).join(reported, "ticker", "left")
+    return regress_on_market(read_returns(spark, data_dir, bars_table)).join(reported, "ticker", "left")
 
 
 @job
-def correlated_peers(spark: SparkSession, data_dir: str, peers: int = 5, min_days: int = 60) -> DataFrame:
+def correlated_peers(
+    spark: SparkSession, data_dir: str, peers: int = 5, min_days: int = 60, bars_table: str | None = None
+) -> DataFrame:
     """Find, for each company, those in its industry whose daily returns move most like its own."""
-    returns = read_returns(spark, data_dir).select("ticker", "trade_date", "daily_return")
+    returns = read_returns(spark, data_dir, bars_table).select("ticker", "trade_date", "daily_return")
     industries = read_classification(spark, data_dir, "industry")
     best = most_correlated(returns.toDF("name", "day", "value"), industries.toDF("name", "group"), peers, min_days)
     named = best.withColumnsRenamed({"name": "ticker", "peer": "peer_ticker", "group": "industry"})

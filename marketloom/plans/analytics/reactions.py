@@ -34,13 +34,19 @@ def closes_around(filing_days: DataFrame, bars: DataFrame, max_days: int) -> Dat
 
 
 @job
-def filing_price_reaction(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
+def filing_price_reaction(
+    spark: SparkSession,
+    data_dir: str,
+    max_days: int = 7,
+    bars_table: str | None = None,
+    filings_table: str | None = None,
+) -> DataFrame:
     """For each cleaned filing, the return from the last close before it to the first after, and its sector's.
 
     Returns are worked out once per ticker and day, however many filings share them.
     """
-    filings = materialize(read_clean_filings(spark, data_dir).select("filing_id", "ticker", "form_type", "filed_date"))
-    bars = read_clean_bars(spark, data_dir)
+    filings = materialize(read_clean_filings(spark, data_dir, filings_table).select("filing_id", "ticker", "form_type", "filed_date"))
+    bars = read_clean_bars(spark, data_dir, bars_table)
     sectors = read_classification(spark, data_dir, "sector")
     levels = sector_levels(daily_returns(bars), sectors).select("sector", "trade_date", "index_level")
 

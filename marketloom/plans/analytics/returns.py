@@ -1,4 +1,7 @@
-"""Each ticker's own history: returns, trends and drawdowns. Prices aren't adjusted for splits."""
+"""Each ticker's own history: returns, trends and drawdowns.
+
+Prices are taken as they come. To allow for splits, name the table of ``split_adjusted_prices`` as ``bars_table``.
+"""
 
 import math
 
@@ -23,9 +26,9 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, "close_price", change.alias("daily_return"))
 
 
-def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_returns(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """The daily returns of all cleaned bars but each ticker's first."""
-    return daily_returns(read_clean_bars(spark, data_dir)).where(F.isnotnull("daily_return"))
+    return daily_returns(read_clean_bars(spark, data_dir, bars_table)).where(F.isnotnull("daily_return"))
 
 
 def with_trends(returns: DataFrame, span: int = 20) -> DataFrame:
@@ -43,9 +46,9 @@ def with_trends(returns: DataFrame, span: int = 20) -> DataFrame:
 
 
 @job
-def daily_returns_and_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns_and_trends(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """Every cleaned bar with its return, 20-bar moving averages and 20-bar volatility."""
-    return with_trends(daily_returns(read_clean_bars(spark, data_dir)))
+    return with_trends(daily_returns(read_clean_bars(spark, data_dir, bars_table)))
 
 
 def worst_drawdowns(bars: DataFrame) -> DataFrame:
@@ -76,6 +79,6 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
 
 
 @job
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """Find each ticker's worst fall from a peak, and the day on which it regained that peak, if it has."""
-    return worst_drawdowns(read_clean_bars(spark, data_dir))
+    return worst_drawdowns(read_clean_bars(spark, data_dir, bars_table))

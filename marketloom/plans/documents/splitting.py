@@ -32,16 +32,20 @@ def split_sections(filings: DataFrame) -> DataFrame:
 
 
 @job
-def filing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_sections(spark: SparkSession, data_dir: str, filings_table: str | None = None) -> DataFrame:
     """Split the cleaned filings into their items, so that one such as the risks can be read and cited alone."""
-    return split_sections(read_clean_filings(spark, data_dir))
+    return split_sections(read_clean_filings(spark, data_dir, filings_table))
 
 
 @job
 def chunk_filings(
-    spark: SparkSession, data_dir: str, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    size: int = CHUNK_WORDS,
+    overlap: int = OVERLAP_WORDS,
+    filings_table: str | None = None,
 ) -> DataFrame:
     """Cut the cleaned filings into windows of ``size`` words, of which neighbours share ``overlap``."""
-    filings = read_clean_filings(spark, data_dir).select("filing_id", "ticker", "clean_text")
+    filings = read_clean_filings(spark, data_dir, filings_table).select("filing_id", "ticker", "clean_text")
     chunks = chunk_texts(filings, "clean_text", size, overlap)
     return chunks.select("filing_id", "chunk_no", "ticker", "first_word", "word_count", "chunk_text")

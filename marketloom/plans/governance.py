@@ -23,10 +23,13 @@ CONTACT_POLICY: MaskingPolicy = {
 
 @job
 def row_access_market_data(
-    spark: SparkSession, data_dir: str, roles: Sequence[str] = ("research", "trainee", "guest")
+    spark: SparkSession,
+    data_dir: str,
+    roles: Sequence[str] = ("research", "trainee", "guest"),
+    bars_table: str | None = None,
 ) -> DataFrame:
     """The cleaned bars that each role may see. A role without an active grant for a ticker sees none of it."""
-    bars = read_clean_bars(spark, data_dir).select(*BAR_KEY, "close_price", "volume")
+    bars = read_clean_bars(spark, data_dir, bars_table).select(*BAR_KEY, "close_price", "volume")
     return visible_rows(bars, read_input(spark, data_dir, ACCESS_GRANTS), roles)
 
 
@@ -44,7 +47,7 @@ def mask_filing_contacts(
 
 
 @job
-def redact_filing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def redact_filing_text(spark: SparkSession, data_dir: str, filings_table: str | None = None) -> DataFrame:
     """The cleaned filings with e-mail addresses and phone numbers blanked out, and how many there were."""
-    texts = read_clean_filings(spark, data_dir).select("filing_id", F.col("clean_text").alias("redacted_text"))
+    texts = read_clean_filings(spark, data_dir, filings_table).select("filing_id", F.col("clean_text").alias("redacted_text"))
     return redact_contacts(texts, "redacted_text")

@@ -11,7 +11,7 @@ from marketloom.jobs import job
 from marketloom.operators.keys import first_per_key, has_null
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import BAR_KEY, BAR_VALUES, MARKET_DATA, PRICES
-from marketloom.sources.warehouse import Warehouse
+from marketloom.sources.warehouse import Warehouse, read_published
 
 CLEAN_BARS_TABLE = "silver/market_data"
 REJECTED_BARS_TABLE = "quarantine/rejected_bars"
@@ -60,8 +60,10 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return latest_bar_versions(standardize_bars(dated)).where(F.isnull("reject_reason")).select(*CLEAN_COLUMNS)
 
 
-def read_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned bars of the delivered market data."""
+def read_clean_bars(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
+    """The bars published in the folder ``bars_table``, cleaned or adjusted; or else the market data, cleaned now."""
+    if bars_table:
+        return read_published(spark, bars_table)
     return clean_bars(read_input(spark, data_dir, MARKET_DATA))
 
 

@@ -50,6 +50,13 @@ def build_gold_layer(warehouse: Warehouse) -> None:
         version.publish()
 
 
+def build_layers(warehouse: Warehouse, data_dir: str) -> None:
+    """Publish the raw, silver and gold layers in order."""
+    build_raw_layer(warehouse, data_dir)
+    build_silver_layer(warehouse)
+    build_gold_layer(warehouse)
+
+
 @job
 def build_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the raw, silver and gold layers in order, and return each company's headline figures.
@@ -57,9 +64,7 @@ def build_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None
     Every table is tested for unique, non-null keys before it is published; a failure stops the later layers.
     """
     warehouse = Warehouse(spark, output_dir)
-    build_raw_layer(warehouse, data_dir)
-    build_silver_layer(warehouse)
-    build_gold_layer(warehouse)
+    build_layers(warehouse, data_dir)
 
     symbol = F.col("ticker").alias("symbol")
     bar_counts = warehouse.read(CLEAN_PRICES_TABLE).groupBy(symbol).agg(F.count("*").alias("clean_bar_count"))

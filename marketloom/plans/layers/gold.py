@@ -63,11 +63,11 @@ def company_profiles(companies: DataFrame, bars: DataFrame, reports: DataFrame)
     )
 
 
-def read_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_company_profiles(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """The profiles of the stored companies."""
     companies = read_current(spark, data_dir, COMPANY_OVERVIEW)
     reports = read_input(spark, data_dir, INCOME_STATEMENTS)
-    return company_profiles(companies, read_clean_bars(spark, data_dir), reports)
+    return company_profiles(companies, read_clean_bars(spark, data_dir, bars_table), reports)
 
 
 @job
@@ -78,6 +78,8 @@ def gold_financial_metrics(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def gold_company_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_company_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bars_table: str | None = None
+) -> DataFrame:
     """Write the profile table: every company with its latest cleaned bar and its latest annual report."""
-    return Warehouse(spark, output_dir).write(PROFILES_TABLE, read_company_profiles(spark, data_dir))
+    return Warehouse(spark, output_dir).write(PROFILES_TABLE, read_company_profiles(spark, data_dir, bars_table))

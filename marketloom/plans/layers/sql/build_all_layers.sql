@@ -1,10 +1,5 @@
--- The silver and gold rules applied to the merged tables, which stand in under the stored tables' names.
-WITH merged_prices AS (${merged_prices}),
-merged_companies AS (${merged_companies}),
-merged_reports AS (${merged_reports}),
-market_data_raw AS (SELECT * REPLACE (coalesce(loaded_at, 'infinity') AS loaded_at) FROM merged_prices),
-company_overview_raw AS (SELECT * FROM merged_companies),
-income_statement_raw AS (SELECT * FROM merged_reports),
+-- The silver and gold rules applied to the merged tables.
+WITH ${loaded_tables},
 bar_counts AS (SELECT ticker AS symbol, count(*) AS bars FROM (${silver_market_data}) GROUP BY ticker)
 SELECT symbol, company_name, sector, last_trade_date, last_close, coalesce(bars, 0) AS clean_bar_count,
     p.fiscal_date_ending, p.total_revenue, net_margin, revenue_growth

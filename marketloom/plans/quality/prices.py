@@ -48,12 +48,12 @@ def find_gaps(bars: DataFrame) -> DataFrame:
 
 
 @job
-def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_gaps(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """List the holes in each ticker's cleaned history as date ranges to fetch again.
 
     A day is missing only if some other ticker has a bar on it, so weekends and holidays never are.
     """
-    return find_gaps(read_clean_bars(spark, data_dir))
+    return find_gaps(read_clean_bars(spark, data_dir, bars_table))
 
 
 def find_outliers(bars: DataFrame, reach: int = 5, min_bars: int = 5, factor: float = 2.0) -> DataFrame:
@@ -76,6 +76,6 @@ def find_outliers(bars: DataFrame, reach: int = 5, min_bars: int = 5, factor: fl
 
 
 @job
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """Flag likely bad ticks: closes more than twice, or less than half, the median of the bars around them."""
-    return find_outliers(read_clean_bars(spark, data_dir))
+    return find_outliers(read_clean_bars(spark, data_dir, bars_table))

@@ -56,7 +56,7 @@ def annual_quarter_reconciliation(spark: SparkSession, data_dir: str, tolerance:
 
 
 @job
-def year_range_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_range_reconciliation(spark: SparkSession, data_dir: str, bars_table: str | None = None) -> DataFrame:
     """Check that the cleaned bars of the 52 weeks up to each overview stay within the range that it reports."""
     reported = read_current(spark, data_dir, COMPANY_OVERVIEW).select(
         "symbol",
@@ -66,7 +66,7 @@ def year_range_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_year = F.datediff("as_of_date", "trade_date").between(0, 52 * 7 - 1)
     ranges = (
-        reported.join(read_clean_bars(spark, data_dir), (F.col("symbol") == F.col("ticker")) & in_year, "left")
+        reported.join(read_clean_bars(spark, data_dir, bars_table), (F.col("symbol") == F.col("ticker")) & in_year, "left")
         .groupBy(*reported.columns)
         .agg(
             F.max("high_price").alias("observed_high"),
@@ -83,28 +83,34 @@ def year_range_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which the service's prices and the delivered files, both cleaned, disagree.
 
-    Either their close or volume is DIFFERENT, or the bar is ONLY_SERVICE or ONLY_FILES. The sources keep
-    histories of different lengths, so a bar is only missed between the first and last that a source has.
+    Their close or volume is DIFFERENT, or one source lacks the bar. Then the status says why, here for the files:
+    ONLY_SERVICE for a hole in their history of the ticker, BEFORE_FILES or AFTER_FILES for a day outside it, as
+    when they have stopped coming, and NEVER_IN_FILES for a ticker that they lack altogether.
     """
 
     def cleaned(table: TableSpec, source: str) -> DataFrame:
         bars = clean_bars(read_input(spark, data_dir, table)).select(*BAR_KEY, "close_price", "volume")
         return bars.toDF(*BAR_KEY, f"{source}_close", f"{source}_volume")
 
-    def is_covered_by(source: str) -> Column:
-        own_day = F.when(F.isnotnull(f"{source}_close"), F.col("trade_date"))
-        history = Window.partitionBy("ticker")
-        return F.col("trade_date").between(F.min(own_day).over(history), F.max(own_day).over(history))
+    def missing_from(source: str, name: str, hole: str) -> Column:
+        day, history = F.col("trade_date"), Window.partitionBy("ticker")
+        own_day = F.when(F.isnotnull(f"{source}_close"), day)
+        return (
+            F.when(F.min(own_day).over(history).isNull(), f"NEVER_IN_{name}")
+            .when(day < F.min(own_day).over(history), f"BEFORE_{name}")
+            .when(day > F.max(own_day).over(history), f"AFTER_{name}")
+            .otherwise(hole)
+        )
 
     status = (
-        F.when(F.isnull("file_close"), "ONLY_SERVICE")
-        .when(F.isnull("service_close"), "ONLY_FILES")
+        F.when(F.isnull("file_close"), missing_from("file", "FILES", "ONLY_SERVICE"))
+        .when(F.isnull("service_close"), missing_from("service", "SERVICE", "ONLY_FILES"))
         .when(F.expr("service_close <> file_close OR service_volume <> file_volume"), "DIFFERENT")
     )
     return (
         cleaned(STOCK_PRICES, "service")
         .join(cleaned(MARKET_DATA, "file"), list(BAR_KEY), "full")
-        .withColumn("status", F.when(is_covered_by("service") & is_covered_by("file"), status))
+        .withColumn("status", status)
         .where(F.isnotnull("status"))
         .select(*BAR_KEY, "status", "service_close", "file_close", "service_volume", "file_volume")
         .withColumn("close_difference", growth(F.col("file_close"), F.col("service_close")))

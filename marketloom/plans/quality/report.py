@@ -47,12 +47,16 @@ def standard_rules() -> list[Rule]:
 def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
-    """Count the rows, as stored, that break each rule, and write the report. Defaults to the standard rules."""
+    """Count the rows, as stored, that break each rule, and write the report. Defaults to the standard rules.
+
+    A rule names an input table, or a table published in the warehouse such as ``silver/market_data``.
+    """
+    warehouse = Warehouse(spark, output_dir)
     tables = {table.name: table for table in schemas.ALL_TABLES}
 
     @cache
     def read_table(name: str) -> DataFrame:
-        return read_input(spark, data_dir, tables[name])
+        return read_input(spark, data_dir, tables[name]) if name in tables else warehouse.read(name)
 
     report = check_rules(spark, read_table, standard_rules() if rules is None else rules)
-    return Warehouse(spark, output_dir).write("audit/quality_report", report)
+    return warehouse.write("audit/quality_report", report)

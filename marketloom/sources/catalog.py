@@ -1,9 +1,10 @@
 """Named tables in Spark's catalog: running a caller's SQL on them and appending to them in bulk."""
 
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,28 +15,36 @@ from marketloom.operators.merge import conform
 from marketloom.sources.inputs import input_location, read_input
 from marketloom.sources.schemas import ALL_TABLES
 from marketloom.sources.scratch import new_folder
+from marketloom.sources.warehouse import Warehouse
 
 # Views and the current database belong to the whole session, so callers in different threads take turns.
 _SESSION_NAMES = threading.Lock()
 
 
-def register_inputs(spark: SparkSession, data_dir: str) -> None:
-    """Make every input table in ``data_dir`` available to this session's SQL under its own name."""
-    for table in ALL_TABLES:
-        if input_location(spark, data_dir, table).exists():
-            read_input(spark, data_dir, table).createOrReplaceTempView(table.name)
+def sql_tables(spark: SparkSession, data_dir: str | None, output_dir: str | None) -> dict[str, DataFrame]:
+    """The input tables in ``data_dir`` and the tables published in ``output_dir``, by their names in SQL.
+
+    A published table such as ``silver/filings`` is called ``silver_filings``. A raw table that loads have published
+    also takes over the name of the stored table that it started from.
+    """
+    inputs = [table for table in ALL_TABLES if data_dir and input_location(spark, data_dir, table).exists()]
+    tables = {table.name: read_input(spark, data_dir, table) for table in inputs}
+    if output_dir:
+        warehouse = Warehouse(spark, output_dir)
+        tables |= {re.sub(r"\W", "_", name): warehouse.read(name) for name in warehouse.table_names()}
+    return tables | {table.name: tables[f"raw_{table.name}"] for table in ALL_TABLES if f"raw_{table.name}" in tables}
 
 
 @contextmanager
-def _names_from(spark: SparkSession, data_dir: str, database: str | None = None) -> Iterator[None]:
-    with _SESSION_NAMES:
-        register_inputs(spark, data_dir)
-        previous = spark.catalog.currentDatabase()
-        spark.catalog.setCurrentDatabase(database or previous)
-        try:
-            yield
-        finally:
-            spark.catalog.setCurrentDatabase(previous)
+def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame], database: str | None = None) -> Iterator[None]:
+    with _SESSION_NAMES, ExitStack() as undo:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+            undo.callback(spark.catalog.dropTempView, name)
+        if database:
+            undo.callback(spark.catalog.setCurrentDatabase, spark.catalog.currentDatabase())
+            spark.catalog.setCurrentDatabase(database)
+        yield
 
 
 def create_database(spark: SparkSession) -> str:
@@ -46,25 +55,30 @@ def create_database(spark: SparkSession) -> str:
 
 
 def run_query(
-    spark: SparkSession, data_dir: str, sql: str, parameters: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    sql: str,
+    parameters: Mapping[str, Any] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Run one SQL query over the input tables. ``:name`` markers are bound, never pasted into the text."""
-    with _names_from(spark, data_dir):
+    """Run one SQL query over the ``sql_tables``. ``:name`` markers are bound, never pasted into the text."""
+    with _as_views(spark, sql_tables(spark, data_dir, output_dir)):
         return spark.sql(sql, args=dict(parameters or {}))
 
 
 def run_statements(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     statements: Iterable[str],
     database: str | None = None,
     parameters: Mapping[str, Any] | None = None,
+    output_dir: str | None = None,
 ) -> None:
     """Run table definitions and row changes in order, stopping at the first that fails.
 
-    Table names that are neither input tables nor qualified belong to ``database``.
+    Table names that are neither ``sql_tables`` nor qualified belong to ``database``.
     """
-    with _names_from(spark, data_dir, database):
+    with _as_views(spark, sql_tables(spark, data_dir, output_dir), database):
         for number, statement in enumerate(statements, start=1):
             try:
                 spark.sql(statement, args=dict(parameters or {}))

@@ -197,6 +197,16 @@ ACCESS_GRANTS = TableSpec(
     "access_grants",
     {"role_name": "string", "ticker": "string", "granted_at": "timestamp", "revoked_at": "timestamp"},
 )
+CORPORATE_ACTIONS = TableSpec(
+    "corporate_actions",
+    {
+        "action_id": "bigint",
+        "ticker": "string",
+        "effective_date": "date",
+        "split_ratio": "double",
+        "announced_at": "timestamp",
+    },
+)
 
 MERGE_TARGETS = (STOCK_PRICES, COMPANY_OVERVIEW, INCOME_STATEMENTS, ECONOMIC_INDICATORS)
 RAW_TABLES = (*MERGE_TARGETS, MARKET_DATA)
@@ -209,4 +219,5 @@ ALL_TABLES = (
     ANALYST_QUESTIONS,
     RELEVANCE_LABELS,
     ACCESS_GRANTS,
+    CORPORATE_ACTIONS,
 )

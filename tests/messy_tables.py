@@ -51,6 +51,7 @@ def messy_tables(seed):
         "analyst_questions": maker.questions(),
         "relevance_labels": maker.labels(),
         "access_grants": maker.grants(),
+        "corporate_actions": maker.notices(),
     }
 
 
@@ -304,3 +305,16 @@ class _Maker(random.Random):
             }
             for _ in range(40)
         ]
+
+    def notices(self):
+        days = ["2024-07-20", "2024-09-21", "2024-09-25", "2024-10-05", "2024-12-31", "2025-01-01"]
+        return [
+            {
+                "action_id": action_id,
+                "ticker": self.ticker(None),
+                "effective_date": self.mostly(day(self.choice(days)), [None]),
+                "split_ratio": self.mostly(self.choice([2.0, 0.25, 4.0, 1.0]), [None, 0.0, -2.0, NAN, INF], 0.3),
+                "announced_at": at(self.choice(["2024-07-01", "2024-07-02"])),
+            }
+            for action_id in self.sample(range(100), 70)
+        ]

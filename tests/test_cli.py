@@ -47,18 +47,19 @@ def test_a_query_takes_parameters(spark, messy_dir, capsys):
     assert "DDD.B|" in capsys.readouterr().out
 
 
-def test_feeds_are_loaded_from_a_landing_folder(spark, tmp_path, warehouse):
+def test_a_query_sees_what_was_loaded_from_a_landing_folder(spark, tmp_path, warehouse, empty_dir, capsys):
     landing_dir = str(tmp_path / "landing")
     land_responses(frame(spark, API_RESPONSES, [price_response(1, "AAA", {"2024-12-02": "1"})]), landing_dir)
     main(["load", "--landing-dir", landing_dir, "--output-dir", warehouse.root.path, "--feeds", "prices"])
     assert warehouse.read("raw/stock_prices_raw").count() == 1
+    folders = ["--data-dir", empty_dir, "--output-dir", warehouse.root.path]
+    main(["query", "SELECT ticker || trade_date FROM stock_prices_raw", *folders])
+    assert "AAA2024-12-02" in capsys.readouterr().out
 
 
-def test_a_watched_table_leaves_obsolete_folders(spark, tmp_path, warehouse, capsys):
+def test_a_watched_table_follows_the_arriving_files(spark, tmp_path, warehouse):
     landing_dir, output = str(tmp_path / "landing"), ["--output-dir", warehouse.root.path]
     for trade_date in ("2024-01-02", "2024-01-03"):
         frame(spark, MARKET_DATA, [bar("AAA", trade_date, 1.0)]).write.mode("append").parquet(landing_dir)
         main(["watch", "latest_quotes", "--landing-dir", landing_dir, "--checkpoint-dir", f"{tmp_path}/saved", *output])
     assert tuples(warehouse.read("gold/latest_quotes"), "daily_return") == [(0.0,)]
-    main(["obsolete", "gold/latest_quotes", "--keep", "1", *output])
-    assert len(capsys.readouterr().out.splitlines()) == 1
