@@ -5,7 +5,7 @@ question, so the shuffle holds at most ``k`` rows per question and task.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np

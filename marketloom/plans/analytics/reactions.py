@@ -45,7 +45,8 @@ def filing_price_reaction(
 
     Returns are worked out once per ticker and day, however many filings share them.
     """
-    filings = materialize(read_clean_filings(spark, data_dir, filings_table).select("filing_id", "ticker", "form_type", "filed_date"))
+    filings = read_clean_filings(spark, data_dir, filings_table)
+    filings = materialize(filings.select("filing_id", "ticker", "form_type", "filed_date"))
     bars = read_clean_bars(spark, data_dir, bars_table)
     sectors = read_classification(spark, data_dir, "sector")
     levels = sector_levels(daily_returns(bars), sectors).select("sector", "trade_date", "index_level")

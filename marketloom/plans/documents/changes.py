@@ -26,7 +26,7 @@ def filing_items(filings: DataFrame) -> DataFrame:
     """The ``text`` of each filing's items; an item whose heading recurs has all its sections in order."""
     sections = F.sort_array(F.collect_list(F.struct("section_no", "section_text")))["section_text"]
     numbered = split_sections(filings).where(F.isnotnull("item_code"))
-    return numbered.repartition("filing_id").groupBy("filing_id", "item_code").agg(F.array_join(sections, " ").alias("text"))
+    return numbered.groupBy("filing_id", "item_code").agg(F.array_join(sections, " ").alias("text"))
 
 
 def compare_items(items: DataFrame, pairs: DataFrame) -> DataFrame:

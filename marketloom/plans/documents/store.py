@@ -120,10 +120,11 @@ def embed_chunks_with_model(
     """
     warehouse = Warehouse(spark, output_dir)
     model_name = model_name or ("custom" if load_encoder else "latent_semantic")
-    filings = read_clean_filings(spark, data_dir, filings_table).select("filing_id", "ticker", "form_type", "clean_text")
+    filings = read_clean_filings(spark, data_dir, filings_table)
     chunks = chunk_texts(filings, "clean_text").select("filing_id", "chunk_no", "ticker", "form_type", "chunk_text")
     if load_encoder is None:
-        load_encoder = latent_encoder(warehouse.write(LATENT_MODEL_TABLE, fit_latent_model(chunks.select("chunk_text"))))
+        model = warehouse.write(LATENT_MODEL_TABLE, fit_latent_model(chunks.select("chunk_text")))
+        load_encoder = latent_encoder(model)
     embedding = model_embedding("chunk_text", load_encoder)
     embedded = chunks.withColumns({"model_name": F.lit(model_name), "embedding": embedding})
     return warehouse.write(f"{EMBEDDINGS_TABLE}_{model_name}", embedded)

@@ -49,5 +49,6 @@ def mask_filing_contacts(
 @job
 def redact_filing_text(spark: SparkSession, data_dir: str, filings_table: str | None = None) -> DataFrame:
     """The cleaned filings with e-mail addresses and phone numbers blanked out, and how many there were."""
-    texts = read_clean_filings(spark, data_dir, filings_table).select("filing_id", F.col("clean_text").alias("redacted_text"))
+    filings = read_clean_filings(spark, data_dir, filings_table)
+    texts = filings.select("filing_id", F.col("clean_text").alias("redacted_text"))
     return redact_contacts(texts, "redacted_text")

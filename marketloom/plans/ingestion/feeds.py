@@ -11,7 +11,7 @@ A map keeps an absent member apart from a null one, which a typed struct would n
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -206,11 +206,11 @@ class ArrayFeed(Feed):
         """The elements of all the arrays, each converted with its array's name and its place, from one parse."""
         parsed = F.from_json(body, ", ".join(f"`{name}` array<{element_type}>" for name in self.containers))
 
-        def converted(arrays: Column, name: str) -> Column:
-            return F.transform(arrays[name], lambda element, place: convert(name, element, place))
+        def converted(arrays: Column) -> Column:
+            return F.concat(*[F.transform(arrays[name], partial(convert, name)) for name in self.containers])
 
         # As the argument of a function the parsed body is evaluated once, where each use would evaluate it again.
-        return F.transform(F.array(parsed), lambda arrays: F.concat(*[converted(arrays, n) for n in self.containers]))[0]
+        return F.transform(F.array(parsed), converted)[0]
 
     def date_text(self, members: Column) -> Column:
         """A record's date as it was sent."""

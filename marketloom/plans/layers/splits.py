@@ -67,4 +67,5 @@ def split_adjusted_prices(
 
     Splits come from the notices alone and are never guessed from prices. The cleaned table stays unadjusted.
     """
-    return Warehouse(spark, output_dir).write(ADJUSTED_BARS_TABLE, read_adjusted_bars(spark, data_dir, as_of, bars_table))
+    adjusted = read_adjusted_bars(spark, data_dir, as_of, bars_table)
+    return Warehouse(spark, output_dir).write(ADJUSTED_BARS_TABLE, adjusted)

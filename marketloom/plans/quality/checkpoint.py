@@ -38,9 +38,10 @@ def layer_rules() -> list[Rule]:
         return FoundOnce(name, table, {"symbol": F.col("ticker")}, [PROFILES_TABLE])
 
     standard_key = {"ticker": standard_ticker("ticker"), "trade_date": F.col("trade_date")}
+    kept_or_rejected = [CLEAN_PRICES_TABLE, REJECTED_PRICES_TABLE]
     is_embedded = F.exists("embedding", lambda value: value != 0)
     return [
-        FoundOnce("bar_accounted", f"raw/{STOCK_PRICES.name}", standard_key, [CLEAN_PRICES_TABLE, REJECTED_PRICES_TABLE]),
+        FoundOnce("bar_accounted", f"raw/{STOCK_PRICES.name}", standard_key, kept_or_rejected),
         has_profile("bar_has_profile", CLEAN_PRICES_TABLE),
         has_profile("filing_has_profile", CLEAN_FILINGS_TABLE),
         FoundOnce(

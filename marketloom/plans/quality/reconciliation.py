@@ -64,9 +64,10 @@ def year_range_reconciliation(spark: SparkSession, data_dir: str, bars_table: st
         F.col("fifty_two_week_high").alias("reported_high"),
         F.col("fifty_two_week_low").alias("reported_low"),
     )
+    bars = read_clean_bars(spark, data_dir, bars_table)
     in_year = F.datediff("as_of_date", "trade_date").between(0, 52 * 7 - 1)
     ranges = (
-        reported.join(read_clean_bars(spark, data_dir, bars_table), (F.col("symbol") == F.col("ticker")) & in_year, "left")
+        reported.join(bars, (F.col("symbol") == F.col("ticker")) & in_year, "left")
         .groupBy(*reported.columns)
         .agg(
             F.max("high_price").alias("observed_high"),

@@ -176,7 +176,7 @@ def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_Q
     groups = probes.groupBy("question_id").agg(F.collect_list("cell").alias("groups"))
     asking = questions.select("question_id", "embedding").join(groups, "question_id")
     entries = warehouse.read(ENTRIES_TABLE).join(broadcast_if_few(probes, measured["count"]), "cell", "left_semi")
-    return best_matches(asking, entries.select("passage_id", "embedding", F.col("cell").alias("group")), _group_scorer, k)
+    return best_matches(asking, entries.selectExpr("passage_id", "embedding", "cell AS group"), _group_scorer, k)
 
 
 @job

@@ -40,7 +40,9 @@ class FileStream:
         )
 
 
-def new_files(warehouse: Warehouse, reader: str, data_dir: str, table: TableSpec, landing_dir: str | None) -> FileStream:
+def new_files(
+    warehouse: Warehouse, reader: str, data_dir: str, table: TableSpec, landing_dir: str | None
+) -> FileStream:
     """The files of an input table, or of its ``landing_dir``, that the named reader hasn't yet put in the warehouse."""
     # As a pattern, the path may name a single file as well as a folder.
     source = landing_dir or f"{data_dir}/{{{table.name}.parquet}}"

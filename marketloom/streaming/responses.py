@@ -107,7 +107,9 @@ def hourly_health(screened: DataFrame) -> DataFrame:
     return counts.withColumn("alert", (failures >= 2) & (failures * 4 > F.col("response_count")))
 
 
-def start_feed_health(stream: FileStream, warehouse: Warehouse, repeats_within: str | None = "30 days") -> StreamingQuery:
+def start_feed_health(
+    stream: FileStream, warehouse: Warehouse, repeats_within: str | None = "30 days"
+) -> StreamingQuery:
     """Keep the table of hourly feed health up to date, counting each response once.
 
     Spark's state store holds one row of counts per feed and hour. Each batch yields the new totals of the hours

@@ -136,7 +136,8 @@ def test_the_classifier_uses_every_telling_term_however_many(spark):
     model = sectors.fit_classifier(examples.withColumn("terms", words))
     assert model.terms.count() == 24_000
     unseen = spark.createDataFrame([("X", ["b9999"]), ("Y", ["a1", "other"])], "symbol string, terms array<string>")
-    assert tuples(sectors.predict_sectors(model, unseen)) == [("X", "b", pytest.approx(0.9)), ("Y", "a", pytest.approx(0.9))]
+    predicted = tuples(sectors.predict_sectors(model, unseen))
+    assert predicted == [("X", "b", pytest.approx(0.9)), ("Y", "a", pytest.approx(0.9))]
 
 
 def test_every_ticker_with_six_quarters_gets_a_positive_forecast(spark, data_dir):

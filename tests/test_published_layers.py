@@ -36,9 +36,9 @@ def test_analytics_rules_and_sql_read_the_published_bars_and_no_raw_ones(spark,
     drawdowns = JOBS["max_drawdown"](spark, empty_dir, bars_table=(warehouse.root / CLEAN_BARS_TABLE).path)
     assert_same_rows(drawdowns, run_spec(messy_dir, "max_drawdown"))
 
-    rules = [Unique("one_bar_a_day", CLEAN_BARS_TABLE, ["ticker", "trade_date"]), not_null("absent", "gold/absent", "x")]
+    rules = [Unique("unique", CLEAN_BARS_TABLE, ["ticker", "trade_date"]), not_null("absent", "gold/absent", "x")]
     report = JOBS["quality_report"](spark, empty_dir, warehouse.root.path, rules)
-    assert tuples(report, "rule_name", "rows_checked", "passed") == [("absent", None, False), ("one_bar_a_day", bars, True)]
+    assert tuples(report, "rule_name", "rows_checked", "passed") == [("absent", None, False), ("unique", bars, True)]
 
     sql = "SELECT count(*) FROM silver_market_data"
     assert tuples(run_query(spark, None, sql, output_dir=warehouse.root.path)) == [(bars,)]
@@ -52,8 +52,8 @@ def test_a_split_is_no_crash_in_the_adjusted_table(spark, tmp_path, warehouse):
     cleaned, adjusted = ((warehouse.root / name).path for name in (CLEAN_BARS_TABLE, ADJUSTED_BARS_TABLE))
     JOBS["silver_market_data"](spark, data_dir, warehouse.root.path)
     JOBS["split_adjusted_prices"](spark, data_dir, warehouse.root.path, bars_table=cleaned)
-    falls = [JOBS["max_drawdown"](spark, data_dir, bars_table=table).first().max_drawdown for table in (cleaned, adjusted)]
-    assert falls == [0.75, 0]
+    falls = [JOBS["max_drawdown"](spark, data_dir, bars_table=table).first() for table in (cleaned, adjusted)]
+    assert [fall.max_drawdown for fall in falls] == [0.75, 0]
 
 
 def test_the_checkpoint_and_the_risk_report_take_layers_as_they_were_published(spark, tmp_path, empty_dir, warehouse):
@@ -77,9 +77,13 @@ def test_the_checkpoint_and_the_risk_report_take_layers_as_they_were_published(s
 
 @pytest.mark.parametrize(
     ("writer", "store"),
-    [("embed_chunks", EMBEDDINGS_TABLE), ("sync_vector_store", VECTOR_STORE_TABLE), ("stream_filing_index", CHUNKS_TABLE)],
+    [
+        ("embed_chunks", EMBEDDINGS_TABLE),
+        ("sync_vector_store", VECTOR_STORE_TABLE),
+        ("stream_filing_index", CHUNKS_TABLE),
+    ],
 )
-def test_a_question_that_quotes_a_permitted_chunk_finds_it_first_in_every_store(spark, tmp_path, warehouse, writer, store):
+def test_a_question_that_quotes_a_chunk_finds_it_first_in_every_store(spark, tmp_path, warehouse, writer, store):
     JOBS[writer](spark, write_tables(tmp_path / "filings", filing_documents=FILINGS), warehouse.root.path)
     asking_dir = write_tables(tmp_path / "asking", analyst_questions=QUESTIONS, access_grants=GRANTS)
     hits = JOBS["search_filing_store"](spark, asking_dir, warehouse.root.path, store=store)

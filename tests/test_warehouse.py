@@ -2,7 +2,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketloom.operators.keys import KeyViolationError
 from marketloom.sources.scratch import materialize, new_folder

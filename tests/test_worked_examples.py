@@ -116,7 +116,7 @@ example(
 
 QUARTERS = {
     "income_statement_raw": [
-        *[report("A", end, 50.25, 5.0, "QUARTERLY") for end in ("2023-03-31", "2023-06-30", "2023-09-30", "2023-12-31")],
+        *[report("A", f"2023-{end}", 50.25, 5.0, "QUARTERLY") for end in ("03-31", "06-30", "09-30", "12-31")],
         report("A", "2023-06-01", 999.0, 9.0, "QUARTERLY"),
         report("A", "2024-03-31", 60.0, None, "QUARTERLY"),
         report("A", "2024-09-30", 1.0, 1.0, "QUARTERLY"),
@@ -324,7 +324,9 @@ example(
     ],
 )
 example("coercion_losses", STORED, "column_name source_text loss_count", [("eps", "None", 1)])
-example("payload_field_backfill", STORED, "dividend_yield buy_ratings listing_count first_listing", [(None, 3, 0, None)])
+example(
+    "payload_field_backfill", STORED, "dividend_yield buy_ratings listing_count first_listing", [(None, 3, 0, None)]
+)
 example(
     "plan_requests",
     STORED,
@@ -341,7 +343,8 @@ MARKET = {
         *history("C", [1], "2024-10-04"),
     ],
     "company_overview_raw": [
-        company(symbol, "TECH", fifty_two_week_high=high, fifty_two_week_low=low) for symbol, (high, low) in RANGES.items()
+        company(symbol, "TECH", fifty_two_week_high=high, fifty_two_week_low=low)
+        for symbol, (high, low) in RANGES.items()
     ],
     "economic_indicators_raw": [
         observation("CPI", "2023-10-03", 100.0),
@@ -382,7 +385,11 @@ example(
     "indicator_growth",
     MARKET,
     "observation_date previous_date period_change year_growth",
-    [("2023-10-03", None, None, None), ("2024-10-02", "2023-10-03", None, None), ("2024-10-03", "2023-10-03", 10.0, 0.1)],
+    [
+        ("2023-10-03", None, None, None),
+        ("2024-10-02", "2023-10-03", None, None),
+        ("2024-10-03", "2023-10-03", 10.0, 0.1),
+    ],
 )
 example(
     "prices_with_macro_context",
