@@ -5,7 +5,6 @@ neighbour in a bucket, and a pair is handled in the first table in which it meet
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +94,8 @@ def _table_entries(leaders: DataFrame, coder: BinaryCoder) -> DataFrame:
         return pa.StructArray.from_arrays(lists, ["code", "keys"])
 
     coded = leaders.select("id", "label", F.size("embedding").alias("dimensions"), encode("embedding").alias("coded"))
-    return coded.select("id", "label", "dimensions", "coded.code", F.posexplode_outer("coded.keys").alias("table", "key"))
+    buckets = F.posexplode_outer("coded.keys").alias("table", "key")
+    return coded.select("id", "label", "dimensions", "coded.code", buckets)
 
 
 def _candidates(tile: pa.Table, coder: BinaryCoder) -> np.ndarray:

@@ -32,7 +32,7 @@ from marketloom.llm.clusters import (
 )
 from marketloom.llm.corpus import use_small_batches
 from marketloom.llm.shingles import FIRST_COMMON_TOKEN, frequency_classes, ordered_tokens
-from marketloom.operators.arrays import expand_ranges, list_owners, run_starts, to_lists
+from marketloom.operators.arrays import expand_ranges, list_owners, to_lists
 from marketloom.operators.joins import join_skewed
 from marketloom.operators.keys import first_per_key
 from marketloom.sources.scratch import materialize, materialize_lookup

@@ -104,7 +104,8 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float =
     )
 
     def compare(template: Column) -> Column:
-        return F.struct(_share_held(template["grams"], F.col("grams")).alias("match"), template["text"].alias("template"))
+        match = _share_held(template["grams"], F.col("grams"))
+        return F.struct(match.alias("match"), template["text"].alias("template"))
 
     return (
         scored.join(model.templates, "label")
@@ -191,6 +192,8 @@ def _calibrate(predictions: DataFrame) -> tuple[float, float]:
         .withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
         .withColumn("offset", F.explode(F.lit(list(_UNKNOWN_OFFSETS))))
     )
-    adjusted = F.transform("logits", lambda x, label: x / F.col("temperature") + (label == 0).cast("int") * F.col("offset"))
+    adjusted = F.transform(
+        "logits", lambda logit, label: logit / F.col("temperature") + F.when(label == 0, F.col("offset")).otherwise(0)
+    )
     fits = trials.groupBy("temperature", "offset").agg(F.avg(_log_probability(adjusted, F.col("label"))).alias("fit"))
     return fits.orderBy(F.desc("fit"), "temperature", "offset").first()[:2]

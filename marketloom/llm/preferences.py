@@ -50,7 +50,9 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, add)["spans"]
 
 
-def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512) -> DataFrame:
+def format_preferences(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512
+) -> DataFrame:
     """Render rows of ``pair_id``, ``side`` (one of ``SIDES``), ``turn``, ``role`` and ``text`` as training pairs.
 
     Returns the ``prompt`` with its ``prompt_turns``, the ``chosen`` and ``rejected`` completions, and for each a
@@ -83,8 +85,9 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
 
 def _gather_parts(turns: DataFrame) -> DataFrame:
     """Each part's two lists of turns, and how many turns at their heads are ``shared``."""
-    lists = [F.collect_set(F.when(F.col("side") == side, F.struct(*_TURN_ORDER))) for side in SIDES]
-    parts = turns.groupBy("pair_id", "part").agg(*[F.sort_array(found).alias(side) for found, side in zip(lists, SIDES)])
+    own_turns = {side: F.when(F.col("side") == side, F.struct(*_TURN_ORDER)) for side in SIDES}
+    lists = [F.sort_array(F.collect_set(turn)).alias(side) for side, turn in own_turns.items()]
+    parts = turns.groupBy("pair_id", "part").agg(*lists)
     agreement = F.zip_with(*SIDES, lambda one, two: one["role"].eqNullSafe(two["role"]) & (one["text"] == two["text"]))
     return parts.withColumn("shared", F.array_position(F.array_append(agreement, False), False).cast("int") - 1)
 

@@ -25,7 +25,8 @@ def assert_follows_the_weights(plan):
     sizes = {source: sum(row["size"] for row in rows) for source, rows in rows_of.items()}
     targets = targets_by_resharing(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sources)})
     for source, rows in rows_of.items():
-        assert all((row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source])) for row in rows)
+        expected = pytest.approx((sizes[source], targets[source]))
+        assert all((row["source_size"], row["target"]) == expected for row in rows)
         assert abs(sum(row["taken"] for row in rows) - targets[source]) <= max(row["size"] for row in rows) / 2 + 1e-6
         repeats = [row["repeats"] for row in rows]
         assert max(repeats) <= min(3, min(repeats) + 1)

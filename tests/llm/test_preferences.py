@@ -58,7 +58,8 @@ def test_nulls_ties_missing_sides_and_long_texts(spark):
     pairs = by_id(format_preferences(turns_table(spark, rows), TEMPLATE), "pair_id")
     assert set(pairs) == {1, 2}
     assert [pairs[1][name] for name in ("prompt", *SIDES)] == ["[unknown];[user]a;[user]b;", "", ""]
-    assert (pairs[2]["prompt"], pairs[2]["rejected"], pairs[2]["chosen_mask"]) == ("", "", [{"start": 11, "end": 500_012}])
+    assert (pairs[2]["prompt"], pairs[2]["rejected"]) == ("", "")
+    assert pairs[2]["chosen_mask"] == [{"start": 11, "end": 500_012}]
 
 
 def test_no_turns_give_no_rows(spark):

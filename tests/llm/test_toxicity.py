@@ -22,10 +22,8 @@ def labels_table(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     chance, insults = random.Random(1), ["idiot", "stupid", "pathetic", "worthless"]
-    texts = [
-        " ".join(f"{prose(chance, 6)} {chance.choice(insults) if doc % 5 == 0 and place < 2 else 'so'}." for place in range(8))
-        for doc in range(400)
-    ]
+    endings = [chance.choices(insults if doc % 5 == 0 else ["so"], k=2) + ["so"] * 6 for doc in range(400)]
+    texts = [" ".join(f"{prose(chance, 6)} {ending}." for ending in of_text) for of_text in endings]
     labels = [(doc, int(doc % 5 == 0)) for doc in range(401)] + [(0, 1), (1, None), (None, 1), (999, 1)]
     return train_toxicity_model(documents(spark, [*texts, None]), labels_table(spark, labels))
 
