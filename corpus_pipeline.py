@@ -35,10 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, none for a null text, and say whether they decode to its text again."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decode_bytes(encode_bytes(docs, ranks), ranks).select(
-        "doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip")
-    )
+    count = F.size("ids").cast("bigint").alias("n_tokens")
+    round_trip = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip")
+    return decode_bytes(encode_bytes(docs, ranks), ranks).select("doc_id", "lang", "source", "ids", count, round_trip)
 
 
 STAGES = [
