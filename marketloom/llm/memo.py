@@ -1,4 +1,4 @@
-"""Remembering, within a task, what was computed for a word: most words of a text have been seen before."""
+"""Remembering what was computed for a word: most words of a text have been seen before."""
 
 from array import array
 from collections.abc import Callable, Iterable, Sequence
@@ -6,11 +6,20 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-from marketloom.operators.arrays import to_lists
+from marketloom.operators.arrays import expand_ranges, to_lists
 
-# Longer keys hardly ever recur, and leaving them out bounds a memo's size in bytes.
-_LONGEST_KEY = 64
+# The results for words are 32-bit values.
+VALUE_BYTES = 4
+
+# A word's bytes, padded with zeros and closed by its length. Longer words hardly ever recur and aren't kept.
+_KEY_BYTES = 24
+_SLOT_BITS = 21
+_VALUES_PER_SLOT = 6
+_ODD_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+# The last but one UTF-8 byte of every white-space character outside ASCII is one of these.
+_IN_WIDE_SPACE = (0xC2, 0x80, 0x81, 0x9A)
 
 
 class Memo(dict):
@@ -22,13 +31,102 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(key) <= _LONGEST_KEY:
+        if len(key) < _KEY_BYTES:
             if len(self) >= self.limit:
-                _forget_later_half(self)
+                # Frequent keys turn up early, so the older half is the one worth keeping.
+                for later in list(islice(self, self.limit // 2, None)):
+                    del self[later]
             self[key] = value
         return value
 
 
+class Words:
+    """The words of a batch of texts, as spans of their UTF-8 bytes. A null text has none.
+
+    ASCII white space separates them. ``with_spaces`` makes it part of the following word, so that a text's words
+    add up to the text and none but the last ends in white space of any kind.
+    """
+
+    def __init__(self, texts: pa.Array, with_spaces: bool = False):
+        encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
+        self.data = b"".join([*encoded, bytes(_KEY_BYTES)])
+        text_borders = np.cumsum([0, *map(len, encoded)])
+        codes = np.frombuffer(self.data, np.uint8, text_borders[-1] + 1)
+        is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        is_border = is_space != np.roll(is_space, 1)
+        if with_spaces:
+            is_border &= is_space & ~np.isin(np.roll(codes, 2), _IN_WIDE_SPACE, kind="sort")
+        is_border[text_borders] = True
+        borders = np.flatnonzero(is_border)
+        is_word = with_spaces | ~is_space[borders[:-1]]
+        self.starts, self.ends = borders[:-1][is_word], borders[1:][is_word]
+        self.first_of_text = np.searchsorted(self.starts, text_borders)
+
+    def spelt(self, places: np.ndarray) -> list[bytes]:
+        return [self.data[start:end] for start, end in zip(self.starts[places].tolist(), self.ends[places].tolist())]
+
+    def keys(self) -> np.ndarray:
+        """Three integers per word, which are equal only for equal words or for words too long to be kept."""
+        lengths = np.minimum(self.ends - self.starts, _KEY_BYTES)
+        windows = np.ndarray(len(self.data) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", self.data, strides=(1,))
+        keys = windows[self.starts].view(np.uint8).reshape(-1, _KEY_BYTES)
+        keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+
+class WordCache:
+    """A hash table of fixed size, about 110 MB, that each Python worker keeps from one task of a job to the next.
+
+    It is made before the job and travels as an empty broadcast, of which a worker holds its own copy for as long
+    as its tasks use it. A new word takes the slot of an old one; losing any costs time and changes no result.
+    """
+
+    def __init__(self, spark: SparkSession, slot_bits: int = _SLOT_BITS):
+        self.shared = spark.sparkContext.broadcast({})
+        self.slot_bits = slot_bits
+
+    def map(self, words: Words, compute: Callable[[list[bytes]], Iterable[bytes]]) -> pa.Array:
+        """For each text, the values of all its words in one list. ``compute`` gives those of unknown words, packed."""
+        table, slot_count = self.shared.value, 1 << self.slot_bits
+        if not table or len(table["values"]) > slot_count * _VALUES_PER_SLOT * VALUE_BYTES:
+            table.update(keys=np.zeros((slot_count, 3), np.uint64), spans=np.zeros((slot_count, 2), np.int32))
+            table.update(values=bytearray())
+        keys = words.keys()
+        slots = ((keys ^ keys >> 29) @ _ODD_MULTIPLIERS >> 64 - self.slot_bits).view(np.int64)
+        differences, spans = table["keys"].take(slots, axis=0) ^ keys, table["spans"].take(slots, axis=0)
+        unknown = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2])
+
+        distinct = pa.array(words.spelt(unknown), pa.binary()).dictionary_encode()
+        packed = list(compute(distinct.dictionary.to_pylist()))
+        borders = np.cumsum([len(table["values"]), *map(len, packed)]) // VALUE_BYTES
+        table["values"] += b"".join(packed)
+        spans[unknown] = np.column_stack([borders[:-1], borders[1:]])[distinct.indices.to_numpy()]
+        short = unknown[words.ends[unknown] - words.starts[unknown] < _KEY_BYTES]
+        kept = short[np.unique(slots[short], return_index=True)[1]]
+        table["keys"][slots[kept]], table["spans"][slots[kept]] = keys[kept], spans[kept]
+
+        values = np.frombuffer(table["values"], np.int32)[expand_ranges(spans[:, 0], spans[:, 1])[0]]
+        values_before = np.concatenate([[0], np.cumsum(spans[:, 1] - spans[:, 0])])
+        return pa.ListArray.from_arrays(pa.array(values_before[words.first_of_text], pa.int32()), values)
+
+
+def pack_ids(ids: Iterable[int]) -> bytes:
+    """Token ids as bytes, which are compact to remember and quick to concatenate."""
+    return array("i", ids).tobytes()
+
+
+def split_lists(lists: pa.Array) -> list[np.ndarray]:
+    """The lists of ``WordCache.map`` as one array each."""
+    return np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:])[:-1]
+
+
+def unpack_id_lists(packed: Sequence[bytes]) -> pa.Array:
+    """Packed ids as a column of lists."""
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return to_lists(ids, [len(row) // ids.itemsize for row in packed])
+
+
 class WordTable:
     """Like ``Memo``, for a function that is quick only on many words at once."""
 
@@ -50,19 +148,3 @@ def _forget_later_half(known: dict) -> None:
     # Frequent words turn up early, so the older entries are the ones worth keeping.
     for key in list(islice(known, len(known) // 2, None)):
         del known[key]
-
-
-def split_words(texts: pa.Array) -> list[list[bytes]]:
-    """The UTF-8 words of each text, as ASCII white space separates them; none for null."""
-    return [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
-
-
-def pack_ids(ids: Iterable[int]) -> bytes:
-    """Token ids as bytes, which are compact to remember and quick to concatenate."""
-    return array("i", ids).tobytes()
-
-
-def unpack_id_lists(packed: Sequence[bytes]) -> pa.Array:
-    """Packed ids as a column of lists."""
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return to_lists(ids, [len(row) // ids.itemsize for row in packed])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketloom.llm.corpus import use_small_batches
-from marketloom.llm.memo import WordTable, pack_ids, split_words
+from marketloom.llm.memo import VALUE_BYTES, WordCache, Words, pack_ids, split_lists
 from marketloom.operators.arrays import in_slices, to_lists
 from marketloom.operators.joins import join_skewed
 from marketloom.operators.sequences import with_totals_before
@@ -39,6 +39,8 @@ _CHECKSUM_BYTES = 4
 # Added to a rotated checksum, so that data which holds checksums doesn't check itself by accident.
 _MASK_DELTA = 0xA282EAD8
 _WORDS_PER_CALL = 256
+# A control character that hardly any text holds.
+_DIVIDER = " \x01 "
 _RECORDS_PER_BATCH = 256
 
 
@@ -66,10 +68,11 @@ def write_token_records(
         raise FileExistsError(f"{folder} isn't empty")
     data_uri = (location / "data").uri
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    cache = WordCache(spark) if by_word else None
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            yield from _write_file(chain([first], batches), _Encoder(definition.value, end_id, by_word), data_uri)
+            yield from _write_file(chain([first], batches), _Encoder(definition.value, end_id, cache), data_uri)
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
@@ -150,31 +153,35 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 class _Encoder:
     """Turns a batch of texts into their ids, each sequence closed by the end id."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool):
+    def __init__(self, definition: str, end_id: int, cache: WordCache | None):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.end = pack_ids([end_id])
-        self.words = WordTable(self._encode_words) if by_word else None
+        self.end_id = np.int32(end_id)
+        self.cache = cache
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if self.words is None:
-            encodings = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-            packed = [pack_ids(encoding.ids) for encoding in encodings]
+        if self.cache is None:
+            sequences = [np.frombuffer(self._packed_ids(text or ""), np.int32) for text in texts.to_pylist()]
         else:
-            split_texts = split_words(texts)
-            ids_of = self.words.covering(split_texts).__getitem__
-            packed = [b"".join(map(ids_of, words)) for words in split_texts]
-        return [np.frombuffer(ids + self.end, np.int32) for ids in packed]
+            sequences = split_lists(self.cache.map(Words(texts), self._encode_words))
+        return [np.append(ids, self.end_id) for ids in sequences]
+
+    def _packed_ids(self, text: str) -> bytes:
+        return pack_ids(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Each word's packed ids. A call has a high fixed cost, so many words go into one, with dividers between."""
+        divider = np.frombuffer(self._packed_ids(_DIVIDER), np.int32)
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = list(map(bytes.decode, words[start : start + _WORDS_PER_CALL]))
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = pack_ids(encoding.ids)
-            borders = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * len(self.end)).tolist()
-            yield from map(packed.__getitem__, map(slice, borders, borders[1:]))
+            some = words[start : start + _WORDS_PER_CALL]
+            packed = self._packed_ids(_DIVIDER.encode().join([*some, b""]).decode())
+            ends = np.flatnonzero(np.frombuffer(packed, np.int32) == divider.max(initial=-1)) * VALUE_BYTES
+            if len(divider) == 1 and len(ends) == len(some):
+                yield from map(packed.__getitem__, map(slice, [0, *(ends + VALUE_BYTES).tolist()], ends.tolist()))
+            else:
+                yield from (self._packed_ids(word.decode()) for word in some)
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], encoder: _Encoder, data_uri: str) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,17 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketloom.llm.bpe import SPLIT_PATTERN, TreeEncoder, decode_bytes, encode_bytes, read_ranks
-from marketloom.llm.memo import Memo, WordTable
+from marketloom.llm.memo import Memo, WordCache, Words, pack_ids
 from marketloom.llm.queries import BYTE_VOCABULARY, byte_bpe_round_trip
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, vocabulary
 
@@ -60,8 +62,19 @@ def test_no_documents_give_no_rows(spark, ranks):
     assert not decode_bytes(encode_bytes(documents(spark, []), ranks), ranks).collect()
 
 
-def test_memos_stay_right_when_they_have_to_forget():
-    words = [str(number) for number in range(100)]
-    memo, table = Memo(int, limit=10), WordTable(lambda some: map(int, some), limit=10)
-    assert [memo[word] for word in words * 2] == [table.covering([[word]])[word] for word in words * 2]
-    assert len(memo) <= 10 and len(table.known) <= 10
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(" \n\t\x0b\x1c\x00\x85\xa0\u1680\u2003\u2028\u205f\u3000's1é©—")))
+def test_the_pattern_cuts_words_with_their_spaces_as_it_cuts_whole_texts(texts):
+    words = Words(pa.array(texts, pa.string()), with_spaces=True)
+    by_word = [regex.findall(SPLIT_PATTERN, word.decode()) for word in words.spelt(np.arange(len(words.starts)))]
+    assert sum(by_word, []) == sum((regex.findall(SPLIT_PATTERN, text) for text in texts), [])
+
+
+def test_caches_stay_right_and_bounded_when_they_have_to_forget(spark):
+    chance, memo, cache = random.Random(1), Memo(str.upper, limit=10), WordCache(spark, slot_bits=6)
+    for _ in range(30):
+        texts = [prose(chance, 8), None, f"{'x' * 23} {'x' * 24}{chance.random()} ka\x00 ka", ""]
+        found = cache.map(Words(pa.array(texts)), lambda words: [pack_ids(list(word)) for word in words])
+        assert found.to_pylist() == [list((text or "").replace(" ", "").encode()) for text in texts]
+        assert [memo[word] for word in texts[0].split()] == texts[0].upper().split()
+    assert len(memo) <= 10 and len(cache.shared.value["values"]) < 3000

@@ -29,7 +29,7 @@ def read_without_index(folder):
 
 @pytest.mark.parametrize("by_word", [True, False])
 def test_records_lie_in_id_order_and_can_be_read_in_any_order(spark, tmp_path, by_word):
-    texts, folder = [*ODD_TEXTS, "one", prose(random.Random(1), 30_000)], tmp_path / "my records"
+    texts, folder = [*ODD_TEXTS, "one \x01 a\x01", prose(random.Random(1), 30_000)], tmp_path / "my records"
     docs, expected = documents(spark, texts, ids=range(len(texts), 0, -1)), library_ids(texts[::-1])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         index = write_token_records(docs, str(folder), vocabulary(WORD_VOCABULARY), 2, by_word)
