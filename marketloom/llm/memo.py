@@ -125,26 +125,3 @@ def unpack_id_lists(packed: Sequence[bytes]) -> pa.Array:
     """Packed ids as a column of lists."""
     ids = np.frombuffer(b"".join(packed), np.int32)
     return to_lists(ids, [len(row) // ids.itemsize for row in packed])
-
-
-class WordTable:
-    """Like ``Memo``, for a function that is quick only on many words at once."""
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], limit: int = 400_000):
-        self.compute = compute
-        self.limit = limit
-        self.known = {}
-
-    def covering(self, texts: Sequence[list[bytes]]) -> dict:
-        """A mapping that holds every word of these texts. It is valid until the next call."""
-        if len(self.known) >= self.limit:
-            _forget_later_half(self.known)
-        new_words = list(set().union(*texts).difference(self.known))
-        self.known.update(zip(new_words, self.compute(new_words), strict=True))
-        return self.known
-
-
-def _forget_later_half(known: dict) -> None:
-    # Frequent words turn up early, so the older entries are the ones worth keeping.
-    for key in list(islice(known, len(known) // 2, None)):
-        del known[key]

@@ -6,8 +6,9 @@ sentences of a clean text are all clean, and ``_blame`` finds those that make a
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import use_small_batches
-from marketloom.llm.memo import WordTable
+from marketloom.llm.memo import WordCache, Words, split_lists
 from marketloom.llm.string_kernel import FEATURE_BITS, fit_svm, margins
 from marketloom.operators.arrays import run_starts
 from marketloom.operators.keys import first_per_key
@@ -28,8 +29,12 @@ _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _WINDOW_LETTERS = 24
 _WINDOW = re.compile(f"(?=(.{{1,{_WINDOW_LETTERS}}})).{{1,{_WINDOW_LETTERS // 2}}}")
 _STEM_LETTERS = (3, 4, 5)
+# Blame is read off early, while insults that come together still share it, and once it has settled.
+_BLAME_STEPS = (3, 30)
 _LEAST_BLAME = 0.15
 _HARMLESS_MARGIN = -0.7
+# Only a word that is this much more frequent in toxic texts than in clean ones can make a sentence toxic.
+_TIMES_MORE_FREQUENT = 6
 # A text is judged by the mean margins of its few worst words and of its worst share of words.
 _WORST_WORDS = 2
 _WORST_SHARE = 0.02
@@ -53,7 +58,9 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(_evidence(word_margins) * self.curve).sum(axis=1)))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_class: int = 1500, landmarks: int = 512):
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, texts_per_class: int = 1500, landmarks: int = 512
+) -> ToxicityModel:
     """Learn a ``ToxicityModel`` from the ``text`` of the documents that ``labels`` marks as ``toxic``, 1 or 0.
 
     At most ``texts_per_class`` whole texts of each class are used, chosen by a hash. Null labels and labels
@@ -92,35 +99,40 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT
 
 def plain_letters(text: Column) -> Column:
     """A text in lower case and without punctuation, with spaced-out letters such as "b a d" joined again."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\p{Z}\s]+", ""), r" (?<!\S\S )(?=\S(?!\S))", "")
+    unpunctuated = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\p{Z}\s]+", "")
+    return F.regexp_replace(unpunctuated, r" (?<!\S\S )(?=\S(?!\S))", "")
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     use_small_batches(docs.sparkSession)
+    cache = WordCache(docs.sparkSession)
+
+    def packed_margins(words: list[bytes]) -> list[bytes]:
+        return _word_margins(list(map(bytes.decode, words)), model.weights).view("V4").tolist()
 
     @F.arrow_udf("struct<score: double, worst_word: string>")
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = WordTable(lambda words: _word_margins(words, model.weights).tolist())
-        for batch in batches:
-            texts = [(text or "").split() for text in batch.to_pylist()]
-            margin_of = table.covering(texts).__getitem__
-            by_word = [np.fromiter(map(margin_of, words), np.float32, len(words)) for words in texts]
-            scores = model.probability(by_word)
-            worst = [words[found.argmax()] if words else None for words, found in zip(texts, by_word)]
-            yield pa.StructArray.from_arrays([scores, pa.array(worst, pa.string())], ["score", "worst_word"])
+    def judge(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        by_word = [found.view(np.float32) for found in split_lists(cache.map(words, packed_margins))]
+        places = [first + found.argmax() for first, found in zip(words.first_of_text, by_word) if len(found)]
+        worst = iter(words.spelt(np.array(places, np.int64)))
+        worst_words = pa.array([next(worst) if len(found) else None for found in by_word], pa.string())
+        return pa.StructArray.from_arrays([model.probability(by_word), worst_words], ["score", "worst_word"])
 
     return judge(plain_letters(F.col("text")))
 
 
-def _windows(word: str) -> list[str]:
-    return [word] if len(word) <= _WINDOW_LETTERS else _WINDOW.findall(word)
+def _windows(text: str) -> list[str]:
+    """A text's words, with those that are too long cut into windows."""
+    pieces = ([word] if len(word) <= _WINDOW_LETTERS else _WINDOW.findall(word) for word in text.split())
+    return [window for windows in pieces for window in windows]
 
 
 def _word_margins(words: list[str], weights: np.ndarray) -> np.ndarray:
-    is_long = np.fromiter(map(len, words), np.int64, len(words)) > _WINDOW_LETTERS
+    is_window = np.array([len(word) <= _WINDOW_LETTERS and word.isalnum() for word in words], bool)
     found = np.empty(len(words), np.float32)
-    found[~is_long] = margins([word for word in words if len(word) <= _WINDOW_LETTERS], [weights])[0]
-    found[is_long] = [margins(_windows(words[place]), [weights]).max() for place in np.flatnonzero(is_long)]
+    found[is_window] = margins(list(compress(words, is_window)), [weights])[0]
+    found[~is_window] = [margins(_windows(word), [weights]).max(initial=-1) for word in compress(words, ~is_window)]
     return found
 
 
@@ -143,8 +155,7 @@ class _Sample:
         tokens = (
             (numbers.setdefault(window, len(numbers)), place, text)
             for place, (text, sentence) in enumerate(sentences)
-            for word in sentence.split()
-            for window in _windows(word)
+            for window in _windows(sentence)
         )
         self.words, self.sentences, self.texts = np.fromiter(tokens, (np.int32, 3)).T
         self.vocabulary = np.array(list(numbers), object)
@@ -152,8 +163,10 @@ class _Sample:
         self.in_toxic_text = is_toxic[self.texts]
 
 
-def fit_model(texts: Iterable[Sequence[str]], is_toxic: np.ndarray, toxic_share: float, landmarks: int) -> ToxicityModel:
-    """Fit one machine per fold, calibrate on the margins that each gives to the texts it never saw, and average them."""
+def fit_model(
+    texts: Iterable[Sequence[str]], is_toxic: np.ndarray, toxic_share: float, landmarks: int
+) -> ToxicityModel:
+    """Fit one machine per fold, calibrate on the texts that each of them never saw, and average them."""
     sample = _Sample(texts, is_toxic)
     if sample.in_toxic_text.all() or not sample.in_toxic_text.any():
         share = np.clip(toxic_share, 1e-9, 1 - 1e-9)
@@ -161,8 +174,7 @@ def fit_model(texts: Iterable[Sequence[str]], is_toxic: np.ndarray, toxic_share:
     fold_of_text = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % _FOLDS
     folds = fold_of_text[sample.texts]
     trainers = [_Trainer(sample, folds != fold, landmarks) for fold in range(_FOLDS)]
-    blames = (_blame(sample, folds != fold) for fold in range(_FOLDS))
-    found = [np.where(blame > _LEAST_BLAME, blame, blame - 1) for blame in blames]
+    found = [np.where(trainer.blame > _LEAST_BLAME, trainer.blame, trainer.blame - 1) for trainer in trainers]
     for _ in range(_ROUNDS):
         machines = [trainer.refit(word_margins) for trainer, word_margins in zip(trainers, found)]
         found = margins(sample.vocabulary, machines)
@@ -175,21 +187,29 @@ class _Trainer:
 
     def __init__(self, sample: _Sample, is_used: np.ndarray, landmarks: int):
         self.vocabulary, self.landmarks = sample.vocabulary, landmarks
-        suspect = is_used & sample.in_toxic_text
-        self.words, self.sentences, self.texts = sample.words[suspect], sample.sentences[suspect], sample.texts[suspect]
-        self.clean_counts = np.bincount(sample.words[is_used & ~sample.in_toxic_text], minlength=len(self.vocabulary))
+        self.blame = _blame(sample, is_used)
+        in_toxic, in_clean = is_used & sample.in_toxic_text, is_used & ~sample.in_toxic_text
+        toxic_counts = np.bincount(sample.words[in_toxic], minlength=len(self.vocabulary))
+        self.clean_counts = np.bincount(sample.words[in_clean], minlength=len(self.vocabulary))
         self.clean_witnesses = np.zeros(0, np.int64)
+        # Were an everyday word to become a witness, it would be one in ever more sentences with every round.
+        is_typical = toxic_counts * in_clean.sum() >= _TIMES_MORE_FREQUENT * self.clean_counts * in_toxic.sum()
+        suspect = in_toxic & is_typical[sample.words]
+        self.words, self.sentences, self.texts = sample.words[suspect], sample.sentences[suspect], sample.texts[suspect]
 
     def toxic_witnesses(self, word_margins: np.ndarray) -> np.ndarray:
         """Label the sentences of the toxic texts, and return the witnesses of those that are toxic themselves.
 
-        Those are the sentences with a positive margin, and each text's worst one unless it seems quite harmless.
+        Those are each text's worst sentence unless it seems quite harmless, its next worst if that has a positive
+        margin, and any whose witness is more likely than not to blame.
         """
-        places = np.lexsort((-word_margins[self.words], self.sentences))[run_starts(self.sentences)]
+        suspicion = word_margins + self.blame
+        places = np.lexsort((-suspicion[self.words], self.sentences))[run_starts(self.sentences)]
+        places = places[np.lexsort((-suspicion[self.words[places]], self.texts[places]))]
         witnesses, texts = self.words[places], self.texts[places]
-        needed = np.zeros(len(places))
-        needed[np.lexsort((-word_margins[witnesses], texts))[run_starts(texts)]] = _HARMLESS_MARGIN
-        return witnesses[word_margins[witnesses] > needed]
+        rank_in_text = np.arange(len(texts)) - np.searchsorted(texts, texts)
+        needed = np.select([rank_in_text == 0, rank_in_text == 1], [_HARMLESS_MARGIN, 0], np.inf)
+        return witnesses[(word_margins[witnesses] > needed) | (self.blame[witnesses] > 0.5)]
 
     def refit(self, word_margins: np.ndarray) -> np.ndarray:
         """Fit to the witnesses under these margins. Those of clean sentences add up over the rounds, worst first."""
@@ -210,7 +230,7 @@ class _Trainer:
         )
 
 
-def _blame(sample: _Sample, is_used: np.ndarray, steps: int = 40, prior_texts: float = 2.0) -> np.ndarray:
+def _blame(sample: _Sample, is_used: np.ndarray, prior_texts: float = 2.0) -> np.ndarray:
     """For each word, the chance that it or one of its stems makes a text toxic.
 
     A text is taken to be toxic if any of its words and stems, independently, makes it so. Expectation
@@ -224,11 +244,13 @@ def _blame(sample: _Sample, is_used: np.ndarray, steps: int = 40, prior_texts: f
     texts, causes = np.divmod(pairs[run_starts(pairs)], cause_count)
     seen_in = np.bincount(causes, minlength=cause_count) + prior_texts
     texts, causes = texts[sample.is_toxic[texts]], causes[sample.is_toxic[texts]]
-    chances = np.bincount(causes, minlength=cause_count) / seen_in
-    for _ in range(steps):
+    chances, blames = (np.bincount(causes, minlength=cause_count) / seen_in) ** 4, []
+    for step in range(1, max(_BLAME_STEPS) + 1):
         explained = -np.expm1(np.bincount(texts, np.log1p(-chances)[causes]))
         chances *= np.bincount(causes, 1 / explained[texts], cause_count) / seen_in
-    return 1 - np.prod(1 - chances[causes_of_word], axis=0)
+        if step in _BLAME_STEPS:
+            blames.append(1 - np.prod(1 - chances[causes_of_word], axis=0))
+    return np.max(blames, axis=0)
 
 
 def _fit_logistic_curve(inputs: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
