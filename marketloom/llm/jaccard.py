@@ -1,14 +1,15 @@
 """An exact Jaccard self-join on word shingles, by prefix filtering with set-relation skipping.
 
 The two kinds of skipping follow Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set
-similarity join" (2017). Spark runs the join in four steps:
+similarity join" (2017). Spark runs the join in five steps:
 
 1. Count all shingles to put them in one order, and let one leader stand for each group of equal sets.
 2. Shuffle only the first tokens of each leader, and rule out the sets too few of whose tokens occur in another
    set of a fitting size. Most of a corpus ends here, without its sets ever moving.
 3. Give every index list to the cell of its smallest id. Near copies share most lists, so a set travels to a
    few cells, not once per token.
-4. Search each tile of each cell with ``_BlockIndex`` and ``_Overlaps``.
+4. In crowded cells, let one set answer for all its *twins*, which differ from it only in tokens of their own.
+5. Search each tile of each cell with ``_BlockIndex`` and ``_Overlaps``.
 """
 
 import math
@@ -39,6 +40,7 @@ from marketloom.sources.scratch import materialize, materialize_lookup
 
 # A set of more tokens than this takes up the room of several sets in a block.
 _TOKENS_PER_PLACE = 1024
+_CELL = ("anchor", "band")
 _NOWHERE = np.iinfo(np.int64).max
 
 
@@ -78,9 +80,13 @@ def jaccard_clusters(
 
     whole_sets = to_sets(texts.join(suspects, "id", "left_semi"), lambda size: size)
     sets = materialize(first_per_key(whole_sets.join(suspects, ["id", "digest"]), ["id"], "size"))
+    in_cells = _cell_members(sets, bounds)
+    twins = _twins(sets, in_cells, bounds, block_sets)
+    members = _merge_twins(members, twins)
+    searched = _merge_twins(sets.withColumn("leader", F.col("id")), twins).where("id = leader")
     summaries = map_tiles(
-        _cell_members(sets, bounds).join(sets, "id"),
-        ["anchor", "band"],
+        in_cells.join(searched, "id"),
+        _CELL,
         F.ceil(F.col("size") / _TOKENS_PER_PLACE),
         block_sets,
         lambda tile: _join_tile(tile, bounds),
@@ -192,10 +198,45 @@ def _cell_members(sets: DataFrame, bounds: _Bounds) -> DataFrame:
         .agg(F.min("id").alias("anchor"), (F.bool_or(is_indexed) & (F.count("*") > 1)).alias("has_pairs"))
         .where("has_pairs")
     )
-    in_cells = join_skewed(entries, lists, ["token", "band"]).groupBy("id", "anchor", "band", "at_home")
+    in_cells = join_skewed(entries, lists, ["token", "band"]).groupBy("id", *_CELL, "at_home")
     return materialize(in_cells.agg(F.collect_list("position").alias("positions")))
 
 
+def _twins(sets: DataFrame, in_cells: DataFrame, bounds: _Bounds, block_sets: int) -> DataFrame:
+    """The sets of crowded cells that have twins, each with its ``first_twin`` and the ``twin_copies`` of them all.
+
+    Twins are linked, equally large, and equal but for tokens that no other set holds, like one template filled in
+    with different serial numbers. They overlap alike with every other set, so they can be treated as copies.
+    """
+    crowded_cells = in_cells.groupBy(*_CELL).count().where(F.col("count") > block_sets)
+    crowded = materialize_lookup(join_skewed(in_cells, crowded_cells, _CELL).select("id").distinct())
+    holdings = sets.select("id", "size", "copies", F.explode("tokens").alias("token"))
+    own = holdings.join(crowded, "id")
+    private = (
+        holdings.join(materialize_lookup(own.select("token").distinct()), "token", "left_semi")
+        .groupBy("token")
+        .agg(*[F.min(column).alias(column) for column in ("id", "size", "copies")], F.count("*").alias("private"))
+        .where("private = 1")
+    )
+    # Listed a second time, the private tokens cancel out of an exclusive or.
+    shared_tokens = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "token")) for half in (1, 2)]).alias("shared")
+    linkable = materialize(
+        own.unionByName(private, allowMissingColumns=True)
+        .groupBy("id", "size", "copies")
+        .agg(shared_tokens, F.count("private").alias("private"))
+        .where(F.col("size") - F.col("private") >= bounds.overlap(F.col("size"), F.col("size")))
+    )
+    alike = linkable.groupBy("shared", "size")
+    groups = alike.agg(F.min("id").alias("first_twin"), F.sum("copies").alias("twin_copies"))
+    with_twins = join_skewed(linkable, groups, ["shared", "size"]).where("twin_copies > copies")
+    return materialize_lookup(with_twins.select(F.col("id").alias("leader"), "first_twin", "twin_copies"))
+
+
+def _merge_twins(rows: DataFrame, twins: DataFrame) -> DataFrame:
+    merged = {"leader": F.coalesce("first_twin", "leader"), "copies": F.coalesce("twin_copies", "copies")}
+    return join_skewed(rows, twins, ["leader"], "left").withColumns(merged).select(*rows.columns)
+
+
 def _join_tile(tile: pa.Table, bounds: _Bounds) -> pa.Table:
     tile = tile.sort_by([("size", "ascending"), ("id", "ascending")])
     sizes = tile["size"].to_numpy()

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from marketloom.llm import jaccard
 from marketloom.llm.jaccard import _Overlaps, drop_near_copies, jaccard_clusters
 from tests.llm.support import ODD_TEXTS, by_id, clusters_of, documents, prose
 
@@ -62,6 +63,18 @@ def test_dropping_keeps_the_first_of_each_group_and_all_wordless_texts_with_thei
     assert set(by_id(kept)) == {2, 5, 6, 7, None}
 
 
+def test_a_template_with_thousands_of_serial_numbers_is_searched_as_a_few_sets(spark, monkeypatch):
+    searched, map_tiles = [], jaccard.map_tiles
+    monkeypatch.setattr(jaccard, "map_tiles", lambda *given: searched.append(given[0].count()) or map_tiles(*given))
+    head, tail = prose(random.Random(1), 40), prose(random.Random(2), 40)
+    texts = [f"{head} no{number} {tail}" for number in range(3000)]
+    # This one is just close enough to the text with its number, and to no other.
+    texts.append(f"{texts[7]} {prose(random.Random(3), 19)}")
+    expected = {doc: (77, 2999, 0) for doc in range(3000)} | {7: (77, 3000, 0), 3000: (96, 1, 0)}
+    assert found(jaccard_clusters(documents(spark, texts))) == expected
+    assert searched[0] < 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert found(jaccard_clusters(documents(spark, []))) == {}
 
