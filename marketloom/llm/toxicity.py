@@ -34,7 +34,8 @@ _BLAME_STEPS = (3, 30)
 _LEAST_BLAME = 0.15
 _HARMLESS_MARGIN = -0.7
 # Only a word that is this much more frequent in toxic texts than in clean ones can make a sentence toxic.
-_TIMES_MORE_FREQUENT = 6
+_TIMES_MORE_FREQUENT = 5
+_TOXIC_SENTENCES_PER_TEXT = 6
 # A text is judged by the mean margins of its few worst words and of its worst share of words.
 _WORST_WORDS = 2
 _WORST_SHARE = 0.02
@@ -200,7 +201,7 @@ class _Trainer:
     def toxic_witnesses(self, word_margins: np.ndarray) -> np.ndarray:
         """Label the sentences of the toxic texts, and return the witnesses of those that are toxic themselves.
 
-        Those are each text's worst sentence unless it seems quite harmless, its next worst if that has a positive
+        Those are each text's worst sentence unless it seems quite harmless, its next few if they have a positive
         margin, and any whose witness is more likely than not to blame.
         """
         suspicion = word_margins + self.blame
@@ -208,7 +209,7 @@ class _Trainer:
         places = places[np.lexsort((-suspicion[self.words[places]], self.texts[places]))]
         witnesses, texts = self.words[places], self.texts[places]
         rank_in_text = np.arange(len(texts)) - np.searchsorted(texts, texts)
-        needed = np.select([rank_in_text == 0, rank_in_text == 1], [_HARMLESS_MARGIN, 0], np.inf)
+        needed = np.select([rank_in_text == 0, rank_in_text < _TOXIC_SENTENCES_PER_TEXT], [_HARMLESS_MARGIN, 0], np.inf)
         return witnesses[(word_margins[witnesses] > needed) | (self.blame[witnesses] > 0.5)]
 
     def refit(self, word_margins: np.ndarray) -> np.ndarray:
