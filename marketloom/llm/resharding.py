@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.llm.flow import cheapest_flow
+from marketloom.operators.joins import join_skewed
 from marketloom.sources.scratch import materialize, materialize_lookup
 
 # Equal texts in one file move together unless they make up more than this share of the smallest shard.
@@ -49,14 +50,21 @@ class ShardedCorpus:
         return _scan(files, self.schema).select(*own, "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
 
 
-def write_shards(docs: DataFrame, shard: Column, folder: str, files_per_shard: int) -> ShardedCorpus:
+def write_shards(docs: DataFrame, shard: Column, folder: str, file_bytes: int = 128 << 20) -> ShardedCorpus:
     """Write documents to a new folder, each into the shard, a number from 0, that the expression gives it.
 
-    Equal texts of one shard share a file, unless they are so many that Spark splits it.
+    The files of the largest shard hold about ``file_bytes``. Equal texts of one shard share a file, unless they
+    would more than fill it.
     """
-    lane = F.pmod(F.hash("text"), files_per_shard)
-    placed = docs.select(F.struct(docs["*"]).alias("doc"), shard.cast("int").alias("shard"), lane.alias("lane"))
-    return ShardedCorpus(_write(placed.hint("rebalance", "shard", "lane"), docs.schema, folder), docs.schema)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    placed = docs.select(F.struct(docs["*"]).alias("doc"), shard.cast("int").alias("shard"), text_hash)
+    sizes = placed.rollup("shard", "text_hash").agg(F.sum(document_size("doc.text")).alias("bytes"))
+    large = materialize(sizes.where(F.isnotnull("shard") & (F.col("bytes") > file_bytes)))
+    lanes = math.ceil((large.agg(F.max("bytes")).first()[0] or 1) / file_bytes)
+    marked = join_skewed(placed, materialize_lookup(large.dropna()), ["shard", "text_hash"], "left")
+    lane = F.pmod(F.hash("text_hash", F.when(F.isnotnull("bytes"), F.spark_partition_id())), lanes)
+    in_lanes = marked.withColumn("lane", lane).repartition("shard", "lane")
+    return ShardedCorpus(_write(in_lanes, docs.schema, folder), docs.schema)
 
 
 def equal_capacities(corpus: ShardedCorpus, shards: int) -> list[int]:

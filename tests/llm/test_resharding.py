@@ -41,7 +41,7 @@ def test_only_the_surplus_moves_even_if_one_text_is_a_third_of_the_rows(spark, t
     chance = random.Random(1)
     docs = documents(spark, [prose(chance, chance.randint(1, 30)) for _ in range(1000)] + [prose(chance, 15)] * 500)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        old = write_shards(docs, F.pmod(F.xxhash64("text"), 3), str(tmp_path / "old shards"), files_per_shard=16)
+        old = write_shards(docs, F.pmod(F.xxhash64("text"), 3), str(tmp_path / "old shards"), file_bytes=4000)
     capacities = equal_capacities(old, shards)
     new = reshard(old, capacities, str(tmp_path / "new"))
 
@@ -57,7 +57,7 @@ def test_only_the_surplus_moves_even_if_one_text_is_a_third_of_the_rows(spark, t
 
 def test_odd_and_repeated_rows_all_arrive_with_their_columns(spark, tmp_path):
     docs = documents(spark, ODD_TEXTS * 2, ids=[None, *range(7)] * 2, shard=["theirs"] * 16)
-    old = write_shards(docs, F.lit(0), str(tmp_path / "old"), files_per_shard=2)
+    old = write_shards(docs, F.lit(0), str(tmp_path / "old"))
     new = reshard(old, [0, 3000, 20_000], str(tmp_path / "new")).read()
     assert_same_rows(new.drop("shard", "slot"), docs.drop("shard"))
     assert set(shard_sizes(new.collect())) <= {1, 2}
@@ -66,5 +66,5 @@ def test_odd_and_repeated_rows_all_arrive_with_their_columns(spark, tmp_path):
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
-    old = write_shards(documents(spark, []), F.lit(0), str(tmp_path / "old"), files_per_shard=2)
+    old = write_shards(documents(spark, []), F.lit(0), str(tmp_path / "old"))
     assert not reshard(old, equal_capacities(old, 8), str(tmp_path / "new")).read().collect()
