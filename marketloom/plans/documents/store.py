@@ -15,7 +15,7 @@ from marketloom.operators.embedding import Encoder, hashed_embedding, model_embe
 from marketloom.operators.joins import broadcast_if_few
 from marketloom.operators.merge import union_all
 from marketloom.plans.documents.encoders import fit_latent_model, latent_encoder
-from marketloom.plans.layers.filings import filing_texts, read_clean_filings, without_copies
+from marketloom.plans.layers.filings import clean_filings, filing_texts, read_clean_filings, without_copies
 from marketloom.sources.inputs import read_input
 from marketloom.sources.schemas import DEFAULT_CUTOFF, FILING_DOCUMENTS
 from marketloom.sources.scratch import materialize, materialize_and_measure
@@ -70,19 +70,21 @@ def sync_embeddings(store: Table, fetches: DataFrame) -> DataFrame:
     The changes are found from ids, labels and hashes. Only their texts are embedded, and only their buckets rewritten.
     """
     run = F.lit(store.version + 1)
+    if not store.exists:
+        filings = clean_filings(fetches).select("filing_id", *CHUNK_LABELS, "clean_text")
+        return store.stage(embed_filings(filings).withColumn("embedded_in_run", run)).publish()
     wanted = without_copies(filing_texts(fetches).select("filing_id", *CHUNK_LABELS))
-    held = store.read().where("chunk_no = 0") if store.exists else wanted.limit(0)
+    held = store.read().where("chunk_no = 0")
     same_text = F.col("new.content_hash").eqNullSafe(F.col("old.content_hash")).alias("same_text")
     changes = changes_between(held, wanted, ["filing_id"], CHUNK_LABELS).select("filing_id", "new.*", same_text)
     changes, touched = materialize_and_measure(changes, count=F.count("*"), buckets=F.collect_set(store.partition))
-    if store.exists and not touched["count"]:
+    if not touched["count"]:
         return store.read()
 
     changed_fetches = fetches.join(broadcast_if_few(changes, touched["count"]), "filing_id", "left_semi")
     texts = filing_texts(changed_fetches).select("filing_id", "content_hash", "clean_text")
     changed = materialize(changes.join(texts, ["filing_id", "content_hash"], "left"))
-    stored = store.read(touched["buckets"]) if store.exists else None
-    chunks = updated_chunks(stored, changed, touched["count"], embedded_in_run=run)
+    chunks = updated_chunks(store.read(touched["buckets"]), changed, touched["count"], embedded_in_run=run)
     return store.stage(chunks, touched["buckets"]).publish()
 
 

@@ -27,7 +27,7 @@ from marketloom.plans.retrieval.vectors import (
 )
 from marketloom.sources.schemas import SERVICE_DIMENSIONS
 from marketloom.sources.scratch import materialize, materialize_and_measure
-from marketloom.sources.warehouse import Warehouse
+from marketloom.sources.warehouse import Table, Warehouse
 
 REGIONS_TABLE = "index/regions"
 CELLS_TABLE = "index/cells"
@@ -84,7 +84,8 @@ def build_index(passages: DataFrame, warehouse: Warehouse, target_recall: float
     segment = F.pmod(F.xxhash64("passage_id"), F.ceil(F.col("size") / _SEGMENT_PASSAGES))
     schema = "region bigint, cell bigint, passage_id bigint, embedding array<float>, size bigint, centre array<double>"
     segments = placed.join(broadcast_if_few(region_rows.drop("centre"), len(numbers)), "region")
-    entries = warehouse.write(ENTRIES_TABLE, segments.groupBy("region", segment).applyInArrow(_into_cells, schema))
+    filed = segments.groupBy("region", segment).applyInArrow(_into_cells, schema)
+    entries = _entries_table(warehouse).stage(filed).publish()
     cells = warehouse.write(CELLS_TABLE, entries.where("cell = passage_id").select("region", "cell", "size", "centre"))
 
     regions = _Regions(numbers, centres[numbers], sizes["size"].to_numpy(), len(numbers))
@@ -94,6 +95,11 @@ def build_index(passages: DataFrame, warehouse: Warehouse, target_recall: float
     warehouse.write(REGIONS_TABLE, region_rows.withColumns({name: F.lit(value) for name, value in settings.items()}))
 
 
+def _entries_table(warehouse: Warehouse) -> Table:
+    """Each region has a folder of its own, so a search opens only those that it probes."""
+    return warehouse.table(ENTRIES_TABLE, period=F.col("region"))
+
+
 def _into_cells(segment: pa.Table) -> pa.Table:
     """A segment's passages sorted by cell. A cell is named after its first passage, whose row also describes it."""
     segment = segment.sort_by("passage_id")
@@ -151,15 +157,15 @@ def _group_scorer(questions: pa.Table) -> Callable[[pa.RecordBatch], Iterator[Ti
 
 
 def _best_cells(questions: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    centres = cells.select("cell", F.col("region").alias("group"), F.col("centre").alias("embedding"))
-    return best_matches(questions, centres, _group_scorer, count, Ranking(key=("cell",)))
+    centres = cells.selectExpr("cell", "region", "region AS group", "centre AS embedding")
+    return best_matches(questions, centres, _group_scorer, count, Ranking(key=("cell", "region")))
 
 
 def probed_cells(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_QUESTION) -> DataFrame:
     """One row for each question with a usable embedding and each ``cell`` that a search for ``k`` passages reads."""
     stored, cells = warehouse.read(REGIONS_TABLE).toArrow().sort_by("region"), warehouse.read(CELLS_TABLE)
     if not stored.num_rows:
-        return warehouse.spark.createDataFrame([], "question_id bigint, cell bigint")
+        return warehouse.spark.createDataFrame([], "question_id bigint, cell bigint, region bigint")
     settings = stored.slice(0, 1).to_pylist()[0]
     if settings["entries_version"] != warehouse.table(ENTRIES_TABLE).version:
         raise RuntimeError("The index is being rebuilt, or its last rebuild didn't finish")
@@ -167,15 +173,18 @@ def probed_cells(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_Q
         stored["region"].to_numpy(), to_matrix(stored["centre"]), stored["size"].to_numpy(), settings["region_probes"]
     )
     asking = regions.choose_for(with_usable_embedding(questions).select("question_id", "embedding"), k)
-    return _best_cells(asking, cells, max(settings["cell_probes"], k)).select("question_id", "cell")
+    return _best_cells(asking, cells, max(settings["cell_probes"], k)).select("question_id", "cell", "region")
 
 
 def search_index(questions: DataFrame, warehouse: Warehouse, k: int = HITS_PER_QUESTION) -> DataFrame:
     """Each question's ``k`` most similar passages among the cells that it probes, with their true cosines."""
-    probes, measured = materialize_and_measure(probed_cells(questions, warehouse, k), count=F.count("*"))
+    table = _entries_table(warehouse)
+    probes, measured = materialize_and_measure(
+        probed_cells(questions, warehouse, k), count=F.count("*"), regions=F.collect_set(table.partition)
+    )
     groups = probes.groupBy("question_id").agg(F.collect_list("cell").alias("groups"))
     asking = questions.select("question_id", "embedding").join(groups, "question_id")
-    entries = warehouse.read(ENTRIES_TABLE).join(broadcast_if_few(probes, measured["count"]), "cell", "left_semi")
+    entries = table.read(measured["regions"]).join(broadcast_if_few(probes, measured["count"]), "cell", "left_semi")
     return best_matches(asking, entries.selectExpr("passage_id", "embedding", "cell AS group"), _group_scorer, k)
 
 

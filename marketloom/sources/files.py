@@ -18,9 +18,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -38,8 +41,11 @@ class Location:
         """The folder's entries in sorted order, without hidden ones; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        entries = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
-        return sorted(name for name in entries if not name.startswith((".", "_")))
+        # Joined in the JVM, any number of names cross over in one call.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._handle))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        entries = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in entries if name and not name.startswith((".", "_")))
 
     def is_smaller_than(self, size: int) -> bool:
         """Whether the files here hold fewer bytes than ``size``. Listing stops as soon as they don't."""

@@ -69,11 +69,11 @@ class Table:
         listed = self._versions.names()
         self.version = int(listed[-1].removesuffix(".json")) if listed else 0
         self._latest = next(filter(None, ((self._versions / file).read_json() for file in reversed(listed))), {})
-        self.buckets = self.partition = None
+        self.buckets, self.partition = None, None if period is None else period.cast("string")
         if entity:
             default = max(self.spark.sparkContext.defaultParallelism // 2, 4)
             self.buckets = self._latest.get("buckets") or int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
-            self.partition = F.concat_ws("_", F.lit(period).cast("string"), F.pmod(F.xxhash64(entity), self.buckets))
+            self.partition = F.concat_ws("_", F.lit(self.partition), F.pmod(F.xxhash64(entity), self.buckets))
 
     @property
     def exists(self) -> bool:
