@@ -49,7 +49,8 @@ def map_tiles(
 
     A tile's rows have a ``block`` column, from which ``pairs_to_compare`` tells the pairs that are its business.
     """
-    split_cells = members.groupBy(*cell).agg(F.ceil(F.sum(weight) / block_weight).alias("blocks")).where("blocks > 1")
+    needed = F.ceil(F.sum(F.least(weight, F.lit(block_weight))) / block_weight)
+    split_cells = members.groupBy(*cell).agg(needed.alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     return (
         join_skewed(members, split_cells, cell, "left")
@@ -58,7 +59,7 @@ def map_tiles(
         .withColumn("tile", F.least("block", "other_block") * blocks + F.greatest("block", "other_block"))
         .drop("blocks", "other_block")
         .groupBy(*cell, "tile")
-        .applyInArrow(lambda tile: search(tile), schema)
+        .applyInArrow(search, schema)
     )
 
 

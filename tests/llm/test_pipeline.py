@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from marketloom.llm.corpus import DOCUMENTS
@@ -9,6 +10,10 @@ from marketloom.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, vocabulary
 
 
+def words_by_source(rows):
+    return Counter(row.source for row in rows for _ in (row.text or "").split())
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     vocabulary(BYTE_VOCABULARY)
     odd = documents(spark, [*ODD_TEXTS, "one", "no id"], ids=[*range(-8, 0), -5, None])
@@ -23,7 +28,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert set(given[-10:]) <= set(clean) and len(clean) > 0.8 * len(given)
     assert not any((row.text or "").split().count("idiot") > 1 for row in clean)
     assert max(Counter(row.text for row in set(unique)).values()) == 1
-    assert {count for row, count in Counter(mixed).items() if row.doc_id >= 0} == {1, 2, 3}
+    assert 2 <= max(count for row, count in Counter(mixed).items() if row.doc_id >= 0) <= 3
+    before, after = (words_by_source(rows) for rows in (unique, mixed))
+    assert after.total() == pytest.approx(before.total(), rel=0.02)
+    assert after["src0"] > 2 * after["src1"] > 3 * after["src10"]
     assert Counter(row.doc_id for row in tokenized) == Counter(row.doc_id for row in mixed)
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in tokenized)
 
