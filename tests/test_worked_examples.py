@@ -249,6 +249,54 @@ example(
         *[(run_date, 0, 0, 0, 0, 0, 1, 0) for run_date in ("2024-12-02", "2024-12-03")],
     ],
 )
+example(
+    "response_screening",
+    {"api_responses": RESPONSES["api_responses"][1:4]},
+    "response_id status message",
+    [(2, "PASSED", None), (3, "NOTE", "slow down"), (4, "BAD_JSON", None)],
+)
+example(
+    "null_key_rejects",
+    RESPONSES,
+    "response_id record_no null_column date_text",
+    [(7, 1, "fiscal_date_ending", "never"), (8, 1, "observation_date", "soon")],
+)
+example(
+    "load_audit",
+    {"api_responses": RESPONSES["api_responses"][:4], "stock_prices_raw": history("A", [3, 3], "2024-11-27") * 2},
+    "run_date inserted_count updated_count rejected_responses keys_after",
+    [("2024-12-01", 1, 1, 0, 3), ("2024-12-02", 0, 1, 1, 3), ("2024-12-03", 0, 0, 1, 3)],
+)
+example(
+    "ingest_all_feeds_from_files",
+    RESPONSES,
+    "feed success_count fail_count table_rows last_date",
+    [
+        ("prices", 2, 2, 2, "2024-11-29"),
+        ("overview", 2, 0, 1, None),
+        ("income", 1, 0, 1, "2023-12-31"),
+        ("indicators", 3, 0, 1, "2024-01-01"),
+    ],
+)
+example(
+    "build_all_layers",
+    {**RESPONSES, "company_overview_raw": [company("A", "TECH")]},
+    "symbol company_name last_close clean_bar_count fiscal_date_ending",
+    [("A", None, 1.0, 1, "2023-12-31"), ("NEW", "Two", None, 0, None)],
+)
+example("stream_ingest_prices", RESPONSES, "close_price response_id", [(1.0, 1), (None, 2)])
+example(
+    "stream_ingest_fundamentals",
+    RESPONSES,
+    "entity main_value response_id",
+    [("NEW", None, 6), ("A", None, 7), ("CPI", 4.0, 0)],
+)
+example(
+    "stream_feed_health",
+    {"api_responses": [*RESPONSES["api_responses"][:3], response(5, "prices", "B", "{}", "2024-12-02T00:59:59")]},
+    "window_start passed_count throttled_count malformed_count alert",
+    [(at("2024-12-01T23:00"), 1, 0, 0, False), (at("2024-12-02"), 1, 1, 1, True)],
+)
 
 PAYLOAD = {"EPS": "None", "Beta": None, "DividendYield": "1,5", "Ratings": {"buy": "3"}, "Listings": []}
 STORED = {
@@ -421,6 +469,18 @@ example(
     "daily_return sma_20 volatility_20 ema_20",
     [(None, None, None, 21.0), *[(0.0, None, None, 21.0)] * 18, (0.0, 21.0, None, 21.0), (1.0, 22.05, 12.6**0.5, 23.0)],
 )
+CORRECTED = {
+    "market_data_raw": history("A", [1, 2, 3])
+    + [{**row, **lineage("2024-12-01")} for row in history("A", [1, 0, 4, 5])]
+}
+example(
+    "market_change_feed",
+    CORRECTED,
+    "change_type old_close new_close",
+    [("DELETE", 2.0, None), ("UPDATE", 3.0, 4.0), ("INSERT", None, 5.0)],
+)
+example("stream_refresh_monthly_bars", CORRECTED, "open_price close_price volume bar_count", [(1.0, 5.0, 300, 3)])
+example("stream_latest_quotes", CORRECTED, "trade_date previous_close daily_return", [("2024-01-04", 4.0, 0.25)])
 
 # A alternates returns of 1 and -0.5, and B never moves, so the market moves half as much as A.
 SEESAW = history("A", [1, 2] * 15 + [1]) + history("B", [1] * 31) + history("C", [1, 1], "2024-06-01")
@@ -514,6 +574,24 @@ example(
         *[(rule, "GOLD", "A", None, None, None) for rule in ("profile_has_close", "profile_sector_known")],
     ],
 )
+COPIES = {
+    "filing_documents": [
+        filing(1, "Ask ann@a.example &amp;lt; 555-555-0100"),
+        filing(1, "<!-- withdrawn -->", LATER),
+        filing(2, "Ask<br>ann@a.example&nbsp; &amp;lt; 555-555-0100"),
+        filing(3, "<style>p {}</style>Ask ann@a.example &amp;lt; 555-555-0100"),
+    ]
+}
+example("silver_filings", COPIES, "filing_id word_count copy_count", [(2, 4, 2)])
+example("redact_filing_text", COPIES, "redacted_text email_count phone_count", [("Ask [EMAIL] &lt; [PHONE]", 1, 1)])
+example(
+    "chunk_filings",
+    COPIES,
+    "chunk_no first_word chunk_text",
+    [(0, 1, "Ask ann@a.example &lt;"), (1, 3, "&lt; 555-555-0100")],
+    size=3,
+    overlap=1,
+)
 BUCKETS = {int(hashlib.md5(term).hexdigest()[:8], 16) % 256: value for term, value in ((b"up", 0.6), (b"7", 0.8))}
 example(
     "embed_chunks",
@@ -546,6 +624,7 @@ SEARCH = {
 }
 example("keyword_search", SEARCH, "passage_id hit_rank score", [(3, 1, math.log(1.6)), (4, 2, math.log(1.6))])
 example("vector_search", SEARCH, "passage_id hit_rank score", [(1, 1, 1.0), (2, 2, 0.5**0.5), (3, 3, 0.0)])
+example("governed_vector_search", SEARCH, "question_id passage_id role_name", [(1, 1, "desk"), (1, 2, "desk")], k=2)
 example(
     "hybrid_search",
     SEARCH,
