@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import use_small_batches
-from marketloom.llm.memo import Memo, pack_ids, unpack_id_lists
+from marketloom.llm.memo import Memo, WordCache, Words, pack_ids
 from marketloom.operators.arrays import expand_ranges, list_lengths, to_lists
 
 # How the common byte-level vocabularies cut a text into pieces, across which no tokens merge.
@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # How many nodes of the decoding tree are concatenated into one.
 _FAN_IN = 32
+# How many pieces, halves and windows a task remembers the encodings of.
+_REMEMBERED = 150_000
 
 Tokens = tuple[bytes, ...]
 
@@ -38,8 +40,8 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_bytes(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add ``ids``, the token ids of each row's ``text``, with every match of ``pattern`` encoded separately.
+def encode_bytes(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``ids``, the token ids of each row's ``text``, with every match of ``SPLIT_PATTERN`` encoded separately.
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Each row is encoded
     whole and by itself, repeated ones too. Other columns pass through, except an earlier ``ids``.
@@ -48,13 +50,20 @@ def encode_bytes(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
         raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
     use_small_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    cache = WordCache(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(pattern).findall, Memo(TreeEncoder(vocabulary.value).packed_ids).__getitem__
-        for texts in batches:
+        pattern, encoder = regex.compile(SPLIT_PATTERN), TreeEncoder(vocabulary.value)
+        ids_of = Memo(encoder.packed_ids, _REMEMBERED).__getitem__
+
+        def encode_word(word: bytes) -> bytes:
             # No window grows across the border of a piece, so above the pieces the join is plain concatenation.
-            yield unpack_id_lists([b"".join(map(ids_of, split(text or ""))) for text in texts.to_pylist()])
+            return b"".join(map(ids_of, pattern.findall(word.decode(), concurrent=False)))
+
+        for texts in batches:
+            # No match runs on from a word into white space, so the pattern cuts a word alike wherever it stands.
+            yield cache.map(Words(texts, with_spaces=True), lambda words: map(encode_word, words))
 
     return docs.withColumn("ids", encode("text"))
 
@@ -95,8 +104,8 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = ranks
-        self._encode_half: Callable[[bytes], Tokens] = Memo(self.encode, 100_000).__getitem__
-        self._encode_window: Callable[[bytes], Tokens] = Memo(self._merge_by_rank, 100_000).__getitem__
+        self._encode_half: Callable[[bytes], Tokens] = Memo(self.encode, _REMEMBERED).__getitem__
+        self._encode_window: Callable[[bytes], Tokens] = Memo(self._merge_by_rank, _REMEMBERED).__getitem__
 
     def packed_ids(self, piece: str) -> bytes:
         """The ids of one piece of a text. A piece that is itself a token is never taken apart."""

@@ -1,14 +1,14 @@
 """Remembering what was computed for a word: most words of a text have been seen before."""
 
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from marketloom.operators.arrays import expand_ranges, to_lists
+from marketloom.operators.arrays import expand_ranges
 
 # The results for words are 32-bit values.
 VALUE_BYTES = 4
@@ -25,7 +25,7 @@ _IN_WIDE_SPACE = (0xC2, 0x80, 0x81, 0x9A)
 class Memo(dict):
     """The results of a function by argument, computed on first use. Never holds more than ``limit`` of them."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int):
         self.compute = compute
         self.limit = limit
 
@@ -119,9 +119,3 @@ def pack_ids(ids: Iterable[int]) -> bytes:
 def split_lists(lists: pa.Array) -> list[np.ndarray]:
     """The lists of ``WordCache.map`` as one array each."""
     return np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:])[:-1]
-
-
-def unpack_id_lists(packed: Sequence[bytes]) -> pa.Array:
-    """Packed ids as a column of lists."""
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return to_lists(ids, [len(row) // ids.itemsize for row in packed])
