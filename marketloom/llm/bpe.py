@@ -9,6 +9,7 @@ in it are the encoding of their own bytes (Berglund and van der Merwe, "Formaliz
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import use_small_batches
@@ -29,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # How many nodes of the decoding tree are concatenated into one.
 _FAN_IN = 32
 # How many pieces, halves and windows a task remembers the encodings of.
-_REMEMBERED = 150_000
+_REMEMBERED = 100_000
 
 Tokens = tuple[bytes, ...]
 
@@ -46,13 +47,36 @@ def encode_bytes(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Each row is encoded
     whole and by itself, repeated ones too. Other columns pass through, except an earlier ``ids``.
     """
+    return docs.withColumn("ids", F.arrow_udf(_batch_encoder(docs.sparkSession, ranks), "array<int>")("text"))
+
+
+def decode_bytes(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes that each row's ``ids`` stand for.
+
+    They are null if ``ids`` is null or holds a null or an id that the vocabulary lacks. Other columns pass
+    through, except an earlier ``decoded``.
+    """
+    return rows.withColumn("decoded", F.arrow_udf(_batch_decoder(rows.sparkSession, ranks), "binary")("ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode_bytes`` and then ``decode_bytes``, in one Python worker per task rather than two."""
+    encode, decode = _batch_encoder(docs.sparkSession, ranks), _batch_decoder(docs.sparkSession, ranks)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"]) for ids in encode(batches))
+
+    both = there_and_back("text")
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+def _batch_encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[Iterator], Iterator[pa.Array]]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
-    use_small_batches(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    cache = WordCache(docs.sparkSession)
+    use_small_batches(spark)
+    vocabulary, cache = spark.sparkContext.broadcast(dict(ranks)), WordCache(spark, slot_bits=20)
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pattern, encoder = regex.compile(SPLIT_PATTERN), TreeEncoder(vocabulary.value)
         ids_of = Memo(encoder.packed_ids, _REMEMBERED).__getitem__
@@ -64,29 +88,23 @@ def encode_bytes(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         for texts in batches:
             # No match runs on from a word into white space, so the pattern cuts a word alike wherever it stands.
             yield cache.map(Words(texts, with_spaces=True), lambda words: map(encode_word, words))
+        encoder.forget()
 
-    return docs.withColumn("ids", encode("text"))
+    return encode
 
 
-def decode_bytes(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``ids`` stand for.
-
-    They are null if ``ids`` is null or holds a null or an id that the vocabulary lacks. Other columns pass
-    through, except an earlier ``decoded``.
-    """
-    use_small_batches(rows.sparkSession)
+def _batch_decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    use_small_batches(spark)
     by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    vocabulary = rows.sparkSession.sparkContext.broadcast(tokens)
+    vocabulary = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
 
-    @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         leaves = pc.list_flatten(ids)
         known = pc.and_(pc.greater_equal(leaves, 0), pc.less(leaves, len(vocabulary.value)))
         roots = _concatenate_up(vocabulary.value.take(pc.if_else(known, leaves, None)), list_lengths(ids))
         return pc.if_else(ids.is_valid(), roots, None)
 
-    return rows.withColumn("decoded", decode("ids"))
+    return decode
 
 
 def _concatenate_up(nodes: pa.Array, nodes_per_tree: np.ndarray) -> pa.Array:
@@ -104,8 +122,14 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = ranks
-        self._encode_half: Callable[[bytes], Tokens] = Memo(self.encode, _REMEMBERED).__getitem__
-        self._encode_window: Callable[[bytes], Tokens] = Memo(self._merge_by_rank, _REMEMBERED).__getitem__
+        # Long halves recur only in runs such as a row of dashes, and then right away.
+        self._halves = Memo(lru_cache(32)(self.encode), _REMEMBERED)
+        self._windows = Memo(self._merge_by_rank, _REMEMBERED)
+
+    def forget(self) -> None:
+        """Free the memory now. The memos refer back to the encoder, so otherwise it waits for a full collection."""
+        self._halves.clear()
+        self._windows.clear()
 
     def packed_ids(self, piece: str) -> bytes:
         """The ids of one piece of a text. A piece that is itself a token is never taken apart."""
@@ -116,7 +140,7 @@ class TreeEncoder:
         if len(data) < 2:
             return (data,) if data else ()
         middle = len(data) // 2
-        return self.join(self._encode_half(data[:middle]), self._encode_half(data[middle:]))
+        return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two encodings' bytes, found by encoding a window around their boundary again.
@@ -126,7 +150,7 @@ class TreeEncoder:
         """
         if not left or not right:
             return left + right
-        encode_window = self._encode_window
+        encode_window = self._windows.__getitem__
         reach_left = reach_right = 1
         while True:
             before, after = left[:-reach_left], right[reach_right:]

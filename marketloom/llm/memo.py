@@ -76,7 +76,7 @@ class Words:
 
 
 class WordCache:
-    """A hash table of fixed size, about 110 MB, that each Python worker keeps from one task of a job to the next.
+    """A hash table of fixed size, 56 bytes a slot, that each Python worker keeps from one task to the next.
 
     It is made before the job and travels as an empty broadcast, of which a worker holds its own copy for as long
     as its tasks use it. A new word takes the slot of an old one; losing any costs time and changes no result.

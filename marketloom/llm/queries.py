@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.bpe import decode_bytes, encode_bytes, read_ranks
+from marketloom.llm.bpe import encode_and_decode, read_ranks
 from marketloom.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, tokenizer_file
 from marketloom.llm.embedding_dedup import embedding_clusters
 from marketloom.llm.jaccard import jaccard_clusters
@@ -75,7 +75,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Encode every document and decode it again; report the count and hash of its ids and the hash of its bytes."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     docs = read_input(spark, data_dir, DOCUMENTS, spread=True)
-    return decode_bytes(encode_bytes(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

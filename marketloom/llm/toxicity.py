@@ -8,10 +8,12 @@ sentences of a clean text are all clean, and ``_blame`` finds those that make a
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,6 +165,21 @@ class _Sample:
         self.is_toxic = is_toxic
         self.in_toxic_text = is_toxic[self.texts]
 
+    @cached_property
+    def causes_of_word(self) -> np.ndarray:
+        """Numbers for each word (column) and, in further rows, for its stems."""
+        ended = pa.array(self.vocabulary + " ", pa.string())
+        spellings = pa.concat_arrays([ended, *(pc.utf8_slice_codeunits(ended, 0, size) for size in _STEM_LETTERS)])
+        return spellings.dictionary_encode().indices.to_numpy().reshape(-1, len(ended))
+
+    @cached_property
+    def causes_in_texts(self) -> list[np.ndarray]:
+        """The distinct words and stems of each text."""
+        return [np.unique(self.causes_of_word[:, words]) for words in self.by_text(self.words)]
+
+    def by_text(self, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, np.searchsorted(self.texts, np.arange(1, len(self.is_toxic))))
+
 
 def fit_model(
     texts: Iterable[Sequence[str]], is_toxic: np.ndarray, toxic_share: float, landmarks: int
@@ -172,14 +189,13 @@ def fit_model(
     if sample.in_toxic_text.all() or not sample.in_toxic_text.any():
         share = np.clip(toxic_share, 1e-9, 1 - 1e-9)
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), np.array([0, 0, np.log(share / (1 - share))]))
-    fold_of_text = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % _FOLDS
-    folds = fold_of_text[sample.texts]
+    folds = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % _FOLDS
     trainers = [_Trainer(sample, folds != fold, landmarks) for fold in range(_FOLDS)]
     found = [np.where(trainer.blame > _LEAST_BLAME, trainer.blame, trainer.blame - 1) for trainer in trainers]
     for _ in range(_ROUNDS):
         machines = [trainer.refit(word_margins) for trainer, word_margins in zip(trainers, found)]
         found = margins(sample.vocabulary, machines)
-    by_text = np.split(found[folds, sample.words], np.searchsorted(sample.texts, np.arange(1, len(is_toxic))))
+    by_text = sample.by_text(found[folds[sample.texts], sample.words])
     return ToxicityModel(np.mean(machines, axis=0), _fit_logistic_curve(_evidence(by_text), is_toxic, toxic_share))
 
 
@@ -189,7 +205,7 @@ class _Trainer:
     def __init__(self, sample: _Sample, is_used: np.ndarray, landmarks: int):
         self.vocabulary, self.landmarks = sample.vocabulary, landmarks
         self.blame = _blame(sample, is_used)
-        in_toxic, in_clean = is_used & sample.in_toxic_text, is_used & ~sample.in_toxic_text
+        in_toxic, in_clean = ((is_used & (sample.is_toxic == label))[sample.texts] for label in (True, False))
         toxic_counts = np.bincount(sample.words[in_toxic], minlength=len(self.vocabulary))
         self.clean_counts = np.bincount(sample.words[in_clean], minlength=len(self.vocabulary))
         self.clean_witnesses = np.zeros(0, np.int64)
@@ -237,20 +253,19 @@ def _blame(sample: _Sample, is_used: np.ndarray, prior_texts: float = 2.0) -> np
     A text is taken to be toxic if any of its words and stems, independently, makes it so. Expectation
     maximisation then moves the blame to those that explain the toxic texts without turning up in clean ones.
     """
-    spellings = [word[:letters] for letters in (None, *_STEM_LETTERS) for word in sample.vocabulary + " "]
-    causes_of_word = pa.array(spellings).dictionary_encode().indices.to_numpy().reshape(-1, len(sample.vocabulary))
-    cause_count = int(causes_of_word.max()) + 1
-    pairs = sample.texts[is_used].astype(np.int64) * cause_count + causes_of_word[:, sample.words[is_used]]
-    pairs = np.sort(pairs, axis=None)
-    texts, causes = np.divmod(pairs[run_starts(pairs)], cause_count)
-    seen_in = np.bincount(causes, minlength=cause_count) + prior_texts
-    texts, causes = texts[sample.is_toxic[texts]], causes[sample.is_toxic[texts]]
+    cause_count = int(sample.causes_of_word.max()) + 1
+    seen_in = np.full(cause_count, prior_texts)
+    for causes in compress(sample.causes_in_texts, is_used):
+        seen_in[causes] += 1
+    in_toxic_texts = list(compress(sample.causes_in_texts, is_used & sample.is_toxic))
+    causes = np.concatenate([np.zeros(0, np.int32), *in_toxic_texts])
+    texts = np.repeat(np.arange(len(in_toxic_texts)), list(map(len, in_toxic_texts)))
     chances, blames = (np.bincount(causes, minlength=cause_count) / seen_in) ** 4, []
     for step in range(1, max(_BLAME_STEPS) + 1):
         explained = -np.expm1(np.bincount(texts, np.log1p(-chances)[causes]))
         chances *= np.bincount(causes, 1 / explained[texts], cause_count) / seen_in
         if step in _BLAME_STEPS:
-            blames.append(1 - np.prod(1 - chances[causes_of_word], axis=0))
+            blames.append(1 - np.prod(1 - chances[sample.causes_of_word], axis=0))
     return np.max(blames, axis=0)
 
 
