@@ -6,7 +6,7 @@ Each stage's result is written as Parquet to the shared folder and read back as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.bpe import decode_bytes, encode_bytes, read_ranks
+from marketloom.llm.bpe import encode_and_decode, read_ranks
 from marketloom.llm.corpus import DOCUMENTS, tokenizer_file
 from marketloom.llm.jaccard import drop_near_copies
 from marketloom.llm.mixing import apply_mix, plan_mix, repeating_weights
@@ -37,7 +37,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
     count = F.size("ids").cast("bigint").alias("n_tokens")
     round_trip = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip")
-    return decode_bytes(encode_bytes(docs, ranks), ranks).select("doc_id", "lang", "source", "ids", count, round_trip)
+    return encode_and_decode(docs, ranks).select("doc_id", "lang", "source", "ids", count, round_trip)
 
 
 STAGES = [
