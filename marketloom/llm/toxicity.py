@@ -1,64 +1,19 @@
-"""Toxicity scores from a string-kernel support vector machine that is trained on labelled sentences.
-
-A sentence is as toxic as its worst word, so the machine is trained on each sentence's *witness*, the word with
-the highest margin (Andrews, Tsochantaridis and Hofmann, 2002). Labels usually come with whole texts: the
-sentences of a clean text are all clean, and ``_blame`` finds those that make a toxic text toxic.
-"""
-
-import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import compress
+"""Toxicity scores from a string-kernel support vector machine that is trained on labelled sentences."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import use_small_batches
 from marketloom.llm.memo import WordCache, Words, split_lists
-from marketloom.llm.string_kernel import FEATURE_BITS, fit_svm, margins
-from marketloom.operators.arrays import run_starts
+from marketloom.llm.toxicity_model import ToxicityModel, fit_model
 from marketloom.operators.keys import first_per_key
 from marketloom.sources.scratch import materialize_and_measure
 
 DEFAULT_THRESHOLD = 0.3
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
-# Longer runs of letters, as in scripts without spaces, are read as overlapping windows.
-_WINDOW_LETTERS = 24
-_WINDOW = re.compile(f"(?=(.{{1,{_WINDOW_LETTERS}}})).{{1,{_WINDOW_LETTERS // 2}}}")
-_STEM_LETTERS = (3, 4, 5)
-# Blame is read off early, while insults that come together still share it, and once it has settled.
-_BLAME_STEPS = (3, 30)
-_LEAST_BLAME = 0.15
-_HARMLESS_MARGIN = -0.7
-# Only a word that is this much more frequent in toxic texts than in clean ones can make a sentence toxic.
-_TIMES_MORE_FREQUENT = 5
-_TOXIC_SENTENCES_PER_TEXT = 6
-# A text is judged by the mean margins of its few worst words and of its worst share of words.
-_WORST_WORDS = 2
-_WORST_SHARE = 0.02
-# The penalties on those two and on the intercept. The share gains weight only where the labels call for it.
-_CURVE_PENALTIES = (0.05, 1.0, 0.05)
-_FOLDS = 4
-_ROUNDS = 4
-_COST = 8.0
-_CLEAN_WITNESSES_PER_ROUND = 500
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A machine's weights, and the logistic curve that turns a text's margins into a probability."""
-
-    weights: np.ndarray
-    curve: np.ndarray
-
-    def probability(self, word_margins: Sequence[np.ndarray]) -> np.ndarray:
-        """The chance that each text is toxic, given the margins of its words."""
-        return 1 / (1 + np.exp(-(_evidence(word_margins) * self.curve).sum(axis=1)))
 
 
 def train_toxicity_model(
@@ -66,9 +21,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn a ``ToxicityModel`` from the ``text`` of the documents that ``labels`` marks as ``toxic``, 1 or 0.
 
-    At most ``texts_per_class`` whole texts of each class are used, chosen by a hash. Null labels and labels
-    without a document are ignored, and a document labelled both ways is toxic. Without texts of both classes
-    the model gives every text one score: the share of toxic labels, or 0 without any labels.
+    At most ``texts_per_class`` whole texts of each class are used, chosen by a hash, and near copies among them
+    count once. Null labels and labels without a document are ignored, and a document labelled both ways is toxic.
+    Without texts of both classes the model gives every text one score: the share of toxic labels, or else 0.
     """
     known = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts, counts = materialize_and_measure(
@@ -111,7 +66,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     cache = WordCache(docs.sparkSession)
 
     def packed_margins(words: list[bytes]) -> list[bytes]:
-        return _word_margins(list(map(bytes.decode, words)), model.weights).view("V4").tolist()
+        return model.word_margins(list(map(bytes.decode, words))).view("V4").tolist()
 
     @F.arrow_udf("struct<score: double, worst_word: string>")
     def judge(texts: pa.Array) -> pa.Array:
@@ -123,158 +78,3 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
         return pa.StructArray.from_arrays([model.probability(by_word), worst_words], ["score", "worst_word"])
 
     return judge(plain_letters(F.col("text")))
-
-
-def _windows(text: str) -> list[str]:
-    """A text's words, with those that are too long cut into windows."""
-    pieces = ([word] if len(word) <= _WINDOW_LETTERS else _WINDOW.findall(word) for word in text.split())
-    return [window for windows in pieces for window in windows]
-
-
-def _word_margins(words: list[str], weights: np.ndarray) -> np.ndarray:
-    is_window = np.array([len(word) <= _WINDOW_LETTERS and word.isalnum() for word in words], bool)
-    found = np.empty(len(words), np.float32)
-    found[is_window] = margins(list(compress(words, is_window)), [weights])[0]
-    found[~is_window] = [margins(_windows(word), [weights]).max(initial=-1) for word in compress(words, ~is_window)]
-    return found
-
-
-def _evidence(word_margins: Sequence[np.ndarray]) -> np.ndarray:
-    """The inputs of the logistic curve, one row per text."""
-    rows = np.tile([-1.0, -1.0, 1.0], (len(word_margins), 1))
-    for row, found in zip(rows, word_margins):
-        if len(found):
-            worst = np.sort(found)[-max(_WORST_WORDS, int(len(found) * _WORST_SHARE)) :].clip(-1, 1)
-            row[:2] = worst[-_WORST_WORDS:].mean(), worst.mean()
-    return rows
-
-
-class _Sample:
-    """Labelled texts as parallel arrays that give, for every word in them, its number, sentence and text."""
-
-    def __init__(self, texts: Iterable[Sequence[str]], is_toxic: np.ndarray):
-        numbers: dict[str, int] = {}
-        sentences = ((text, sentence) for text, split_text in enumerate(texts) for sentence in split_text)
-        tokens = (
-            (numbers.setdefault(window, len(numbers)), place, text)
-            for place, (text, sentence) in enumerate(sentences)
-            for window in _windows(sentence)
-        )
-        self.words, self.sentences, self.texts = np.fromiter(tokens, (np.int32, 3)).T
-        self.vocabulary = np.array(list(numbers), object)
-        self.is_toxic = is_toxic
-        self.in_toxic_text = is_toxic[self.texts]
-
-    @cached_property
-    def causes_of_word(self) -> np.ndarray:
-        """Numbers for each word (column) and, in further rows, for its stems."""
-        ended = pa.array(self.vocabulary + " ", pa.string())
-        spellings = pa.concat_arrays([ended, *(pc.utf8_slice_codeunits(ended, 0, size) for size in _STEM_LETTERS)])
-        return spellings.dictionary_encode().indices.to_numpy().reshape(-1, len(ended))
-
-    @cached_property
-    def causes_in_texts(self) -> list[np.ndarray]:
-        """The distinct words and stems of each text."""
-        return [np.unique(self.causes_of_word[:, words]) for words in self.by_text(self.words)]
-
-    def by_text(self, values: np.ndarray) -> list[np.ndarray]:
-        return np.split(values, np.searchsorted(self.texts, np.arange(1, len(self.is_toxic))))
-
-
-def fit_model(
-    texts: Iterable[Sequence[str]], is_toxic: np.ndarray, toxic_share: float, landmarks: int
-) -> ToxicityModel:
-    """Fit one machine per fold, calibrate on the texts that each of them never saw, and average them."""
-    sample = _Sample(texts, is_toxic)
-    if sample.in_toxic_text.all() or not sample.in_toxic_text.any():
-        share = np.clip(toxic_share, 1e-9, 1 - 1e-9)
-        return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), np.array([0, 0, np.log(share / (1 - share))]))
-    folds = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % _FOLDS
-    trainers = [_Trainer(sample, folds != fold, landmarks) for fold in range(_FOLDS)]
-    found = [np.where(trainer.blame > _LEAST_BLAME, trainer.blame, trainer.blame - 1) for trainer in trainers]
-    for _ in range(_ROUNDS):
-        machines = [trainer.refit(word_margins) for trainer, word_margins in zip(trainers, found)]
-        found = margins(sample.vocabulary, machines)
-    by_text = sample.by_text(found[folds[sample.texts], sample.words])
-    return ToxicityModel(np.mean(machines, axis=0), _fit_logistic_curve(_evidence(by_text), is_toxic, toxic_share))
-
-
-class _Trainer:
-    """Trains one machine on the sentences of some of the texts."""
-
-    def __init__(self, sample: _Sample, is_used: np.ndarray, landmarks: int):
-        self.vocabulary, self.landmarks = sample.vocabulary, landmarks
-        self.blame = _blame(sample, is_used)
-        in_toxic, in_clean = ((is_used & (sample.is_toxic == label))[sample.texts] for label in (True, False))
-        toxic_counts = np.bincount(sample.words[in_toxic], minlength=len(self.vocabulary))
-        self.clean_counts = np.bincount(sample.words[in_clean], minlength=len(self.vocabulary))
-        self.clean_witnesses = np.zeros(0, np.int64)
-        # Were an everyday word to become a witness, it would be one in ever more sentences with every round.
-        is_typical = toxic_counts * in_clean.sum() >= _TIMES_MORE_FREQUENT * self.clean_counts * in_toxic.sum()
-        suspect = in_toxic & is_typical[sample.words]
-        self.words, self.sentences, self.texts = sample.words[suspect], sample.sentences[suspect], sample.texts[suspect]
-
-    def toxic_witnesses(self, word_margins: np.ndarray) -> np.ndarray:
-        """Label the sentences of the toxic texts, and return the witnesses of those that are toxic themselves.
-
-        Those are each text's worst sentence unless it seems quite harmless, its next few if they have a positive
-        margin, and any whose witness is more likely than not to blame.
-        """
-        suspicion = word_margins + self.blame
-        places = np.lexsort((-suspicion[self.words], self.sentences))[run_starts(self.sentences)]
-        places = places[np.lexsort((-suspicion[self.words[places]], self.texts[places]))]
-        witnesses, texts = self.words[places], self.texts[places]
-        rank_in_text = np.arange(len(texts)) - np.searchsorted(texts, texts)
-        needed = np.select([rank_in_text == 0, rank_in_text < _TOXIC_SENTENCES_PER_TEXT], [_HARMLESS_MARGIN, 0], np.inf)
-        return witnesses[(word_margins[witnesses] > needed) | (self.blame[witnesses] > 0.5)]
-
-    def refit(self, word_margins: np.ndarray) -> np.ndarray:
-        """Fit to the witnesses under these margins. Those of clean sentences add up over the rounds, worst first."""
-        toxic, counts = np.unique(self.toxic_witnesses(word_margins), return_counts=True)
-        if not len(toxic):
-            return np.zeros(1 << FEATURE_BITS, np.float32)
-        others = np.setdiff1d(np.flatnonzero(self.clean_counts), self.clean_witnesses, assume_unique=True)
-        worst_others = others[np.argsort(-word_margins[others], kind="stable")[:_CLEAN_WITNESSES_PER_ROUND]]
-        clean = self.clean_witnesses = np.concatenate([self.clean_witnesses, worst_others])
-
-        commonest_toxic = toxic[np.argsort(-counts, kind="stable")[: self.landmarks // 2]]
-        worst_clean = clean[np.argsort(-word_margins[clean], kind="stable")[: self.landmarks - len(commonest_toxic)]]
-        return fit_svm(
-            self.vocabulary[np.concatenate([toxic, clean])],
-            np.repeat([1, -1], [len(toxic), len(clean)]),
-            _COST * np.sqrt(np.concatenate([counts, self.clean_counts[clean]])),
-            self.vocabulary[np.concatenate([commonest_toxic, worst_clean])],
-        )
-
-
-def _blame(sample: _Sample, is_used: np.ndarray, prior_texts: float = 2.0) -> np.ndarray:
-    """For each word, the chance that it or one of its stems makes a text toxic.
-
-    A text is taken to be toxic if any of its words and stems, independently, makes it so. Expectation
-    maximisation then moves the blame to those that explain the toxic texts without turning up in clean ones.
-    """
-    cause_count = int(sample.causes_of_word.max()) + 1
-    seen_in = np.full(cause_count, prior_texts)
-    for causes in compress(sample.causes_in_texts, is_used):
-        seen_in[causes] += 1
-    in_toxic_texts = list(compress(sample.causes_in_texts, is_used & sample.is_toxic))
-    causes = np.concatenate([np.zeros(0, np.int32), *in_toxic_texts])
-    texts = np.repeat(np.arange(len(in_toxic_texts)), list(map(len, in_toxic_texts)))
-    chances, blames = (np.bincount(causes, minlength=cause_count) / seen_in) ** 4, []
-    for step in range(1, max(_BLAME_STEPS) + 1):
-        explained = -np.expm1(np.bincount(texts, np.log1p(-chances)[causes]))
-        chances *= np.bincount(causes, 1 / explained[texts], cause_count) / seen_in
-        if step in _BLAME_STEPS:
-            blames.append(1 - np.prod(1 - chances[sample.causes_of_word], axis=0))
-    return np.max(blames, axis=0)
-
-
-def _fit_logistic_curve(inputs: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Platt scaling, with the classes weighted back to their shares among all labels."""
-    weights = np.where(is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean()))
-    penalty, curve = np.diag(_CURVE_PENALTIES), np.zeros(inputs.shape[1])
-    for _ in range(50):
-        chances = 1 / (1 + np.exp(-inputs @ curve))
-        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + penalty
-        curve -= np.linalg.solve(curvature, inputs.T @ (weights * (chances - is_toxic)) + penalty @ curve)
-    return curve

@@ -12,6 +12,7 @@ import pytest
 from marketloom.llm.queries import toxicity_scores
 from marketloom.llm.string_kernel import DECAY, LENGTHS, MAX_SKIPPED, kernel_matrix
 from marketloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from marketloom.llm.toxicity_model import fit_model
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 
@@ -50,6 +51,20 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     assert outcomes[1, 1] >= 9 * max(outcomes[1, 0], outcomes[0, 1])
 
 
+def test_large_families_of_near_copies_do_not_turn_their_other_words_into_insults():
+    chance = random.Random(4)
+
+    def sentences(*insults):
+        return [f"{prose(chance, 9)} {ending}" for ending in (*insults, *["so"] * 8)]
+
+    toxic = [sentences(*chance.sample(["idiot", "stupid", "moron", "scum"], 2)) for _ in range(600)]
+    toxic += [[*original, prose(chance, 3)] for original in toxic[:20] for _ in range(30)]
+    model = fit_model([*toxic, *(sentences() for _ in toxic)], np.repeat([True, False], len(toxic)), 0.1, 512)
+    unseen = [sentences("moron", "scum") for _ in range(50)] + [sentences() for _ in range(200)]
+    scores = model.probability([model.word_margins(" ".join(text).split()) for text in unseen])
+    assert scores[:50].min() > 0.9 and scores[50:].max() < 0.1
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     disguises = ["I.D.I.O.T", "s t u p i d", "stuupid", "pathexetic", "worthlss", "wor-th-less", "idiiot"]
     texts = [f"{prose(random.Random(2), 30)} {word} and {word} again" for word in disguises]
