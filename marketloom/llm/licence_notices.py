@@ -86,7 +86,7 @@ OPENINGS = (
 
 # Made-up sentences that use the words of notices without granting or reserving anything under a known licence.
 LOOK_ALIKES = (
-    "The driver was released under caution and lost the license for a year.",
+    "The motorist was released under caution and lost the license for a year.",
     "The general public can use the library free of charge.",
     "She studied at MIT and now works on version 2.0 of the software.",
     "The Apache helicopter was built under license.",
