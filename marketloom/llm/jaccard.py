@@ -209,22 +209,24 @@ def _twins(sets: DataFrame, in_cells: DataFrame, bounds: _Bounds, block_sets: in
     with different serial numbers. They overlap alike with every other set, so they can be treated as copies.
     """
     crowded_cells = in_cells.groupBy(*_CELL).count().where(F.col("count") > block_sets)
-    crowded = materialize_lookup(join_skewed(in_cells, crowded_cells, _CELL).select("id").distinct())
-    holdings = sets.select("id", "size", "copies", F.explode("tokens").alias("token"))
-    own = holdings.join(crowded, "id")
+    crowded = sets.join(materialize_lookup(join_skewed(in_cells, crowded_cells, _CELL).select("id").distinct()), "id")
+    # A common token is taken to be shared, which can hide twins but never invent them.
+    rare = F.explode(F.filter("tokens", lambda token: token < FIRST_COMMON_TOKEN)).alias("token")
     private = (
-        holdings.join(materialize_lookup(own.select("token").distinct()), "token", "left_semi")
+        sets.select("id", rare)
+        .join(materialize_lookup(crowded.select(rare).distinct()), "token", "left_semi")
         .groupBy("token")
-        .agg(*[F.min(column).alias(column) for column in ("id", "size", "copies")], F.count("*").alias("private"))
-        .where("private = 1")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.collect_list("token").alias("private"))
     )
-    # Listed a second time, the private tokens cancel out of an exclusive or.
-    shared_tokens = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "token")) for half in (1, 2)]).alias("shared")
+    digest = F.struct(*[F.xxhash64(F.lit(half), "shared") for half in (1, 2)])
     linkable = materialize(
-        own.unionByName(private, allowMissingColumns=True)
-        .groupBy("id", "size", "copies")
-        .agg(shared_tokens, F.count("private").alias("private"))
-        .where(F.col("size") - F.col("private") >= bounds.overlap(F.col("size"), F.col("size")))
+        crowded.join(private, "id")
+        .withColumn("shared", F.array_except("tokens", "private"))
+        .where(F.col("size") - F.size("private") >= bounds.overlap(F.col("size"), F.col("size")))
+        .select("id", "size", "copies", digest.alias("shared"))
     )
     alike = linkable.groupBy("shared", "size")
     groups = alike.agg(F.min("id").alias("first_twin"), F.sum("copies").alias("twin_copies"))
