@@ -29,8 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # How many nodes of the decoding tree are concatenated into one.
 _FAN_IN = 32
-# How many pieces, halves and windows a task remembers the encodings of.
-_REMEMBERED = 100_000
+# How many halves and windows a task remembers the encodings of; fewer pieces, as whole words are cached too.
+_REMEMBERED = 80_000
 
 Tokens = tuple[bytes, ...]
 
@@ -79,7 +79,7 @@ def _batch_encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pattern, encoder = regex.compile(SPLIT_PATTERN), TreeEncoder(vocabulary.value)
-        ids_of = Memo(encoder.packed_ids, _REMEMBERED).__getitem__
+        ids_of = Memo(encoder.packed_ids, _REMEMBERED // 4).__getitem__
 
         def encode_word(word: bytes) -> bytes:
             # No window grows across the border of a piece, so above the pieces the join is plain concatenation.

@@ -23,9 +23,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python 2 MB at a time, unless the session has chosen a size itself.
+    """Send rows to Python 1 MB at a time, unless the session has chosen a size itself.
 
     Working on text takes many times its size in memory, which Spark's default of 64 MB doesn't allow for.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+        spark.conf.set(_BATCH_BYTES_SETTING, "1m")

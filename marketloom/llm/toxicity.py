@@ -63,7 +63,7 @@ def plain_letters(text: Column) -> Column:
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     use_small_batches(docs.sparkSession)
-    cache = WordCache(docs.sparkSession)
+    cache = WordCache(docs.sparkSession, slot_bits=20)
 
     def packed_margins(words: list[bytes]) -> list[bytes]:
         return model.word_margins(list(map(bytes.decode, words))).view("V4").tolist()
