@@ -7,18 +7,42 @@ Grossman and McCabe, 2002; Kołcz, Chowdhury and Alspector, 2004).
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.sources.scratch import materialize_lookup
 
-# The subsets, as pairs of a share of the lexicon and how many subsets of that share there are; 63 at most.
-# Large subsets recognise light edits and short texts, and thin ones survive heavy edits of long texts.
-SUBSETS = ((1, 1), (2 / 3, 3), (1 / 4, 4), (1 / 16, 8), (1 / 64, 16), (1 / 256, 16))
 
-_SHARES = [share for share, count in SUBSETS for _ in range(count)]
+class Tier(NamedTuple):
+    """Deals the lexicon into random classes by ``bits`` bits of each term's hash, from ``first_bit`` on.
+
+    Each of the first ``count`` classes makes one subset: the class itself, or the rest if the tier ``leaves_out``.
+    """
+
+    first_bit: int
+    bits: int
+    count: int
+    leaves_out: bool = False
+
+    def _class_bits(self, term: Column) -> Column:
+        return term.bitwiseAND(F.lit(((1 << self.bits) - 1) << self.first_bit).cast("bigint"))
+
+    def uses(self, term: Column) -> Column:
+        """Whether any of the tier's subsets may hold the term."""
+        return F.lit(self.leaves_out) | (self._class_bits(term) < self.count << self.first_bit)
+
+    def holds(self, subset: int, term: Column) -> Column:
+        in_class = self._class_bits(term) == subset << self.first_bit
+        return ~in_class if self.leaves_out else in_class
+
+
+# The whole lexicon, then subsets of 3/4, 1/4, 1/16, 1/64 and 1/256 of it. Large subsets recognise light edits
+# and short texts, and thin ones survive heavy edits of long texts.
+TIERS = (Tier(0, 0, 1), Tier(0, 2, 3, leaves_out=True), Tier(2, 2, 4), Tier(4, 4, 8), Tier(8, 6, 16), Tier(14, 8, 16))
+
 _SEPARATOR = ":"
 
 
@@ -28,19 +52,16 @@ def distinct_terms(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(words), "")
 
 
-def build_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 8.0, seed: int = 0) -> DataFrame:
-    """The terms of all rows' ``text`` whose natural-log IDF lies in the band, with the ``subsets`` that hold them.
+def build_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 8.0) -> DataFrame:
+    """The terms of all rows' ``text`` whose natural-log IDF lies in the band, each ``term`` as its hash.
 
-    A ``term`` is kept as its hash, and ``subsets`` has one bit for each. A corpus of any size has no more terms in
-    the band than ``exp(max_idf)`` times the distinct terms of an average text. Null texts and repeated rows
-    count as documents like any other.
+    A corpus of any size has no more terms in the band than ``exp(max_idf)`` times the distinct terms of an average
+    text. Null texts and repeated rows count as documents like any other.
     """
     words = docs.select(F.explode(distinct_terms("text")).alias("word"))
     counted = words.groupBy(F.xxhash64("word").alias("term")).count()
-    draws = [F.pmod(F.xxhash64("term", F.lit(seed), F.lit(place)), 2**32) / 2**32 for place in range(len(_SHARES))]
-    bits = [F.shiftleft((draw < _SHARES[place]).cast("bigint"), place) for place, draw in enumerate(draws)]
     in_band = counted.where(F.log(docs.count() / F.col("count")).between(min_idf, max_idf))
-    return materialize_lookup(in_band.select("term", reduce(Column.bitwiseOR, bits).alias("subsets")))
+    return materialize_lookup(in_band.select("term"))
 
 
 def with_fingerprints(docs: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -64,16 +85,16 @@ def with_fingerprints(docs: DataFrame, lexicon: DataFrame, key: Sequence[str] =
     ).select(*keys, "text_hash", "row", F.posexplode_outer("words").alias("place", "word"))
     # A row's own columns ride on its first term only, which stays even if the lexicon lacks it.
     passenger = F.when(F.zeroifnull("place") == 0, F.col("row"))
-    in_lexicon = F.when(F.isnotnull("subsets"), F.struct("term", "subsets"))
     gathered = (
-        words.select(*keys, "text_hash", passenger.alias("row"), F.xxhash64("word").alias("term"))
-        .join(lexicon, "term", "left")
-        .where("subsets IS NOT NULL OR row IS NOT NULL")
+        words.select(*keys, "text_hash", passenger.alias("row"), F.xxhash64("word").alias("word"))
+        .join(lexicon, F.col("word") == F.col("term"), "left")
+        .where("term IS NOT NULL OR row IS NOT NULL")
         .groupBy("text_hash", *keys)
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.sort_array(F.collect_set(in_lexicon)).alias("terms"))
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list("term").alias("terms"))
+        .withColumn("terms", F.sort_array(F.array_distinct("terms")))
     )
-    signatures = F.concat_ws(_SEPARATOR, *map(_signature, range(len(_SHARES))))
-    whole_text = F.concat(F.hex("text_hash"), F.lit(_SEPARATOR * (len(_SHARES) - 1)))
+    signatures = F.concat_ws(_SEPARATOR, *map(_signatures, TIERS))
+    whole_text = F.concat(F.hex("text_hash"), F.lit(_SEPARATOR * (sum(tier.count for tier in TIERS) - 1)))
     # Taking the key from the grouping lets Spark see that the rows are still partitioned by it.
     grouped_as = dict(zip(key, keys))
     return gathered.select(
@@ -89,7 +110,11 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(compared, False)), F.array_size(compared))
 
 
-def _signature(subset: int) -> Column:
-    hashed = F.xxhash64(F.filter("terms", lambda term: term["subsets"].bitwiseAND(1 << subset) != 0)["term"])
-    hash_of_nothing = F.hex(F.xxhash64(F.array().cast("array<bigint>")))
-    return F.regexp_replace(F.hex(hashed), F.concat(F.lit("^"), hash_of_nothing, F.lit("$")), "")
+def _signatures(tier: Tier) -> Column:
+    """One tier's signatures of the sorted ``terms``. The terms that it uses are picked out once for all of them."""
+
+    def subsets(used: Column) -> Column:
+        return F.array(*[F.filter(used, partial(tier.holds, subset)) for subset in range(tier.count)])
+
+    by_subset = F.transform(F.array(F.filter("terms", tier.uses)), subsets)[0]
+    return F.transform(by_subset, lambda terms: F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))).otherwise(""))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marketloom.llm.imatch import build_lexicon, likeness, with_fingerprints
+from marketloom.llm.imatch import TIERS, build_lexicon, likeness, with_fingerprints
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import executed_plan
 
@@ -20,14 +20,15 @@ def test_signatures_agree_exactly_where_the_texts_hold_the_same_terms_of_a_subse
     terms = [set(re.findall(r"\w+", text.lower())) for text in texts]
     counts = Counter(term for found in terms for term in found)
     words = spark.createDataFrame([(word,) for word in counts], "word string").withColumn("term", F.xxhash64("word"))
-    subsets = {row.word: row.subsets for row in words.join(lexicon, "term").collect()}
+    held = F.array(*[tier.holds(subset, F.col("term")) for tier in TIERS for subset in range(tier.count)])
+    subsets = dict(words.join(lexicon, "term").select("word", held).collect())
     assert set(subsets) == {word for word, count in counts.items() if 1 <= math.log(len(texts) / count) <= 4}
 
     fingerprinted = with_fingerprints(docs, lexicon)
     assert "Python" not in executed_plan(fingerprinted)
     rows = by_id(fingerprinted)
     pairs = {
-        (frozenset(term for term in terms[doc] if subsets.get(term, 0) >> subset & 1), signature)
+        (frozenset(term for term in terms[doc] if term in subsets and subsets[term][subset]), signature)
         for doc, row in rows.items()
         for subset, signature in enumerate(row["fingerprint"].split(":"))
     }
