@@ -59,11 +59,14 @@ def write_shards(docs: DataFrame, shard: Column, folder: str, file_bytes: int =
     text_hash = F.xxhash64("text").alias("text_hash")
     placed = docs.select(F.struct(docs["*"]).alias("doc"), shard.cast("int").alias("shard"), text_hash)
     sizes = placed.rollup("shard", "text_hash").agg(F.sum(document_size("doc.text")).alias("bytes"))
-    large = materialize(sizes.where(F.isnotnull("shard") & (F.col("bytes") > file_bytes)))
-    lanes = math.ceil((large.agg(F.max("bytes")).first()[0] or 1) / file_bytes)
+    is_large = F.isnull("text_hash") | (F.col("bytes") > file_bytes)
+    large = materialize(sizes.where(F.isnotnull("shard") & is_large))
+    largest, last_shard = large.agg(F.max("bytes"), F.max("shard")).first()
+    lanes = math.ceil((largest or 1) / file_bytes)
     marked = join_skewed(placed, materialize_lookup(large.dropna()), ["shard", "text_hash"], "left")
     lane = F.pmod(F.hash("text_hash", F.when(F.isnotnull("bytes"), F.spark_partition_id())), lanes)
-    in_lanes = marked.withColumn("lane", lane).repartition("shard", "lane")
+    numbered = marked.withColumn("file_no", F.col("shard") * lanes + lane)
+    in_lanes = numbered.repartitionById(((last_shard or 0) + 1) * lanes, "file_no")
     return ShardedCorpus(_write(in_lanes, docs.schema, folder), docs.schema)
 
 
