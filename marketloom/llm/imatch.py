@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.sources.scratch import materialize_lookup
+from marketloom.sources.scratch import materialize_and_measure, materialize_lookup
 
 
 class Tier(NamedTuple):
@@ -44,6 +44,9 @@ class Tier(NamedTuple):
 TIERS = (Tier(0, 0, 1), Tier(0, 2, 3, leaves_out=True), Tier(2, 2, 4), Tier(4, 4, 8), Tier(8, 6, 16), Tier(14, 8, 16))
 
 _SEPARATOR = ":"
+# Each of a text's terms in the lexicon takes the place of this many of its other terms. Giving those up gradually
+# leaves no threshold at which two near copies would be signed by quite different terms.
+_OTHERS_PER_TERM = 3
 
 
 def distinct_terms(text: Column | str) -> Column:
@@ -52,24 +55,31 @@ def distinct_terms(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(words), "")
 
 
-def build_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 8.0) -> DataFrame:
+def build_lexicon(docs: DataFrame, min_idf: float = 0.5, max_idf: float = 8.0) -> DataFrame:
     """The terms of all rows' ``text`` whose natural-log IDF lies in the band, each ``term`` as its hash.
 
     A corpus of any size has no more terms in the band than ``exp(max_idf)`` times the distinct terms of an average
-    text. Null texts and repeated rows count as documents like any other.
+    text. Equal texts count as one document, and a null text as an empty one. The default band admits terms of up
+    to 60% of the documents, so that a large group of near copies keeps the terms that it shares.
     """
-    words = docs.select(F.explode(distinct_terms("text")).alias("word"))
-    counted = words.groupBy(F.xxhash64("word").alias("term")).count()
-    in_band = counted.where(F.log(docs.count() / F.col("count")).between(min_idf, max_idf))
+    texts = docs.select("text", _text_hash())
+    copies, measured = materialize_and_measure(texts.groupBy("text_hash").count(), documents=F.count("*"))
+    # The copies of a text share one vote, which spares shuffling the texts while few enough of them are repeated.
+    words = texts.join(materialize_lookup(copies.where("count > 1")), "text_hash", "left").select(
+        (1 / F.coalesce("count", F.lit(1))).alias("vote"), F.explode(distinct_terms("text")).alias("word")
+    )
+    counted = words.groupBy(F.xxhash64("word").alias("term")).agg(F.round(F.sum("vote")).alias("count"))
+    in_band = counted.where(F.log(measured["documents"] / F.col("count")).between(min_idf, max_idf))
     return materialize_lookup(in_band.select("term"))
 
 
 def with_fingerprints(docs: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Replace each row's ``text`` with its ``fingerprint``: the signatures of all subsets in hex, joined by colons.
 
-    A subset without any of the text's terms has an empty signature. A text with no term in the whole lexicon,
-    such as a null or empty one, has a hash of itself as its only signature, so that it matches no
-    unrelated text. Equal texts always get equal fingerprints.
+    A subset without any of the text's terms has an empty signature. A text with no term in the lexicon is signed
+    by subsets of all its own terms. The more of them the lexicon holds, the fewer others are used, and none once it
+    holds a quarter, so a stray typo in the lexicon never stands for a long text. A text without any terms, such as
+    a null or empty one, has a hash of itself as its only signature. Equal texts always get equal fingerprints.
 
     Rows with the same ``key`` and text, null keys included, give one row. Other columns pass through, except an
     earlier ``fingerprint``. The texts aren't shuffled, and nor is anything else if the rows are partitioned by
@@ -79,19 +89,24 @@ def with_fingerprints(docs: DataFrame, lexicon: DataFrame, key: Sequence[str] =
     rest = docs.drop("text", "fingerprint")
     words = docs.select(
         *[column.alias(name) for name, column in keys.items()],
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+        _text_hash(),
         F.struct(rest["*"]).alias("row"),
         distinct_terms("text").alias("words"),
     ).select(*keys, "text_hash", "row", F.posexplode_outer("words").alias("place", "word"))
-    # A row's own columns ride on its first term only, which stays even if the lexicon lacks it.
+    # A row's own columns ride on its first term only.
     passenger = F.when(F.zeroifnull("place") == 0, F.col("row"))
+    hashed = F.when(F.isnotnull("word"), F.xxhash64("word"))
+    spare = F.greatest(F.size("others") - _OTHERS_PER_TERM * F.size("terms"), F.lit(0))
     gathered = (
-        words.select(*keys, "text_hash", passenger.alias("row"), F.xxhash64("word").alias("word"))
+        words.select(*keys, "text_hash", passenger.alias("row"), hashed.alias("word"))
         .join(lexicon, F.col("word") == F.col("term"), "left")
-        .where("term IS NOT NULL OR row IS NOT NULL")
         .groupBy("text_hash", *keys)
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list("term").alias("terms"))
-        .withColumn("terms", F.sort_array(F.array_distinct("terms")))
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.array_distinct(F.collect_list("term")).alias("terms"),
+            F.array_distinct(F.collect_list(F.when(F.isnull("term"), F.col("word")))).alias("others"),
+        )
+        .withColumn("terms", F.sort_array(F.concat("terms", F.slice(F.sort_array("others"), 1, spare))))
     )
     signatures = F.concat_ws(_SEPARATOR, *map(_signatures, TIERS))
     whole_text = F.concat(F.hex("text_hash"), F.lit(_SEPARATOR * (sum(tier.count for tier in TIERS) - 1)))
@@ -110,6 +125,10 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(compared, False)), F.array_size(compared))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+
+
 def _signatures(tier: Tier) -> Column:
     """One tier's signatures of the sorted ``terms``. The terms that it uses are picked out once for all of them."""
 

@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketloom.llm.imatch import TIERS, build_lexicon, likeness, with_fingerprints
@@ -41,6 +42,46 @@ def test_signatures_agree_exactly_where_the_texts_hold_the_same_terms_of_a_subse
     assert sum(alike[doc] for doc in range(2, 80)) / 78 < 0.02
 
 
+def likeness_to_first(docs, lexicon):
+    fingerprinted = with_fingerprints(docs, lexicon)
+    first = F.lit(by_id(fingerprinted)[0]["fingerprint"])
+    return [alike for _, alike in sorted(fingerprinted.select("doc_id", likeness("fingerprint", first)).collect())]
+
+
+@pytest.mark.parametrize("members", [40, 70, 110])
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows_or_more(spark, members):
+    chance = random.Random(3)
+    original = prose(chance, 200)
+    # The serial numbers are made up for the test.
+    texts = [f"{original} no{serial}" for serial in range(members)]
+    docs = documents(spark, texts + [prose(chance, 200) for _ in range(120 - members)])
+    alike = likeness_to_first(docs, build_lexicon(docs))
+    assert min(alike[:members]) > 0.5 and max(alike[members:]) < 0.15
+
+
+def test_the_lexicon_keeps_terms_that_a_third_of_the_texts_share(spark):
+    docs = documents(spark, [f"everywhere group{doc % 3} no{doc}" for doc in range(30)])
+    assert build_lexicon(docs).count() == 3 + 30
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark):
+    chance = random.Random(4)
+    texts = ["", *(prose(chance, 50) for _ in range(30))]
+    copied = texts + [texts[1]] * 200 + texts[2:9] * 6 + [None]
+    once, repeated = (set(build_lexicon(documents(spark, rows), max_idf=3.0).collect()) for rows in (texts, copied))
+    assert once and once == repeated
+
+
+def test_texts_outside_the_lexicon_are_compared_by_their_own_terms(spark):
+    chance = random.Random(5)
+    original = prose(chance, 200)
+    # The typo is made up for the test.
+    texts = [original, original.upper(), f"{original} qqqtypo", f"{original} known", prose(chance, 200)]
+    lexicon = build_lexicon(documents(spark, ["known", *"abcdefg"]))
+    alike = likeness_to_first(documents(spark, texts), lexicon)
+    assert alike[1] == 1 > alike[2] > 0.5 and alike[3] > 0.5 and alike[4] < 0.15
+
+
 def test_odd_rows_keep_their_columns_and_texts_without_terms_match_only_themselves(spark):
     texts = [*ODD_TEXTS, prose(random.Random(2), 30_000), "one", "one", "one"]
     docs = documents(spark, texts, ids=[*range(10), 9, None], fingerprint=texts)
