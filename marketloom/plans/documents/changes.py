@@ -1,6 +1,6 @@
 """What a company changed from one filing to its next of the same form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import content_hash, terms
@@ -29,34 +29,51 @@ def filing_items(filings: DataFrame) -> DataFrame:
     return numbered.groupBy("filing_id", "item_code").agg(F.array_join(sections, " ").alias("text"))
 
 
+def _term_totals(all_terms: Column) -> Column:
+    """How many ``distinct`` terms an array holds, and the sum of the ``squares`` of their counts."""
+
+    def totals(term: Column, count: Column, distinct: Column, squares: Column) -> Column:
+        return F.struct(term.alias("term"), count.alias("count"), distinct.alias("distinct"), squares.alias("squares"))
+
+    def add(so_far: Column, term: Column) -> Column:
+        count, distinct, squares = so_far["count"], so_far["distinct"], so_far["squares"]
+        repeated = totals(term, count + 1, distinct, squares + 2 * count + 1)
+        return F.when(term == so_far["term"], repeated).otherwise(totals(term, zero + 1, distinct + 1, squares + 1))
+
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(F.sort_array(all_terms), totals(F.lit(None).cast("string"), zero, F.lit(0), zero), add)
+
+
 def compare_items(items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row for each pair of filings and each item of either, with how its text and its terms differ."""
+    """One row for each pair of filings and each item of either, with how its text and its terms differ.
+
+    Terms are counted inside the row that holds an item's two texts, so a task keeps those of one item at a time.
+    """
     sides = F.stack(F.lit(2), "filing_id", F.lit(True), "previous_filing_id", F.lit(False)).alias("member", "is_new")
     texts = pairs.select(*_PAIR, sides).join(items.withColumnRenamed("filing_id", "member"), "member")
-    is_new, new, old = F.col("is_new"), F.col("new"), F.col("old")
-    # Every item has terms, if only those of its heading.
-    term_counts = (
-        texts.withColumn("hash", content_hash("text"))
-        .repartition("filing_id")
-        .select(*_PAIR, "item_code", "is_new", "hash", F.explode(terms("text")).alias("term"))
-        .groupBy(*_PAIR, "item_code", "term", "hash")
-        .agg(F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old"))
-        .groupBy(*_PAIR, "item_code", "term")
-        .agg(F.sum(new).alias("new"), F.sum(old).alias("old"), F.bool_or(new * old > 0).alias("same_text"))
+    is_new, text = F.col("is_new"), F.col("text")
+    paired = texts.groupBy("filing_id", "item_code", *_PAIR[1:]).agg(
+        F.max(F.when(is_new, text)).alias("new"), F.max(F.when(~is_new, text)).alias("old")
     )
+    new, old, both = F.col("new"), F.col("old"), F.col("both")
     change_type = (
-        F.when(F.sum(old) == 0, "ADDED")
-        .when(F.sum(new) == 0, "REMOVED")
-        .when(F.bool_or("same_text"), "UNCHANGED")
-        .otherwise("CHANGED")
+        F.when(old.isNull(), "ADDED").when(new.isNull(), "REMOVED").when(new == old, "UNCHANGED").otherwise("CHANGED")
     )
-    lengths = F.sqrt(F.sum(new * new).cast("double") * F.sum(old * old))
-    return term_counts.groupBy("filing_id", "item_code", *_PAIR[1:]).agg(
-        change_type.alias("change_type"),
-        F.try_divide(F.sum(new * old), lengths).alias("similarity"),
-        F.count_if(old == 0).cast("int").alias("new_terms"),
-        F.count_if(new == 0).cast("int").alias("dropped_terms"),
+    counted = (
+        paired.withColumn("change_type", change_type)
+        .withColumns({side: terms(F.coalesce(side, F.lit(""))) for side in ("new", "old")})
+        .withColumns({"new": _term_totals(new), "old": _term_totals(old), "both": _term_totals(F.concat(new, old))})
     )
+    # For a term counted a and b times, (a + b)^2 - a^2 - b^2 = 2ab, so no term has to be looked up on the other side.
+    products = (both["squares"] - new["squares"] - old["squares"]) / 2
+    lengths = F.sqrt(new["squares"].cast("double") * old["squares"])
+    return counted.withColumns(
+        {
+            "similarity": F.try_divide(products, lengths),
+            "new_terms": both["distinct"] - old["distinct"],
+            "dropped_terms": both["distinct"] - new["distinct"],
+        }
+    ).drop("new", "old", "both")
 
 
 @job

@@ -9,6 +9,7 @@ from marketloom.jobs import all_jobs
 from marketloom.operators import joins
 from marketloom.operators.joins import join_skewed
 from marketloom.operators.merge import upsert
+from marketloom.plans.documents.changes import compare_items
 from marketloom.plans.ingestion.feeds import PRICES
 from marketloom.plans.ingestion.records import read_records
 from marketloom.plans.layers.bars import read_clean_bars
@@ -66,6 +67,32 @@ def test_html_is_cleaned_once_and_dropping_copies_shuffles_no_text(spark, sample
     assert "script|style" not in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_items_are_compared_without_a_row_for_each_term(spark):
+    # Made-up items. The last two repeat their terms so often that the squared counts exceed 32 bits.
+    texts = [
+        (1, "1", "a b b gone gone"),
+        (2, "1", "B, a; come b A"),
+        (1, "2", "same same text"),
+        (2, "2", "same same text"),
+        (1, "3", "only only before"),
+        (2, "4", "only here now"),
+        (1, "5", "x " * 60_000 + "y " * 80_000),
+        (2, "5", "x " * 80_000 + "y " * 60_000),
+    ]
+    items = spark.createDataFrame(texts, "filing_id bigint, item_code string, text string")
+    pairs = spark.createDataFrame([(2, 1, "AAA", "10-K")], ["filing_id", "previous_filing_id", "ticker", "form_type"])
+    compared = compare_items(items, pairs)
+    assert tuples(compared, "item_code", "change_type", "similarity", "new_terms", "dropped_terms") == [
+        ("1", "CHANGED", 6 / 9, 1, 1),
+        ("2", "UNCHANGED", 1.0, 0, 0),
+        ("3", "REMOVED", None, 0, 2),
+        ("4", "ADDED", None, 3, 0),
+        ("5", "CHANGED", 0.96, 0, 0),
+    ]
+    assert "explode" not in executed_plan(compared)
+    assert optimized_plan(compared).count("regexp_extract_all") == 2
+
+
 def test_a_small_upsert_leaves_its_target_unshuffled(spark, sample_dir):
     target, batch = (read_input(spark, sample_dir, table) for table in (MARKET_DATA, STOCK_PRICES))
     assert "Exchange hashpartitioning" not in executed_plan(upsert(target, batch, BAR_KEY))
