@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
 
@@ -16,6 +16,8 @@ _NARROWER_TYPES = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
 }
+# The most ranges that stand for a large batch's keys. Each is three numbers, so all take some tens of megabytes.
+_RANGE_SLOTS = 1_000_000
 
 
 class SchemaMismatchError(ValueError):
@@ -66,14 +68,30 @@ def merge_versions(
 ) -> DataFrame:
     """An upsert in which the batch doesn't always win: ``choose`` keeps one row of each key's versions.
 
-    The target must have unique keys, and ``batch_rows`` is the batch's row count. A small batch's keys are
-    broadcast, so that only the target rows that it touches are shuffled; a large one is merged with all of them.
+    The target must have unique keys, and ``batch_rows`` is the batch's row count. Only the target rows that the
+    batch may touch are shuffled. To find them, a small batch broadcasts its keys. A large one broadcasts, for each
+    entity (the key's first column), the range of its dates (the last). If the key has one column only, a large
+    batch is merged with all rows.
     """
-    if batch_rows > MAX_BROADCAST_ROWS:
+    if batch_rows <= MAX_BROADCAST_ROWS:
+        reach, is_reached = batch.select(*key), list(key)
+    elif len(key) > 1:
+        reach, is_reached = _key_ranges(batch, key[0], key[-1])
+    else:
         return choose(target.select(*batch.columns).unionByName(batch))
-    keys = F.broadcast(batch.select(*key))
-    touched = target.join(keys, list(key), "left_semi").select(*batch.columns)
-    return choose(touched.unionByName(batch)).unionByName(target.join(keys, list(key), "left_anti"))
+    touched, untouched = (target.join(F.broadcast(reach), is_reached, how) for how in ("left_semi", "left_anti"))
+    return choose(touched.select(*batch.columns).unionByName(batch)).unionByName(untouched)
+
+
+def _key_ranges(batch: DataFrame, entity: str, place: str) -> tuple[DataFrame, Column]:
+    """A bounded number of ranges that cover a batch's keys, and the condition under which a row falls in one.
+
+    Entities that hash to the same slot share a range. That lets more rows in, never fewer.
+    """
+    slot = F.pmod(F.xxhash64(F.col(entity).cast("string")), _RANGE_SLOTS)
+    ranges = batch.groupBy(slot.alias("_slot")).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    in_range_or_null = F.coalesce(F.col(place).between(F.col("_first"), F.col("_last")), F.lit(True))
+    return ranges, (slot == F.col("_slot")) & in_range_or_null
 
 
 def upsert_with_actions(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -200,6 +201,13 @@ def rewritten(before, after):
     return after.sparkSession.read.schema(after.schema).parquet(*set(after.inputFiles()) - set(before.inputFiles()))
 
 
+def shuffled_rows(rows):
+    """Run a DataFrame and return how many rows each of its shuffles moved, to three digits."""
+    rows.toArrow()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([^)]+)", plan)]
+
+
 def executed_plan(rows):
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     rows.toArrow()

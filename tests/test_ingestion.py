@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketloom.operators.keys import KeyViolationError
@@ -33,6 +34,7 @@ from tests.support import (
     response,
     rewritten,
     run_spec,
+    shuffled_rows,
     tuples,
     write_tables,
 )
@@ -174,6 +176,26 @@ def test_a_later_load_rewrites_only_its_own_bucket_and_period_and_an_empty_one_n
     assert closes(warehouse) == {"AAA 2023-01-03": 1, "AAA 2024-12-02": 3, "BBB 2024-12-02": 9}
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_later_load_of_any_size_shuffles_untouched_bars_only_once(spark, warehouse, monkeypatch, broadcast_limit):
+    stored = [bar("T0", f"2024-{month}-{date}", 1.0) for month in (10, 11) for date in range(10, 30)]
+    load_responses(PRICES, frame(spark, API_RESPONSES, []), warehouse, frame(spark, PRICES.table, stored))
+
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, path):
+        shuffles.extend(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    monkeypatch.setattr("marketloom.operators.merge.MAX_BROADCAST_ROWS", broadcast_limit)
+    sent = price_response(1, "T0", {"2024-11-29": "2", "2024-12-02": "3"})
+    load_responses(PRICES, frame(spark, API_RESPONSES, [sent]), warehouse)
+    assert [count for count in shuffles if count > 3] == [len(stored) + 1]
+    unchanged = {f"{row['ticker']} {row['trade_date']}": 1 for row in stored}
+    assert closes(warehouse) == {**unchanged, "T0 2024-11-29": 2, "T0 2024-12-02": 3}
+
+
 def test_payloads_keep_long_and_huge_numbers_exactly(spark, warehouse):
     record = r'''{"date": "2024-01-01", "value": 12345678901234567.89, "more": [1e999, -0.10, {"n": 7}],
         "text": "a \"quoted\" 1.50 and \\", "long": 123456789012345678901234567890}'''

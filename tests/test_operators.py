@@ -74,6 +74,23 @@ def test_merging_versions_gives_the_same_rows_for_small_and_large_batches(spark,
     assert ("BroadcastHashJoin" in executed_plan(merged)) == broadcasts
 
 
+@pytest.mark.parametrize(("slots", "compared_rows"), [(1_000_000, 10), (1, 15)])
+def test_a_large_batch_meets_only_the_rows_in_its_ranges(spark, monkeypatch, slots, compared_rows):
+    key, schema, compared = ["ticker", "day"], "ticker string, day int, value int", []
+
+    def highest(versions):
+        compared.append(versions.count())
+        return first_per_key(versions, key, F.desc("value"))
+
+    stored = [(ticker, day, 5) for ticker in "ABC" for day in range(10)] + [("A", None, 5), (None, 3, 5)]
+    sent = [("A", 3, 9), ("A", 4, 1), ("A", None, 9), (None, 3, 1), ("D", 3, 1), ("D", 3, 2)]
+    target, batch = (spark.createDataFrame(rows, schema) for rows in ([*stored, ("B", None, 5)], sent))
+    monkeypatch.setattr("marketloom.operators.merge._RANGE_SLOTS", slots, raising=False)
+    merged = merge_versions(target, batch, key, highest, batch_rows=10**9)
+    assert compared == [compared_rows]
+    assert tuples(merged) == tuples(highest(target.union(batch)))
+
+
 def test_a_batch_is_reordered_and_widened_to_fit(spark):
     batch = spark.sql("SELECT NULL AS name, 7 AS id")
     conformed = conform(batch, StructType.fromDDL("id bigint, name string"))

@@ -62,6 +62,15 @@ def test_only_the_named_partitions_are_replaced_and_a_table_keeps_its_buckets(sp
     assert tuples(spark.read.parquet(*set(before.inputFiles()) & set(after.inputFiles()))) == [(1, "a")]
 
 
+def test_an_entity_has_its_rows_side_by_side_in_the_files(spark, warehouse, rows):
+    mixed = rows(*[(year, value) for value in "abc" for year in range(40)])
+    table = warehouse.table("t", "year").stage(mixed).publish()
+    for file in table.inputFiles():
+        years = [row.year for row in spark.read.parquet(file).collect()]
+        assert years == sorted(years)
+    assert table.count() == 120
+
+
 def test_an_undivided_table_cannot_be_updated_by_partition(warehouse, rows):
     warehouse.write("t", rows((1, "a")))
     with pytest.raises(ValueError, match="isn't divided"):
